@@ -4,6 +4,7 @@ Both iterate with joins and partial aggregates only, so no node's neighbours are
 one place. Each step is stored in the shared folder: a lost executor costs one step at most.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from tillworks.functions.columns import or_zero
 from tillworks.operators.joins import Spread, lookup
 from tillworks.sources.scratch import Scratch
 
+# PageRank stores its scores, and checks whether they have settled, after this many steps.
+STEPS_PER_CHECK = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` with an edge to another, a ``component`` label shared by all that it can reach.
@@ -63,57 +67,67 @@ def _as_nodes(edges: DataFrame, end: str) -> DataFrame:
     return edges.select(F.col(end).alias("node"))
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005, steps_per_check: int = 4
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Per ``node``: its edges ``n_in`` and ``n_out``, repeats included, and its PageRank ``score``.
 
-    A walker at a node without edges jumps anywhere. Iteration ends once no score changes by more
-    than ``tolerance / 2`` of what the jumps give each node. That puts every single score, however
-    small, within the relative ``tolerance`` of its limit.
+    A walker at a node without edges jumps anywhere. Scores are kept in units of what the jumps
+    give each node. In those units the spread of one step's changes bounds the relative error of
+    every single score, however small, and iteration ends once that is within ``tolerance``.
     """
     scratch = Scratch(edges.sparkSession)
     links = scratch.keep(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    dangling = F.sum(F.when(F.col("n_out") == 0, F.col("score")).otherwise(0.0))
-    sums = {"n_nodes": F.count("*"), "total": F.sum("score"), "dangling": dangling}
-    nodes, measured = scratch.keep_measured(_degrees(links).withColumn("score", F.lit(1.0)), **sums)
-    if measured["n_nodes"] == 0:
-        return nodes
-
-    # An edge of weight 0 from each node to itself carries the node's own columns through a step.
-    loops = nodes.select("node", F.col("node").alias("dst"), F.lit(0).alias("weight"))
-    links = links.withColumnRenamed("src", "node").unionByName(loops)
-    change = F.max(F.abs(F.col("score") - F.col("previous")))
+    degrees, graph = scratch.keep_measured(
+        _degrees(links), n_nodes=F.count("*"), n_dead_ends=F.count_if(F.col("n_out") == 0)
+    )
+    if graph["n_nodes"] == 0:
+        return degrees.withColumn("score", F.lit(0.0))
+    shares = scratch.keep(_shares(links, degrees, damping))
+
+    start = 1 / (1 - damping + damping * graph["n_dead_ends"] / graph["n_nodes"])
+    scores = _walk(shares, degrees.select("node", F.lit(start).alias("score")), STEPS_PER_CHECK)
+    # Error in short closed loops fades slowest, at exactly the damping rate, so it can be taken out
+    # (Haveliwala et al., "Computing PageRank using power extrapolation", 2003).
+    left = damping**STEPS_PER_CHECK
+    scores = scratch.keep(scores.withColumn("score", (F.col("score") - left * start) / (1 - left)))
+
+    change, allowed = F.col("score") - F.col("previous"), tolerance / (1 + tolerance)
+    spread = F.greatest(F.max(change), F.lit(0)) - F.least(F.min(change), F.lit(0))
+    n_steps = STEPS_PER_CHECK
     while True:
-        jumping = (1 - damping) * measured["total"] + damping * measured["dangling"]
-        jump = jumping / measured["n_nodes"]
-        for _ in range(steps_per_check):
-            nodes = _walk(links, nodes, damping, jump)
-        nodes, measured = scratch.keep_measured(nodes, change=change, **sums)
-        if measured["change"] <= jump * tolerance / 2:
-            return nodes.withColumn("score", F.col("score") / measured["total"]).drop("previous")
+        scores, seen = scratch.keep_measured(
+            _walk(shares, scores, n_steps), spread=spread, drift=F.avg(change), total=F.sum("score")
+        )
+        if seen["spread"] <= allowed:
+            score = (F.col("score") / seen["total"]).alias("score")
+            return degrees.join(scores.select("node", score), "node")
+        scores = scores.withColumn("score", F.col("score") / (1 - seen["drift"]))
+        n_steps = min(STEPS_PER_CHECK, math.ceil(math.log(allowed / seen["spread"], damping)))
 
 
 def _degrees(links: DataFrame) -> DataFrame:
     ends = links.select("weight", F.posexplode(F.array("dst", "src")).alias("is_src", "node"))
+    weight, is_src = F.col("weight"), F.col("is_src")
     return ends.groupBy("node").agg(
-        or_zero(F.sum(F.when(F.col("is_src") == 0, F.col("weight")))).alias("n_in"),
-        or_zero(F.sum(F.when(F.col("is_src") == 1, F.col("weight")))).alias("n_out"),
+        F.sum(weight * (1 - is_src)).alias("n_in"), F.sum(weight * is_src).alias("n_out")
     )
 
 
-def _walk(links: DataFrame, nodes: DataFrame, damping: float, jump: float) -> DataFrame:
-    def own(name: str):
-        return F.max(F.when(F.col("weight") == 0, F.col(name)))
+def _shares(links: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """The share of a node's score that goes to each ``dst``.
 
-    inflow = F.sum(F.col("score") * F.col("weight") / F.greatest("n_out", F.lit(1)))
-    return (
-        lookup(links, nodes, ["node"])
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            own("n_in").alias("n_in"),
-            own("n_out").alias("n_out"),
-            (jump + damping * inflow).alias("score"),
-            own("score").alias("previous"),
-        )
-    )
+    Every node also gets a link to itself without a share, which keeps it present in each step.
+    """
+    from_node = lookup(links.withColumnRenamed("src", "node"), degrees, ["node"], spread=Spread("dst"))
+    share = (damping * F.col("weight") / F.col("n_out")).alias("share")
+    loops = degrees.select("node", F.col("node").alias("dst"))
+    return from_node.select("node", "dst", share).unionByName(loops, allowMissingColumns=True)
+
+
+def _walk(shares: DataFrame, scores: DataFrame, n_steps: int) -> DataFrame:
+    """Each node's ``score`` after some steps, and its ``previous`` one a step before."""
+    target = F.col("dst").alias("node")
+    score = (1 + or_zero(F.sum(F.col("score") * F.col("share")))).alias("score")
+    previous = F.max(F.when(F.isnull("share"), F.col("score"))).alias("previous")
+    for _ in range(n_steps):
+        scores = lookup(shares, scores, ["node"]).groupBy(target).agg(score, previous)
+    return scores
