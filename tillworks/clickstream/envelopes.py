@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillworks.feeds import FEEDS, Feed, FeedTables
 from tillworks.functions import json_text
@@ -25,9 +26,9 @@ def unpack(envelopes: DataFrame) -> DataFrame:
     body = F.col("body")
     keys = {key: feed for feed in FEEDS for key in feed.envelope_keys}
     marked = F.when(body.rlike(_STRING_LIKE_AN_OBJECT), json_text.mark_strings(body))
-    parsed = envelopes.where(json_text.is_object(body)).select(
-        "envelope_id", _arrays(body, keys).alias("plain"), _arrays(marked, keys).alias("marked")
-    )
+    plain = _arrays(body, keys).alias("plain")
+    marked = _arrays(marked, [f" {key}" for key in keys]).cast(_arrays_type(keys)).alias("marked")
+    parsed = envelopes.where(json_text.is_object(body)).select("envelope_id", plain, marked)
     members = (
         F.struct(
             F.lit(key).alias("source_key"),
@@ -84,7 +85,11 @@ def census(envelopes: DataFrame) -> DataFrame:
 
 def _arrays(body: Column, keys: Sequence[str]) -> Column:
     """The elements under each key as JSON text, or null for a key that holds no array."""
-    return json_text.parse(body, ", ".join(f"{key} array<string>" for key in keys))
+    return json_text.parse(body, _arrays_type(keys))
+
+
+def _arrays_type(keys: Sequence[str]) -> StructType:
+    return StructType([StructField(key, ArrayType(StringType())) for key in keys])
 
 
 def _if_object(element: Column, marked: Column) -> Column:

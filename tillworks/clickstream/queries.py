@@ -16,7 +16,7 @@ from tillworks.clickstream import (
     sessions,
 )
 from tillworks.feeds import CHECKOUTS, LOGINS, VIEWS
-from tillworks.operators.frames import every_day, union_all
+from tillworks.operators.frames import day_range, every_day, union_all
 from tillworks.operators.graphs import page_rank
 from tillworks.sources.feed_service import FeedSource, RecordedTransport
 from tillworks.sources.inputs import Inputs
@@ -26,8 +26,9 @@ from tillworks.sources.tables import KeyedTable
 
 def replay_login_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the logins of all recorded days through the feed source, and log its failed attempts."""
-    recording = RecordedTransport(Inputs(spark, data_dir).table("feed_responses"))
-    return FeedSource(recording).read(LOGINS, *recording.day_range(), strict=False)
+    recording = Inputs(spark, data_dir).table("feed_responses")
+    source = FeedSource(RecordedTransport(recording))
+    return source.read(LOGINS, *day_range(recording), strict=False)
 
 
 def decode_view_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

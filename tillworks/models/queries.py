@@ -16,11 +16,11 @@ from tillworks.retail.queries import silver_of
 from tillworks.sources.inputs import Inputs
 
 LAST_QUARTER = date(2025, 10, 1)
+LAST_FOUR_WEEKS = date(2025, 12, 4)
+LAST_FORTNIGHT = date(2025, 12, 18)
 
 
-def cart_propensity(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 12, 18)
-) -> DataFrame:
+def cart_propensity(spark: SparkSession, data_dir: str, cutoff: date = LAST_FORTNIGHT) -> DataFrame:
     """How likely each later page view was to end in the cart."""
     return propensity.cart_propensity(Inputs(spark, data_dir).feed(VIEWS), cutoff)
 
@@ -53,7 +53,7 @@ def product_recommendations(
 
 
 def category_sales_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 12, 4)
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_FOUR_WEEKS
 ) -> DataFrame:
     """Each category's forecast and actual daily orders for the four weeks from the cutoff."""
     return forecast.forecast_orders(silver_of(spark, data_dir).sales(), cutoff)

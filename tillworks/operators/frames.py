@@ -1,6 +1,7 @@
 """Combining frames, and turning counts or ranges back into rows."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -47,6 +48,12 @@ def every_day(frame: DataFrame, day: str) -> DataFrame:
     return span.select(F.explode(F.sequence("first", "last")).alias(day))
 
 
+def day_range(frame: DataFrame, day: str = "ds") -> tuple[date, date]:
+    """The frame's earliest and latest ``day``. Without rows, a range that ends before it starts."""
+    first, last = frame.agg(F.min(day), F.max(day)).first()
+    return (first, last) if first else (date(1970, 1, 2), date(1970, 1, 1))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A frame of a few given rows, or of none, that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.entities import CUSTOMERS, ORDERS
+from tillworks.operators.frames import day_range
 from tillworks.operators.joins import lookup
 from tillworks.plans import exports, feed_run, retail_run, snapshots
 from tillworks.plans.bundles import Bundles
@@ -59,18 +60,18 @@ def _lake_with_silver(spark: SparkSession, data_dir: str, root: str | None) -> L
 
 def ingest_daily_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land, test and bundle every day of the recorded service responses."""
-    recording = RecordedTransport(Inputs(spark, data_dir).table("feed_responses"))
-    root = folder_or_scratch(spark, root)
-    return feed_run.ingest_feeds(spark, root, FeedSource(recording), *recording.day_range())
+    recording = Inputs(spark, data_dir).table("feed_responses")
+    source, root = FeedSource(RecordedTransport(recording)), folder_or_scratch(spark, root)
+    return feed_run.ingest_feeds(spark, root, source, *day_range(recording))
 
 
 def rerun_feed_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the feed tables, then replace the days that the recorded responses fetched again."""
     inputs = Inputs(spark, data_dir)
-    recording = RecordedTransport(inputs.table("feed_responses"))
+    recording = inputs.table("feed_responses")
     landing = Landing(spark, folder_or_scratch(spark, root))
     landing.land_records(inputs.all_feeds())
-    landing.land_answers(FeedSource(recording).fetch(*recording.day_range()))
+    landing.land_answers(FeedSource(RecordedTransport(recording)).fetch(*day_range(recording)))
     return landing.inventory()
 
 

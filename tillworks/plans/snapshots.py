@@ -1,5 +1,7 @@
 """A growing history of all-feeds extracts, each kept under the time of its run."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,15 @@ from tillworks.operators.frames import small_frame
 from tillworks.sources import folders, json_files
 
 
+def request_now(
+    spark: SparkSession, start: date | None, end: date | None, limit: int | None
+) -> DataFrame:
+    """One request for all feeds, run at the current UTC time. The service fills in what is None."""
+    request = (datetime.now(UTC).replace(tzinfo=None), start, end, limit)
+    columns = "run_at timestamp_ntz, start_date date, end_date date, row_limit int"
+    return small_frame(spark, [request], columns)
+
+
 def save_snapshots(envelopes: DataFrame, root: str) -> DataFrame:
     """Store each ``body`` whole under ``<root>/snapshots/snapshot=<run_at>/``.
 

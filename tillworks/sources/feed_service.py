@@ -47,11 +47,6 @@ class RecordedTransport:
         asked_for = F.col("feed").isin([feed.name for feed in feeds])
         return self.recording.where(asked_for & F.col("ds").between(start, end))
 
-    def day_range(self) -> tuple[date, date]:
-        """The first and last recorded day. The range of an empty recording holds no days."""
-        first, last = self.recording.agg(F.min("ds"), F.max("ds")).first()
-        return (first, last) if first else (date.max, date.min)
-
 
 class Attempts:
     """Responses, and a verdict on each attempt among them.
