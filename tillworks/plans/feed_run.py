@@ -43,10 +43,11 @@ def ingest_feeds(
     for day in alarms:
         log.warning("Alarm: the checkouts of %s total 0 or less", day)
     bundles.withdraw(alarms)
-    bundles.write(landing.read_all([day.ds for day in outcomes if day.status == MERGE]))
+    passed = [day.ds for day in outcomes if day.status == MERGE]
+    bundles.write(landing.read_all(passed))
 
     n_records = sum(F.size(feed.bundle_key) for feed in FEEDS)
-    bundled = bundles.read(days).groupBy("ds").agg(F.sum(n_records).alias("n_bundled"))
+    bundled = bundles.read(passed).groupBy("ds").agg(F.sum(n_records).alias("n_bundled"))
     report = small_frame(spark, outcomes, assessed.schema)
     return report.join(bundled, "ds", "left").fillna(0, ["n_bundled"])
 

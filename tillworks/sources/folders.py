@@ -1,5 +1,7 @@
 """Questions about paths on any file system that the session can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,6 +36,11 @@ def reads_more_than(frame: DataFrame, limit: int) -> bool:
     return False
 
 
+def empty_files(frame: DataFrame) -> Iterator[str]:
+    """The files behind a frame that hold not a single byte. A scan passes over them in silence."""
+    return (uri for uri in frame.inputFiles() if file_size(frame.sparkSession, uri) == 0)
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The size in bytes of one of a frame's ``inputFiles()``."""
     file_system, location = hadoop_path(spark, spark._jvm.java.net.URI(uri))

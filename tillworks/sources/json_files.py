@@ -14,6 +14,7 @@ from tillworks.sources import folders
 
 _DAY_ENTRY = r"(?:ds=)?(\d{4}-\d\d-\d\d)(?:\.json)?"
 _DS = StructField("ds", DateType())
+_MALFORMED = "Not a JSON array of objects: "
 
 
 def days_from(start: date, end: date) -> list[date]:
@@ -80,9 +81,11 @@ def read_daily_arrays(
     if not paths:
         return small_frame(spark, [], StructType([*schema, _DS]))
 
+    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+    if empty_file := next(folders.empty_files(files), None):
+        raise ValueError(_MALFORMED + empty_file)
     text, path = F.col("value"), F.col("_metadata.file_path")
-    complaint = F.raise_error(F.concat(F.lit("Not a JSON array of objects: "), path))
+    complaint = F.raise_error(F.concat(F.lit(_MALFORMED), path))
     sound_text = F.when(json_text.is_array_of_objects(text), text).otherwise(complaint)
     day = F.regexp_extract(path, rf".*/{_DAY_ENTRY}(?:/[^/]+)?\z", 1).cast("date")
-    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
     return files.select(F.inline(F.from_json(sound_text, ArrayType(schema))), day.alias("ds"))

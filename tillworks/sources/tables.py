@@ -69,6 +69,8 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> DataFrame:
         if stored := self._written_by(batch_id):
+            # A stream saves a batch's state only while the batch's rows are being computed.
+            rows.write.format("noop").mode("append").save()
             return self._scan(stored.path)
         number = max((version.number for version in self._listed()), default=0) + 1
         batch = "" if batch_id is None else f"-batch{batch_id}"
