@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, rows
@@ -31,6 +32,30 @@ def test_a_large_csv_file_is_read_exactly(spark, configure, schema, tmp_path, li
     assert_rows(read_csv(spark, str(tmp_path), schema, split_from_bytes=0), enumerate(names))
 
 
+@pytest.mark.parametrize("line_ends", [["\r\n"], ["\r\n", "\n"]], ids=["crlf", "mixed"])
+def test_small_csv_files_may_end_their_lines_either_way(spark, schema, tmp_path, line_ends):
+    name = f"a{line_ends[-1]}b"
+    for number, end in enumerate(line_ends):
+        (tmp_path / f"{number}.csv").write_bytes(f'id,name{end}1,"{name}"{end}2,c{end}'.encode())
+    assert_rows(read_csv(spark, str(tmp_path), schema), [(1, name), (2, "c")] * len(line_ends))
+
+
+def test_one_large_csv_file_with_line_breaks_is_read_by_many_tasks(
+    spark, configure, as_if_large, tmp_path
+):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    (tmp_path / "a.csv").write_text("id,name\n" + "".join(f'{n},"a\n\nb"\n\n' for n in range(200)))
+    found = read_csv(spark, str(tmp_path), split_from_bytes=0)
+    assert_rows(found, [(n, "a\n\nb") for n in range(200)])
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("odd_line", ['2,5" nail', "2", "2,b,c"])
+def test_a_large_csv_file_outside_the_dialect_is_read_like_a_small_one(spark, tmp_path, odd_line):
+    (tmp_path / "a.csv").write_text(f'id,name\n1,"a\nb"\n{odd_line}\n3,c\n{odd_line}\n')
+    assert_rows(read_csv(spark, str(tmp_path), split_from_bytes=0), read_csv(spark, str(tmp_path)))
+
+
 def test_csv_columns_are_bound_by_header(spark, schema, tmp_path):
     (tmp_path / "a.csv").write_text("note,id\nx,007\n")
     assert rows(read_csv(spark, str(tmp_path), schema).select("id", "name", "note")) == [

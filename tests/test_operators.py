@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows
 from tillworks.operators import baskets, graphs, timelines
 from tillworks.operators.frames import explode_range, small_frame
-from tillworks.operators.joins import Spread, lookup
+from tillworks.operators.joins import lookup, salted_join
 from tillworks.operators.running import balanced_blocks, with_preceding
+from tillworks.operators.skew import find_hot_keys
 from tillworks.sources.scratch import materialize
 
 
@@ -25,25 +26,43 @@ def skewed_keys(count: int, n_keys: int, seed: int = 1) -> list[int]:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, how):
+def test_a_salted_join_equals_the_plain_join(spark, as_if_large, how):
     facts = materialize(small_frame(spark, list(enumerate(skewed_keys(900, 300))), "id int, k int"))
     other = small_frame(spark, [(k, v) for k in range(0, 300, 2) for v in "ab"], "k int, v string")
-    joined = lookup(facts, other, ["k"], how, spread=Spread("id"))
+    joined = salted_join(facts, other, "k", how, by="id")
     assert_rows(joined, facts.join(other, "k", how).select(*joined.columns))
 
 
-def test_a_salted_lookup_shares_a_hot_key_among_all_tasks(spark, as_if_large):
+def test_a_salted_join_shares_a_hot_key_among_all_tasks(spark, as_if_large):
     facts = materialize(small_frame(spark, list(enumerate(skewed_keys(900, 300))), "id int, k int"))
     other = small_frame(spark, [(k,) for k in range(301)], "k int")
-    placed = lookup(facts, other, ["k"], spread=Spread("id")).select("k", F.spark_partition_id())
+    placed = salted_join(facts, other, "k", by="id").select("k", F.spark_partition_id())
     per_task = Counter(task for key, task in rows(placed) if key == 0)
     assert max(per_task.values()) < 0.4 * per_task.total()
 
 
-def test_a_salted_lookup_matches_keys_of_different_widths(spark, as_if_large):
+def test_a_salted_join_matches_keys_of_different_widths(spark, as_if_large):
     facts = materialize(small_frame(spark, [(n, 0) for n in range(50)], "id int, k int"))
     other = small_frame(spark, [(0,)], "k bigint")
-    assert lookup(facts, other, ["k"], spread=Spread("id")).count() == 50
+    assert salted_join(facts, other, "k", by="id").count() == 50
+
+
+def test_in_a_lookup_null_matches_null(spark):
+    facts = small_frame(spark, [(1, 0), (2, None), (3, 7)], "id int, k int")
+    other = small_frame(spark, [(0, "zero"), (None, "null")], "k int, v string")
+    expected = [(1, 0, "zero"), (2, None, "null"), (3, 7, None)]
+    assert_rows(lookup(facts, other, ["k"], "left"), expected)
+
+
+@pytest.mark.parametrize(("n_partitions", "expected"), [(4, {0: 400}), (1000, {0: 4000, 1: 32})])
+def test_the_more_partitions_the_smaller_a_key_that_is_hot(
+    spark, configure, n_partitions, expected
+):
+    configure({"spark.sql.shuffle.partitions": n_partitions})
+    keys = small_frame(spark, [(k,) for k in [0] * 1000 + [1] * 8 + [*range(2, 994)]], "k int")
+    hot = find_hot_keys(keys, ["k"])
+    found = dict(rows(keys.where(hot.is_hot()).select("k", hot.n_parts())))
+    assert found == pytest.approx(expected, rel=0.05)
 
 
 def test_ranges_are_expanded_whole_across_their_pieces(spark):
@@ -77,7 +96,8 @@ def random_events(seed: int, count: int = 120) -> list[tuple]:
     dice, start = random.Random(seed), datetime(1969, 12, 31, 23, 58)
     times = (start + timedelta(seconds=dice.randint(0, 600) / 2) for _ in range(count))
     events = list(zip(skewed_keys(count, 6, seed), times, strict=True))
-    return [*events, *events[:5], (None, start), (0, None)]
+    quiet = [(100 + n // 3, start + timedelta(seconds=dice.randint(0, 9))) for n in range(600)]
+    return [*events, *events[:5], *quiet, (None, start), (0, None), (100, None)]
 
 
 def gaps_from(key, time, events: list[tuple]) -> list[tuple[float, datetime]]:

@@ -9,7 +9,7 @@ from tillworks.analytics.sales import dated
 from tillworks.functions.conversions import fold_text
 from tillworks.functions.money import in_cents, money_total
 from tillworks.operators.graphs import connected_components
-from tillworks.operators.joins import Spread, lookup
+from tillworks.operators.joins import salted_join
 from tillworks.operators.running import BLOCK, balanced_blocks, with_preceding
 from tillworks.sources.scratch import materialize
 
@@ -118,19 +118,19 @@ def identity_groups(accounts: DataFrame) -> DataFrame:
     """
     accounts = accounts.where(F.isnotnull("customer_id"))
     addresses = accounts.select("customer_id", fold_text(F.col("email")).alias("email"))
-    addresses = addresses.where(F.col("email").contains("@"))
+    addresses = materialize(addresses.where(F.col("email").contains("@")).distinct())
     shared = (
         addresses.groupBy("email")
         .agg(F.min("customer_id").alias("dst"), F.max("customer_id").alias("highest"))
         .where(F.col("dst") != F.col("highest"))
     )
-    ties = lookup(addresses, shared, ["email"], spread=Spread("customer_id"))
+    ties = salted_join(addresses, shared, "email", by="customer_id")
     tied = materialize(connected_components(ties.select(F.col("customer_id").alias("src"), "dst")))
-    groups = tied.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    members = lookup(tied, groups, ["component"], spread=Spread("node"))
+    groups = tied.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
+    members = salted_join(tied, groups, "component", by="node")
     everyone = accounts.select(F.col("customer_id").alias("node")).distinct()
     return everyone.join(members, "node", "left").select(
         F.col("node").alias("customer_id"),
         F.coalesce("lowest", "node").alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+        F.coalesce("n", F.lit(1)).alias("group_size"),
     )

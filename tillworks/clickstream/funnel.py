@@ -116,10 +116,11 @@ def abandoned_carts(
     completed = checkouts.where("abandoned_cart IS NOT TRUE")
     view_time, next_checkout = F.col("view_time"), F.col("next_checkout_time")
     followed = join_nearest(
-        carts.dropna().distinct(),
+        carts.dropna(),
         completed.select("user_id", F.col("checkout_time").alias("next_checkout_time")),
         "user_id",
         (view_time + seconds(delay.shortest), next_checkout),
         forward=True,
     )
-    return followed.where(next_checkout.isNull() | ~delay.separates(view_time, next_checkout))
+    too_late = next_checkout.isNull() | ~delay.separates(view_time, next_checkout)
+    return followed.where(too_late).distinct()

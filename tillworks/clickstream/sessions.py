@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tillworks.feeds import CHECKOUTS, FEEDS, FeedTables
 from tillworks.functions.columns import or_zero
 from tillworks.functions.money import in_cents, nearest_cent
-from tillworks.functions.times import seconds, time_slot
+from tillworks.functions.times import seconds
 from tillworks.operators.frames import labelled, union_all
-from tillworks.operators.running import BLOCK, with_preceding
-from tillworks.operators.timelines import HOUR, bursts, stitch_sessions
+from tillworks.operators.timelines import bursts, stitch_sessions, with_previous
 
 SESSION_GAP = 1800
 
@@ -33,14 +32,7 @@ def user_sessions(feeds: FeedTables, gap: int = SESSION_GAP) -> DataFrame:
 
 def product_moves(views: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row ``src, dst`` per step from one product's page to another's within a session."""
-    order = ["view_time", "product_id"]
-    visits = views.select("user_id", *order).dropna().distinct()
-    steps = with_preceding(
-        visits.withColumn(BLOCK, time_slot(F.col("view_time"), HOUR)),
-        ["user_id"],
-        order,
-        lasts={"previous": F.struct(*order)},
-    )
+    steps = with_previous(views, "user_id", ["view_time", "product_id"])
     in_time = F.col("view_time") <= F.col("previous.view_time") + seconds(gap)
     src, dst = F.col("previous.product_id"), F.col("product_id")
     return steps.where(in_time & (src != dst)).select(src.alias("src"), dst.alias("dst"))

@@ -15,12 +15,12 @@ def named(name: str) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions, true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions, false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_present(*names: str) -> Column:

@@ -2,14 +2,16 @@
 
 A cell that cannot be read becomes null, whatever the session's ANSI mode. Each cast is guarded by
 a pattern because Spark alone also accepts Java spellings such as ``1.5d`` or ``0x1p3``, and pays
-for every failed cast with an exception.
+for every failed cast with an exception. The full patterns cost more than the casts, so cells in
+the usual layout are let through by a cheaper test.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE_NUMBER = r"\A\s*+[+-]?\d++\s*+\z"
-_NUMBER = r"\A\s*+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN)\s*+\z"
+_ANY_NUMBER = r"\s*+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN)\s*+"
+_NUMBER = rf"\A(?:[0-9.]++|{_ANY_NUMBER})\z"
 _DATE = r"(?s)\A\s*+(?!0000)(\d{4}(?:-\d\d?){0,2})(?:[ T]|\s*+\z)"
 
 
@@ -32,7 +34,10 @@ def to_long(cell: Column) -> Column:
 
 def to_date(cell: Column) -> Column:
     """Read year-month-day, ignoring a time after it. A missing month or day means 1."""
-    return F.get(F.regexp_extract_all(cell.cast("string"), F.lit(_DATE)), 0).try_cast("date")
+    text = cell.cast("string")
+    usual = F.when((text >= "1") & (F.instr(text, "-") == 5), text)
+    unusual = F.get(F.regexp_extract_all(text, F.lit(_DATE)), 0)
+    return F.coalesce(usual.try_cast("date"), unusual.try_cast("date"))
 
 
 def trim_text(cell: Column) -> Column:

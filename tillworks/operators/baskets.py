@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
-from tillworks.operators.joins import Spread, lookup
+from tillworks.operators.joins import lookup, salted_join
 from tillworks.sources.scratch import Scratch
 
 # Baskets with more items than this are paired in tiles of about this many items a side.
@@ -25,20 +25,26 @@ def repeated_pairs(rows: DataFrame, tile: int = TILE) -> DataFrame:
     """
     scratch = Scratch(rows.sparkSession)
     members = scratch.keep(rows.select("basket", "item").distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = lookup(members, sizes.where(F.col("size") > tile), ["basket"], "left", spread=Spread("item"))
-    as_large = F.when(F.isnotnull("size"), F.struct("size", "basket"))
+    sizes, seen = scratch.keep_measured(
+        members.groupBy("basket").agg(F.count("*").alias("size")), n_baskets=F.count("*")
+    )
+    sized = scratch.keep(salted_join(members, sizes.where("size > 1"), "basket", by="item"))
+    in_large_baskets = sized.where(F.col("size") > tile)
+    largest = F.max(F.struct("size", "basket")).alias("skipped")
     items = scratch.keep(
-        sized.groupBy("item")
-        .agg(F.count("*").alias("n"), F.max(as_large).alias("skipped"))
-        .where(F.col("n") > 1)
+        members.groupBy("item")
+        .agg(F.count("*").alias("n"))
+        .where("n > 1")
+        .join(in_large_baskets.groupBy("item").agg(largest), "item", "left")
     )
 
-    paired = lookup(sized, items, ["item"], spread=Spread("basket", members))
+    paired = salted_join(sized, items, "item", by="basket")
     paired = paired.where(~F.col("basket").eqNullSafe(F.col("skipped.basket")))
-    met = _pairs_in_tiles(paired, tile).groupBy("a", "b").agg(F.count("*").alias("n_met"))
-    pairs = met.where((F.col("n_met") > 1) | (F.col("a.skips") & F.col("b.skips"))).select(
-        F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"), "n_met"
+    pairs = (
+        _pairs_in_tiles(paired, tile)
+        .groupBy("item_a", "item_b", "both_skip")
+        .agg(F.count("*").alias("n_met"))
+        .where("n_met > 1 OR both_skip")
     )
     for side in "ab":
         details = items.toDF(f"item_{side}", f"n_{side}", f"skipped_{side}")
@@ -46,19 +52,15 @@ def repeated_pairs(rows: DataFrame, tile: int = TILE) -> DataFrame:
 
     # Of the two skipped baskets only the smaller can be shared: the other item has none larger.
     in_a = F.col("skipped_a") <= F.col("skipped_b")
-    probes = pairs.withColumns(
-        {
-            "basket": F.when(in_a, F.col("skipped_a.basket")).when(~in_a, F.col("skipped_b.basket")),
-            "item": F.when(in_a, F.col("item_b")).otherwise(F.col("item_a")),
-        }
-    )
-    in_large_baskets = sized.where(F.isnotnull("size"))
+    skipped = F.when(in_a, F.col("skipped_a")).when(~in_a, F.col("skipped_b"))
+    other_item = F.when(in_a, F.col("item_b")).otherwise(F.col("item_a"))
+    probes = pairs.withColumns({"basket": skipped["basket"], "item": other_item})
     n_both = F.col("n_met") + F.isnotnull("size").cast("int")
     return (
         lookup(probes, in_large_baskets, ["basket", "item"], "left")
         .select("item_a", "item_b", n_both.alias("n_both"), "n_a", "n_b")
         .where(F.col("n_both") > 1)
-        .withColumn("n_baskets", sizes.agg(F.count("*")).scalar())
+        .withColumn("n_baskets", F.lit(seen["n_baskets"]))
     )
 
 
@@ -67,23 +69,28 @@ def _pairs_in_tiles(members: DataFrame, tile: int) -> DataFrame:
 
     A basket is hashed into parts of about ``tile`` items, and a tile is one pair of parts.
     """
-    n_parts = F.coalesce(F.ceil(F.col("size") / tile), F.lit(1))
+    n_parts = F.ceil(F.col("size") / tile)
     part, partner = F.col("part"), F.col("partner")
     member = F.struct("item", F.isnotnull("skipped").alias("skips"))
     tiles = (
         members.withColumn("part", F.pmod(F.xxhash64("item"), n_parts))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .groupBy("basket", F.least(part, partner).alias("low"), F.greatest(part, partner).alias("high"))
+        .withColumns({"low": F.least(part, partner), "high": F.greatest(part, partner)})
+        .groupBy("basket", "low", "high")
         .agg(
             F.collect_list(F.when(part <= partner, member)).alias("lows"),
             F.collect_list(F.when(part >= partner, member)).alias("highs"),
         )
     )
     return (
-        tiles.withColumn("x", F.explode("lows"))
-        .withColumn("y", F.explode("highs"))
-        .where((F.col("low") != F.col("high")) | (F.col("x.item") < F.col("y.item")))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        tiles.select("low", "high", "highs", F.inline("lows").alias("x", "x_skips"))
+        .select("*", F.inline("highs").alias("y", "y_skips"))
+        .where("low != high OR x < y")
+        .select(
+            F.least("x", "y").alias("item_a"),
+            F.greatest("x", "y").alias("item_b"),
+            (F.col("x_skips") & F.col("y_skips")).alias("both_skip"),
+        )
     )
 
 
@@ -106,7 +113,7 @@ def frequent_sets(rows: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
     singles = members.groupBy("item").agg(F.count("*").alias("n")).where(is_frequent)
     # Rare items go first: their few baskets then carry the long tails.
     tails = (
-        lookup(members, singles, ["item"], spread=Spread("basket"))
+        salted_join(members, singles, "item", by="basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list(F.struct("n", "item")))["item"].alias("tail"))
     )

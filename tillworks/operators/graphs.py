@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
-from tillworks.operators.joins import Spread, lookup
+from tillworks.operators.joins import lookup, salted_join
 from tillworks.sources.scratch import Scratch
 
 # PageRank stores its scores, and checks whether they have settled, after this many steps.
@@ -57,16 +57,12 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(edges: DataFrame, targets: DataFrame) -> DataFrame:
     moved = edges
     for end, other_end in (("src", "dst"), ("dst", "src")):
-        at_end = moved.withColumnRenamed(end, "node")
-        joined = lookup(at_end, targets, ["node"], spread=Spread(other_end, _as_nodes(edges, end)))
+        of_end = targets.withColumnRenamed("node", end)
+        joined = salted_join(moved, of_end, end, by=other_end, like=edges)
         moved = joined.select(other_end, F.col("component").alias(end))
     return moved
 
 
-def _as_nodes(edges: DataFrame, end: str) -> DataFrame:
-    return edges.select(F.col(end).alias("node"))
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Per ``node``: its edges ``n_in`` and ``n_out``, repeats included, and its PageRank ``score``.
 
@@ -117,7 +113,7 @@ def _shares(links: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
 
     Every node also gets a link to itself without a share, which keeps it present in each step.
     """
-    from_node = lookup(links.withColumnRenamed("src", "node"), degrees, ["node"], spread=Spread("dst"))
+    from_node = salted_join(links.withColumnRenamed("src", "node"), degrees, "node", by="dst")
     share = (damping * F.col("weight") / F.col("n_out")).alias("share")
     loops = degrees.select("node", F.col("node").alias("dst"))
     return from_node.select("node", "dst", share).unionByName(loops, allowMissingColumns=True)

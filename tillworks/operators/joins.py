@@ -1,34 +1,52 @@
-"""Joins in which a few keys may hold a large share of the rows."""
+"""Joins of a large frame, in which a few keys may hold most rows, to one with few rows per key.
+
+``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and the large frame's columns come
+first. Spark broadcasts the other frame if it is within the session's threshold. Nothing here
+forces that: these joins are about what happens beyond it.
+"""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import all_of
+from tillworks.functions.columns import all_of, named
+from tillworks.operators.skew import find_hot_keys
+from tillworks.session import size_setting
 from tillworks.sources.folders import reads_more_than
 
-# A key is hot from this share of the rows on, so there are never more than 100 of them.
-HOT_SHARE = 0.01
-# The number of parts that the rows of a hot key are cut into.
-SALTS = 1024
-# Inputs below this many bytes fit one task whole, and are not searched for hot keys.
-SALT_FROM_SETTING = "spark.tillworks.saltFromBytes"
-SALT_FROM_DEFAULT = 16 * 2**20
 
+def salted_join(
+    facts: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    by: Column | str,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """An equi-join that shares the rows of each hot key among many tasks.
 
-class Spread(NamedTuple):
-    """How `lookup` finds and splits hot keys.
+    They are cut into parts, and only the key's few rows in ``other`` are repeated for each. Without
+    hot keys this is a plain join, which reuses whatever partitioning the two sides have.
 
-    Attributes:
-        by: a column whose values vary among the rows of one key.
-        like: a frame whose keys are distributed like those of the join's large side but that is
-            cheaper to scan, such as the same table before its deduplication.
+    Args:
+        by: a value that varies among the rows of one key, and so decides their part.
+        like: a frame whose keys are distributed like those of ``facts`` but that is cheaper to
+            scan, such as the same table before its deduplication.
     """
-
-    by: str
-    like: DataFrame | None = None
+    own = facts.columns
+    threshold = size_setting(facts.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    hashes_alike = dict(facts.dtypes)[key] == dict(other.dtypes)[key]
+    can_gain = hashes_alike and reads_more_than(other, threshold)
+    if can_gain and (hot := find_hot_keys(facts if like is None else like, [key])):
+        n_parts = hot.n_parts()
+        facts = facts.withColumn("_salt", F.pmod(F.hash(by), n_parts))
+        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        joined = facts.join(other, [key, "_salt"], how).drop("_salt")
+    else:
+        joined = facts.join(other, key, how)
+    return joined.select(*map(named, dict.fromkeys(own + joined.columns)))
 
 
 def lookup(
@@ -38,51 +56,15 @@ def lookup(
     how: str = "inner",
     *,
     where: Column | None = None,
-    spread: Spread | None = None,
 ) -> DataFrame:
-    """Join a large and possibly skewed frame to one that has few rows per key.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` is a further
-    condition on a pair of rows. A null key matches a null key. The columns of ``facts`` come first.
+    """A join in which null matches null, and whose skew is left to adaptive execution.
 
-    Spark broadcasts ``other`` if it finds it small enough; nothing here forces that. Beyond that
-    size, two things keep a hot key from landing in one task:
-
-    * With ``spread``, hot keys are salted: their rows are cut into `SALTS` parts, and only their
-      few rows in ``other`` are repeated.
-    * Adaptive execution splits any partition that is still too large. It can do so only if the
-      join has shuffles of its own on both sides, which a plain equi-join next to a deduplication
-      or aggregation on the same key does not. The null-safe comparison gives it those.
+    Spark splits an oversized partition only if the join has shuffles of its own on both sides,
+    which a plain equi-join next to a deduplication or aggregation on the same key does not. The
+    null-safe comparison gives it those. This needs no scan beforehand, and also splits rows that
+    are equal in everything. ``where`` is a further condition on a pair of rows.
     """
-    keys = list(keys)
-    if spread and (hot := hot_keys(facts if spread.like is None else spread.like, keys)):
-        is_hot = _fingerprint(keys).isin(hot)
-        salt = F.when(is_hot, F.pmod(F.hash(spread.by), F.lit(SALTS))).otherwise(0)
-        salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-        if facts.select(*keys).dtypes == other.select(*keys).dtypes:
-            facts = facts.withColumn("_salt", salt)
-            other = other.withColumn("_salt", F.explode(salts))
-            keys.append("_salt")
     aliases = {key: f"_other_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    same_key = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
     condition = same_key if where is None else same_key & where
-    joined = facts.join(other.withColumnsRenamed(aliases), condition, how)
-    return joined.drop("_salt", *aliases.values())
-
-
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Fingerprints of the keys that hold at least `HOT_SHARE` of a large frame's rows.
-
-    This takes one scan of the key columns into a sketch of fixed size. A wrong estimate can cost
-    time but never changes the result of a join.
-    """
-    limit = int(frame.sparkSession.conf.get(SALT_FROM_SETTING, str(SALT_FROM_DEFAULT)))
-    if not reads_more_than(frame, limit):
-        return []
-    frequent = F.call_function("approx_top_k", _fingerprint(keys), F.lit(int(1 / HOT_SHARE)))
-    n_rows, candidates = frame.agg(F.count("*"), frequent).first()
-    return [fingerprint for fingerprint, count in candidates if count >= HOT_SHARE * n_rows]
-
-
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)
+    return facts.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

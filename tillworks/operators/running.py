@@ -7,7 +7,7 @@ carries the totals from block to block.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
@@ -37,7 +37,8 @@ def with_preceding(
     """Add to each row a digest of the rows that come before it in its group.
 
     Args:
-        frame: rows with a `BLOCK` column that never falls as ``order`` rises. It is dropped.
+        frame: rows with a `BLOCK` column that never falls as ``order`` rises, or is null in all
+            rows of a group that need not be cut. It is dropped.
         keys: the non-null columns that name a group. Without any, the frame is one group.
         order: columns that put the rows of a group in a total order.
         sums: new columns that add up an expression over the earlier rows, 0 if there are none.
@@ -61,7 +62,8 @@ def with_preceding(
         carries.append(F.last(carry, ignorenulls=True).over(earlier_blocks).alias(carry))
         results[name] = F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), carry)
 
-    carried = frame.groupBy(*keys, BLOCK).agg(*summaries).select(*keys, BLOCK, *carries)
+    blocks = frame.where(F.isnotnull(BLOCK)).groupBy(*keys, BLOCK)
+    carried = blocks.agg(*summaries).select(*keys, BLOCK, *carries)
     return (
         frame.join(carried, [*keys, BLOCK], "left")
         .withColumns(results)
@@ -69,6 +71,6 @@ def with_preceding(
     )
 
 
-def _earlier(partition: Sequence[str], order: Sequence[Column]):
+def _earlier(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,8 @@
 """Relating events of the same key by time: range joins, nearest matches and sessions.
 
-Each operator adds a time slot to the key before it shuffles. A key with a third of all events is
-thereby spread over as many groups as there are slots, and events are only ever compared with
-their neighbours in time. A null key or time relates to nothing.
+A key with a large share of all events is shuffled together with a time slot, and is thereby spread
+over as many groups as there are slots. Events are only ever compared with their neighbours in
+time. A null key or time relates to nothing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +15,12 @@ from tillworks.functions.columns import all_present, sort_key
 from tillworks.functions.times import seconds, time_slot
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import BLOCK, with_preceding
+from tillworks.operators.skew import find_hot_keys
 
 SLOT = "_slot"
 HOUR = 3600
+# The span of a hot key's events that one task sorts.
+BLOCK_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -113,28 +116,55 @@ def join_nearest(
     """As-of join: add to each probe the columns of its key's latest event at or before it.
 
     With ``forward`` it is the earliest event at or after it. Of events at the same instant the
-    smallest counts, by column order with nulls last. Both sides are first reduced to distinct
-    instants, so that repeated rows add nothing to the sorted blocks.
+    smallest counts, by column order with nulls last.
     """
     probe_time, event_time = times
     columns = [name for name in events.columns if name != key]
     probes = probes.withColumn("_at", probe_time)
+    events = events.select(key, event_time.alias("_at"), sort_key(columns).alias("_event"))
+    timeline = probes.unionByName(events.where(all_present(key, "_at")), allowMissingColumns=True)
+    hot = find_hot_keys(timeline, [key])
+    matched = _nearest_in_one_window(timeline.where(~hot.is_hot()), key, forward)
+    if hot:
+        of_hot_keys = _nearest_in_blocks(timeline.where(hot.is_hot()), key, forward)
+        matched = matched.unionByName(of_hot_keys)
+    details = {name: F.col("_match")[name] for name in columns}
+    return matched.withColumns(details).drop("_at", "_event", "_match")
+
+
+def _nearest_in_one_window(timeline: DataFrame, key: str, forward: bool) -> DataFrame:
+    """The probes, each with its ``_match``. At one instant the smallest event sorts last."""
+    by_time = F.desc_nulls_first("_at") if forward else F.asc_nulls_first("_at")
+    in_order = Window.partitionBy(key).orderBy(by_time, F.desc_nulls_last("_event"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    match = F.last("_event", ignorenulls=True).over(so_far)
+    return timeline.withColumn("_match", match).where(F.isnull("_event"))
+
+
+def _nearest_in_blocks(timeline: DataFrame, key: str, forward: bool) -> DataFrame:
+    """The same for keys of any size. Only distinct instants are sorted, so copies add nothing."""
     instants = (
-        events.select(key, event_time.alias("_at"), sort_key(columns).alias("_event"))
-        .unionByName(probes.select(key, "_at"), allowMissingColumns=True)
-        .where(all_present(key, "_at"))
+        timeline.where(all_present(key, "_at"))
         .groupBy(key, "_at")
-        .agg(F.min("_event").alias("_event"), F.bool_or(F.isnull("_event")).alias("_probed"))
-        .withColumn(BLOCK, time_slot(F.col("_at"), HOUR))
+        .agg(F.min("_event").alias("_event"))
+        .withColumn(BLOCK, time_slot(F.col("_at"), BLOCK_SECONDS))
     )
     nearest = with_preceding(
         instants, [key], ["_at"], lasts={"_passed": F.col("_event")}, descending=forward
     )
-    match = F.coalesce("_event", "_passed")
-    matches = nearest.where(F.col("_probed") & match.isNotNull()).select(
-        key, "_at", *(match[name].alias(name) for name in columns)
-    )
-    return lookup(probes, matches, [key, "_at"], "left").drop("_at")
+    matches = nearest.select(key, "_at", F.coalesce("_event", "_passed").alias("_match"))
+    return lookup(timeline.where(F.isnull("_event")), matches, [key, "_at"], "left")
+
+
+def with_previous(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The distinct events, each with the struct ``previous``: the one of its key just before it.
+
+    ``order`` names the event time, and then the other columns of an event, which break ties.
+    """
+    events = events.select(key, *order).dropna()
+    block = F.when(find_hot_keys(events, [key]).is_hot(), time_slot(F.col(order[0]), BLOCK_SECONDS))
+    blocks = events.distinct().withColumn(BLOCK, block)
+    return with_preceding(blocks, [key], order, lasts={"previous": F.struct(*order)})
 
 
 def bursts(

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -30,7 +30,11 @@ def bundle(feeds: FeedTables, size: int = RECORDS_PER_DOCUMENT) -> DataFrame:
     keys = SCHEMA.names
 
     def pack(batches):
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        lists = (
+            [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
+            for batch in batches
+        )
+        rows = chain.from_iterable(zip(*columns, strict=True) for columns in lists)
         for day, of_day in groupby(rows, itemgetter(0)):
             while part := list(islice(of_day, size)):
                 arrays = {key: [] for key in keys}

@@ -7,10 +7,13 @@ from tillworks.entities import ORDERS, PAYMENTS, Entity
 from tillworks.functions.columns import all_present, named, names_where
 from tillworks.functions.conversions import is_unreadable
 from tillworks.operators.frames import explode_range, labelled
-from tillworks.operators.joins import Spread, lookup
+from tillworks.operators.joins import salted_join
 from tillworks.operators.ranking import dedup_by_key, smallest_first
 from tillworks.retail.cleaning import conform, tie_break
 from tillworks.retail.silver import MISSING_PARENT, Dimensions, Silver
+from tillworks.sources.scratch import materialize
+
+_COPIES = "_copies"
 
 
 def cast_audit(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -38,23 +41,28 @@ def cast_audit(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def duplicate_keys(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Per repeated key: its rows, its distinct versions and the columns in which they disagree.
-
-    Repeated keys are found from the key column alone, so only their rows are compared in full.
-    """
+    """Per repeated key: its rows, its distinct versions and the columns in which they disagree."""
     key, cells = entity.key, entity.columns[1:]
-    keyed = raw.where(F.isnotnull(key))
-    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
-    copies = lookup(keyed, repeated, [key], "left_semi", spread=Spread(cells[0]))
-    versions = copies.groupBy(key, *cells).count()
+    versions = _versions(raw.select(*entity.columns).where(F.isnotnull(key)), entity)
     report = versions.groupBy(F.col(key).alias("key_value")).agg(
-        F.sum("count").alias("n_rows"),
+        F.sum(_COPIES).alias("n_rows"),
         F.count("*").alias("n_versions"),
         names_where({name: _varies(name) for name in cells}).alias("differing_columns"),
     )
     return labelled(report, table_name=entity.name)
 
 
+def _versions(rows: DataFrame, entity: Entity) -> DataFrame:
+    """The distinct rows of the keys that repeat, each with its number of copies.
+
+    Repeated keys are found from the key column alone, so only their rows are compared in full.
+    """
+    key = entity.key
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    copies = salted_join(rows, repeated, key, "left_semi", by=F.struct(*entity.columns))
+    return copies.groupBy(*map(named, rows.columns)).agg(F.count("*").alias(_COPIES))
+
+
 def _varies(name: str) -> Column:
     partly_null = F.count(name).between(1, F.count("*") - 1)
     return partly_null | (F.min(name) != F.max(name))
@@ -67,25 +75,26 @@ def rejected_orders(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     the survivors are subtracted, and what remains is expanded again over many tasks.
     """
     columns = [named(name) for name in raw.columns]
-    rows = conform(raw.withColumn("_raw", F.struct(*columns)), ORDERS)
-    survivors = dedup_by_key(rows, [ORDERS.key], smallest_first(tie_break(rows, ORDERS)))
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        rows = conform(rows.select(*columns, F.struct(*columns).alias("_raw")), ORDERS)
+        return dedup_by_key(rows, [ORDERS.key], smallest_first(tie_break(rows, ORDERS)))
 
     has_ids = all_present(*ORDERS.ids)
+    versions = materialize(_versions(raw.where(has_ids), ORDERS))
     surplus = (
-        raw.where(has_ids)
-        .withColumn("_n", F.lit(1))
-        .unionByName(survivors.select("_raw.*", F.lit(-1).alias("_n")))
+        versions.unionByName(survivors(versions).select("_raw.*", F.lit(-1).alias(_COPIES)))
         .groupBy(*columns)
-        .agg(F.sum("_n").alias("_n"))
+        .agg(F.sum(_COPIES).alias(_COPIES))
     )
-    duplicates = explode_range(surplus, F.lit(1), F.col("_n"), "_copy").select(*columns)
+    duplicates = explode_range(surplus, F.lit(1), F.col(_COPIES), "_copy").select(*columns)
 
     fault = (
         F.when(F.isnull("quantity") | (F.col("quantity") <= 0), "bad_quantity")
         .when(F.isnull("order_amount") | (F.col("order_amount") < 0), "bad_amount")
         .otherwise(F.col(MISSING_PARENT))
     )
-    checked = dimensions.check(survivors, like=raw, product_columns=())
+    checked = dimensions.check(survivors(raw), like=raw, product_columns=())
     return (
         raw.where(~has_ids)
         .withColumn("reason", F.lit("null_key"))
@@ -102,7 +111,7 @@ def invalid_payments(silver: Silver) -> DataFrame:
     seen = silver.raw(ORDERS).select("order_id", F.lit(False).alias("_valid")).dropna()
     valid = silver.sales().select("order_id", F.lit(True).alias("_valid"))
     orders = seen.unionByName(valid).groupBy("order_id").agg(F.max("_valid").alias("_valid"))
-    spread = Spread(PAYMENTS.key, silver.raw(PAYMENTS))
-    payments = lookup(silver.clean(PAYMENTS), orders, ["order_id"], "left", spread=spread)
+    clean, raw = silver.clean(PAYMENTS), silver.raw(PAYMENTS)
+    payments = salted_join(clean, orders, "order_id", "left", by=PAYMENTS.key, like=raw)
     reason = F.when(F.isnull("_valid"), "orphan").when(~F.col("_valid"), "order_rejected")
     return payments.withColumn("reason", reason).dropna(subset="reason").drop("_valid")

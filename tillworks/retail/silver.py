@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.entities import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from tillworks.functions.columns import named
-from tillworks.operators.joins import Spread, lookup
+from tillworks.operators.joins import salted_join
 from tillworks.operators.ranking import dedup_by_key
 from tillworks.retail.cleaning import clean
 
@@ -41,12 +41,9 @@ class Dimensions:
         It is ``no_customer``, ``no_product``, or null for an order that has both. ``like`` is a
         cheaper scan of much the same orders, in which to look for hot customers and products.
         """
-        spread = Spread(ORDERS.key, like)
-        found = F.lit(True)
-        customers = self.customers.select("customer_id", *customer_columns, found.alias("_customer"))
-        products = self.products.select("product_id", *product_columns, found.alias("_product"))
-        orders = lookup(orders, customers, ["customer_id"], "left", spread=spread)
-        orders = lookup(orders, products, ["product_id"], "left", spread=spread)
+        customer_columns = [*customer_columns, F.lit(True).alias("_customer")]
+        product_columns = [*product_columns, F.lit(True).alias("_product")]
+        orders = self._join(orders, "left", like, customer_columns, product_columns)
         missing = F.when(F.isnull("_customer"), "no_customer").when(
             F.isnull("_product"), "no_product"
         )
@@ -61,21 +58,36 @@ class Dimensions:
         product_columns: Sequence[str] = PRODUCT_DETAILS,
     ) -> DataFrame:
         """Keep the orders whose customer and product are known, with the details of `check`."""
-        spread = Spread(ORDERS.key, like)
+        return self._join(orders, "inner", like, customer_columns, product_columns)
+
+    def _join(
+        self,
+        orders: DataFrame,
+        how: str,
+        like: DataFrame | None,
+        customer_columns: Sequence[Column | str],
+        product_columns: Sequence[Column | str],
+    ) -> DataFrame:
+        like = orders if like is None else like
         customers = self.customers.select("customer_id", *customer_columns)
         products = self.products.select("product_id", *product_columns)
-        orders = lookup(orders, customers, ["customer_id"], spread=spread)
-        return lookup(orders, products, ["product_id"], spread=spread)
+        orders = salted_join(orders, customers, "customer_id", how, by=ORDERS.key, like=like)
+        return salted_join(orders, products, "product_id", how, by=ORDERS.key, like=like)
+
+
+def one_payment_per_order(payments: DataFrame) -> DataFrame:
+    """The details of each order's payment with the lowest id, whatever its status or date."""
+    details = payments.select("order_id", *PAYMENT_DETAILS)
+    return dedup_by_key(details, ["order_id"], [F.asc("payment_id")])
 
 
 def attach_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add the details of each order's payment with the lowest id, whatever its status.
+    """Add `one_payment_per_order`, or nulls to an order without a payment.
 
     Both sides are unique by ``order_id`` and already partitioned by it after their deduplication,
     so the join cannot be skewed and needs no shuffle.
     """
-    details = payments.select("order_id", *PAYMENT_DETAILS)
-    return orders.join(dedup_by_key(details, ["order_id"], [F.asc("payment_id")]), "order_id", "left")
+    return orders.join(one_payment_per_order(payments), "order_id", "left")
 
 
 def as_silver_orders(orders: DataFrame) -> DataFrame:
@@ -93,8 +105,8 @@ def payments_with_order(
     payments: DataFrame, orders: DataFrame, like: DataFrame | None = None
 ) -> DataFrame:
     """All clean payments that belong to one of the orders, with ``order_id`` first."""
-    spread = Spread(PAYMENTS.key, like)
-    kept = lookup(payments, orders.select("order_id"), ["order_id"], "left_semi", spread=spread)
+    ids = orders.select("order_id")
+    kept = salted_join(payments, ids, "order_id", "left_semi", by=PAYMENTS.key, like=like)
     return kept.select("order_id", *map(named, kept.drop("order_id").columns))
 
 
@@ -117,7 +129,7 @@ class Silver:
     @cached_property
     def dimensions(self) -> Dimensions:
         """Products, and the customers' ids: these have no value checks, so every id survives."""
-        ids = self.raw(CUSTOMERS).select("customer_id").dropna().distinct()
+        ids = self.raw(CUSTOMERS).select("customer_id").where("customer_id IS NOT NULL").distinct()
         return Dimensions(ids, self.clean(PRODUCTS))
 
     def sales(
@@ -135,8 +147,10 @@ class Silver:
         )
 
     def orders(self) -> DataFrame:
+        """The silver orders: one row per valid order, with its product and one payment."""
         paid = attach_payment(self.clean(ORDERS), self.clean(PAYMENTS))
         return as_silver_orders(self.dimensions.valid(paid, like=self.raw(ORDERS)))
 
     def payments(self) -> DataFrame:
+        """The silver payments: all clean payments of valid orders."""
         return payments_with_order(self.clean(PAYMENTS), self.sales(), like=self.raw(PAYMENTS))

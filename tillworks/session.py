@@ -1,22 +1,23 @@
-"""The Spark session that the command line uses, and a helper to keep a cluster busy."""
+"""The Spark session that the command line uses, its settings, and a way to keep it busy."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a
     # skewed partition from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,13 +27,27 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a setting such as ``10MB`` or ``-1`` stands for."""
+    text = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> dict[Item, Result]:
     """Run a Spark action for all items at once, so that one's last tasks do not idle the cluster.
 
     All actions run to their end before the first failure, if any, is raised.
     """
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        running = {item: pool.submit(in_session(action), item) for item in items}
     return {item: future.result() for item, future in running.items()}

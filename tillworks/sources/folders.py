@@ -1,6 +1,7 @@
 """Questions about paths on any file system that the session can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark hides. None if it is missing."""
+    """The sorted names in a folder, without those that Spark hides. A missing folder has none."""
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return []
@@ -26,22 +27,21 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def reads_more_than(frame: DataFrame, limit: int) -> bool:
-    """Whether the files behind a frame hold more than ``limit`` bytes together."""
-    total = 0
-    for uri in frame.inputFiles():
-        total += file_size(frame.sparkSession, uri)
-        if total > limit:
-            return True
-    return False
+def file_lengths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``length`` of each file under the paths, none of which is opened.
+
+    Like every scan, this passes over the files that hold not a single byte.
+    """
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.select("length")
 
 
-def empty_files(frame: DataFrame) -> Iterator[str]:
-    """The files behind a frame that hold not a single byte. A scan passes over them in silence."""
-    return (uri for uri in frame.inputFiles() if file_size(frame.sparkSession, uri) == 0)
+def reads_more_than(frame: DataFrame, limit: int) -> bool:
+    """Whether the files behind a frame exceed ``limit`` bytes. Stops looking once they do."""
+    sizes = (_file_size(frame.sparkSession, uri) for uri in frame.inputFiles())
+    return any(total > limit for total in accumulate(sizes, initial=0))
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of one of a frame's ``inputFiles()``."""
+def _file_size(spark: SparkSession, uri: str) -> int:
     file_system, location = hadoop_path(spark, spark._jvm.java.net.URI(uri))
     return file_system.getFileStatus(location).getLen()

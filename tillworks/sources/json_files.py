@@ -82,8 +82,8 @@ def read_daily_arrays(
         return small_frame(spark, [], StructType([*schema, _DS]))
 
     files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    if empty_file := next(folders.empty_files(files), None):
-        raise ValueError(_MALFORMED + empty_file)
+    if n_empty := len(files.inputFiles()) - folders.file_lengths(spark, paths).count():
+        raise ValueError(f"{_MALFORMED}{n_empty} empty files in {folder!r}")
     text, path = F.col("value"), F.col("_metadata.file_path")
     complaint = F.raise_error(F.concat(F.lit(_MALFORMED), path))
     sound_text = F.when(json_text.is_array_of_objects(text), text).otherwise(complaint)
