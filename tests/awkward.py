@@ -14,7 +14,8 @@ from tillworks.feeds import CHECKOUTS, FEEDS, LOGINS, VIEWS, Feed
 TEXTS = ["Ann", "ann", " Ann ", "\tAnn", "Ann ", "Éva", "Ｚ", "😀", "a,b", 'a"b', " ", None]
 EMAILS = [*(f"m{n}@x.test" for n in range(60)), " M1@X.test ", "É@x.test", "é@x.test", "-", None]
 NUMBERS = ["5", "12.99", "20.5", "0.1", "0.2", "300", "7.25"]
-ODD_NUMBERS = ["0", "-4", " 8 ", "\t9\n", "1.299e+01", "+.5", "5.", "12,99", "$5", "1.5d", " ", None]
+UNREADABLE_NUMBERS = ["12,99", "$5", "1.5d", " ", None]
+ODD_NUMBERS = ["0", "-4", " 8 ", "\t9\n", "1.299e+01", "+.5", "5.", *UNREADABLE_NUMBERS]
 QUANTITIES = ["1", "2", "3", "2147483647"]
 ODD_QUANTITIES = ["3.7", "0.5", "0", "-1", "two", "2147483648", "1e1", "NaN", "Infinity", None]
 DATES = ["2025-03-04", "2025-03-11", "2025-06-30", "2025-09-30", "2025-10-01", "2025-12-04"]
@@ -26,11 +27,30 @@ METHODS = ["card", "upi", "cod", "CARD", " upi ", None]
 STATUSES = ["paid", "paid", "failed", "failed", "refunded", "pending", " Paid", "FAILED", None]
 
 # Just before a midnight, and just before the hour that New York's clocks skip in spring.
-MOMENTS = [datetime(2025, 12, 5, 23, 50), datetime(2025, 11, 30, 23, 59), datetime(2026, 3, 8, 1, 55)]
+MOMENTS = [
+    datetime(2025, 12, 5, 23, 50),
+    datetime(2025, 11, 30, 23, 59),
+    datetime(2026, 3, 8, 1, 55),
+]
 # Differences between these fall on and next to the bounds of the funnel's delays and of a session.
 OFFSETS = [0, 1, 59, 60, 359, 360, 599, 600, 601, 900, 960, 961, 1800, 2761, 2762, 4562, 9000.5]
 FIRST_DAY = date(2025, 12, 14)
 
+# What chance seldom gives: an order charged twice beside one paid in equal halves, and an upload
+# that is sound once its first order file has been resent.
+RARE_CASES = {
+    "raw_products": [(90, "Pen", "Office", "Ink", "5", "2")],
+    "raw_orders": [(9000 + n, 1, 90, "2025-12-04", "1", "0", str(5 * n)) for n in (1, 2)],
+    "raw_payments": [(9000 + n, 9001 + n % 2, "2025-12-04", "5", "upi", "paid") for n in range(4)],
+    "csv_files": [
+        (900, 90, "orders", datetime(2026, 1, 15), "order_id\nnone"),
+        *(
+            (901 + n, 90, entity.name, datetime(2026, 1, 16), f"{entity.key}\n1\n2,3\n4")
+            for n, entity in enumerate(ENTITIES)
+        ),
+    ],
+}
+
 
 class _Dice(random.Random):
     def mostly(self, usual: list, odd: list):
@@ -65,6 +85,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     made["csv_files"] = [_upload(dice, number) for number in range(120)]
     made["feed_responses"] = [_response(dice, number) for number in range(70)]
     made["feed_envelopes"] = [_envelope(dice, number) for number in range(60)]
+    for name, rows in RARE_CASES.items():
+        made[name] += rows
     return made
 
 
@@ -126,7 +148,8 @@ def _json_records(dice: _Dice, feed: Feed) -> list[dict]:
     records = []
     for _ in range(dice.randint(0, 4)):
         record = _record(dice, feed)
-        record[feed.time] = dice.mostly([dice.moment().isoformat(timespec="seconds")], ["soon", None])
+        time = dice.moment().isoformat(timespec="seconds")
+        record[feed.time] = dice.mostly([time], ["soon", None])
         record |= dice.mostly([{}], [{"more": {"user_id": [1]}}, dict.fromkeys(feed.ranges, "n/a")])
         records.append(dict(dice.sample(list(record.items()), len(record) - dice.randint(0, 1))))
     return records + records[:1]
@@ -136,7 +159,8 @@ def _response(dice: _Dice, number: int) -> tuple:
     feed = dice.choice(FEEDS)
     text = json.dumps(_json_records(dice, feed), indent=dice.choice([None, 2]))
     broken = [text[:-1], text + text, "{}", "[1]", "[null]", "[[]]", "[{'a': 1}]", "", None]
-    status, body = dice.mostly([(200, text)], [(500, text), (None, None), (200, dice.choice(broken))])
+    failures = [(500, text), (None, None), (200, dice.choice(broken))]
+    status, body = dice.mostly([(200, text)], failures)
     return number, feed.name, dice.day(5), dice.randint(1, 3), dice.moment(), status, body
 
 
@@ -152,4 +176,5 @@ def _envelope(dice: _Dice, number: int) -> tuple:
     body = dice.mostly([text], [text[:-1], text + "}", f"[{text}]", "null", ""])
     bounds = (dice.choice([None, dice.moment().date()]) for _ in range(2))
     limit = dice.choice([None, 0, -1, 1, 7, 2**31 - 1])
-    return number, dice.choice(MOMENTS) + timedelta(seconds=dice.choice([0, 0.5, 600])), *bounds, limit, body
+    run_at = dice.choice(MOMENTS) + timedelta(seconds=dice.choice([0, 0.5, 600]))
+    return number, run_at, *bounds, limit, body

@@ -1,9 +1,11 @@
 """One Spark session for all tests, and the folders of input tables that several of them read."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from tests import awkward, small_shop
-from tests.support import sample_dir, write_inputs
+from tests.support import AS_IF_LARGE, sample_dir, settings_changed, write_inputs
 from tillworks.session import build_session
 
 
@@ -27,30 +29,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(settings_changed(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan as for large tables: broadcast nothing, salt hot keys and keep partitions apart."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

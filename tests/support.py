@@ -2,19 +2,41 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.sources.inputs import SCHEMAS
 
+# Plan as for large tables: broadcast nothing, salt hot keys and keep partitions apart.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def sample_dir(name: str) -> str:
     """A folder of sample input tables, such as ``sf0.01``."""
@@ -73,11 +95,11 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The result has the columns and the rows that the SQL gives."""
     expected = run_sql(statement, data_dir)
-    assert result.columns == expected.column_names
-    assert_rows(result, rows(expected))
+    assert result.schema.names == expected.schema.names
+    assert_rows(rows(result), rows(expected))
 
 
 def _same(found, wanted) -> bool:

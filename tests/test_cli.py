@@ -21,6 +21,15 @@ def test_a_query_is_written_to_a_folder(spark, shop, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), small_shop.DAILY_SALES)
 
 
+def test_a_query_takes_its_own_parameters_only(spark, shop, tmp_path, capsys):
+    cli.main(["query", "customer_rfm", shop, "--set", "day=2024-01-02", "--out", f"{tmp_path}/out"])
+    scored = spark.read.parquet(f"{tmp_path}/out").select("customer_id", "recency_days")
+    assert_rows(scored, [(1, 1), (2, 1)])
+    with pytest.raises(SystemExit):
+        cli.main(["query", "customer_rfm", shop, "--set", "k=3"])
+    assert "no parameter k" in capsys.readouterr().err
+
+
 def test_a_query_that_stores_nothing_takes_no_root(shop, capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "daily_sales", shop, "--root", "anywhere"])
@@ -36,7 +45,9 @@ def test_from_csv_files_to_the_warehouse(spark, tmp_path):
     assert spark.read.parquet(f"{target}/silver_orders").count() == 4
 
 
-@pytest.mark.parametrize(("command", "stored"), [("ingest-feeds", "bundles"), ("snapshot", "snapshots")])
+@pytest.mark.parametrize(
+    ("command", "stored"), [("ingest-feeds", "bundles"), ("snapshot", "snapshots")]
+)
 def test_feed_commands_take_their_credentials_from_the_environment(
     spark, tmp_path, monkeypatch, command, stored
 ):

@@ -23,7 +23,9 @@ def schema(spark):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("breaks", [[], ["a\nb", '"\n\n",\r\n', "x\n" * 300]], ids=["flat", "broken"])
+@pytest.mark.parametrize(
+    "breaks", [[], ["a\nb", '"\n\n",\r\n', "x\n" * 300]], ids=["flat", "broken"]
+)
 def test_a_large_csv_file_is_read_exactly(spark, configure, schema, tmp_path, line_end, breaks):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     names = random.Random(1).choices([" a ", "a,b", 'a"b', "a\\", "#é", None, *breaks], k=60)

@@ -1,4 +1,4 @@
-"""Column expressions, on values at the edges of their rules. Broken text is made up for the tests."""
+"""Column expressions at the edges of their rules. Broken text is made up for the tests."""
 
 import math
 from datetime import date, datetime
@@ -25,7 +25,8 @@ def either_ansi_mode(request, configure):
 def test_numbers(spark, either_ansi_mode):
     readable = {"5": 5.0, " \t-1.5\r\n": -1.5, "1.299000e+01": 12.99, "+.5": 0.5, "5.": 5.0}
     unbounded = {"Infinity": math.inf, "-Infinity": -math.inf, "1e999": math.inf, "NaN": math.nan}
-    unreadable = ["$5", "5,10", "10%", "1.5d", "1f", "0x1p3", "1e", ".", "", " ", " 5", None]
+    blank = ["", " ", " 5", None]
+    unreadable = ["$5", "5,10", "10%", "1.5d", "1f", "0x1p3", "1e", ".", "1.2.", *blank]
     assert_maps(spark, conversions.to_double, readable | unbounded | dict.fromkeys(unreadable))
 
 

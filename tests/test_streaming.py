@@ -1,6 +1,7 @@
 """The streams give the same result however their input is split, ordered, stopped and restarted."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,36 +12,70 @@ from tillworks.catalog import QUERIES
 from tillworks.definitions import definition
 from tillworks.sources.inputs import Inputs
 from tillworks.sources.tables import Table
-from tillworks.streaming.clickstream import CheckoutGate
+from tillworks.streaming.clickstream import CheckoutGate, ViewSessions
 
 FIXED_TABLES = ("raw_customers", "raw_products")
+INTO_FILE_SINKS = ["stream_bronze_orders", "stream_cart_checkouts"]
+INTO_TABLES = [name for name in QUERIES if "stream_" in name and name not in INTO_FILE_SINKS]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
-def test_three_deliveries_and_a_stop_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch, name):
-    tables, inputs, root = awkward.tables(), tmp_path / "inputs", str(tmp_path / "job")
-    data_dir = write_inputs(inputs, {table: tables.pop(table) for table in FIXED_TABLES})
+@pytest.fixture
+def deliver(tmp_path):
+    """A function that adds a random third of the awkward rows, and returns their folder."""
+    tables, inputs = awkward.tables(), tmp_path / "inputs"
+    write_inputs(inputs, {table: tables.pop(table) for table in FIXED_TABLES})
     for records in tables.values():
         random.Random(2).shuffle(records)
 
-    def deliver(third: int) -> None:
+    def add(third: int) -> str:
         for table, records in tables.items():
             add_rows(inputs, table, records[third::3])
+        return str(inputs)
 
+    return add
+
+
+@pytest.mark.parametrize("name", INTO_TABLES)
+def test_a_stop_right_after_the_first_write_of_a_batch(spark, deliver, tmp_path, monkeypatch, name):
     def write_then_stop(*arguments, write=Table._write):
         write(*arguments)
         raise InterruptedError("stopped")
 
-    deliver(0)
-    QUERIES[name](spark, data_dir, root)
-    deliver(1)
+    root = str(tmp_path / "job")
+    QUERIES[name](spark, deliver(0), root)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Table, "_write", write_then_stop)
-        QUERIES[name](spark, data_dir, root)
-    deliver(2)
+        QUERIES[name](spark, deliver(1), root)
+    data_dir = deliver(2)
     assert_matches_sql(QUERIES[name](spark, data_dir, root), definition(name), data_dir)
 
 
+@pytest.mark.parametrize("name", INTO_FILE_SINKS)
+def test_a_stop_between_writing_a_batch_and_saving_the_progress(spark, deliver, tmp_path, name):
+    root = str(tmp_path / "job")
+    for third in (0, 1):
+        QUERIES[name](spark, deliver(third), root)
+    for saved_progress in ("1", ".1.crc"):
+        (tmp_path / "job/progress/commits" / saved_progress).unlink()
+    data_dir = deliver(2)
+    assert_matches_sql(QUERIES[name](spark, data_dir, root), definition(name), data_dir)
+
+
+def test_a_late_view_joins_two_sessions_and_leaves_earlier_ones_unwritten(spark, tmp_path):
+    inputs, job = tmp_path / "inputs", ViewSessions(spark, str(tmp_path / "job"))
+    views = Inputs(spark, write_inputs(inputs, {})).stream("feed_views")
+    at = {minutes: datetime(2026, 1, 1) + timedelta(minutes=minutes) for minutes in range(200)}
+    for delivery in ([0, 100, 160], [130]):
+        records = [("user_1", at[n], 1, 10, 50, 0, False, True, at[n].date()) for n in delivery]
+        add_rows(inputs, "feed_views", records)
+        job.run(views)
+    assert_rows(
+        job.result(), [("user_1", at[0], at[0], 1, 1, 10), ("user_1", at[100], at[160], 3, 3, 30)]
+    )
+    written = spark.read.parquet(f"{job.sessions.path}/*-changes-*").select("session_start")
+    assert_rows(written.distinct(), [(at[100],), (at[160],)])
+
+
 def test_a_running_gate_flips_as_checkouts_arrive(spark, tmp_path):
     inputs, job = tmp_path / "inputs", CheckoutGate(spark, str(tmp_path / "job"))
     checkouts = Inputs(spark, write_inputs(inputs, {})).stream("feed_checkouts")

@@ -40,12 +40,12 @@ def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
 
 
 def test_a_repeated_batch_is_stored_once_and_an_older_one_is_refused(spark, pairs, tmp_path):
-    table = Table(spark, str(tmp_path))
-    for batch_id in (0, 1, 1):
-        table.append(pairs((batch_id, "a")), batch_id)
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    for key, batch_id in enumerate((0, 1, 1)):
+        table.upsert(pairs((key, "a")), batch_id)
     assert_rows(table.read(), [(0, "a"), (1, "a")])
     with pytest.raises(RuntimeError, match="does not belong"):
-        table.append(pairs((0, "a")), 0)
+        table.upsert(pairs((0, "a")), 0)
 
 
 @pytest.mark.parametrize("max_changes", [1, 16])

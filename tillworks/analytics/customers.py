@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.analytics.sales import dated
+from tillworks.functions.columns import or_zero
 from tillworks.functions.conversions import fold_text
 from tillworks.functions.money import in_cents, money_total
 from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import salted_join
+from tillworks.operators.ranking import top_per_group
 from tillworks.operators.running import BLOCK, balanced_blocks, with_preceding
 from tillworks.sources.scratch import materialize
 
@@ -42,6 +44,63 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(orders: DataFrame, day: date) -> DataFrame:
+    """For each month up to ``day``, which customers moved revenue away from the month before.
+
+    ``revenue`` is ``previous_revenue`` plus what came from ``new``, ``returned`` and ``growing``
+    customers, minus what went with ``shrinking`` and ``lapsed`` ones.
+    """
+    now, before, cents = F.col("now"), F.col("before"), in_cents("order_amount")
+    month, ago = F.col("month"), F.col("months_ago")
+    per_customer = (
+        orders.where(F.col("order_date") < day)
+        .withColumn("months_ago", F.explode(F.lit([0, 1])))
+        .groupBy("customer_id", F.add_months(F.trunc("order_date", "month"), ago).alias("month"))
+        .agg(
+            F.sum(F.when(ago == 0, cents)).alias("now"),
+            F.sum(F.when(ago == 1, cents)).alias("before"),
+        )
+        .withColumn("is_new", month == F.min(month).over(Window.partitionBy("customer_id")))
+    )
+    parts = {
+        "previous_revenue": before,
+        "new": F.when(F.col("is_new"), now),
+        "returned": F.when(~F.col("is_new") & before.isNull(), now),
+        "growing": F.when(now > before, now - before),
+        "shrinking": F.when(now < before, before - now),
+        "lapsed": F.when(now.isNull(), before),
+        "revenue": now,
+    }
+    totals = (or_zero(F.sum(part) / 100).alias(name) for name, part in parts.items())
+    return per_customer.where(month < day).groupBy(month).agg(*totals)
+
+
+def second_order_curve(orders: DataFrame, day: date) -> DataFrame:
+    """By ``days`` since the first order, the share of customers who have ordered on a second day.
+
+    A customer who has not come back by ``day`` counts for as long as they were watched, so recent
+    customers do not drag the curve down. This is the estimator of Kaplan and Meier (1958).
+    """
+    order_days = orders.where(F.col("order_date") < day).select("customer_id", "order_date")
+    first_two = top_per_group(order_days.distinct(), ["customer_id"], [F.asc("order_date")], 2)
+    came_back = F.count("*") == 2
+    watched_until = F.when(came_back, F.max("order_date")).otherwise(F.lit(day))
+    waits = first_two.groupBy("customer_id").agg(
+        F.datediff(watched_until, F.min("order_date")).alias("days"), came_back.alias("came_back")
+    )
+    # From here on there is one row per length of wait, so at most one per calendar day.
+    counts = waits.groupBy("days").agg(
+        F.count_if("came_back").alias("n_came_back"),
+        F.count_if(~F.col("came_back")).alias("n_not_yet"),
+    )
+    at_least_as_long = Window.orderBy(F.desc("days"))
+    n_watched = F.sum(F.col("n_came_back") + F.col("n_not_yet")).over(at_least_as_long)
+    stayed_away = F.product(1 - F.col("n_came_back") / F.col("n_watched"))
+    return counts.withColumn("n_watched", n_watched).withColumn(
+        "share_back", 1 - stayed_away.over(Window.orderBy("days"))
+    )
+
+
 def order_sequence(orders: DataFrame) -> DataFrame:
     """Each dated order's number in its customer's history, the gap before it and the spend so far.
 

@@ -1,11 +1,18 @@
 """Whether orders get paid, and what happens after a payment fails."""
 
+import math
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.functions.conversions import fold_text
 from tillworks.functions.money import money_sum, money_total, nearest_cent
+from tillworks.operators.joins import lookup
+
+# The inclusive ages, in days, by which unpaid orders are reported.
+AGE_BANDS = {"1_30": (1, 30), "31_60": (31, 60), "61_90": (61, 90), "over_90": (91, math.inf)}
 
 
 def with_folded_labels(payments: DataFrame) -> DataFrame:
@@ -45,6 +52,49 @@ def reconcile(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def double_charges(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders that were paid in full more than once on one day, and the ``excess`` to refund.
+
+    Equal instalments do not count, since each is less than the order's amount.
+    """
+    repeats = (
+        _received(payments)
+        .where(F.isnotnull("payment_date") & (F.col("amount") > 0))
+        .groupBy("order_id", "payment_date", "amount")
+        .agg(F.count("*").alias("n_charges"), F.min("payment_id").alias("first_payment_id"))
+        .where("n_charges > 1")
+    )
+    billed = orders.select("order_id", "customer_id", F.col("order_amount").alias("amount"))
+    excess = nearest_cent(F.col("amount") * (F.col("n_charges") - 1))
+    return lookup(repeats, billed, ["order_id", "amount"]).withColumn("excess", excess)
+
+
+def receivables(orders: DataFrame, payments: DataFrame, day: date) -> DataFrame:
+    """What each customer still owed at the start of ``day``, by the `AGE_BANDS` of the orders.
+
+    Undated orders and payments are left out, and a refund does not reopen a debt.
+    """
+    received = _received(payments).where(F.col("payment_date") < day)
+    paid = received.groupBy("order_id").agg(money_sum("amount").alias("paid"))
+    owed, age = F.col("owed"), F.datediff(F.lit(day), "order_date")
+    by_age = (
+        money_total(F.when(age.between(*days), owed)).alias(f"owed_{name}_days")
+        for name, days in AGE_BANDS.items()
+    )
+    return (
+        orders.where(F.col("order_date") < day)
+        .join(paid, "order_id", "left")
+        .withColumn("owed", nearest_cent(F.col("order_amount") - or_zero("paid")))
+        .where(owed > 0)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("open_orders"), *by_age, money_total(owed).alias("owed"))
+    )
+
+
+def _received(payments: DataFrame) -> DataFrame:
+    return with_folded_labels(payments).where(F.col("payment_status") == "paid")
+
+
 def retry_recovery(payments: DataFrame) -> DataFrame:
     """By the method of an order's first payment: how often it fails, and how the order recovers.
 

@@ -16,7 +16,7 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def best_sellers(orders: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` products with the most revenue in each month and category, and their share of it."""
+    """The ``k`` products with the most revenue per month and category, and their share of it."""
     group = ["order_month", "category"]
     sold = (
         dated(orders)
@@ -65,8 +65,8 @@ def bought_together(orders: DataFrame) -> DataFrame:
 
 
 def common_sets(orders: DataFrame, min_customers: int = 10, one_in: int = 500) -> DataFrame:
-    """Sets of products that ``min_customers``, and one of ``one_in`` customers, have all ordered."""
-    purchases = orders.select(F.col("customer_id").alias("basket"), F.col("product_id").alias("item"))
+    """Sets of products that ``min_customers``, and one customer in ``one_in``, have ordered."""
+    purchases = orders.select("customer_id", "product_id").toDF("basket", "item")
     return frequent_sets(purchases, min_customers, one_in).select(
         F.concat_ws(",", F.col("items").cast("array<string>")).alias("product_ids"),
         F.size("items").alias("set_size"),

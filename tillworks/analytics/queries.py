@@ -24,6 +24,12 @@ def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.margin_rollup(silver_of(spark, data_dir).sales(product_columns=details))
 
 
+def discount_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether deeper discounts sell more items, and what they leave of the margin, by category."""
+    details = ("category", "cost")
+    return sales.discount_effect(silver_of(spark, data_dir).sales(product_columns=details))
+
+
 def region_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers, products and revenue by the customer's city, state and country."""
     return sales.region_rollup(silver_of(spark, data_dir).sales(customer_columns=sales.PLACE))
@@ -80,6 +86,18 @@ def customer_rfm(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) ->
     return customers.rfm_scores(silver_of(spark, data_dir).sales(), day)
 
 
+def monthly_revenue_bridge(
+    spark: SparkSession, data_dir: str, day: date = SCORING_DAY
+) -> DataFrame:
+    """Each month's change in revenue, traced to customers won, lost, growing and shrinking."""
+    return customers.revenue_bridge(silver_of(spark, data_dir).sales(), day)
+
+
+def second_order_curve(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
+    """How soon first-time buyers come back, allowing for those who have not had the time yet."""
+    return customers.second_order_curve(silver_of(spark, data_dir).sales(), day)
+
+
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated order's place in its customer's history."""
     return customers.order_sequence(silver_of(spark, data_dir).sales())
@@ -98,6 +116,18 @@ def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return payments.reconcile(silver.sales(), silver.clean(PAYMENTS))
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were charged in full twice or more on one day, with the excess to refund."""
+    silver = silver_of(spark, data_dir)
+    return payments.double_charges(silver.sales(), silver.clean(PAYMENTS))
+
+
+def receivables_ageing(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
+    """What each customer still owes, by the age of the unpaid orders."""
+    silver = silver_of(spark, data_dir)
+    return payments.receivables(silver.sales(), silver.clean(PAYMENTS), day)
+
+
 def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast orders get paid after a failed first payment."""
     return payments.retry_recovery(silver_of(spark, data_dir).payments())

@@ -1,6 +1,6 @@
 """Revenue over time, by category and by place."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import in_cents, money_sum, nearest_cent
@@ -44,7 +44,7 @@ def margin_rollup(orders: DataFrame) -> DataFrame:
         _level(names).alias("level"),
         F.count("*").alias("total_orders"),
         money_sum("order_amount").alias("revenue"),
-        (F.sum(F.col("quantity") * in_cents("cost")) / 100).alias("cost_of_goods"),
+        _cost_of_goods().alias("cost_of_goods"),
     )
     return (
         totals.select("level", *totals.drop("level").columns)
@@ -54,6 +54,31 @@ def margin_rollup(orders: DataFrame) -> DataFrame:
     )
 
 
+def discount_effect(orders: DataFrame, step: int = 5) -> DataFrame:
+    """Per category and discount, in steps of ``step`` percent: what an order holds and earns.
+
+    ``item_lift`` sets the items per order against those of the category's undiscounted orders. A
+    discount that is missing, or is no fraction from 0 to 1, has a null ``discount_percent``.
+    ``orders`` must carry their product's ``category`` and ``cost``.
+    """
+    discount, n_orders = F.col("discount"), F.count("*")
+    percent = F.when(discount.between(0, 1), F.floor(discount * 100 / step + 0.5) * step)
+    revenue = money_sum("order_amount")
+    bands = orders.groupBy("category", percent.cast("int").alias("discount_percent")).agg(
+        n_orders.alias("total_orders"),
+        revenue.alias("revenue"),
+        F.avg("quantity").alias("items_per_order"),
+        ((revenue - _cost_of_goods()) / n_orders).alias("margin_per_order"),
+    )
+    undiscounted = F.max(F.when(F.col("discount_percent") == 0, F.col("items_per_order")))
+    in_category = Window.partitionBy("category")
+    return bands.withColumn("item_lift", F.col("items_per_order") / undiscounted.over(in_category))
+
+
+def _cost_of_goods() -> Column:
+    return F.sum(F.col("quantity") * in_cents("cost")) / 100
+
+
 def region_rollup(orders: DataFrame) -> DataFrame:
     """Orders, buyers, products and revenue per city, state and country, and in total.
 
@@ -76,7 +101,7 @@ def region_rollup(orders: DataFrame) -> DataFrame:
     return totals.select("level", *totals.drop("level").columns).where(F.col("total_orders") > 0)
 
 
-def _level(names: tuple[str, ...]):
+def _level(names: tuple[str, ...]) -> Column:
     """In a rollup over ``names``, the finest of them that a row is grouped by, or ``total``."""
     grouped = (F.when(F.grouping(name) == 0, name) for name in reversed(names))
     return F.coalesce(*grouped, F.lit("total"))
@@ -111,7 +136,7 @@ def monthly_kpi(orders: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per category, the range of order values and estimates of their median, p90 and p99.
 
-    Each estimate is a real amount whose rank is off by about ``1 / accuracy`` of the orders at most.
+    Each estimate is a real amount whose rank is off by ``1 / accuracy`` of the orders at most.
     """
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("order_amount", list(shares.values()), accuracy)

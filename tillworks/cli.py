@@ -30,8 +30,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return
-    if options.command == "query" and options.root and not _stores_tables(options.name):
-        parser.error(f"{options.name} stores no tables, so it takes no --root")
+    if options.command == "query":
+        accepted = _parameters_of(options.name)
+        if options.root and "root" not in accepted:
+            parser.error(f"{options.name} stores no tables, so it takes no --root")
+        if unknown := [name for name, _ in options.parameters if name not in accepted]:
+            parser.error(f"{options.name} has no parameter {unknown[0]}, only {accepted}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
@@ -83,11 +87,17 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a query of the catalog on a folder of input tables."""
     stored_under = {"root": options.root} if options.root else {}
-    return QUERIES[options.name](spark, options.data_dir, **stored_under)
+    return QUERIES[options.name](spark, options.data_dir, **dict(options.parameters), **stored_under)
 
 
-def _stores_tables(query_name: str) -> bool:
-    return "root" in inspect.signature(QUERIES[query_name]).parameters
+def _parameters_of(query_name: str) -> list[str]:
+    """What a query takes besides the session and the folder of input tables."""
+    return list(inspect.signature(QUERIES[query_name]).parameters)[2:]
+
+
+def _parameter(assignment: str) -> tuple[str, int | date]:
+    name, value = assignment.split("=")
+    return name, int(value) if value.isdigit() else date.fromisoformat(value)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -128,4 +138,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--root", help="where a job keeps its tables (default: a scratch folder)")
+    query.add_argument(
+        "--set",
+        dest="parameters",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a number or a day for one of the query's parameters, such as k=20",
+    )
     return parser

@@ -80,7 +80,8 @@ def census(envelopes: DataFrame) -> DataFrame:
     value = F.col("member.value")
     length = F.when(value.startswith("["), F.json_array_length(value)).cast("bigint")
     of_last_occurrence = F.max_by(length, "index").alias("n_records")
-    return rows.groupBy("envelope_id", F.col("member.key").alias("key_name")).agg(of_last_occurrence)
+    keys = rows.groupBy("envelope_id", F.col("member.key").alias("key_name"))
+    return keys.agg(of_last_occurrence)
 
 
 def _arrays(body: Column, keys: Sequence[str]) -> Column:

@@ -12,7 +12,7 @@ from tillworks.operators.frames import explode_range
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import smallest_first, top
 from tillworks.operators.running import balanced_blocks, with_preceding
-from tillworks.sources.scratch import Scratch
+from tillworks.sources.scratch import materialize
 
 LOGIN_ORDER = ("login_time", "user_id")
 
@@ -34,7 +34,7 @@ def first_logins(
 
 
 def answer_requests(requests: DataFrame, logins: DataFrame) -> DataFrame:
-    """Answer a whole table of requests like `first_logins`. Bounds default to the day of ``run_at``.
+    """Answer a table of requests like `first_logins`. Bounds default to the day of ``run_at``.
 
     Pairing each request with the logins in its range would grow with the product of the two
     tables. But in the one time order of all logins every answer is an unbroken run of places, so
@@ -53,7 +53,7 @@ def answer_requests(requests: DataFrame, logins: DataFrame) -> DataFrame:
 
     time = F.col("login_time")
     logins = logins.where(time.isNotNull()).select(time.cast("date").alias("day"), *LOGIN_ORDER)
-    days = Scratch(logins.sparkSession).keep(_day_index(logins, asks, longest))
+    days = materialize(_day_index(logins, asks, longest))
 
     starts = days.select(F.col("day").alias("first_day"), "before")
     ends = days.select(F.col("day").alias("last_day"), "through")

@@ -5,11 +5,11 @@ The feeds share no key but ``user_id``, so steps are linked by how soon one foll
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.feeds import LOGINS, FeedTables
-from tillworks.functions.times import seconds
+from tillworks.functions.times import MINUTE, seconds
 from tillworks.operators.frames import labelled, union_all
 from tillworks.operators.timelines import Delay, flag_following, join_following, join_nearest
 
@@ -21,7 +21,7 @@ CHECKOUT_DELAY = Delay(300, 900)
 def link(
     feeds: FeedTables, view_delay: Delay = VIEW_DELAY, checkout_delay: Delay = CHECKOUT_DELAY
 ) -> DataFrame:
-    """One row per path from a login through a view to a checkout, with nulls where it ends early."""
+    """One row per path from a login through a view to a checkout, null from where it ends."""
     login_time, view_time = F.col("login_time"), F.col("view_time")
     viewed = join_following(
         feeds.logins.select("ds", "user_id", "login_time"),
@@ -67,11 +67,12 @@ def progress(
 def by_segment(feeds: FeedTables, dimensions: Sequence[str] = tuple(LOGINS.labels)) -> DataFrame:
     """How far logins get, per value of each of the login's ``dimensions``."""
     steps = ["viewed", "carted", "checked_out"]
+    reached = (F.count_if(step).alias(f"n_{step}") for step in steps)
     return (
         progress(feeds)
         .unpivot(steps, list(dimensions), "dimension", "segment")
         .groupBy("dimension", "segment")
-        .agg(F.count("*").alias("n_logins"), *(F.count_if(step).alias(f"n_{step}") for step in steps))
+        .agg(F.count("*").alias("n_logins"), *reached)
         .withColumn("conversion", F.col("n_checked_out") / F.col("n_logins"))
     )
 
@@ -94,14 +95,28 @@ def daily_conversion(feeds: FeedTables) -> DataFrame:
     return records.groupBy("ds").agg(*counts).withColumns(rates)
 
 
-def attribute_checkouts(checkouts: DataFrame, logins: DataFrame) -> DataFrame:
-    """Credit each checkout to the user's latest login at or before it, however long ago."""
-    return join_nearest(
-        checkouts.select("ds", "user_id", "checkout_time", "total_value"),
-        logins.select("user_id", "login_time", "referrer", "device"),
-        "user_id",
-        (F.col("checkout_time"), F.col("login_time")),
-    )
+def step_delays(feeds: FeedTables, longest: int = 60) -> DataFrame:
+    """How many whole ``minutes`` each step comes after the user's latest step of the kind before.
+
+    This shows whether `VIEW_DELAY` and `CHECKOUT_DELAY` still fit the data. ``longest`` also stands
+    for all longer delays, and null for events with no such step before them.
+    """
+    logins = feeds.logins.select("user_id", "login_time")
+    views = feeds.views.select("user_id", "view_time")
+    carts = feeds.views.where("added_to_cart").select("user_id", "view_time")
+    checkouts = feeds.checkouts.select("user_id", "checkout_time")
+    time, since = F.col("time"), F.col("since")
+    minutes = F.least(F.floor((time - since).cast("bigint") / MINUTE), F.lit(longest)).cast("int")
+
+    def delays(step: str, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        earlier, later = earlier.toDF("user_id", "since"), later.toDF("user_id", "time").dropna()
+        paired = join_nearest(later, earlier, "user_id", (time, since))
+        return labelled(paired, step=step).withColumn("minutes", F.when(since.isNotNull(), minutes))
+
+    steps = [delays("login_to_view", logins, views), delays("cart_to_checkout", carts, checkouts)]
+    counts = union_all(steps).groupBy("step", "minutes").agg(F.count("*").alias("n_events"))
+    n_in_step = F.sum("n_events").over(Window.partitionBy("step"))
+    return counts.withColumn("share", F.col("n_events") / n_in_step)
 
 
 def abandoned_carts(

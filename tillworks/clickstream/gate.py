@@ -16,7 +16,7 @@ def gate_status(total: Column) -> Column:
 
 
 def checkout_totals(checkouts: DataFrame) -> DataFrame:
-    """Per ``ds``, the number of checkouts and their value in whole cents. Also works on a stream."""
+    """Per ``ds``, the checkouts and their value in whole cents. Also works on a stream."""
     return checkouts.groupBy("ds").agg(
         F.count("*").alias("n_checkouts"), money_total("total_value").alias("checkout_total")
     )

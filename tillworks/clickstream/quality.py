@@ -1,6 +1,8 @@
 """Checks of landed records against what the feed service is meant to send."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.feeds import Feed
@@ -30,3 +32,34 @@ def quality_report(records: DataFrame, feed: Feed) -> DataFrame:
         F.sum(copies).alias("n_records"), F.sum(copies - 1).alias("n_repeats"), *faulty
     )
     return labelled(report, feed=feed.name)
+
+
+def label_drift(records: DataFrame, feed: Feed, days_back: int = 7) -> DataFrame:
+    """How far each day's mix of every label field has moved from that of the days just before.
+
+    ``drift`` is the population stability index, commonly read as a real shift from 0.25 on. It is
+    null if those days have no records. Unknown and null labels count as one further label.
+    """
+    # Half a record more for each label keeps the index finite when a label is absent.
+    counts = (
+        F.struct(F.lit(field), F.lit(number), F.count_if(has_label) + 0.5)
+        for field, known in feed.labels.items()
+        for number, has_label in enumerate(_label_tests(F.col(field), known))
+    )
+    daily = records.groupBy("ds").agg(F.array(*counts).alias("counts"))
+    of_label = Window.partitionBy("field", "label").orderBy(F.unix_date("ds"))
+    earlier = F.sum("n").over(of_label.rangeBetween(-days_back, -1))
+    of_day = Window.partitionBy("field", "ds")
+    now, before = F.col("n"), F.col("earlier")
+    drift = (
+        daily.select("ds", F.inline("counts").alias("field", "label", "n"))
+        .withColumn("earlier", earlier)
+        .withColumns({name: F.col(name) / F.sum(name).over(of_day) for name in ("n", "earlier")})
+        .groupBy("field", "ds")
+        .agg(F.sum((now - before) * F.log(now / before)).alias("drift"))
+    )
+    return labelled(drift, feed=feed.name)
+
+
+def _label_tests(label: Column, known: Sequence[str]) -> list[Column]:
+    return [*(label == name for name in known), label.isNull() | ~label.isin(*known)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.clickstream import (
+    attribution,
     audience,
     envelopes,
     extracts,
@@ -14,6 +15,7 @@ from tillworks.clickstream import (
     payloads,
     quality,
     sessions,
+    traffic,
 )
 from tillworks.feeds import CHECKOUTS, LOGINS, VIEWS
 from tillworks.operators.frames import day_range, every_day, union_all
@@ -31,6 +33,12 @@ def replay_login_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.read(LOGINS, *day_range(recording), strict=False)
 
 
+def feed_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably the feed service answered for each feed and day, and what went wrong."""
+    recording = Inputs(spark, data_dir).table("feed_responses")
+    return FeedSource(RecordedTransport(recording)).fetch(*day_range(recording)).health()
+
+
 def decode_view_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of every successful answer for views, with broken bodies flagged."""
     responses = Inputs(spark, data_dir).table("feed_responses")
@@ -51,10 +59,11 @@ def envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         table.withColumnRenamed(feed.time, "event_time")
         for feed, table in envelopes.typed_tables(records).items()
     )
+    main_fields = ["user_id", "event_time", "product_id", "total_value"]
     return (
         logins.unionByName(views, allowMissingColumns=True)
         .unionByName(checkouts, allowMissingColumns=True)
-        .select(*records.drop("record").columns, "user_id", "event_time", "product_id", "total_value")
+        .select(*records.drop("record").columns, *main_fields)
     )
 
 
@@ -69,6 +78,12 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(quality.quality_report(records, feed) for feed, records in feeds.items())
 
 
+def feed_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's mix of devices, referrers and other labels is from the week before."""
+    inputs = Inputs(spark, data_dir)
+    return union_all(quality.label_drift(inputs.feed(feed), feed) for feed in (LOGINS, CHECKOUTS))
+
+
 def checkout_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkout total and alarm status of every day that the feeds span."""
     feeds = Inputs(spark, data_dir).all_feeds()
@@ -112,10 +127,21 @@ def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.by_segment(Inputs(spark, data_dir).all_feeds())
 
 
+def funnel_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes from a login to a view, and from a cart to a checkout, as two histograms."""
+    return funnel.step_delays(Inputs(spark, data_dir).all_feeds())
+
+
 def checkout_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkout with the referrer and device of the login that came last before it."""
     inputs = Inputs(spark, data_dir)
-    return funnel.attribute_checkouts(inputs.feed(CHECKOUTS), inputs.feed(LOGINS))
+    return attribution.last_touch(inputs.feed(CHECKOUTS), inputs.feed(LOGINS))
+
+
+def referrer_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts and their value per referrer, shared among all logins of the week before each."""
+    inputs = Inputs(spark, data_dir)
+    return attribution.shared_credit(inputs.feed(CHECKOUTS), inputs.feed(LOGINS))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +155,16 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.user_sessions(Inputs(spark, data_dir).all_feeds())
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most login sessions that were open at once in each hour, for sizing the site."""
+    return traffic.hourly_peaks(Inputs(spark, data_dir).feed(LOGINS))
+
+
+def suspected_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose days are too long or whose hours too busy for a person."""
+    return traffic.suspected_bots(Inputs(spark, data_dir).all_feeds())
+
+
 def product_view_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the paths that users take between product pages."""
     return page_rank(sessions.product_moves(Inputs(spark, data_dir).feed(VIEWS))).select(

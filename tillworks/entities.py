@@ -64,10 +64,13 @@ class Entity:
         cells = {name: kind.upload_type for name, kind in self.cells.items()}
         return dict.fromkeys(self.ids, "bigint") | cells
 
-    def is_valid(self) -> Column:
-        """Whether a converted row passes the value checks. A null value does not."""
-        checks = [F.col(name) > 0 for name in self.positive]
-        return all_of(checks + [F.col(name) >= 0 for name in self.non_negative])
+    def is_valid(self, cell: Callable[[str], Column] = F.col) -> Column:
+        """Whether a converted row passes the value checks. A null value does not.
+
+        ``cell`` finds the row's values by name, if they are not columns of their own.
+        """
+        checks = [cell(name) > 0 for name in self.positive]
+        return all_of(checks + [cell(name) >= 0 for name in self.non_negative])
 
 
 CUSTOMERS = Entity(

@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTE, HOUR, DAY = 60, 3600, 86_400
+
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 

@@ -36,7 +36,8 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
             return F.lit((positive + 1) / (total + 2))
         solver = LogisticRegression(weightCol="weight", regParam=L2_PENALTY)
         model = solver.fit(merged.withColumn("features", array_to_vector(F.array(*names))))
-    terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist(), strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(features, weights, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

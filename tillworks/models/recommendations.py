@@ -59,4 +59,5 @@ def _rank_shelves(shelved: DataFrame) -> DataFrame:
     totals = blocks.groupBy("shelf").agg(F.sum("rarity").alias("total"))
     ranked = with_preceding(blocks, ["shelf"], order, sums={"place": F.lit(1)})
     share = (F.col("rarity") / F.col("total")).alias("share")
-    return materialize(lookup(ranked, totals, ["shelf"]).select("shelf", "place", "product_id", share))
+    shelves = lookup(ranked, totals, ["shelf"]).select("shelf", "place", "product_id", share)
+    return materialize(shelves)

@@ -1,7 +1,5 @@
 """Deciding which newly arrived rows take the place of stored ones."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +8,29 @@ from tillworks.operators.ranking import dedup_by_key
 REPLACED = "_replaced"
 
 
-def superseding(
-    stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], precedence: Column
-) -> DataFrame:
+def superseding(stored: DataFrame, arrivals: DataFrame, key: str, precedence: Column) -> DataFrame:
     """Per key, the arrival with the lowest ``precedence``, if that is below the stored row's.
 
     The stored row comes along as the struct `REPLACED`, null for a new key. Since only precedence
     counts, arrivals may be offered in any order and any number of times.
     """
-    keys = list(keys)
-    winners = dedup_by_key(arrivals.withColumn("_rank", precedence), keys, [F.asc("_rank")])
-    rivals = stored.join(arrivals.select(*keys).distinct(), keys, "left_semi").select(
-        *keys, precedence.alias("_stored_rank"), F.struct("*").alias(REPLACED)
+    winners = dedup_by_key(arrivals.withColumn("_rank", precedence), [key], [F.asc("_rank")])
+    rivals = touched_by(stored, arrivals, key).select(
+        key, precedence.alias("_stored_rank"), F.struct("*").alias(REPLACED)
     )
     return (
-        winners.join(rivals, keys, "left")
+        winners.join(rivals, key, "left")
         .where(F.isnull(REPLACED) | (F.col("_rank") < F.col("_stored_rank")))
         .drop("_rank", "_stored_rank")
     )
+
+
+def touched_by(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is among the arrivals.
+
+    The range of the arrivals' keys reaches the file scan. Ids rise over time, so a delivery of
+    recent rows leaves the row groups of older ones unread.
+    """
+    lowest, highest = (arrivals.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    in_range = stored.where(F.col(key).between(lowest, highest))
+    return in_range.join(arrivals.select(key).distinct(), key, "left_semi")

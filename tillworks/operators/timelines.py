@@ -15,10 +15,9 @@ from tillworks.functions.columns import all_present, sort_key
 from tillworks.functions.times import seconds, time_slot
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import BLOCK, with_preceding
-from tillworks.operators.skew import find_hot_keys
+from tillworks.operators.skew import HotKeys, find_hot_keys
 
 SLOT = "_slot"
-HOUR = 3600
 # The span of a hot key's events that one task sorts.
 BLOCK_SECONDS = 300
 
@@ -162,15 +161,19 @@ def with_previous(events: DataFrame, key: str, order: Sequence[str]) -> DataFram
     ``order`` names the event time, and then the other columns of an event, which break ties.
     """
     events = events.select(key, *order).dropna()
-    block = F.when(find_hot_keys(events, [key]).is_hot(), time_slot(F.col(order[0]), BLOCK_SECONDS))
-    blocks = events.distinct().withColumn(BLOCK, block)
+    blocks = time_blocks(events.distinct(), order[0], find_hot_keys(events, [key]))
     return with_preceding(blocks, [key], order, lasts={"previous": F.struct(*order)})
 
 
+def time_blocks(events: DataFrame, time: str, hot: HotKeys) -> DataFrame:
+    """Add the `BLOCK` column of `with_preceding`: hot keys are cut by time, others left whole."""
+    return events.withColumn(BLOCK, F.when(hot.is_hot(), time_slot(F.col(time), BLOCK_SECONDS)))
+
+
 def bursts(
     events: DataFrame, key: str, time: str, gap: int, sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Sum up each key's events per slot of ``gap`` seconds. Also works on a stream.
+    """Sum up each key's events per slot of ``gap`` seconds.
 
     Events in one slot are less than ``gap`` apart, so a burst never spans two sessions.
     """
@@ -182,17 +185,19 @@ def bursts(
             F.max(time).alias("session_end"),
             *(F.sum(value).alias(name) for name, value in sums.items()),
         )
+        .drop(SLOT)
     )
 
 
 def stitch_sessions(parts: DataFrame, key: str, gap: int) -> DataFrame:
-    """Join `bursts` into sessions, which end after more than ``gap`` seconds of silence.
+    """Join `bursts` and earlier sessions into sessions, which end after ``gap`` silent seconds.
 
-    The window holds at most one row per slot, however many events the key has.
+    The window holds at most one burst and one session per slot, however many events the key has.
     """
-    sums = parts.drop(key, SLOT, "session_start", "session_end").columns
-    timeline = Window.partitionBy(key).orderBy(SLOT)
-    silence_ends = F.lag("session_end").over(timeline) + seconds(gap)
+    sums = parts.drop(key, "session_start", "session_end").columns
+    timeline = Window.partitionBy(key).orderBy("session_start")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    silence_ends = F.max("session_end").over(earlier) + seconds(gap)
     return (
         parts.withColumn("_opens", F.col("session_start") > silence_ends)
         .withColumn("_session", F.count_if("_opens").over(timeline))

@@ -64,8 +64,8 @@ class Bundles:
 
     def withdraw(self, days: Collection[date]) -> None:
         """Empty the bundles that earlier runs have left for these days."""
-        stale = [(day, "") for day in json_files.stored_days(self.spark, self.folder) if day in days]
-        if stale:
+        stored = json_files.stored_days(self.spark, self.folder)
+        if stale := [(day, "") for day in stored if day in days]:
             blanks = small_frame(self.spark, stale, "ds date, json string")
             json_files.replace_partitions(blanks, self.folder, ["ds"])
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.entities import CUSTOMERS
+from tillworks.operators.merging import touched_by
 from tillworks.operators.ranking import dedup_by_key, smallest_first
 from tillworks.retail.cleaning import conform
 from tillworks.sources.tables import KeyedTable
@@ -37,8 +38,7 @@ class CustomerHistory:
         customers in the delivery are rewritten.
         """
         arrivals = conform(updates, CUSTOMERS).withColumnRenamed("delivered_on", "valid_from")
-        touched = arrivals.select("customer_id").distinct()
-        known = self.read().join(touched, "customer_id", "left_semi")
+        known = touched_by(self.read(), arrivals, CUSTOMERS.key)
         states = known.select(*_VERSION, *_ATTRIBUTES).unionByName(
             arrivals.select(*_VERSION, *_ATTRIBUTES)
         )

@@ -42,7 +42,7 @@ class Landing:
         self.receipts.upsert(lines.select(*_DAY).distinct().withColumn("run_no", no_run))
 
     def land_answers(self, attempts: Attempts) -> None:
-        """Replace each day that has a good attempt by its latest one. Other days stay as they are."""
+        """Replace each day that has a good attempt by its latest one, and no other day."""
         lines = attempts.answers(latest=True).withColumn("json", on_one_line(F.col("body")))
         json_files.replace_partitions(lines, self.folder, _DAY)
         self.receipts.upsert(attempts.chosen(latest=True))

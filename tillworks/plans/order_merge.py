@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.entities import ORDERS
-from tillworks.functions.columns import sort_key
+from tillworks.functions.columns import names_where, sort_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.merging import REPLACED, superseding
+from tillworks.plans.exports import export_parquet
 from tillworks.retail.cleaning import conform
 from tillworks.retail.gold import daily_sales
 from tillworks.retail.silver import Dimensions
@@ -43,11 +44,47 @@ class OrderBook:
         latest_first = F.struct(F.isnull("delivered_on"), -F.unix_date("delivered_on"))
         precedence = F.struct(latest_first, sort_key(ORDERS.columns[1:]))
         arrivals = conform(updates.select(*ORDERS.columns, "delivered_on"), ORDERS)
-        return superseding(self.table.read(), arrivals, [ORDERS.key], precedence)
+        return superseding(self.table.read(), arrivals, ORDERS.key, precedence)
 
     def commit(self, changes: DataFrame) -> None:
+        """Store the result of `changes`."""
         self.table.upsert(changes.drop(REPLACED))
 
+    def merge_and_export(self, updates: DataFrame, folder: str) -> DataFrame:
+        """As `merge`, and overwrite a Parquet folder with what a copy of the orders must follow.
+
+        The export comes first, so a job that stops in between finds the same changes again.
+        """
+        with Scratch(updates.sparkSession) as scratch:
+            changes = scratch.keep(self.changes(updates))
+            exported = export_parquet(change_feed(changes), folder)
+            self.commit(changes)
+        return exported
+
+
+def change_feed(changes: DataFrame) -> DataFrame:
+    """Each order with a ``change`` that shows: ``insert``, ``update`` or ``delete``.
+
+    An update names its ``changed_columns``, and a deletion holds the row that goes.
+    """
+    old = F.col(REPLACED)
+    was_in_force, is_in_force = (
+        ORDERS.is_valid(cell).eqNullSafe(True) for cell in (old.getField, F.col)
+    )
+    changed = names_where({name: ~old[name].eqNullSafe(F.col(name)) for name in ORDERS.columns})
+    change = (
+        F.when(is_in_force & ~was_in_force, "insert")
+        .when(is_in_force & (changed != ""), "update")
+        .when(was_in_force & ~is_in_force, "delete")
+    )
+    cells = {name: F.when(is_in_force, F.col(name)).otherwise(old[name]) for name in ORDERS.columns}
+    return changes.where(change.isNotNull()).select(
+        change.alias("change"),
+        *(cell.alias(name) for name, cell in cells.items()),
+        "delivered_on",
+        F.when(was_in_force & is_in_force, changed).alias("changed_columns"),
+    )
+
 
 class DailySalesBook:
     """The stored daily sales, kept in step with an `OrderBook` under the same root."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.entities import CUSTOMERS, ORDERS
 from tillworks.operators.frames import day_range
 from tillworks.operators.joins import lookup
-from tillworks.plans import exports, feed_run, retail_run, snapshots
+from tillworks.plans import exports, feed_run, retail_run, snapshots, upload_run
 from tillworks.plans.bundles import Bundles
 from tillworks.plans.customer_history import CustomerHistory
 from tillworks.plans.lake import Lake, gold_totals
@@ -21,6 +21,12 @@ from tillworks.sources.inputs import Inputs
 from tillworks.sources.scratch import folder_or_scratch
 
 
+def load_uploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the complete uploads whose files fit into bronze, and say what became of each."""
+    lake = Lake(spark, folder_or_scratch(spark, root))
+    return upload_run.load_uploads(lake, Inputs(spark, data_dir).table("csv_files"))
+
+
 def build_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the four silver tables, with the raw tables as bronze, and count each stage's rows."""
     lake = Lake(spark, folder_or_scratch(spark, root))
@@ -96,6 +102,15 @@ def upsert_orders(spark: SparkSession, data_dir: str, root: str | None = None) -
     return book.read()
 
 
+def export_order_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge all later deliveries in, and export just the orders that a warehouse must change."""
+    root = folder_or_scratch(spark, root)
+    book = OrderBook(spark, root)
+    book.start(silver_of(spark, data_dir).clean(ORDERS))
+    updates = Inputs(spark, data_dir).table("order_updates")
+    return book.merge_and_export(updates, f"{root}/warehouse/order_changes")
+
+
 def refresh_daily_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the daily sales and refresh them for later deliveries, beside the orders before."""
     silver = silver_of(spark, data_dir)

@@ -21,6 +21,11 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_of(spark, data_dir).clean(ORDERS)
 
 
+def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, deduplicated and valid payments, before they are checked against the orders."""
+    return silver_of(spark, data_dir).clean(PAYMENTS)
+
+
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, with trimmed text and a lower-case email."""
     return silver_of(spark, data_dir).clean(CUSTOMERS)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -74,26 +74,36 @@ class Attempts:
 
     def chosen(self, *, latest: bool) -> DataFrame:
         """The first or the latest good attempt of each feed and day."""
-        good = self.verdicts.where(F.col("n_failed") == 0)
-        return good.groupBy("feed", "ds").agg((F.max if latest else F.min)("run_no").alias("run_no"))
+        run_no = F.max("run_no") if latest else F.min("run_no")
+        return self.verdicts.where("n_failed = 0").groupBy("feed", "ds").agg(run_no.alias("run_no"))
 
     def answers(self, *, latest: bool) -> DataFrame:
-        """The responses of the `chosen` attempts, of which there is one per feed and day at most."""
+        """The responses of the `chosen` attempts."""
+        # There is one row per feed and day to broadcast.
         return self.responses.join(F.broadcast(self.chosen(latest=latest)), ATTEMPT, "left_semi")
 
-    def report(self, *, strict: bool = False) -> None:
-        """Log each day with failed attempts. If ``strict``, fail when one has no good attempt."""
-        failed = F.col("n_failed") > 0
-        days = self.verdicts.groupBy("feed", "ds").agg(
-            F.count_if(failed).alias("n_failed"),
+    def health(self) -> DataFrame:
+        """Per feed and day: the attempts and responses, those that failed, and the last cause."""
+        failed, run_no = F.col("n_failed") > 0, F.col("run_no")
+        return self.verdicts.groupBy("feed", "ds").agg(
             F.count("*").alias("n_attempts"),
-            F.max_by("problems", F.when(failed, F.col("run_no"))).alias("problems"),
+            F.count_if(failed).alias("n_failed_attempts"),
+            F.sum("n_responses").alias("n_responses"),
+            F.sum("n_failed").alias("n_failed_responses"),
+            F.min(F.when(~failed, run_no)).alias("first_good_run"),
+            F.max_by("problems", F.when(failed, run_no)).alias("last_problems"),
         )
+
+    def report(self, *, strict: bool = False) -> None:
+        """Log each day with failed attempts. If ``strict``, fail when one has no good attempt."""
         lost = []
-        for feed, day, n_failed, n_attempts, problems in sorted(days.where(failed).collect()):
-            message = f"{feed} for {day}: {n_failed} of {n_attempts} attempts failed ({problems})"
+        for day in sorted(self.health().where("n_failed_attempts > 0").collect()):
+            message = (
+                f"{day.feed} for {day.ds}: "
+                f"{day.n_failed_attempts} of {day.n_attempts} attempts failed ({day.last_problems})"
+            )
             log.warning(message)
-            if n_failed == n_attempts:
+            if day.first_good_run is None:
                 lost.append(message)
         if strict and lost:
             raise FeedServiceError("; ".join(lost))
@@ -121,7 +131,9 @@ class FeedSource:
         """As `read`, for all three feeds."""
         return FeedTables(*self._records(FEEDS, start, end, strict))
 
-    def _records(self, feeds: Sequence[Feed], start: date, end: date, strict: bool):
+    def _records(
+        self, feeds: Sequence[Feed], start: date, end: date, strict: bool
+    ) -> list[DataFrame]:
         attempts = self.fetch(start, end, feeds)
         attempts.report(strict=strict)
         answers = attempts.answers(latest=False)

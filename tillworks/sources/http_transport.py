@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.feeds import ALL_FEEDS_ENDPOINT, Feed
-from tillworks.operators.frames import small_frame
+from tillworks.operators.frames import explode_range, small_frame
 from tillworks.sources.feed_service import FeedServiceError
 from tillworks.sources.json_files import days_from
 from tillworks.sources.scratch import materialize
@@ -38,6 +38,8 @@ class HttpTransport:
     Attributes:
         timeout: seconds to wait for an answer.
         limit: the most logins to ask for per request, or None for the service's default.
+        pages: the requests that share one feed's day, for a service that can split a large day.
+            If there are several, each names its ``page`` from 1, and they go to different tasks.
         attempts: how often to send a request that times out or meets a server error.
         retry_wait: seconds between those attempts.
         connections: the most requests under way at one time.
@@ -48,6 +50,7 @@ class HttpTransport:
     base_url: str
     timeout: float = 30
     limit: int | None = None
+    pages: int = 1
     attempts: int = 3
     retry_wait: float = 5
     connections: int = 8
@@ -56,65 +59,83 @@ class HttpTransport:
     def responses(
         self, feeds: Sequence[Feed], start: date, end: date, authorization: str | None
     ) -> DataFrame:
-        """One request per feed and day, which is the smallest unit that the service offers."""
-        wanted = [(feed.name, feed.endpoint, day) for feed in feeds for day in days_from(start, end)]
+        """Ask for every page of each feed and day.
+
+        Pages are retried one by one, and their final responses make up the day's last attempt.
+        """
+        days = days_from(start, end)
+        wanted = [(feed.name, feed.endpoint, day) for feed in feeds for day in days]
         requests = small_frame(self.spark, wanted, "feed string, endpoint string, ds date")
-        day, limit = F.col("ds"), F.lit(self.limit).cast("int")
-        ranges = {"start_date": day, "end_date": day, "row_limit": limit}
-        return self._send(requests.withColumns(ranges), authorization).drop(*ranges)
+        pages = explode_range(requests, F.lit(1), F.lit(self.pages), "page")
+        day, page = F.col("ds"), F.col("page") if self.pages > 1 else None
+        payload = _payload(start_date=day, end_date=day, limit=self.limit, page=page)
+        responses = self._send(pages, payload, authorization)
+        last_runs = responses.groupBy("feed", "ds").agg(F.max("run_no").alias("last_run"))
+        run_no = F.when(F.col("http_status") < 500, F.col("last_run")).otherwise(F.col("run_no"))
+        # There is one row per feed and day to broadcast.
+        with_last_run = responses.join(F.broadcast(last_runs), ["feed", "ds"])
+        return with_last_run.withColumn("run_no", run_no).drop("last_run")
 
     def envelopes(self, requests: DataFrame, authorization: str | None) -> DataFrame:
         """Add to each ``start_date, end_date, row_limit`` the ``body`` with all three feeds."""
-        responses = self._send(
-            requests.withColumn("endpoint", F.lit(ALL_FEEDS_ENDPOINT)), authorization
+        payload = _payload(
+            start_date=F.col("start_date"), end_date=F.col("end_date"), limit=F.col("row_limit")
         )
+        addressed = requests.withColumn("endpoint", F.lit(ALL_FEEDS_ENDPOINT))
+        responses = self._send(addressed, payload, authorization)
         answers = responses.where(F.col("http_status") == 200)
         if unanswered := responses.where(F.col("run_no") == 1).count() - answers.count():
             raise FeedServiceError(f"{unanswered} requests for all feeds failed")
         return answers.drop("run_no", "http_status")
 
-    def _send(self, requests: DataFrame, authorization: str | None) -> DataFrame:
+    def _send(self, requests: DataFrame, payload: Column, authorization: str | None) -> DataFrame:
         """One row per attempt: the request's columns, then ``run_no, http_status, body``."""
         schema = StructType([*requests.drop("endpoint").schema, *StructType.fromDDL(_RESPONSE)])
-        arrow_schema, ask = to_arrow_schema(schema), self._client(authorization)
+        arrow_schema = to_arrow_schema(schema)
+        make_opener, ask = self.opener, self._client(authorization)
 
         def send_all(batches):
+            opener = make_opener()
             for request in (row for batch in batches for row in batch.to_pylist()):
-                for response in ask(request["endpoint"], request["payload"]):
+                for response in ask(opener, request["endpoint"], request["payload"]):
                     yield pa.RecordBatch.from_pylist([request | response], arrow_schema)
 
-        payload = F.to_json(F.struct("start_date", "end_date", F.col("row_limit").alias("limit")))
         queued = requests.withColumn("payload", payload).repartition(self.connections)
         return materialize(queued.mapInArrow(send_all, schema))
 
     def _client(self, authorization: str | None):
-        """A function from an endpoint and a payload to its responses.
+        """A function from an opener, an endpoint and a payload to its responses.
 
         It closes over plain values only, so executors need neither the session nor this package.
         """
-        base_url, opener = self.base_url.rstrip("/"), self.opener
+        base_url = self.base_url.rstrip("/")
         timeout, attempts, retry_wait = self.timeout, self.attempts, self.retry_wait
 
-        def post(endpoint: str, payload: str) -> tuple[int | None, str | None]:
+        def post(opener, endpoint: str, payload: str) -> tuple[int | None, str | None]:
             headers = {"Content-Type": "application/json"}
             request = urllib.request.Request(f"{base_url}/{endpoint}", payload.encode(), headers)
             if authorization:
                 request.add_unredirected_header("Authorization", authorization)
             try:
-                with opener().open(request, timeout=timeout) as response:
+                with opener.open(request, timeout=timeout) as response:
                     return response.status, response.read().decode(errors="replace")
             except urllib.error.HTTPError as refusal:
                 return refusal.code, None
             except (OSError, http.client.HTTPException):
                 return None, None
 
-        def ask(endpoint: str, payload: str):
+        def ask(opener, endpoint: str, payload: str):
             for run_no in range(1, attempts + 1):
                 if run_no > 1:
                     time.sleep(retry_wait)
-                status, body = post(endpoint, payload)
+                status, body = post(opener, endpoint, payload)
                 yield {"run_no": run_no, "http_status": status, "body": body}
                 if status is not None and status < 500:
                     return
 
         return ask
+
+
+def _payload(**fields: Column | int | None) -> Column:
+    """The fields as a JSON object. Nulls are left out, so that the service's defaults apply."""
+    return F.to_json(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))

@@ -35,7 +35,7 @@ class _Version(NamedTuple):
 
 
 class Table:
-    """A table that is replaced as a whole or appended to.
+    """A table that is replaced as a whole.
 
     Writes take the id of the micro-batch that they belong to, if any. A batch that the table
     already holds is not written again, which makes a stream's replay after a stop harmless.
@@ -52,16 +52,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of the last finished write."""
-        return self._scan(*(version.path for version in self._current()))
+        return self._scan(self._current()[0].path)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Replace all rows, and the schema with them. Returns the stored rows."""
         return self._write(rows, "full", batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add rows to those already there. Returns the added rows, as stored."""
-        return self._write(rows, "changes" if self.exists() else "full", batch_id)
-
     def superseded(self) -> list[str]:
         """Folders from before the last full write, which new readers no longer open."""
         oldest_needed = self._current()[0].number
@@ -92,9 +88,8 @@ class Table:
             )
         return latest
 
-    def _scan(self, *paths: str) -> DataFrame:
-        schema = self._last_written.get(paths[-1])
-        return self.spark.read.load(list(paths), format=self.file_format, schema=schema)
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.load(path, self.file_format, self._last_written.get(path))
 
     def _listed(self) -> list[_Version]:
         names = map(_VERSION_NAME.fullmatch, folders.children(self.spark, self.path))

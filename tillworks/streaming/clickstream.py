@@ -2,35 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.clickstream import gate
 from tillworks.clickstream.funnel import CHECKOUT_DELAY
 from tillworks.clickstream.sessions import SESSION_GAP
 from tillworks.feeds import LOGINS
 from tillworks.functions.columns import all_present, or_zero
-from tillworks.functions.times import slot_start
+from tillworks.functions.times import HOUR, seconds, slot_start
 from tillworks.operators.frames import every_day
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
-from tillworks.operators.timelines import HOUR, SLOT, bursts, stitch_sessions
+from tillworks.operators.timelines import SLOT, bursts, stitch_sessions
 from tillworks.sources.tables import KeyedTable, Table
-from tillworks.streaming.job import StreamJob
+from tillworks.streaming.job import StreamJob, cached
 
 
 class CheckoutGate(StreamJob):
     """Keeps every day's checkout total and alarm status current. The state is one row per day."""
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.totals = Table(spark, f"{folder}/checkout_totals")
 
-    def transform(self, checkouts: DataFrame) -> DataFrame:
-        return gate.checkout_totals(checkouts)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.replace(batch, batch_id)
+    def writer(self, checkouts: DataFrame) -> DataStreamWriter:
+        totals = gate.checkout_totals(checkouts)
+        return totals.writeStream.outputMode("complete").foreachBatch(self.totals.replace)
 
     def result(self) -> DataFrame:
         totals = self.totals.read()
@@ -40,27 +37,30 @@ class CheckoutGate(StreamJob):
 class HourlyLogins(StreamJob):
     """Counts logins per hour and device. A record that is delivered again is counted once."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.hours = Table(spark, f"{folder}/hourly_logins")
 
-    def transform(self, logins: DataFrame) -> DataFrame:
-        """Pass on the records seen for the first time, known by their first and last batch time.
+    def writer(self, logins: DataFrame) -> DataStreamWriter:
+        """Pass on the records that no earlier batch held, which their batch times tell.
 
         ``dropDuplicates`` would send all copies of a record to one task. An aggregation merges them
         before the shuffle.
         """
-        return (
+        unseen = (
             logins.where(F.isnotnull("login_time"))
-            .withColumn("seen_at", F.current_timestamp())
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(*LOGINS.fields)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_first"))
-            .where("is_first")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("in_one_batch_only"))
+            .where("in_one_batch_only")
         )
+        return unseen.writeStream.outputMode("update").foreachBatch(self._add)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def result(self) -> DataFrame:
+        mean = F.try_divide("seconds", "n_timed").alias("mean_session_duration")
+        return self.hours.read().select("window_start", "device", "n_logins", "n_new_users", mean)
+
+    def _add(self, logins: DataFrame, batch_id: int) -> None:
         sums = {
             "n_logins": F.lit(1),
             "n_new_users": or_zero(F.col("is_new_user").cast("int")),
@@ -68,16 +68,12 @@ class HourlyLogins(StreamJob):
             "seconds": or_zero("session_duration"),
         }
         hour = slot_start(F.col("login_time"), HOUR).alias("window_start")
-        entries = batch.withColumns(sums).select(hour, "device", *sums)
+        entries = logins.withColumns(sums).select(hour, "device", *sums)
         if self.hours.exists():
             entries = entries.unionByName(self.hours.read())
         totals = entries.groupBy("window_start", "device").agg(*(F.sum(n).alias(n) for n in sums))
         self.hours.replace(totals, batch_id)
 
-    def result(self) -> DataFrame:
-        mean = F.try_divide("seconds", "n_timed")
-        return self.hours.read().withColumn("mean_session_duration", mean).drop("n_timed", "seconds")
-
 
 class TrendingProducts(StreamJob):
     """Keeps the ``k`` most viewed products of each 24 hours, starting every six hours.
@@ -86,32 +82,31 @@ class TrendingProducts(StreamJob):
     batch has just counted. No other product is looked at.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         self.k = k
         self.leaders = Table(spark, f"{folder}/trending_products")
 
-    def transform(self, views: DataFrame) -> DataFrame:
-        return (
+    def writer(self, views: DataFrame) -> DataStreamWriter:
+        counts = (
             views.where(all_present("view_time", "product_id"))
             .groupBy(F.window("view_time", "24 hours", "6 hours"), "product_id")
             .agg(F.count("*").alias("n_views"), F.count_if("added_to_cart").alias("n_carts"))
-            .select(F.col("window.start").alias("window_start"), "product_id", "n_views", "n_carts")
+            .withColumn("window_start", F.col("window.start"))
         )
+        return counts.writeStream.outputMode("update").foreachBatch(self._rank)
+
+    def result(self) -> DataFrame:
+        return self.leaders.read()
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        leaders = self._best(batch)
+    def _rank(self, counts: DataFrame, batch_id: int) -> None:
+        leaders = self._best(counts)
         if self.leaders.exists():
-            contenders = leaders.unionByName(self.leaders.read()).groupBy("window_start", "product_id")
+            contenders = leaders.unionByName(self.leaders.read())
             latest = (F.max(name).alias(name) for name in ("n_views", "n_carts"))
-            leaders = self._best(contenders.agg(*latest))
+            leaders = self._best(contenders.groupBy("window_start", "product_id").agg(*latest))
         self.leaders.replace(leaders, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.leaders.read()
-
     def _best(self, counts: DataFrame) -> DataFrame:
         order = [F.desc("n_views"), F.asc("product_id")]
         best = top_per_group(counts, ["window_start"], order, self.k)
@@ -126,61 +121,76 @@ class CartCheckouts(StreamJob):
     stream: they are what is left of the stored carts whenever the result is read.
     """
 
+    SCHEMA = (
+        "user_id string, view_time timestamp_ntz, product_id bigint, "
+        "checkout_time timestamp_ntz, total_value double"
+    )
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = Table(spark, f"{folder}/carts_and_matches")
+        self.path = f"{folder}/carts_and_matches"
 
-    def transform(self, views: DataFrame, checkouts: DataFrame) -> DataFrame:
+    def writer(self, views: DataFrame, checkouts: DataFrame) -> DataStreamWriter:
         view_time, checkout_time = F.col("view_time"), F.col("checkout_time")
         carted = views.where(F.col("added_to_cart") & all_present("user_id", "view_time"))
         carts = carted.select("user_id", view_time, "product_id")
         slots = F.explode(CHECKOUT_DELAY.slots_before(checkout_time)).alias(SLOT)
+        candidates = checkouts.select("user_id", checkout_time, "total_value", slots)
         matches = (
             carts.withColumn(SLOT, CHECKOUT_DELAY.slot(view_time))
-            .join(checkouts.select("user_id", checkout_time, "total_value", slots), ["user_id", SLOT])
+            .join(candidates, ["user_id", SLOT])
             .where(CHECKOUT_DELAY.separates(view_time, checkout_time))
             .drop(SLOT)
         )
-        return matches.unionByName(carts, allowMissingColumns=True)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(batch, batch_id)
+        events = matches.unionByName(carts, allowMissingColumns=True)
+        return events.writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
         """Every match, and with null checkout columns every cart that has found none."""
-        events, cart = self.events.read(), ["user_id", "view_time"]
+        events = self.spark.read.schema(self.SCHEMA).parquet(self.path)
         matches = events.where(F.isnotnull("checkout_time"))
         carts = events.where(F.isnull("checkout_time"))
-        return matches.unionByName(lookup(carts, matches.select(*cart).distinct(), cart, "left_anti"))
+        matched = matches.select("user_id", "view_time").distinct()
+        return matches.unionByName(lookup(carts, matched, matched.columns, "left_anti"))
 
 
 class ViewSessions(StreamJob):
     """Keeps browsing sessions current. A late view may extend a session or join two.
 
-    The stream sums views per user and half hour, and the sessions of the users in a batch are then
-    stitched anew from those sums. Spark's ``session_window`` needs a watermark to do that
+    A batch's views are stitched to those stored sessions of their users that they can reach, and
+    only these are written again. Spark's ``session_window`` needs a watermark to work
     incrementally, and would drop late views.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
         super().__init__(spark, folder)
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", ["user_id", SLOT])
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", ["user_id"])
+        self.gap = gap
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", ["user_id", "session_start"])
+
+    def writer(self, views: DataFrame) -> DataStreamWriter:
+        needed = views.select("user_id", "view_time", "added_to_cart", "time_on_page")
+        return needed.writeStream.foreachBatch(self._merge)
 
-    def transform(self, views: DataFrame) -> DataFrame:
+    def result(self) -> DataFrame:
+        return self.sessions.read()
+
+    def _merge(self, views: DataFrame, batch_id: int) -> None:
         sums = {
             "n_views": F.lit(1),
             "n_carts": or_zero(F.col("added_to_cart").cast("int")),
             "seconds_on_page": or_zero("time_on_page"),
         }
-        return bursts(views, "user_id", "view_time", SESSION_GAP, sums)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        users = self.bursts.upsert(batch, batch_id).select("user_id").distinct()
-        theirs = self.bursts.read().join(users, "user_id", "left_semi")
-        self.sessions.upsert(stitch_sessions(theirs, "user_id", SESSION_GAP), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+        new = bursts(views, "user_id", "view_time", self.gap, sums)
+        if not self.sessions.exists():
+            self.sessions.replace(stitch_sessions(new, "user_id", self.gap), batch_id)
+            return
+        with cached(new):
+            old = self._within_reach(new)
+            merged = stitch_sessions(new.unionByName(old), "user_id", self.gap)
+            self.sessions.upsert(merged, batch_id, clear=old)
+
+    def _within_reach(self, new: DataFrame) -> DataFrame:
+        """The bound on time reaches the file scan, which skips the sessions of earlier days."""
+        earliest = new.agg(F.min("session_start") - seconds(self.gap)).scalar()
+        recent = self.sessions.read().where(F.col("session_end") >= earliest)
+        return recent.join(new.select("user_id").distinct(), "user_id", "left_semi")

@@ -1,11 +1,11 @@
-"""What all streaming jobs share: saved progress, state on disk, and exactly-once storage."""
+"""What all streaming jobs share: saved progress, state on disk, and a result read from storage."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # State is never expired, so it must live on disk, and a batch must save only what it changed.
 STATE_SETTINGS = {
@@ -21,23 +21,17 @@ class StreamJob(ABC):
     """A streaming query that keeps its progress and its tables in one folder.
 
     A job that is started on the folder of an earlier one goes on where that one stopped. Spark
-    then repeats the unfinished batch, so `store` passes the batch id with every write: a table
-    that already holds the batch skips it.
+    then repeats the unfinished batch. Its file sink skips a batch that it already holds, and so
+    does a `Table` that is given the batch's id.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming plan."""
-
-    @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the output of one micro-batch."""
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """The streaming plan with its output mode and sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -46,15 +40,9 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start a batch at an interval such as ``"1 minute"``, or without one run to the end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
-        )
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress")
         with _defaults(self.spark, STATE_SETTINGS):
-            return writer.start()
+            return writer.trigger(**trigger).start()
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Work off everything that has arrived, stop, and return the `result`."""
@@ -62,6 +50,15 @@ class StreamJob(ABC):
         return self.result()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows while they are used several times."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the moment, the settings that the caller has not set. A query copies them."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.entities import INGESTED_AT, ORDERS, PAYMENTS
 from tillworks.functions.columns import or_zero, sort_key
@@ -10,44 +11,58 @@ from tillworks.operators.merging import REPLACED, superseding
 from tillworks.retail.cleaning import audit_stamp, conform
 from tillworks.retail.silver import MISSING_PARENT, Dimensions
 from tillworks.sources.tables import KeyedTable, Table
-from tillworks.streaming.job import StreamJob
+from tillworks.streaming.job import StreamJob, cached
 from tillworks.uploads import parsing
 
 
 class BronzeOrders(StreamJob):
-    """Appends the lines of uploaded order files to bronze, and broken lines to a quarantine."""
+    """Appends the lines of uploaded order files to bronze, and broken lines to a quarantine.
+
+    The two are the folders ``table=bronze`` and ``table=quarantine`` of one sink, so a batch is
+    parsed once and reaches both or neither.
+    """
+
+    SCHEMA = (
+        "file_id bigint, line_no int, order_id bigint, customer_id bigint, product_id bigint, "
+        "order_date date, quantity int, discount double, order_amount double, line string, "
+        f"{INGESTED_AT} timestamp, table string"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bronze = Table(spark, f"{folder}/bronze_orders")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+        self.path = f"{folder}/orders"
+
+    def writer(self, files: DataFrame) -> DataStreamWriter:
+        malformed = F.col("malformed")
+        lines = (
+            audit_stamp(parsing.scan(files, ORDERS), INGESTED_AT)
+            .withColumn("line", F.when(malformed, F.col("line")))
+            .withColumn("table", F.when(malformed, "quarantine").otherwise("bronze"))
+            .drop(malformed)
+        )
+        return lines.writeStream.format("parquet").partitionBy("table").option("path", self.path)
 
-    def transform(self, files: DataFrame) -> DataFrame:
-        return audit_stamp(parsing.scan(files, ORDERS), INGESTED_AT)
+    def bronze(self) -> DataFrame:
+        """The typed rows of all well-formed lines."""
+        return self._lines().where(F.col("table") == "bronze").drop("line", "table")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
-        try:
-            self.bronze.append(lines.where("NOT malformed").drop("malformed", "line"), batch_id)
-            broken = lines.where("malformed").select("file_id", "line_no", "line", INGESTED_AT)
-            self.quarantine.append(broken, batch_id)
-        finally:
-            lines.unpersist()
+    def quarantine(self) -> DataFrame:
+        """The text of all malformed lines."""
+        broken = self._lines().where(F.col("table") == "quarantine")
+        return broken.select("file_id", "line_no", "line", INGESTED_AT)
 
     def result(self) -> DataFrame:
         """Per file, its stored and its quarantined lines and the amount ordered."""
-        stored = self.bronze.read().select("file_id", "order_amount", F.lit(True).alias("is_sound"))
-        broken = self.quarantine.read().select("file_id")
-        return (
-            stored.unionByName(broken, allowMissingColumns=True)
-            .groupBy("file_id")
-            .agg(
-                F.count("is_sound").alias("n_rows"),
-                F.count_if(F.isnull("is_sound")).alias("n_quarantined"),
-                money_total("order_amount").alias("amount_total"),
-            )
+        lines = self.bronze().unionByName(self.quarantine(), allowMissingColumns=True)
+        return lines.groupBy("file_id").agg(
+            F.count_if(F.isnull("line")).alias("n_rows"),
+            F.count("line").alias("n_quarantined"),
+            money_total("order_amount").alias("amount_total"),
         )
 
+    def _lines(self) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+
 
 class DailySales(StreamJob):
     """Keeps the daily sales current from raw orders, whose copies may arrive any time apart.
@@ -66,27 +81,25 @@ class DailySales(StreamJob):
         self.orders = KeyedTable(spark, f"{folder}/orders", [ORDERS.key])
         self.days = Table(spark, f"{folder}/daily_sales")
 
-    def transform(self, orders: DataFrame) -> DataFrame:
-        return conform(orders.select(*ORDERS.columns), ORDERS)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.persist()
-        try:
-            changes = self.orders.upsert(self._changes(arrivals), batch_id)
-        finally:
-            arrivals.unpersist()
-        self.days.replace(self._days_after(changes), batch_id)
+    def writer(self, orders: DataFrame) -> DataStreamWriter:
+        typed = conform(orders.select(*ORDERS.columns), ORDERS)
+        return typed.writeStream.foreachBatch(self._merge)
 
     def result(self) -> DataFrame:
         return self.days.read().drop("exact_revenue")
 
+    def _merge(self, arrivals: DataFrame, batch_id: int) -> None:
+        with cached(arrivals):
+            changes = self.orders.upsert(self._changes(arrivals), batch_id)
+        self.days.replace(self._days_after(changes), batch_id)
+
     def _changes(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that become their order's survivor, and whether each ``counts`` as a sale."""
+        """The arrivals that become their order's survivor, and whether each ``counts``."""
         if self.orders.exists():
             stored = self.orders.read().select(*ORDERS.columns, "counts")
         else:
             stored = arrivals.limit(0).withColumn("counts", F.lit(False))
-        winners = superseding(stored, arrivals, [ORDERS.key], sort_key(ORDERS.columns[1:]))
+        winners = superseding(stored, arrivals, ORDERS.key, sort_key(ORDERS.columns[1:]))
         checked = self.dimensions.check(winners, like=arrivals, product_columns=())
         flags = {
             "counts": ORDERS.is_valid() & F.isnull(MISSING_PARENT),
@@ -135,30 +148,22 @@ def _day() -> Column:
 class PaymentStatus(StreamJob):
     """Upserts each order's current payment: the latest by date, then by id, whenever it arrives."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/current_payments", ["order_id"])
 
-    def transform(self, payments: DataFrame) -> DataFrame:
-        details = ["amount", "payment_method", "payment_status"]
+    def writer(self, payments: DataFrame) -> DataStreamWriter:
         newest_first = {"age": -F.unix_date("payment_date"), "id_age": F.bitwise_not("payment_id")}
-        current = F.min(sort_key([*newest_first, *details]))
-        return (
+        columns = [PAYMENTS.key, *PAYMENTS.cells]
+        current = (
             conform(payments, PAYMENTS)
             .where(PAYMENTS.is_valid())
             .withColumns(newest_first)
             .groupBy("order_id")
-            .agg(
-                F.bitwise_not(current["id_age"]).alias("payment_id"),
-                F.date_from_unix_date(-current["age"]).alias("payment_date"),
-                *(current[name].alias(name) for name in details),
-            )
+            .agg(F.min(sort_key([*newest_first, *columns])).alias("current"))
+            .select("order_id", *(f"current.{name}" for name in columns))
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+        return current.writeStream.outputMode("update").foreachBatch(self.table.upsert)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -41,10 +41,9 @@ def schema_check(files: DataFrame) -> DataFrame:
     files = files.where(F.col("entity").isin([entity.name for entity in ENTITIES]))
     schema, name = _schema_of(F.col("entity")), F.coalesce("column_name", F.lit(""))
     misfit = (F.col("n_values") > 0) & ~_fits(F.col("data_type"), F.try_element_at(schema, name))
-    headers = (
-        infer_types(files)
-        .groupBy("file_id")
-        .agg(F.collect_set(name).alias("names"), F.collect_set(F.when(misfit, name)).alias("retyped"))
+    columns = infer_types(files)
+    headers = columns.groupBy("file_id").agg(
+        F.collect_set(name).alias("names"), F.collect_set(F.when(misfit, name)).alias("retyped")
     )
     names, expected = F.coalesce("names", F.array()), F.map_keys(schema)
     added = F.array_except(names, expected)
