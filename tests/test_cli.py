@@ -36,6 +36,13 @@ def test_a_query_that_stores_nothing_takes_no_root(shop, capsys):
     assert "takes no --root" in capsys.readouterr().err
 
 
+def test_the_census_of_a_json_file(spark, tmp_path):
+    (tmp_path / "all.json").write_text('{\n  "login_users": [{}, {}],\n  "note": "none"\n}')
+    cli.main(["census", f"{tmp_path}/all.json", "--out", f"{tmp_path}/out"])
+    counted = spark.read.parquet(f"{tmp_path}/out").drop("path")
+    assert_rows(counted, [("login_users", 2), ("note", None)])
+
+
 def test_from_csv_files_to_the_warehouse(spark, tmp_path):
     root, target = small_shop.write_csv_inputs(tmp_path), f"{tmp_path}/warehouse"
     cli.main(["retail-run", root, "--retries", "0"])

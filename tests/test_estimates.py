@@ -2,8 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, rows, run_sql
-from tests.test_operators import exact_page_rank
+from tests.support import assert_rows, exact_page_rank, rows, run_sql
 from tillworks.catalog import QUERIES
 from tillworks.definitions import has_definition, standalone
 

@@ -24,7 +24,7 @@ def schema(spark):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize(
-    "breaks", [[], ["a\nb", '"\n\n",\r\n', "x\n" * 300]], ids=["flat", "broken"]
+    "breaks", [[], ["a\nb", '"\n\n",\r\n', "x\n" * 300], ["a\rb"]], ids=["flat", "broken", "cr"]
 )
 def test_a_large_csv_file_is_read_exactly(spark, configure, schema, tmp_path, line_end, breaks):
     configure({"spark.sql.files.maxPartitionBytes": "500"})

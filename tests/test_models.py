@@ -88,7 +88,9 @@ def test_segments_are_compact_and_settled(spark, scale):
     assert distances[customers.index, customers.segment].sum() <= 0.4 * points.size
 
 
-def test_recommendations_beat_the_best_sellers(spark, sample):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_the_best_sellers(spark, scale):
+    sample = sample_dir(scale)
     statement = f"""-- uses: valid_orders
         SELECT DISTINCT customer_id, product_id, order_date >= '{queries.LAST_QUARTER}' AS later
         FROM valid_orders WHERE order_date NOTNULL"""
@@ -114,12 +116,28 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
     assert len(offered & later) > len(naive & later)
 
 
+def orders_of(spark, histories: list[list[int]]):
+    """The orders of customers 1, 2 and so on, all placed on one day."""
+    bought = [
+        (customer, product, queries.LAST_QUARTER)
+        for customer, products in enumerate(histories, 1)
+        for product in products
+    ]
+    return small_frame(spark, bought, "customer_id int, product_id int, order_date date")
+
+
 def test_a_customer_is_offered_all_that_is_left_if_that_is_few(spark):
-    bought = [(1, 10, "Ink"), (1, 11, None), (1, 12, "Cup"), (2, 10, "Ink"), (2, 10, "Ink")]
-    orders = small_frame(spark, bought, "customer_id int, product_id int, subcategory string")
+    orders = orders_of(spark, [[10, 11, 12], [10, 10]])
     assert_rows(recommendations.recommend(orders).drop("score"), [(2, 1, 11), (2, 2, 12)])
 
 
+def test_a_niche_product_outranks_a_best_seller_for_buyers_of_its_partner(spark, as_if_large):
+    others = [[product] for product in range(100, 300)]
+    orders = orders_of(spark, [[20], [30], *[[20, 21]] * 4, *[[10]] * 9, *others])
+    first_choices = recommendations.recommend(orders, k=1).where("customer_id <= 2")
+    assert_rows(first_choices.select("customer_id", "product_id"), [(1, 21), (2, 10)])
+
+
 def test_the_forecast_beats_the_recent_mean_by_a_tenth(spark):
     data_dir, cutoff = sample_dir("sf0.1"), queries.LAST_FOUR_WEEKS
     statement = f"""-- uses: valid_orders

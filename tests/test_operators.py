@@ -5,12 +5,11 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, exact_page_rank, rows
 from tillworks.operators import baskets, graphs, timelines
 from tillworks.operators.frames import explode_range, small_frame
 from tillworks.operators.joins import lookup, salted_join
@@ -206,17 +205,6 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert sorted(groups.values(), key=min) == expected
 
 
-def exact_page_rank(edges: list[tuple]) -> dict:
-    """The walker's long-run shares, by as many steps as doubles can tell apart."""
-    nodes, ends = np.unique(np.array(edges), return_inverse=True)
-    src, dst = ends.T
-    n_out, scores = np.bincount(src, minlength=len(nodes)), np.full(len(nodes), 1 / len(nodes))
-    for _ in range(250):
-        followed = 0.85 * np.bincount(dst, scores[src] / n_out[src], len(nodes))
-        scores = followed + (1 - followed.sum()) / len(nodes)
-    return dict(zip(nodes.tolist(), scores.tolist(), strict=True))
-
-
 @pytest.mark.parametrize(
     "edges",
     [

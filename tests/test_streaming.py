@@ -41,12 +41,18 @@ def test_a_stop_right_after_the_first_write_of_a_batch(spark, deliver, tmp_path,
         write(*arguments)
         raise InterruptedError("stopped")
 
+    def run_and_stop(data_dir: str) -> None:
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_write", write_then_stop)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                QUERIES[name](spark, data_dir, root)
+
     root = str(tmp_path / "job")
-    QUERIES[name](spark, deliver(0), root)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Table, "_write", write_then_stop)
-        QUERIES[name](spark, deliver(1), root)
-    data_dir = deliver(2)
+    data_dir = deliver(0)
+    run_and_stop(data_dir)
+    QUERIES[name](spark, data_dir, root)
+    run_and_stop(deliver(1))
+    deliver(2)
     assert_matches_sql(QUERIES[name](spark, data_dir, root), definition(name), data_dir)
 
 

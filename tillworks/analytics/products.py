@@ -10,6 +10,7 @@ from tillworks.operators.baskets import frequent_sets, repeated_pairs
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.running import balanced_blocks, with_preceding
+from tillworks.operators.skew import frequent_items
 
 # A product is in the first class for which those ranked above it earn less than this percentage.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -106,10 +107,9 @@ def hot_products(views: DataFrame, share: float = 0.005) -> DataFrame:
     """
     threshold, error = 0.9 * share, 0.1 * share
     most_reported, tracked = int(1 / (threshold - error)) + 1, int(4 / error)
-    frequent = F.call_function("approx_top_k", "product_id", F.lit(most_reported), F.lit(tracked))
+    product = F.col("product_id")
     return (
-        views.where(F.isnotnull("product_id"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_views"))
-        .select(F.inline("frequent").alias("product_id", "approx_views"), "total_views")
+        frequent_items(views.where(product.isNotNull()), product, most_reported, tracked)
+        .toDF("product_id", "approx_views", "total_views")
         .where(F.col("approx_views") >= threshold * F.col("total_views"))
     )

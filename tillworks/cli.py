@@ -10,11 +10,13 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalog import QUERIES
+from tillworks.clickstream.envelopes import census
 from tillworks.plans import exports, feed_run, retail_run, snapshots
 from tillworks.plans.lake import Lake
 from tillworks.session import build_session
 from tillworks.sources.feed_service import FeedSource
 from tillworks.sources.http_transport import HttpTransport
+from tillworks.sources.json_files import read_documents
 
 # Holds the feed service's Authorization header, which must not show in a list of processes.
 AUTHORIZATION_VARIABLE = "TILLWORKS_FEED_AUTHORIZATION"
@@ -71,7 +73,7 @@ def _export_silver(spark: SparkSession, options: argparse.Namespace) -> DataFram
 def _ingest_feeds(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fetch, land, test and bundle the feeds of a range of days, by default of yesterday."""
     start = options.start or datetime.now(UTC).date() - timedelta(days=1)
-    service = HttpTransport(spark, options.url, limit=options.limit)
+    service = HttpTransport(spark, options.url, limit=options.limit, pages=options.pages)
     source = FeedSource(service, os.environ.get(AUTHORIZATION_VARIABLE))
     return feed_run.ingest_feeds(spark, options.root, source, start, options.end or start)
 
@@ -84,10 +86,15 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return snapshots.save_snapshots(envelopes, options.root)
 
 
+def _census(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the records under each top-level key of files that hold one JSON object each."""
+    return census(read_documents(spark, options.paths))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a query of the catalog on a folder of input tables."""
-    stored_under = {"root": options.root} if options.root else {}
-    return QUERIES[options.name](spark, options.data_dir, **dict(options.parameters), **stored_under)
+    parameters = dict(options.parameters) | ({"root": options.root} if options.root else {})
+    return QUERIES[options.name](spark, options.data_dir, **parameters)
 
 
 def _parameters_of(query_name: str) -> list[str]:
@@ -126,13 +133,17 @@ def _parser() -> argparse.ArgumentParser:
         export.add_argument("--files", type=int, help="data files per table (default: as stored)")
     silver.add_argument("--layout", choices=exports.SILVER_LAYOUTS, default="prefixed")
 
-    for fetch in (command("ingest-feeds", _ingest_feeds), command("snapshot", _snapshot)):
+    ingest = command("ingest-feeds", _ingest_feeds)
+    for fetch in (ingest, command("snapshot", _snapshot)):
         fetch.epilog = f"The Authorization header is read from ${AUTHORIZATION_VARIABLE}."
         fetch.add_argument("root")
         fetch.add_argument("--url", required=True, help="base address of the feed service")
         fetch.add_argument("--start", type=date.fromisoformat)
         fetch.add_argument("--end", type=date.fromisoformat)
         fetch.add_argument("--limit", type=int, help="logins to ask for per request")
+    ingest.add_argument("--pages", type=int, default=1, help="requests that share a feed's day")
+
+    command("census", _census).add_argument("paths", nargs="+")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")

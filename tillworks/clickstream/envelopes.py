@@ -1,7 +1,8 @@
 """Documents that hold all three feeds as top-level arrays.
 
 The service calls the views array ``product_page_users`` and bundles call it ``product_users``.
-Both names are read. A body that is not a well-formed JSON object holds nothing.
+Both names are read. A ``body`` that is not a well-formed JSON object holds nothing. The other
+columns of a frame of envelopes tell its documents apart, and are passed on.
 """
 
 from collections.abc import Sequence
@@ -19,16 +20,16 @@ _STRING_LIKE_AN_OBJECT = r'"(?:\{|\\u007[bB])'
 
 
 def unpack(envelopes: DataFrame) -> DataFrame:
-    """One row per record of any feed: ``envelope_id, source_key, position, feed, record``.
+    """One row per record of any feed: ``source_key, position, feed, record``.
 
     ``record`` is JSON text. Elements that are not objects give no row but keep their position.
     """
-    body = F.col("body")
+    body, ids = F.col("body"), envelopes.drop("body").columns
     keys = {key: feed for feed in FEEDS for key in feed.envelope_keys}
     marked = F.when(body.rlike(_STRING_LIKE_AN_OBJECT), json_text.mark_strings(body))
     plain = _arrays(body, keys).alias("plain")
     marked = _arrays(marked, [f" {key}" for key in keys]).cast(_arrays_type(keys)).alias("marked")
-    parsed = envelopes.where(json_text.is_object(body)).select("envelope_id", plain, marked)
+    parsed = envelopes.where(json_text.is_object(body)).select(*ids, plain, marked)
     members = (
         F.struct(
             F.lit(key).alias("source_key"),
@@ -39,11 +40,11 @@ def unpack(envelopes: DataFrame) -> DataFrame:
         for key, feed in keys.items()
     )
     return (
-        parsed.select("envelope_id", F.inline(F.array(*members)))
+        parsed.select(*ids, F.inline(F.array(*members)))
         .select("*", F.posexplode("records").alias("index", "record"))
         .where(F.isnotnull("record"))
         .withColumn("position", F.col("index") + 1)
-        .select("envelope_id", "source_key", "position", "feed", "record")
+        .select(*ids, "source_key", "position", "feed", "record")
     )
 
 
@@ -71,16 +72,16 @@ def record_counts(envelopes: DataFrame) -> DataFrame:
 
 def census(envelopes: DataFrame) -> DataFrame:
     """Per envelope and top-level key of any name, the length of its array, or null if not one."""
-    body = F.col("body")
+    body, ids = F.col("body"), envelopes.drop("body").columns
     values = F.map_values(json_text.parse(json_text.mark_strings(body), "map<string, string>"))
     members = F.arrays_zip(F.json_object_keys(body).alias("key"), values.alias("value"))
     rows = envelopes.where(json_text.is_object(body)).select(
-        "envelope_id", F.posexplode(members).alias("index", "member")
+        *ids, F.posexplode(members).alias("index", "member")
     )
     value = F.col("member.value")
     length = F.when(value.startswith("["), F.json_array_length(value)).cast("bigint")
     of_last_occurrence = F.max_by(length, "index").alias("n_records")
-    keys = rows.groupBy("envelope_id", F.col("member.key").alias("key_name"))
+    keys = rows.groupBy(*ids, F.col("member.key").alias("key_name"))
     return keys.agg(of_last_occurrence)
 
 

@@ -54,7 +54,7 @@ def encode_login_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all-feeds documents in one list: the main fields of the three typed tables."""
-    records = envelopes.unpack(Inputs(spark, data_dir).table("feed_envelopes"))
+    records = envelopes.unpack(_documents(spark, data_dir))
     logins, views, checkouts = (
         table.withColumnRenamed(feed.time, "event_time")
         for feed, table in envelopes.typed_tables(records).items()
@@ -69,7 +69,11 @@ def envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records under every top-level key of the all-feeds documents."""
-    return envelopes.census(Inputs(spark, data_dir).table("feed_envelopes"))
+    return envelopes.census(_documents(spark, data_dir))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).table("feed_envelopes").select("envelope_id", "body")
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

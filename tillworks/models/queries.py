@@ -48,7 +48,7 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
 ) -> DataFrame:
     """Ten products for each customer that they have not ordered yet."""
-    orders = silver_of(spark, data_dir).sales(product_columns=["subcategory"])
+    orders = silver_of(spark, data_dir).sales()
     return recommendations.recommend(orders.where(F.col("order_date") < cutoff))
 
 

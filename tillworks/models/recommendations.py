@@ -1,63 +1,109 @@
-"""Product recommendations from the subcategories that a customer buys in.
+"""Product recommendations from what customers buy one after the other.
 
-The next purchase is modelled as a choice of a shelf and then of a product on it. A shelf is one
-of the customer's subcategories, in proportion to past purchases, or the whole shop. On a shelf,
-products are chosen in proportion to their number of buyers. The score is that probability.
+The model is a set of rules "buyers of this product also go for that one", learned from neighbours
+in each customer's purchase history. A product's score for a customer is its share of all
+purchases, plus the confidence of every rule that leads to it from one of the customer's products.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import or_zero
 from tillworks.operators.frames import explode_range
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, salted_join
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.running import balanced_blocks, with_preceding
 from tillworks.sources.scratch import materialize
 
-# The whole shop counts like this many past purchases when a customer chooses a shelf.
-SHOP_WEIGHT = 2.0
-_WHOLE_SHOP = "shop"
+# How much the rules count against popularity.
+RULE_WEIGHT = 3
+# A rule's confidence is damped as if its product had this many more neighbours.
+DAMPING = 30
+# Weaker rules are noise. Confidences add up to less than 1, so a product has fewer than 100 rules.
+MIN_CONFIDENCE = 0.01
+
+# Products first ordered on the same day are lined up in an order that differs by customer.
+_HISTORY_ORDER = ["first_day", "lot", "product_id"]
 
 
 def recommend(orders: DataFrame, k: int = 10) -> DataFrame:
-    """For each customer, the ``k`` likeliest products that others have ordered and they have not.
+    """For each customer, the ``k`` best-scoring products that only others have ordered.
 
-    ``orders`` must carry their product's ``subcategory``. Customers are not scored against the
-    catalog: on a shelf where they own ``n`` products, the best ``k`` others are among its first
-    ``n + k``. So the work grows with the number of purchases only.
+    They are the best of the whole catalog, although few products are scored. Without a rule a
+    product scores by popularity alone, and for a customer who owns ``n`` products the best ``k``
+    by that measure are among the ``n + k`` most popular.
     """
-    own_shelf = F.concat_ws(":", F.lit("subcategory"), "subcategory").alias("shelf")
-    purchases = materialize(
-        orders.groupBy("customer_id", "product_id", own_shelf).agg(F.count("*").alias("n_orders"))
+    purchases = _purchases(orders)
+    products = _popularity(purchases)
+    customers = purchases.groupBy("customer_id").agg(
+        F.count("*").alias("n_owned"), F.sum("n_orders").alias("all_orders")
     )
-    shelved = purchases.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
-
-    tastes = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("n_owned"))
-    places = explode_range(tastes, F.lit(0), F.col("n_owned") + (k - 1), "place")
-    is_shop = F.col("shelf") == _WHOLE_SHOP
-    pull = F.when(is_shop, SHOP_WEIGHT).otherwise(F.col("n_owned"))
-    offers = lookup(places, _rank_shelves(shelved), ["shelf", "place"]).select(
-        "customer_id", "product_id", (pull * F.col("share")).alias("score")
+
+    places = explode_range(customers, F.lit(0), F.col("n_owned") + (k - 1), "place")
+    popular = salted_join(places, products, "place", by="customer_id")
+
+    weighed = salted_join(purchases, customers, "customer_id", by="product_id")
+    rules = _rules(purchases, products)
+    # A rule counts by its product's share of the customer's orders, and less in a short history.
+    boost = RULE_WEIGHT * F.col("confidence") * F.col("n_orders") / (F.col("all_orders") + 2)
+    related = salted_join(weighed, rules, "product_id", by="customer_id", like=purchases).select(
+        "customer_id", F.col("next").alias("product_id"), "share", boost.alias("boost")
     )
 
-    owned = purchases.select("customer_id", "product_id")
+    owned = purchases.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
+    score = (F.max("share") + or_zero(F.sum("boost"))).alias("score")
     scored = (
-        offers.unionByName(owned, allowMissingColumns=True)
+        popular.select("customer_id", "product_id", "share")
+        .unionByName(related, allowMissingColumns=True)
+        .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where(~F.col("is_owned"))
+        .agg(score, F.max("is_owned").alias("is_owned"))
+        .where(F.isnull("is_owned"))
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], k)
     return best.select("customer_id", "position", "product_id", "score")
 
 
-def _rank_shelves(shelved: DataFrame) -> DataFrame:
-    """Each product's ``place`` on a shelf from 0, most buyers first, and its ``share`` of them."""
-    order = ["rarity", "product_id"]
-    products = shelved.groupBy("shelf", "product_id").agg((-F.count("*")).alias("rarity"))
-    blocks = balanced_blocks(products, ["shelf", *order])
-    totals = blocks.groupBy("shelf").agg(F.sum("rarity").alias("total"))
-    ranked = with_preceding(blocks, ["shelf"], order, sums={"place": F.lit(1)})
-    share = (F.col("rarity") / F.col("total")).alias("share")
-    shelves = lookup(ranked, totals, ["shelf"]).select("shelf", "place", "product_id", share)
-    return materialize(shelves)
+def _purchases(orders: DataFrame) -> DataFrame:
+    """One stored row per customer and product, in blocks along the customers' histories."""
+    purchases = orders.groupBy("customer_id", "product_id").agg(
+        F.count("*").alias("n_orders"),
+        F.min("order_date").alias("first_day"),
+        F.hash("customer_id", "product_id").alias("lot"),
+    )
+    return balanced_blocks(purchases, ["customer_id", *_HISTORY_ORDER])
+
+
+def _popularity(purchases: DataFrame) -> DataFrame:
+    """Each product's buyers, its ``share`` of all purchases and its ``place`` by that, from 0."""
+    order, n_buyers = ["rarity", "product_id"], F.col("n_buyers")
+    products = purchases.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
+    blocks = balanced_blocks(products.withColumn("rarity", -n_buyers), order)
+    ranked = with_preceding(blocks, [], order, sums={"place": F.lit(1)})
+    share = (n_buyers / blocks.agg(F.sum(n_buyers)).scalar()).alias("share")
+    return materialize(ranked.select("product_id", n_buyers, share, "place"))
+
+
+def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Rules from a product to a ``next`` one, with their confidence and the next one's share.
+
+    Only neighbours in a history are paired, so there are fewer pairs than purchases. A pair seen
+    once proves nothing, and one sighting is taken off every count.
+    """
+    product = F.col("product_id")
+    steps = with_preceding(purchases, ["customer_id"], _HISTORY_ORDER, lasts={"previous": product})
+    both_ways = F.arrays_zip(F.array(product, "previous"), F.array("previous", product))
+    pairs = (
+        steps.where(F.isnotnull("previous"))
+        .select(F.inline(both_ways).alias("product_id", "next"))
+        .groupBy(product, "next")
+        .agg((F.count("*") - 1).alias("evidence"))
+        .where("evidence > 0")
+    )
+    rules = (
+        lookup(pairs, products.select(product, "n_buyers"), ["product_id"])
+        .withColumn("confidence", F.col("evidence") / (2 * F.col("n_buyers") + DAMPING))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .select(product, "next", "confidence")
+    )
+    return materialize(lookup(rules, products.select(product.alias("next"), "share"), ["next"]))

@@ -31,6 +31,6 @@ def touched_by(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     The range of the arrivals' keys reaches the file scan. Ids rise over time, so a delivery of
     recent rows leaves the row groups of older ones unread.
     """
-    lowest, highest = (arrivals.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
     in_range = stored.where(F.col(key).between(lowest, highest))
     return in_range.join(arrivals.select(key).distinct(), key, "left_semi")

@@ -14,6 +14,8 @@ from tillworks.session import shuffle_partitions
 FEWEST_PARTITIONS, MOST_PARTITIONS = 100, 20_000
 # A hot key is cut into parts so small that about this many fill a partition.
 PARTS_PER_PARTITION = 8
+# The number of sketches that are left for the last merge of `frequent_items`.
+MERGE_GROUPS = 512
 
 
 @dataclass(frozen=True)
@@ -47,11 +49,27 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     n_partitions = max(shuffle_partitions(frame.sparkSession), FEWEST_PARTITIONS)
     one_in = min(n_partitions, MOST_PARTITIONS)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(one_in), F.lit(10 * one_in))
-    n_rows, frequent = frame.agg(F.count("*"), sketch).first()
+    frequent = frequent_items(frame, F.xxhash64(*keys), k=one_in, tracked=10 * one_in)
     parts = {
         fingerprint: math.ceil(count / n_rows * n_partitions * PARTS_PER_PARTITION)
-        for fingerprint, count in frequent
+        for fingerprint, count, n_rows in frequent.collect()
         if count * one_in >= n_rows
     }
     return HotKeys(keys, parts)
+
+
+def frequent_items(frame: DataFrame, item: Column, k: int, tracked: int) -> DataFrame:
+    """The ``k`` commonest values: ``item``, its estimated ``count`` and the frame's ``n_rows``.
+
+    A count is off by less than ``4 * n_rows / tracked``. The tasks' sketches are merged in two
+    steps, because a large scan makes more of them than one task should read.
+    """
+    sketch = F.call_function("approx_top_k_accumulate", item, F.lit(tracked))
+    groups = frame.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        sketch.alias("sketch"), F.count("*").alias("n_rows")
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    commonest = F.call_function("approx_top_k_estimate", merged, F.lit(k))
+    # Grouping by a constant gives an empty frame no row, and so no sketch of unknown type.
+    whole = groups.groupBy(F.lit(True)).agg(commonest.alias("top"), F.sum("n_rows").alias("n_rows"))
+    return whole.select(F.inline("top"), "n_rows")

@@ -209,3 +209,13 @@ def stitch_sessions(parts: DataFrame, key: str, gap: int) -> DataFrame:
         )
         .drop("_session")
     )
+
+
+def within_reach(sessions: DataFrame, new: DataFrame, key: str, gap: int) -> DataFrame:
+    """The stored sessions that ``new`` `bursts` may extend: the recent enough ones of their keys.
+
+    The bound on time reaches the file scan, which skips the sessions of earlier days.
+    """
+    earliest = new.agg(F.min("session_start") - seconds(gap)).scalar()
+    recent = sessions.where(F.col("session_end") >= earliest)
+    return recent.join(new.select(key).distinct(), key, "left_semi")

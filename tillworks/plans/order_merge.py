@@ -53,7 +53,8 @@ class OrderBook:
     def merge_and_export(self, updates: DataFrame, folder: str) -> DataFrame:
         """As `merge`, and overwrite a Parquet folder with what a copy of the orders must follow.
 
-        The export comes first, so a job that stops in between finds the same changes again.
+        The export comes first, so a job that stops in between finds the same changes again. A
+        finished merge finds none, so give each delivery a folder of its own.
         """
         with Scratch(updates.sparkSession) as scratch:
             changes = scratch.keep(self.changes(updates))

@@ -1,8 +1,9 @@
 """Cleaning of one entity on its own, by the rules in `tillworks.entities`."""
 
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.entities import INGESTED_AT, Entity
@@ -16,13 +17,17 @@ def conform(raw: DataFrame, entity: Entity, *, strict: bool = False) -> DataFram
 
     An unreadable cell becomes null or, with ``strict``, fails the job.
     """
-    cells = {name: kind.convert(F.col(name)) for name, kind in entity.cells.items()}
-    if strict:
-        cells = {
-            name: or_fail(F.col(name), value, f"{entity.name}.{name}")
-            for name, value in cells.items()
-        }
-    return raw.where(all_present(*entity.ids)).withColumns(cells)
+    return raw.where(all_present(*entity.ids)).withColumns(_conversions(entity, strict))
+
+
+@cache
+def _conversions(entity: Entity, strict: bool) -> dict[str, Column]:
+    """Built once per entity, since that takes hundreds of calls into the JVM."""
+    cells = {}
+    for name, kind in entity.cells.items():
+        value = kind.convert(F.col(name))
+        cells[name] = or_fail(F.col(name), value, f"{entity.name}.{name}") if strict else value
+    return cells
 
 
 def tie_break(rows: DataFrame, entity: Entity) -> list[str]:

@@ -1,6 +1,6 @@
 """Questions about paths on any file system that the session can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def file_lengths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def file_lengths(spark: SparkSession, paths: Collection[str]) -> DataFrame:
     """The ``length`` of each file under the paths, none of which is opened.
 
     Like every scan, this passes over the files that hold not a single byte.

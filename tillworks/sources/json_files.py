@@ -55,6 +55,12 @@ def read_daily_lines(
     return reader.json([f"{folder}/ds={day}" for day in wanted])
 
 
+def read_documents(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    """The ``path`` and the whole ``body`` of each file under the paths."""
+    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+
+
 def read_daily_arrays(
     spark: SparkSession,
     folder: str | None,
@@ -81,10 +87,10 @@ def read_daily_arrays(
     if not paths:
         return small_frame(spark, [], StructType([*schema, _DS]))
 
-    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+    files = read_documents(spark, paths)
     if n_empty := len(files.inputFiles()) - folders.file_lengths(spark, paths).count():
         raise ValueError(f"{_MALFORMED}{n_empty} empty files in {folder!r}")
-    text, path = F.col("value"), F.col("_metadata.file_path")
+    text, path = F.col("body"), F.col("path")
     complaint = F.raise_error(F.concat(F.lit(_MALFORMED), path))
     sound_text = F.when(json_text.is_array_of_objects(text), text).otherwise(complaint)
     day = F.regexp_extract(path, rf".*/{_DAY_ENTRY}(?:/[^/]+)?\z", 1).cast("date")

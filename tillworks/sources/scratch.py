@@ -28,7 +28,6 @@ class Scratch:
     """A new, uniquely named folder inside the shared folder.
 
     It is removed at the end of its ``with`` block or, without one, when the application exits.
-    It is the only thing that this library ever deletes.
     """
 
     def __init__(self, spark: SparkSession):

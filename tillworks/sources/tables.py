@@ -153,14 +153,13 @@ class KeyedTable(Table):
         """Let ``rows`` take the place of all stored rows with their keys.
 
         The keys in ``clear`` lose their stored rows even if ``rows`` has nothing for them.
-        Returns ``rows`` as stored.
+        Returns what was stored.
         """
         if not self.exists():
             return self.replace(rows, batch_id)
         if len(self._current()) > self.max_changes and not self._written_by(batch_id):
             self.replace(self.read())
-        if clear is None:
-            return self._write(rows, "changes", batch_id)
-        markers = clear.select(*self.keys, F.lit(True).alias(_DELETED))
-        marked = rows.unionByName(markers, allowMissingColumns=True)
-        return self._write(marked, "changes", batch_id).where(F.isnull(_DELETED)).drop(_DELETED)
+        if clear is not None:
+            markers = clear.select(*self.keys, F.lit(True).alias(_DELETED))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        return self._write(rows, "changes", batch_id)

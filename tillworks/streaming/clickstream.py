@@ -9,11 +9,11 @@ from tillworks.clickstream.funnel import CHECKOUT_DELAY
 from tillworks.clickstream.sessions import SESSION_GAP
 from tillworks.feeds import LOGINS
 from tillworks.functions.columns import all_present, or_zero
-from tillworks.functions.times import HOUR, seconds, slot_start
+from tillworks.functions.times import HOUR, slot_start
 from tillworks.operators.frames import every_day
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
-from tillworks.operators.timelines import SLOT, bursts, stitch_sessions
+from tillworks.operators.timelines import SLOT, bursts, stitch_sessions, within_reach
 from tillworks.sources.tables import KeyedTable, Table
 from tillworks.streaming.job import StreamJob, cached
 
@@ -185,12 +185,6 @@ class ViewSessions(StreamJob):
             self.sessions.replace(stitch_sessions(new, "user_id", self.gap), batch_id)
             return
         with cached(new):
-            old = self._within_reach(new)
+            old = within_reach(self.sessions.read(), new, "user_id", self.gap)
             merged = stitch_sessions(new.unionByName(old), "user_id", self.gap)
             self.sessions.upsert(merged, batch_id, clear=old)
-
-    def _within_reach(self, new: DataFrame) -> DataFrame:
-        """The bound on time reaches the file scan, which skips the sessions of earlier days."""
-        earliest = new.agg(F.min("session_start") - seconds(self.gap)).scalar()
-        recent = self.sessions.read().where(F.col("session_end") >= earliest)
-        return recent.join(new.select("user_id").distinct(), "user_id", "left_semi")
