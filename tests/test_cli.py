@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == QUERIES.keys()
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 def test_a_query_is_written_to_a_folder(spark, shop, tmp_path):
     cli.main(["query", "daily_sales", shop, "--out", f"{tmp_path}/out"])
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), small_shop.DAILY_SALES)

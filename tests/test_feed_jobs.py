@@ -103,7 +103,7 @@ def test_bundles_unpack_into_the_tables_that_they_were_made_of(spark, awkward_in
     feeds, bundles = Inputs(spark, awkward_inputs).all_feeds(), Bundles(spark, str(tmp_path))
     bundles.write(feeds)
     documents = spark.read.text(bundles.folder).toDF("body", "envelope_id")
-    unpacked = envelopes.typed_tables(envelopes.unpack(documents))
+    unpacked = envelopes.typed_tables(documents)
     for (feed, records), table in zip(feeds.items(), unpacked, strict=True):
         assert_rows(table.select(*feed.fields, "envelope_id"), records)
 

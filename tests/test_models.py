@@ -1,15 +1,21 @@
 """Each model beats a naive rule on rows that it has not seen, and none looks past its cutoff."""
 
+import random
+from collections import Counter
+from datetime import date, timedelta
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, run_sql, sample_dir
+from tests.support import assert_rows, rows, run_sql, sample_dir
 from tillworks.catalog import QUERIES
 from tillworks.definitions import definition, standalone
 from tillworks.feeds import VIEWS
-from tillworks.models import forecast, propensity, queries, recommendations
+from tillworks.models import forecast, propensity, queries, recommendations, segments
+from tillworks.models.recommendations import DAMPING, MIN_CONFIDENCE, RULE_WEIGHT
 from tillworks.operators.frames import small_frame
 from tillworks.retail.queries import silver_of
 from tillworks.sources.inputs import Inputs
@@ -88,6 +94,14 @@ def test_segments_are_compact_and_settled(spark, scale):
     assert distances[customers.index, customers.segment].sum() <= 0.4 * points.size
 
 
+def test_segments_tell_five_kinds_of_customer_apart_despite_a_constant_measure(spark):
+    kinds = [(400, 0.0), (1, 9.0), (300, 200.0), (2, 5e3), (200, 1e6)]
+    customers = [(n % 5, kinds[n % 5][0], 1, kinds[n % 5][1]) for n in range(40)]
+    columns = "kind int, recency_days int, frequency bigint, monetary double"
+    segmented = segments.segment_customers(small_frame(spark, customers, columns))
+    assert_rows(segmented.select("kind", "segment").distinct(), [(n, n) for n in range(5)])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_recommendations_beat_the_best_sellers(spark, scale):
     sample = sample_dir(scale)
@@ -138,6 +152,49 @@ def test_a_niche_product_outranks_a_best_seller_for_buyers_of_its_partner(spark,
     assert_rows(first_choices.select("customer_id", "product_id"), [(1, 21), (2, 10)])
 
 
+def test_recommendations_equal_those_of_scoring_the_whole_catalog(spark, as_if_large):
+    dice, catalog = random.Random(4), range(40)
+    shelves = dice.choices([catalog[:8], catalog], k=99)
+    histories = [dice.sample(shelf, dice.randint(1, 5)) for shelf in shelves]
+    histories.append(list(catalog[2:]))
+    bought = [
+        (customer, product, date(2025, 1, 1) + timedelta(days=day))
+        for customer, products in enumerate(histories)
+        for day, product in enumerate(products)
+    ]
+    buyers = Counter(product for _, product, _ in bought)
+    neighbours = Counter(frozenset(pair) for products in histories for pair in pairwise(products))
+
+    def score(owned: list[int], product: int) -> float:
+        confidences = (
+            (neighbours[frozenset((own, product))] - 1) / (2 * buyers[own] + DAMPING)
+            for own in owned
+        )
+        pull = sum(value for value in confidences if value >= MIN_CONFIDENCE)
+        return buyers[product] / len(bought) + RULE_WEIGHT * pull / (len(owned) + 2)
+
+    expected = []
+    for customer, owned in enumerate(histories):
+        scores = sorted((score(owned, other) for other in buyers.keys() - owned), reverse=True)
+        expected += [(customer, position, value) for position, value in enumerate(scores[:3], 1)]
+    orders = small_frame(spark, bought, "customer_id int, product_id int, order_date date")
+    assert_rows(recommendations.recommend(orders, k=3).drop("product_id"), expected)
+
+
+def test_the_forecast_follows_the_week_and_ignores_a_sale_and_undated_orders(spark):
+    monday = date(2025, 12, 1)
+    days = [monday - timedelta(days=ago) for ago in range(1, 71)]
+    usual = [(None, day) for day in days for _ in range(30 if day.weekday() >= 5 else 10)]
+    sale = [order for order in usual if order[1] >= monday - timedelta(days=7)] * 5
+    others = [("Rare", days[-1]), ("Undated", None), ("Later", monday), (None, monday)]
+    orders = small_frame(spark, usual + sale + others, "category string, order_date date")
+    found = {row[:2]: row[2:] for row in rows(forecast.forecast_orders(orders, monday, days=7))}
+    assert Counter(category for category, _ in found) == {None: 7, "Rare": 7}
+    assert found[None, monday] == (1, pytest.approx(10, rel=0.01))
+    assert found[None, monday + timedelta(days=6)] == (0, pytest.approx(30, rel=0.01))
+    assert found["Rare", monday] == (0, 0)
+
+
 def test_the_forecast_beats_the_recent_mean_by_a_tenth(spark):
     data_dir, cutoff = sample_dir("sf0.1"), queries.LAST_FOUR_WEEKS
     statement = f"""-- uses: valid_orders

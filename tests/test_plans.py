@@ -64,8 +64,8 @@ def test_a_range_of_days_reaches_the_scan(spark, shop, plan):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(view_time.*LessThan\(view_time", text)
 
 
-def test_the_range_of_a_deliverys_keys_reaches_the_scan_of_the_stored_rows(spark, shop, plan):
-    inputs = Inputs(spark, shop)
+def test_the_range_of_a_deliverys_keys_reaches_the_scan_of_the_stored_rows(spark, sample, plan):
+    inputs = Inputs(spark, sample)
     text = plan(touched_by(inputs.raw(ORDERS), inputs.table("order_updates"), "order_id"))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id", text)
 

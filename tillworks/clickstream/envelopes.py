@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tillworks.feeds import FEEDS, Feed, FeedTables
 from tillworks.functions import json_text
 from tillworks.functions.columns import or_zero
+from tillworks.sources.scratch import materialize
 
 # The start of a JSON string that, once decoded, could be mistaken for an object.
 _STRING_LIKE_AN_OBJECT = r'"(?:\{|\\u007[bB])'
@@ -48,8 +49,12 @@ def unpack(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def typed_tables(records: DataFrame) -> FeedTables:
-    """Split the rows of `unpack` into one table per feed, with all of that feed's fields."""
+def typed_tables(envelopes: DataFrame) -> FeedTables:
+    """One table per feed, with the columns of `unpack` and all of that feed's fields.
+
+    The records are stored first, so that the documents are parsed once for all three tables.
+    """
+    records = materialize(unpack(envelopes))
 
     def typed(feed: Feed) -> DataFrame:
         own = records.where(F.col("feed") == feed.name)

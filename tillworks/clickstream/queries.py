@@ -54,16 +54,15 @@ def encode_login_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all-feeds documents in one list: the main fields of the three typed tables."""
-    records = envelopes.unpack(_documents(spark, data_dir))
     logins, views, checkouts = (
         table.withColumnRenamed(feed.time, "event_time")
-        for feed, table in envelopes.typed_tables(records).items()
+        for feed, table in envelopes.typed_tables(_documents(spark, data_dir)).items()
     )
     main_fields = ["user_id", "event_time", "product_id", "total_value"]
     return (
         logins.unionByName(views, allowMissingColumns=True)
         .unionByName(checkouts, allowMissingColumns=True)
-        .select(*records.drop("record").columns, *main_fields)
+        .select("envelope_id", "source_key", "position", "feed", *main_fields)
     )
 
 

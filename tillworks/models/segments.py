@@ -9,6 +9,8 @@ from tillworks.models.logistic import finite_or_zero
 from tillworks.sources.scratch import Scratch
 
 MEASURES = ("recency_days", "frequency", "monetary")
+# The precision, in standard deviations, to which centres are learned.
+GRID = 0.01
 
 
 def segment_customers(measures: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
@@ -30,9 +32,7 @@ def segment_customers(measures: DataFrame, k: int = 5, seed: int = 1) -> DataFra
         (value - seen[f"mean_{name}"]) / (seen[f"spread_{name}"] or 1.0)
         for name, value in logs.items()
     ]
-    points = customers.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[-1])
+    centres = sorted(_fit_centres(customers, point, k, seed), key=lambda centre: centre[-1])
     distances = F.array(*(_squared_distance(point, centre) for centre in centres))
     nearest = F.array_position("_distances", F.array_min("_distances")) - 1
     return (
@@ -42,5 +42,18 @@ def segment_customers(measures: DataFrame, k: int = 5, seed: int = 1) -> DataFra
     )
 
 
+def _fit_centres(rows: DataFrame, point: list[Column], k: int, seed: int) -> list[list[float]]:
+    """Run k-means on the occupied cells of a fine grid, each weighted by its rows.
+
+    The number of cells levels off as the rows grow, and so does the cost of an iteration.
+    """
+    cell = (F.rint(value / GRID) * GRID for value in point)
+    cells = rows.groupBy(*map(Column.alias, cell, MEASURES)).count()
+    with Scratch(rows.sparkSession) as scratch:
+        points = scratch.keep(cells).withColumn("features", array_to_vector(F.array(*MEASURES)))
+        model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=GRID).fit(points)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _squared_distance(point: list[Column], centre: list[float]) -> Column:
     return sum((value - middle) ** 2 for value, middle in zip(point, centre, strict=True))

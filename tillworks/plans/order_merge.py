@@ -112,8 +112,8 @@ class DailySalesBook:
         """
         with Scratch(self.spark) as scratch:
             changes = scratch.keep(self.orders.changes(updates))
-            both_days = F.array("order_date", f"{REPLACED}.order_date")
-            days = changes.select(F.explode(both_days).alias("order_date")).distinct()
+            old_days = changes.where(F.isnotnull(REPLACED)).select(f"{REPLACED}.order_date")
+            days = changes.select("order_date").union(old_days).distinct()
 
             stored = self.orders.read()
             # There is at most one row per calendar day to broadcast.
