@@ -8,12 +8,16 @@ from tests import awkward, small_shop
 from tests.support import AS_IF_LARGE, sample_dir, settings_changed, write_inputs
 from tillworks.session import build_session
 
+# The tests run many small plans, on which the optimising compiler costs more than it gains.
+LIGHT_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": LIGHT_JVM,
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",

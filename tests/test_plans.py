@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.catalog import QUERIES
 from tillworks.entities import ORDERS, PAYMENTS
 from tillworks.feeds import VIEWS
+from tillworks.operators.joins import lookup
 from tillworks.operators.merging import touched_by
 from tillworks.operators.skew import frequent_items
 from tillworks.operators.timelines import bursts, within_reach
@@ -100,6 +101,21 @@ def test_keys_are_salted_only_if_the_other_side_cannot_be_broadcast(spark, shop,
     assert "_salt" in plan(QUERIES["daily_sales"](spark, shop))
 
 
+def test_adaptive_execution_can_split_a_lookup_into_deduplicated_rows(
+    spark, plan, configure, as_if_large
+):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    facts = spark.range(0, 20_000, 1, 4).withColumn("k", F.when(F.col("id") < 100, F.col("id")))
+    joined = lookup(facts, facts.select("k").distinct(), ["k"])
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan(joined)
+
+
 @pytest.mark.parametrize(("text", "size"), [("-1", -1), ("10MB", 10 * 2**20), ("512b", 512)])
 def test_sizes_are_read_as_spark_writes_them(spark, configure, text, size):
     configure({"spark.sql.autoBroadcastJoinThreshold": text})

@@ -26,6 +26,7 @@ def rolling_active_users(logins: DataFrame, spans: Sequence[int] = (1, 7, 28)) -
         .groupBy(day, F.least(F.datediff(day, previous), F.lit(max(spans))).alias("pause"))
         .agg(F.count("*").alias("users"), F.count_if(previous.isNull()).alias("new_users"))
     )
+    # A first visit has no pause, which ``least`` has turned into the longest one.
     later = F.col("later")
     covered = (
         F.sum(F.when(later.between(span - F.col("pause"), span - 1), F.col("users")))

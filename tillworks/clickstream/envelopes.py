@@ -24,6 +24,8 @@ def unpack(envelopes: DataFrame) -> DataFrame:
     """One row per record of any feed: ``source_key, position, feed, record``.
 
     ``record`` is JSON text. Elements that are not objects give no row but keep their position.
+    Read as text, an object looks like a string that spells one, so the rare documents with such a
+    string are parsed a second time with their strings marked.
     """
     body, ids = F.col("body"), envelopes.drop("body").columns
     keys = {key: feed for feed in FEEDS for key in feed.envelope_keys}

@@ -49,6 +49,7 @@ def _sole_value(text: Column, schema: str) -> Column:
     """
     embedded = F.concat(F.lit('{"found":['), text, F.lit('],"ended":true}'))
     parsed = parse(embedded, f"found array<{schema}>, ended boolean")
+    # Going through a lambda parses the text once, and not once for every field that is used.
     return F.transform(
         F.array(parsed),
         lambda doc: F.when(doc["ended"] & (F.size(doc["found"]) == 1), F.get(doc["found"], 0)),

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import named
+from tillworks.session import shuffle_partitions
 
 # The most rows that `explode_range` makes of one input row inside one task.
 RANGE_PIECE = 10_000
@@ -38,7 +39,8 @@ def explode_range(
     starts = F.sequence(first, last, F.lit(piece).cast("bigint"))
     pieces = frame.where(first <= last).withColumn("_from", F.explode(starts))
     numbers = F.sequence("_from", F.least(F.col("_from") + (piece - 1), last))
-    spread = pieces.repartition(*map(named, pieces.columns))
+    # Pieces are tiny until they are expanded. A fixed number keeps Spark from merging partitions.
+    spread = pieces.repartition(shuffle_partitions(frame.sparkSession), *map(named, pieces.columns))
     return spread.withColumn(name, F.explode(numbers)).drop("_from")
 
 

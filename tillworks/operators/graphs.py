@@ -7,7 +7,7 @@ one place. Each step is stored in the shared folder: a lost executor costs one s
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
@@ -46,7 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node):
+    """For each ``node``, as ``component``, the lowest in hash of itself and its neighbours."""
+
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower = F.when(rank("src") <= rank("dst"), F.col("src")).otherwise(F.col("dst"))
@@ -55,6 +57,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Move both ends of every edge to the nodes that they merge into."""
     moved = edges
     for end, other_end in (("src", "dst"), ("dst", "src")):
         of_end = targets.withColumnRenamed("node", end)
@@ -79,6 +82,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         return degrees.withColumn("score", F.lit(0.0))
     shares = scratch.keep(_shares(links, degrees, damping))
 
+    # All nodes start at the level that would be steady if they were all alike.
     start = 1 / (1 - damping + damping * graph["n_dead_ends"] / graph["n_nodes"])
     scores = _walk(shares, degrees.select("node", F.lit(start).alias("score")), STEPS_PER_CHECK)
     # Error in short closed loops fades slowest, at exactly the damping rate, so it can be taken out
@@ -96,6 +100,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         if seen["spread"] <= allowed:
             score = (F.col("score") / seen["total"]).alias("score")
             return degrees.join(scores.select("node", score), "node")
+        # A change that all scores share is only an error of scale, and is taken out at once.
         scores = scores.withColumn("score", F.col("score") / (1 - seen["drift"]))
         n_steps = min(STEPS_PER_CHECK, math.ceil(math.log(allowed / seen["spread"], damping)))
 

@@ -38,6 +38,7 @@ class Delay:
         return self.longest - self.shortest
 
     def separates(self, earlier: Column, later: Column) -> Column:
+        """Whether the time between two events is within the bounds."""
         return later.between(earlier + seconds(self.shortest), earlier + seconds(self.longest))
 
     def slot(self, earlier: Column) -> Column:

@@ -6,7 +6,7 @@ from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -76,7 +76,7 @@ class Bundles:
     def inventory(self, days: Collection[date] | None = None) -> DataFrame:
         """Per day and array: its records, its users, and its first and last event time."""
 
-        def events(feed: Feed):
+        def events(feed: Feed) -> Column:
             array = F.col(feed.bundle_key)
             pairs = F.arrays_zip(array["user_id"].alias("user_id"), array[feed.time].alias("time"))
             return F.struct(F.lit(feed.bundle_key).alias("array_name"), pairs.alias("events"))

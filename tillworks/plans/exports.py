@@ -10,6 +10,7 @@ from tillworks.operators.frames import labelled, union_all
 from tillworks.plans.lake import GOLD, SILVER, Lake, control_totals
 from tillworks.retail.gold import GOLD_TABLES, GoldTable
 from tillworks.session import concurrently
+from tillworks.sources.folders import count_files
 
 # What each layout of the silver export puts before a table's name.
 SILVER_LAYOUTS = {"prefixed": "silver_", "clean": ""}
@@ -64,4 +65,4 @@ def export_silver(lake: Lake, targets: Mapping[str, str], n_files: int | None =
 
 
 def _n_files(copy: DataFrame) -> Column:
-    return F.lit(len(copy.inputFiles())).alias("n_files")
+    return F.lit(count_files(copy)).alias("n_files")

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.clickstream.gate import ALARM, MERGE, gate_status
@@ -62,7 +62,7 @@ def _assess(calendar: DataFrame, answered: DataFrame, landed: FeedTables) -> Dat
         F.count("*").alias("n"), money_total("value").alias("total")
     )
 
-    def of_feed(feed: Feed, measure: str):
+    def of_feed(feed: Feed, measure: str) -> Column:
         return F.max(F.when(F.col("feed") == feed.name, F.col(measure)))
 
     per_day = (
@@ -79,5 +79,5 @@ def _assess(calendar: DataFrame, answered: DataFrame, landed: FeedTables) -> Dat
     return calendar.join(per_day, "ds", "left").withColumn("status", status)
 
 
-def _value(feed: Feed):
+def _value(feed: Feed) -> Column:
     return F.col("total_value") if feed is CHECKOUTS else F.lit(0.0)

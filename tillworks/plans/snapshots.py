@@ -52,6 +52,6 @@ def save_snapshots(envelopes: DataFrame, root: str) -> DataFrame:
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The ``body`` and ``snapshot`` label of every stored envelope."""
     folder, schema = f"{root}/snapshots", "body string, snapshot string"
-    if not folders.children(spark, folder):
+    if folders.is_empty(spark, folder):
         return small_frame(spark, [], schema)
     return spark.read.schema(schema).text(folder)

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run or a micro-batch compiles more than the default 100 classes, and would evict its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a
     # skewed partition from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",

@@ -1,6 +1,10 @@
-"""Questions about paths on any file system that the session can reach."""
+"""Questions about paths on any file system that the session can reach.
 
-from collections.abc import Collection
+PySpark has no API for these, so this module asks the session's JVM. Every name or size fetched is
+one call, and a table can have a million files, so listings are walked only as far as needed.
+"""
+
+from collections.abc import Collection, Iterator
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides. A missing folder has none."""
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, path))
+
+
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has no `children`."""
+    return not any(_visible_names(spark, path))
 
 
 def file_lengths(spark: SparkSession, paths: Collection[str]) -> DataFrame:
@@ -36,12 +41,24 @@ def file_lengths(spark: SparkSession, paths: Collection[str]) -> DataFrame:
     return files.select("length")
 
 
+def count_files(frame: DataFrame) -> int:
+    """The number of files behind a frame, empty ones included."""
+    return len(frame._jdf.inputFiles())
+
+
 def reads_more_than(frame: DataFrame, limit: int) -> bool:
-    """Whether the files behind a frame exceed ``limit`` bytes. Stops looking once they do."""
-    sizes = (_file_size(frame.sparkSession, uri) for uri in frame.inputFiles())
+    """Whether the files behind a frame hold more than ``limit`` bytes together."""
+    sizes = (_file_size(frame.sparkSession, uri) for uri in frame._jdf.inputFiles())
     return any(total > limit for total in accumulate(sizes, initial=0))
 
 
+def _visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+    file_system, location = hadoop_path(spark, path)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def _file_size(spark: SparkSession, uri: str) -> int:
     file_system, location = hadoop_path(spark, spark._jvm.java.net.URI(uri))
     return file_system.getFileStatus(location).getLen()

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.feeds import ALL_FEEDS_ENDPOINT, Feed
-from tillworks.operators.frames import explode_range, small_frame
+from tillworks.operators.frames import small_frame
 from tillworks.sources.feed_service import FeedServiceError
 from tillworks.sources.json_files import days_from
 from tillworks.sources.scratch import materialize
@@ -66,7 +66,7 @@ class HttpTransport:
         days = days_from(start, end)
         wanted = [(feed.name, feed.endpoint, day) for feed in feeds for day in days]
         requests = small_frame(self.spark, wanted, "feed string, endpoint string, ds date")
-        pages = explode_range(requests, F.lit(1), F.lit(self.pages), "page")
+        pages = requests.withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(self.pages))))
         day, page = F.col("ds"), F.col("page") if self.pages > 1 else None
         payload = _payload(start_date=day, end_date=day, limit=self.limit, page=page)
         responses = self._send(pages, payload, authorization)

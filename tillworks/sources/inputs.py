@@ -38,15 +38,18 @@ class Inputs:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """Any of the tables. Declaring its schema saves a job that reads the files' footers."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def raw(self, entity: Entity) -> DataFrame:
+        """An entity's uncleaned rows."""
         return self.table(f"raw_{entity.name}")
 
     def all_raw(self) -> dict[Entity, DataFrame]:
         return {entity: self.raw(entity) for entity in ENTITIES}
 
     def feed(self, feed: Feed) -> DataFrame:
+        """A feed's landed records, with their ``ds``."""
         return self.table(f"feed_{feed.name}")
 
     def all_feeds(self) -> FeedTables:

@@ -81,14 +81,14 @@ def read_daily_arrays(
     entries = (re.fullmatch(_DAY_ENTRY, name) for name in names)
     paths = {f"{folder}/{entry[0]}": entry[1] for entry in entries if entry and entry[1] in days}
     if strict:
-        missing = days - {day for path, day in paths.items() if folders.children(spark, path)}
+        missing = days - {day for path, day in paths.items() if not folders.is_empty(spark, path)}
         if missing:
             raise FileNotFoundError(f"No file in {folder!r} for {', '.join(sorted(missing))}")
     if not paths:
         return small_frame(spark, [], StructType([*schema, _DS]))
 
     files = read_documents(spark, paths)
-    if n_empty := len(files.inputFiles()) - folders.file_lengths(spark, paths).count():
+    if n_empty := folders.count_files(files) - folders.file_lengths(spark, paths).count():
         raise ValueError(f"{_MALFORMED}{n_empty} empty files in {folder!r}")
     text, path = F.col("body"), F.col("path")
     complaint = F.raise_error(F.concat(F.lit(_MALFORMED), path))

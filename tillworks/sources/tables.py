@@ -48,6 +48,7 @@ class Table:
         self._last_written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return next(self._committed(), None) is not None
 
     def read(self) -> DataFrame:
@@ -133,6 +134,7 @@ class KeyedTable(Table):
         self.max_changes = max_changes
 
     def read(self) -> DataFrame:
+        """For each key, the rows of the last write that names it."""
         full, *later = self._current()
         rows = self._scan(full.path)
         if not later:
