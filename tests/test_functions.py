@@ -1,7 +1,7 @@
 """Column expressions at the edges of their rules. Broken text is made up for the tests."""
 
 import math
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +102,8 @@ def test_times_in_a_daylight_saving_gap_are_not_moved(spark):
     skipped = datetime(2026, 3, 8, 2, 30, 9, 500_000)
     for function, expected in [
         (lambda time: times.slot_start(time, 3600), datetime(2026, 3, 8, 2)),
+        (times.to_instant, skipped.replace(tzinfo=UTC)),
+        (lambda time: times.from_instant(times.to_instant(time)), skipped.replace(microsecond=0)),
         (times.iso_text, "2026-03-08T02:30:09.5"),
         (times.snapshot_label, "20260308_023009"),
     ]:

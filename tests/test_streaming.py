@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import add_rows, assert_matches_sql, assert_rows, write_inputs
+from tests.support import add_rows, assert_matches_sql, assert_rows, rows, write_inputs
 from tillworks.catalog import QUERIES
 from tillworks.definitions import definition
 from tillworks.sources.inputs import Inputs
 from tillworks.sources.tables import Table
-from tillworks.streaming.clickstream import CheckoutGate, ViewSessions
+from tillworks.streaming import clickstream
 
 FIXED_TABLES = ("raw_customers", "raw_products")
 INTO_FILE_SINKS = ["stream_bronze_orders", "stream_cart_checkouts"]
@@ -68,7 +68,7 @@ def test_a_stop_between_writing_a_batch_and_saving_the_progress(spark, deliver,
 
 
 def test_a_late_view_joins_two_sessions_and_leaves_earlier_ones_unwritten(spark, tmp_path):
-    inputs, job = tmp_path / "inputs", ViewSessions(spark, str(tmp_path / "job"))
+    inputs, job = tmp_path / "inputs", clickstream.ViewSessions(spark, str(tmp_path / "job"))
     views = Inputs(spark, write_inputs(inputs, {})).stream("feed_views")
     at = {minutes: datetime(2026, 1, 1) + timedelta(minutes=minutes) for minutes in range(200)}
     for delivery in ([0, 100, 160], [130]):
@@ -82,8 +82,36 @@ def test_a_late_view_joins_two_sessions_and_leaves_earlier_ones_unwritten(spark,
     assert_rows(written.distinct(), [(at[100],), (at[160],)])
 
 
+@pytest.mark.parametrize(
+    ("job_type", "tables"),
+    [
+        (clickstream.HourlyLogins, ["feed_logins"]),
+        (clickstream.TrendingProducts, ["feed_views"]),
+        (clickstream.CartCheckouts, ["feed_views", "feed_checkouts"]),
+    ],
+)
+def test_a_lateness_expires_state_and_drops_only_what_is_later(spark, tmp_path, job_type, tables):
+    inputs, job = tmp_path / "inputs", job_type(spark, str(tmp_path / "job"), lateness="4 days")
+    streams = list(map(Inputs(spark, write_inputs(inputs, {})).stream, tables))
+    progress = []
+    for days in ([1, 20], [2, 17]):
+        for at in (datetime(2026, 1, day) for day in days):
+            paid_at = at + timedelta(minutes=6)
+            add_rows(inputs, "feed_logins", [("u", at, *[None] * 6, at.date())])
+            add_rows(inputs, "feed_views", [("u", at, 1, *[None] * 4, True, at.date())])
+            add_rows(inputs, "feed_checkouts", [("u", paid_at, *[None] * 5, at.date())])
+        query = job.start(*streams)
+        query.awaitTermination()
+        progress += [batch.stateOperators[0] for batch in query.recentProgress]
+    assert sum(state.numRowsRemoved for state in progress) > 0
+    result = job.result()
+    time = "checkout_time" if "checkout_time" in result.columns else "window_start"
+    counted = {at.day for (at,) in rows(result.select(time)) if at and at.hour == 0}
+    assert counted == {1, 17, 20}
+
+
 def test_a_running_gate_flips_as_checkouts_arrive(spark, tmp_path):
-    inputs, job = tmp_path / "inputs", CheckoutGate(spark, str(tmp_path / "job"))
+    inputs, job = tmp_path / "inputs", clickstream.CheckoutGate(spark, str(tmp_path / "job"))
     checkouts = Inputs(spark, write_inputs(inputs, {})).stream("feed_checkouts")
     query = job.start(checkouts, every="100 milliseconds")
     try:

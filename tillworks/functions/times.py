@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MINUTE, HOUR, DAY = 60, 3600, 86_400
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def seconds(count: int) -> Column:
@@ -29,6 +30,16 @@ def slot_start(time: Column, width: int) -> Column:
     return F.expr(_ORIGIN) + time_slot(time, width) * seconds(width)
 
 
+def to_instant(time: Column) -> Column:
+    """Take a zone-less timestamp to be in UTC. Watermarks work on instants only."""
+    return F.timestamp_seconds((time - F.expr(_EPOCH)).cast("decimal(18, 6)"))
+
+
+def from_instant(instant: Column) -> Column:
+    """The reverse of `to_instant`, in whole seconds."""
+    return F.expr(_EPOCH) + F.unix_seconds(instant) * seconds(1)
+
+
 def on_days(time: Column, start: date | None = None, end: date | None = None) -> Column:
     """Whether a timestamp lies in a range of whole days. Each bound defaults to today.
 

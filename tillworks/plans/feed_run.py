@@ -28,7 +28,8 @@ def ingest_feeds(
 
     Every good answer is landed, whatever the total. A day is then bundled (``merge``) unless a feed
     gave no good answer (``failed``) or its checkouts total 0 or less (``alarm``). Neither fails the
-    job, so that one bad day does not hold up the others. Returns one row per day.
+    job, so that one bad day does not hold up the others. An alarm withdraws the bundle of an
+    earlier run, while a failed day keeps it. Returns one row per day on what this run stored.
     """
     days = days_from(start, end)
     attempts = source.fetch(start, end)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Records can be days late and none may be dropped, so no job sets a watermark. Results depend
-neither on arrival order nor on batch boundaries or restarts.
+Records can be days late, and by default none is dropped for it. Results then depend neither on
+arrival order nor on batch boundaries or restarts.
 """

@@ -1,4 +1,8 @@
-"""Streams of logins, product views and checkouts."""
+"""Streams of logins, product views and checkouts.
+
+The jobs whose state grows with the records take a ``lateness`` that bounds it, as described at
+`with_event_time`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +13,13 @@ from tillworks.clickstream.funnel import CHECKOUT_DELAY
 from tillworks.clickstream.sessions import SESSION_GAP
 from tillworks.feeds import LOGINS
 from tillworks.functions.columns import all_present, or_zero
-from tillworks.functions.times import HOUR, slot_start
+from tillworks.functions.times import HOUR, from_instant, slot_start
 from tillworks.operators.frames import every_day
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.timelines import SLOT, bursts, stitch_sessions, within_reach
 from tillworks.sources.tables import KeyedTable, Table
-from tillworks.streaming.job import StreamJob, cached
+from tillworks.streaming.job import StreamJob, cached, with_event_time
 
 
 class CheckoutGate(StreamJob):
@@ -37,8 +41,9 @@ class CheckoutGate(StreamJob):
 class HourlyLogins(StreamJob):
     """Counts logins per hour and device. A record that is delivered again is counted once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
         super().__init__(spark, folder)
+        self.lateness = lateness
         self.hours = Table(spark, f"{folder}/hourly_logins")
 
     def writer(self, logins: DataFrame) -> DataStreamWriter:
@@ -47,10 +52,11 @@ class HourlyLogins(StreamJob):
         ``dropDuplicates`` would send all copies of a record to one task. An aggregation merges them
         before the shuffle.
         """
+        timed = logins.where(F.isnotnull("login_time"))
         unseen = (
-            logins.where(F.isnotnull("login_time"))
+            with_event_time(timed, "login_time", "logged_in_at", self.lateness)
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*LOGINS.fields)
+            .groupBy("logged_in_at", *LOGINS.fields)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("in_one_batch_only"))
             .where("in_one_batch_only")
         )
@@ -82,17 +88,19 @@ class TrendingProducts(StreamJob):
     batch has just counted. No other product is looked at.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = 10):
+    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None, k: int = 10):
         super().__init__(spark, folder)
+        self.lateness = lateness
         self.k = k
         self.leaders = Table(spark, f"{folder}/trending_products")
 
     def writer(self, views: DataFrame) -> DataStreamWriter:
+        known = views.where(all_present("view_time", "product_id"))
         counts = (
-            views.where(all_present("view_time", "product_id"))
-            .groupBy(F.window("view_time", "24 hours", "6 hours"), "product_id")
+            with_event_time(known, "view_time", "viewed_at", self.lateness)
+            .groupBy(F.window("viewed_at", "24 hours", "6 hours"), "product_id")
             .agg(F.count("*").alias("n_views"), F.count_if("added_to_cart").alias("n_carts"))
-            .withColumn("window_start", F.col("window.start"))
+            .withColumn("window_start", from_instant(F.col("window.start")))
         )
         return counts.writeStream.outputMode("update").foreachBatch(self._rank)
 
@@ -126,8 +134,9 @@ class CartCheckouts(StreamJob):
         "checkout_time timestamp_ntz, total_value double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
         super().__init__(spark, folder)
+        self.lateness = lateness
         self.path = f"{folder}/carts_and_matches"
 
     def writer(self, views: DataFrame, checkouts: DataFrame) -> DataStreamWriter:
@@ -136,11 +145,13 @@ class CartCheckouts(StreamJob):
         carts = carted.select("user_id", view_time, "product_id")
         slots = F.explode(CHECKOUT_DELAY.slots_before(checkout_time)).alias(SLOT)
         candidates = checkouts.select("user_id", checkout_time, "total_value", slots)
+        candidates = with_event_time(candidates, "checkout_time", "checked_out_at", self.lateness)
         matches = (
-            carts.withColumn(SLOT, CHECKOUT_DELAY.slot(view_time))
+            with_event_time(carts, "view_time", "viewed_at", self.lateness)
+            .withColumn(SLOT, CHECKOUT_DELAY.slot(view_time))
             .join(candidates, ["user_id", SLOT])
-            .where(CHECKOUT_DELAY.separates(view_time, checkout_time))
-            .drop(SLOT)
+            .where(CHECKOUT_DELAY.separates(F.col("viewed_at"), F.col("checked_out_at")))
+            .drop(SLOT, "viewed_at", "checked_out_at")
         )
         events = matches.unionByName(carts, allowMissingColumns=True)
         return events.writeStream.format("parquet").option("path", self.path)

@@ -5,9 +5,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# State is never expired, so it must live on disk, and a batch must save only what it changed.
+from tillworks.functions.times import to_instant
+
+# State can span all history, so it must live on disk, and a batch must save only what it changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,6 +53,16 @@ class StreamJob(ABC):
         return self.result()
 
 
+def with_event_time(stream: DataFrame, time: str, name: str, lateness: str | None) -> DataFrame:
+    """Add the column ``time`` again as the instant ``name``, by which state can be expired.
+
+    With a ``lateness`` such as ``"4 days"``, Spark forgets what is that far behind the newest
+    record, and drops records that come later still. Without one, state is kept for good.
+    """
+    stream = stream.withColumn(name, to_instant(F.col(time)))
+    return stream.withWatermark(name, lateness) if lateness else stream
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch's rows while they are used several times."""
