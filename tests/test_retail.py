@@ -89,8 +89,8 @@ def test_gold_tables_come_in_their_report_order(spark, shop, query, expected):
 def test_spends_equal_to_the_cent_are_tied_and_go_to_the_lower_id(spark):
     spent = [(1, 1, 0.3), (2, 1, 0.1), (2, 1, 0.2), (3, 1, 0.301), (4, 1, 0.31)]
     orders = small_frame(spark, spent, "customer_id int, quantity int, order_amount double")
-    best = gold.CUSTOMER_ANALYTICS.preview(orders, 3).select("position", "customer_id")
-    assert rows(best) == [(1, 4), (2, 1), (3, 2)]
+    best = gold.CUSTOMER_ANALYTICS.preview(gold.customer_analytics(orders), 3)
+    assert rows(best.select("position", "customer_id")) == [(1, 4), (2, 1), (3, 2)]
 
 
 def test_keys_may_be_text_and_further_columns_pass_through(spark, shop):

@@ -138,13 +138,13 @@ def rfm_measures(orders: DataFrame, day: date) -> DataFrame:
     )
 
 
-def rfm_scores(orders: DataFrame, day: date) -> DataFrame:
+def rfm_scores(measures: DataFrame) -> DataFrame:
     """Score the `rfm_measures` from 1 to 5 by the share of customers who are strictly worse.
 
     Customers are not ranked. The exact values at which a score begins are found from the counts
     of distinct values, and every customer is compared with those few.
     """
-    customers = materialize(rfm_measures(orders, day))
+    customers = materialize(measures)
     merits = {
         "r_score": -F.col("recency_days").cast("double"),
         "f_score": F.col("frequency").cast("double"),

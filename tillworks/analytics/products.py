@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.analytics.sales import dated
 from tillworks.functions.columns import or_zero
-from tillworks.functions.money import in_cents, money_sum, money_total, nearest_cent
+from tillworks.functions.money import in_cents, money_sum, nearest_cent
 from tillworks.operators.baskets import frequent_sets, repeated_pairs
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
@@ -31,9 +31,9 @@ def best_sellers(orders: DataFrame, k: int = 3) -> DataFrame:
     return lookup(best, totals, group).select(*group, "position", "product_id", "revenue", share)
 
 
-def abc_classes(orders: DataFrame) -> DataFrame:
-    """Rank all sold products by revenue, and class them by their cumulative share of it."""
-    sold = orders.groupBy("product_id").agg(money_total("order_amount").alias("revenue"))
+def abc_classes(performance: DataFrame) -> DataFrame:
+    """Rank the rows of the gold product table by revenue, and class them by cumulative share."""
+    sold = performance.select("product_id", nearest_cent("total_revenue").alias("revenue"))
     order = ["descending", "product_id"]
     descending = F.struct(~F.isnan("revenue"), -F.col("revenue"))
     blocks = balanced_blocks(sold.withColumn("descending", descending), order)

@@ -1,12 +1,14 @@
 """The analyses, computed straight from a folder of input tables."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import customers, payments, products, sales
 from tillworks.entities import CUSTOMERS, PAYMENTS, PRODUCTS
 from tillworks.feeds import VIEWS
+from tillworks.retail.gold import product_totals
 from tillworks.retail.queries import silver_of
 from tillworks.sources.inputs import Inputs
 
@@ -52,7 +54,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold product's rank by revenue, its cumulative share and its A, B or C class."""
-    return products.abc_classes(silver_of(spark, data_dir).sales())
+    return products.abc_classes(silver_of(spark, data_dir).per_product(product_totals))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
     """Scores from 1 to 5 for how recently, how often and how much each customer has bought."""
-    return customers.rfm_scores(silver_of(spark, data_dir).sales(), day)
+    measures = silver_of(spark, data_dir).per_customer(partial(customers.rfm_measures, day=day))
+    return customers.rfm_scores(measures)
 
 
 def monthly_revenue_bridge(

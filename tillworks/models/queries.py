@@ -4,6 +4,7 @@ Each takes a cutoff day. Earlier rows train the model, and later ones show how w
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ def customer_repurchase_model(
 
 def customer_segments(spark: SparkSession, data_dir: str, cutoff: date = SCORING_DAY) -> DataFrame:
     """Five groups of customers with similar recency, frequency and spend."""
-    return segments.segment_customers(rfm_measures(silver_of(spark, data_dir).sales(), cutoff))
+    measures = silver_of(spark, data_dir).per_customer(partial(rfm_measures, day=cutoff))
+    return segments.segment_customers(measures)
 
 
 def product_recommendations(

@@ -26,6 +26,11 @@ def product_performance(orders: DataFrame) -> DataFrame:
     return by_product.agg(*_measures(items="total_quantity"))
 
 
+def product_totals(orders: DataFrame) -> DataFrame:
+    """`product_performance` without the products' names and categories."""
+    return orders.groupBy("product_id").agg(*_measures(items="total_quantity"))
+
+
 def customer_analytics(orders: DataFrame) -> DataFrame:
     """Orders, items, spend and average order value per customer."""
     return orders.groupBy("customer_id").agg(*_measures(money="total_spend"))
@@ -86,13 +91,13 @@ class GoldTable:
         keys = [F.asc_nulls_first(key) for key in self.keys]
         return [nearest_cent(self.money).desc(), *keys] if self.ranked_by_money else keys
 
-    def report(self, source: DataFrame) -> DataFrame:
-        """The whole table in its report order."""
-        return self.build(source).orderBy(*self.report_order())
+    def report(self, rows: DataFrame) -> DataFrame:
+        """All the table's rows in its report order."""
+        return rows.orderBy(*self.report_order())
 
-    def preview(self, source: DataFrame, k: int = 10) -> DataFrame:
+    def preview(self, rows: DataFrame, k: int = 10) -> DataFrame:
         """The first ``k`` rows of the report, numbered, without sorting the rest."""
-        return top(self.build(source), self.report_order(), k)
+        return top(rows, self.report_order(), k)
 
 
 DAILY_SALES = GoldTable(daily_sales, ("order_day",), ranked_by_money=False)

@@ -48,27 +48,30 @@ def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day, earliest first. Undated orders form a day of their own."""
-    return gold.DAILY_SALES.report(silver_of(spark, data_dir).sales())
+    return gold.DAILY_SALES.report(gold.daily_sales(silver_of(spark, data_dir).sales()))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product, highest revenue first."""
-    return gold.PRODUCT_PERFORMANCE.report(silver_of(spark, data_dir).sales())
+    products = silver_of(spark, data_dir).per_product(gold.product_totals)
+    return gold.PRODUCT_PERFORMANCE.report(products)
 
 
 def customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per customer, highest spend first."""
-    return gold.CUSTOMER_ANALYTICS.report(silver_of(spark, data_dir).sales())
+    customers = silver_of(spark, data_dir).per_customer(gold.customer_analytics)
+    return gold.CUSTOMER_ANALYTICS.report(customers)
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category, highest revenue first."""
-    return gold.CATEGORY_SALES.report(silver_of(spark, data_dir).sales())
+    return gold.CATEGORY_SALES.report(gold.category_sales(silver_of(spark, data_dir).sales()))
 
 
 def payment_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and amounts per payment method and status, highest amount first."""
-    return gold.PAYMENT_ANALYTICS.report(silver_of(spark, data_dir).payments())
+    payments = silver_of(spark, data_dir).payments()
+    return gold.PAYMENT_ANALYTICS.report(gold.payment_analytics(payments))
 
 
 def overall_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +81,19 @@ def overall_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_sales_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The earliest days of the daily sales. The undated day, if any, comes first."""
-    return gold.DAILY_SALES.preview(silver_of(spark, data_dir).sales(), k)
+    return gold.DAILY_SALES.preview(gold.daily_sales(silver_of(spark, data_dir).sales()), k)
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The products that earned the most."""
-    return gold.PRODUCT_PERFORMANCE.preview(silver_of(spark, data_dir).sales(), k)
+    products = silver_of(spark, data_dir).per_product(gold.product_totals)
+    return gold.PRODUCT_PERFORMANCE.preview(products, k)
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The customers who spent the most."""
-    return gold.CUSTOMER_ANALYTICS.preview(silver_of(spark, data_dir).sales(), k)
+    customers = silver_of(spark, data_dir).per_customer(gold.customer_analytics)
+    return gold.CUSTOMER_ANALYTICS.preview(customers, k)
 
 
 def cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,21 @@ class Silver:
             product_columns=product_columns,
         )
 
+    def per_customer(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A summary of the valid orders by ``customer_id``.
+
+        Unknown customers are dropped from the summary and not from the orders. That spares the
+        orders a shuffle, and leaves no hot customer for the join.
+        """
+        summary = summarise(self._orders_of(self.dimensions.products, PRODUCTS.key))
+        return summary.join(self.dimensions.customers, CUSTOMERS.key, "left_semi")
+
+    def per_product(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """As `per_customer`, by ``product_id`` and with the `PRODUCT_DETAILS`."""
+        summary = summarise(self._orders_of(self.dimensions.customers, CUSTOMERS.key))
+        products = self.dimensions.products.select(PRODUCTS.key, *PRODUCT_DETAILS)
+        return products.join(summary, PRODUCTS.key)
+
     def orders(self) -> DataFrame:
         """The silver orders: one row per valid order, with its product and one payment."""
         paid = attach_payment(self.clean(ORDERS), self.clean(PAYMENTS))
@@ -154,3 +169,7 @@ class Silver:
     def payments(self) -> DataFrame:
         """The silver payments: all clean payments of valid orders."""
         return payments_with_order(self.clean(PAYMENTS), self.sales(), like=self.raw(PAYMENTS))
+
+    def _orders_of(self, parents: DataFrame, key: str) -> DataFrame:
+        orders, raw = self.clean(ORDERS), self.raw(ORDERS)
+        return salted_join(orders, parents.select(key), key, by=ORDERS.key, like=raw)
