@@ -12,7 +12,8 @@ from tillworks.retail.gold import product_totals
 from tillworks.retail.queries import silver_of
 from tillworks.sources.inputs import Inputs
 
-SCORING_DAY = date(2026, 1, 1)
+# The day as of which customers and debts are reported, unless another is given.
+REPORT_DAY = date(2026, 1, 1)
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,20 +84,18 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(silver_of(spark, data_dir).sales())
 
 
-def customer_rfm(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
+def customer_rfm(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Scores from 1 to 5 for how recently, how often and how much each customer has bought."""
     measures = silver_of(spark, data_dir).per_customer(partial(customers.rfm_measures, day=day))
     return customers.rfm_scores(measures)
 
 
-def monthly_revenue_bridge(
-    spark: SparkSession, data_dir: str, day: date = SCORING_DAY
-) -> DataFrame:
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Each month's change in revenue, traced to customers won, lost, growing and shrinking."""
     return customers.revenue_bridge(silver_of(spark, data_dir).sales(), day)
 
 
-def second_order_curve(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
+def second_order_curve(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """How soon first-time buyers come back, allowing for those who have not had the time yet."""
     return customers.second_order_curve(silver_of(spark, data_dir).sales(), day)
 
@@ -125,7 +124,7 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.double_charges(silver.sales(), silver.clean(PAYMENTS))
 
 
-def receivables_ageing(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
+def receivables_ageing(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """What each customer still owes, by the age of the unpaid orders."""
     silver = silver_of(spark, data_dir)
     return payments.receivables(silver.sales(), silver.clean(PAYMENTS), day)

@@ -1,5 +1,5 @@
 -- uses: parsed_responses
-WITH judged AS (
+WITH checked AS (
     SELECT feed, ds, run_no,
            CASE WHEN http_status IS NULL THEN 'no answer'
                 WHEN http_status <> 200 THEN 'HTTP ' || http_status
@@ -13,6 +13,6 @@ SELECT feed, ds, count(*) AS n_attempts, count(problems) AS n_failed_attempts,
        arg_max(problems, run_no) AS last_problems
 FROM (SELECT feed, ds, run_no, count(*) AS n, count(problem) AS n_failed,
              string_agg(DISTINCT problem, ',' ORDER BY problem) AS problems
-      FROM judged
+      FROM checked
       GROUP BY ALL)
 GROUP BY feed, ds

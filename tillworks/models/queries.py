@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.analytics.customers import rfm_measures
-from tillworks.analytics.queries import SCORING_DAY
+from tillworks.analytics.queries import REPORT_DAY
 from tillworks.feeds import VIEWS
 from tillworks.models import forecast, propensity, recommendations, segments
 from tillworks.retail.queries import silver_of
@@ -40,7 +40,7 @@ def customer_repurchase_model(
     return propensity.repurchase_chance(silver_of(spark, data_dir).sales(), cutoff)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, cutoff: date = SCORING_DAY) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, cutoff: date = REPORT_DAY) -> DataFrame:
     """Five groups of customers with similar recency, frequency and spend."""
     measures = silver_of(spark, data_dir).per_customer(partial(rfm_measures, day=cutoff))
     return segments.segment_customers(measures)

@@ -10,7 +10,7 @@ WITH cells AS (
     SELECT 'payments', unnest(['payment_date', 'amount']), unnest([payment_date, amount])
     FROM raw_payments
 ),
-judged AS (
+checked AS (
     SELECT *,
            regexp_extract(cell, '^[[:space:]]*(\d{4}(-\d\d?){0,2})([ T]|[[:space:]]*$)', 1) AS day,
            try_cast(regexp_extract(
@@ -29,5 +29,5 @@ SELECT table_name, column_name, count(lost) AS n_rows, count(lost) - count(cell)
 FROM (VALUES ('products', 'price'), ('products', 'cost'), ('orders', 'order_date'),
              ('orders', 'quantity'), ('orders', 'discount'), ('orders', 'order_amount'),
              ('payments', 'payment_date'), ('payments', 'amount')) audited(table_name, column_name)
-LEFT JOIN judged USING (table_name, column_name)
+LEFT JOIN checked USING (table_name, column_name)
 GROUP BY ALL

@@ -17,7 +17,7 @@ def csv_scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every uploaded file, judged from all its lines."""
+    """The type of every column of every uploaded file, inferred from all its lines."""
     return parsing.infer_types(_files(spark, data_dir)).drop("entity")
 
 

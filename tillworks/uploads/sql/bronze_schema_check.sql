@@ -7,7 +7,7 @@ WITH schemas(entity, expected) AS (
            ('payments', ['payment_id', 'order_id', 'payment_date', 'amount', 'payment_method',
                          'payment_status'])
 ),
-judged AS (
+checked AS (
     SELECT file_id, coalesce(column_name, '') AS name,
            CASE WHEN n_values = 0 THEN true
                 WHEN ends_with(name, '_id') OR name = 'quantity' THEN data_type IN ('int', 'bigint')
@@ -20,7 +20,7 @@ judged AS (
 ),
 headers AS (
     SELECT file_id, list(DISTINCT name) AS names, list(DISTINCT name) FILTER (NOT fits) AS misfits
-    FROM judged
+    FROM checked
     GROUP BY file_id
 ),
 drift AS (

@@ -9,7 +9,7 @@ cells AS (
     FROM upload_lines
     WHERE line_no > 0 AND NOT malformed
 ),
-judged AS (
+checked AS (
     SELECT *, regexp_full_match(cell, '[+-]?\d+') AS whole,
            regexp_full_match(cell, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
                AND try_cast(cell[:10] AS DATE) IS NOT NULL AS moment
@@ -28,5 +28,5 @@ SELECT file_id, position::INTEGER AS position, column_name,
             ELSE 'string'
        END AS data_type,
        count(cell) AS n_values
-FROM names LEFT JOIN judged USING (file_id, position)
+FROM names LEFT JOIN checked USING (file_id, position)
 GROUP BY ALL
