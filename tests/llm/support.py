@@ -14,10 +14,12 @@ from tokenizers import Tokenizer
 
 from tests.support import assert_rows, rows
 from tillworks.definitions import definition
-from tillworks.llm.corpus import SCHEMAS, WORD
+from tillworks.llm.corpus import WORD
 from tillworks.llm.encoding import tokenizer_file
 from tillworks.operators.frames import small_frame
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 ODD_TEXTS = [
     None,
     "",
@@ -26,7 +28,7 @@ ODD_TEXTS = [
     "It's  they'll've\n\n  spaced  out  , İ. ß. ×. é, ẹ́. ΟΔΟΣ ΟΔΟΣ.",
     "before <|endoftext|> after<|startoftext|>. <|endof text|>",
     "日本語のテキスト。 😀😀 ﻿𝒳 русский, текст! 12345 \x00 각",
-    "a" * 5000,
+    "den" * 2000,
 ]
 
 # Names that the operators use for columns of their own.
@@ -51,7 +53,7 @@ def documents(spark: SparkSession, records: Sequence[tuple]) -> DataFrame:
     filled = [
         (doc_id, text, *(rest or ("en", "web")), len(text or "")) for doc_id, text, *rest in records
     ]
-    return small_frame(spark, filled, SCHEMAS["documents"]).repartition(3)
+    return small_frame(spark, filled, DOCUMENTS).repartition(3)
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:

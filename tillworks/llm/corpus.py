@@ -1,13 +1,14 @@
-"""The corpus tables, and what several operators need to know or do about their rows."""
+"""The corpus tables, and what several operators need to know or do about their rows.
+
+The tables are ``documents(doc_id, text, lang, source, n_chars)``, ``pages(page_id, url, html)``
+and ``embeddings(vec_id, embedding)``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-}
+from tillworks.llm.arrays import uniform
+from tillworks.sources.scratch import Scratch
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,7 +18,7 @@ BROADCAST_CELLS = 3_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of `SCHEMAS`, which lies in the folder as ``<name>.parquet``."""
+    """One of the tables, which lies in the folder as ``<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -36,9 +37,15 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows * len(frame.columns) <= BROADCAST_CELLS else frame
 
 
+def for_lookup(frame: DataFrame) -> DataFrame:
+    """Store and count a frame of short cells, for joins that broadcast it only if it is small."""
+    stored, measured = Scratch(frame.sparkSession).keep_measured(frame, n_rows=F.count("*"))
+    return broadcast_if_small(stored, measured["n_rows"])
+
+
 def training_sample(frame: DataFrame, n_rows: int) -> DataFrame:
     """At most ``n_rows`` rows, chosen by their content alone and so the same on every run."""
-    lot = F.pmod(F.xxhash64(*frame.columns), F.lit(2**53)) / 2**53
+    lot = uniform(*frame.columns)
     # The filter leaves about twice the rows needed, however many tasks read the frame.
     likely = frame.where(lot * frame.count() < 2 * n_rows)
     return likely.orderBy(lot).limit(n_rows)

@@ -1,9 +1,18 @@
 """The corpus operators with production settings, over a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import packing, token_files
+from tillworks.llm import (
+    markov,
+    mixing,
+    near_duplicates,
+    packing,
+    pivot_search,
+    quality,
+    secret_scan,
+    token_files,
+)
 from tillworks.llm.corpus import read_table
 from tillworks.llm.encoding import tokenizer_file
 from tillworks.llm.token_counts import count_tokens
@@ -11,6 +20,8 @@ from tillworks.sources.scratch import folder_or_scratch
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 END_ID = 1
+# The weights that the sources get in turn, and the size of the mix as a multiple of the corpus.
+SOURCE_WEIGHTS, MIX_BUDGET = (3, 1, 2), 1.5
 
 
 def addressable_tokens(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -39,3 +50,43 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataF
     """The bytes and tokens of every document, and whether it is too long for a context."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """For each vector whose id is a multiple of 50, the five others with the highest product."""
+    vectors = pivot_search.quantize(read_table(spark, data_dir, "embeddings"))
+    return pivot_search.top_k(vectors, F.col("vec_id") % every == 0, k)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those found by pattern."""
+    docs = read_table(spark, data_dir, "documents")
+    model = markov.train(secret_scan.labelled_samples(docs))
+    found = docs.select("doc_id", secret_scan.find_spans("text", model).alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(secret_scan.describe(of_kinds(*base)), 256).alias("base_sha256"),
+        secret_scan.describe(F.col("found")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of the sources takes, and for which shards."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET).report()
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, which share 80% of their pairs of adjacent words."""
+    return near_duplicates.find_components(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether they are usual for its language and source."""
+    return quality.assess(read_table(spark, data_dir, "documents")).drop("fingerprint")
