@@ -59,8 +59,8 @@ class Mix:
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mixed rows, shard by shard: ``shard``, ``position`` and the whole ``document``."""
         whole = F.struct(*map(named, docs.columns)).alias("document")
-        distinct = docs.select("doc_id", _fingerprint(), whole).dropDuplicates(ROW[:2])
-        mixed = lookup(self.draws, distinct, ROW[:2]).select("shard", "position", "document")
+        distinct = docs.select(_fingerprint(), whole).dropDuplicates(["fingerprint"])
+        mixed = self.draws.join(distinct, "fingerprint").select("shard", "position", "document")
         return mixed.repartition("shard").sortWithinPartitions("shard", "position")
 
 
@@ -119,7 +119,8 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 
 def _fingerprint() -> Column:
-    return F.xxhash64(F.to_json(F.array("source")), "text").alias("fingerprint")
+    identity = F.to_json(F.struct("doc_id", "source", F.xxhash64("text")))
+    return F.unhex(F.md5(identity)).alias("fingerprint")
 
 
 def _targets(
