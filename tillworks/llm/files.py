@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources.folders import exists, hadoop_path
+from tillworks.sources.scratch import Scratch
 
 MANIFEST = "manifest"
 
@@ -34,7 +35,9 @@ def new_folder(spark: SparkSession, folder: str) -> str:
 
 
 def write_manifest(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(f"{folder}/{MANIFEST}")
+    """Finish a folder. The rows are stored first, so a failed job leaves no manifest behind."""
+    with Scratch(rows.sparkSession) as scratch:
+        scratch.keep(rows).write.parquet(f"{folder}/{MANIFEST}")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

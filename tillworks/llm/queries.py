@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import (
+    derivatives,
+    extraction,
+    layouts,
     markov,
     mixing,
     near_duplicates,
@@ -12,6 +15,7 @@ from tillworks.llm import (
     quality,
     secret_scan,
     token_files,
+    warc,
 )
 from tillworks.llm.corpus import read_table
 from tillworks.llm.encoding import tokenizer_file
@@ -90,3 +94,29 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether they are usual for its language and source."""
     return quality.assess(read_table(spark, data_dir, "documents")).drop("fingerprint")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the menus, adverts and other furniture around it."""
+    pages = read_table(spark, data_dir, "pages")
+    return extraction.extract(pages, extraction.train(layouts.labelled_pages(pages)))
+
+
+def derived_records(spark: SparkSession, archives: str, root: str | None = None) -> DataFrame:
+    """Build the metadata and plain-text files of a folder of web archives, and read them back."""
+    derivatives.build(spark, archives, folder := folder_or_scratch(spark, root))
+    headers = {
+        "warc_type": "WARC-Type",
+        "record_id": "WARC-Record-ID",
+        "refers_to": "WARC-Refers-To",
+        "concurrent_to": "WARC-Concurrent-To",
+        "target_uri": "WARC-Target-URI",
+        "warc_date": "WARC-Date",
+        "source_block_digest": "WARC-Source-Block-Digest",
+        "source_payload_digest": "WARC-Source-Payload-Digest",
+        "block_digest": "WARC-Block-Digest",
+        "content_type": "Content-Type",
+    }
+    columns = [warc.header(name).alias(column) for column, name in headers.items()]
+    records = warc.read_records(spark, folder).where(warc.header("WARC-Type") != "warcinfo")
+    return records.select(*columns, F.col("block").cast("string").alias("content"))
