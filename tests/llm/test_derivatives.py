@@ -92,13 +92,15 @@ def test_only_successful_responses_are_converted():
 def test_odd_records_survive_the_round_trip_and_are_derived(spark, tmp_path):
     long, tricky = "word " * 2_000_000, "a\r\n\r\nWARC/1.1\r\n"
     texts = ["", long, tricky, tricky]
-    records = [response(text.encode(), "Content-Type: text/plain", number=len(text)) for text in texts]
+    plain = "Content-Type: text/plain"
+    records = [response(text.encode(), plain, number=len(text)) for text in texts]
     odd = [(None, None), ([("WARC-Type", "request"), ("X", None), ("Y", "a\nb")], b"\x00")]
     table = with_clashing_columns(small_frame(spark, records + odd, warc.SCHEMA)).repartition(2)
     warc.write_records(table, source := str(tmp_path / "crawl"))
 
     stored = warc.read_records(spark, source).select(warc.header("y"), "block")
-    assert_rows(stored, [(None, each.block) for each in records] + [(None, b""), ("a%0Ab", b"\x00")])
+    blocks = [(None, record.block) for record in records]
+    assert_rows(stored, [*blocks, (None, b""), ("a%0Ab", b"\x00")])
     derived = queries.derived_records(spark, source)
     conversions = derived.where("warc_type = 'conversion'").select("refers_to", "content")
     assert_rows(conversions, [(f"<urn:test:{len(text)}>", text) for text in texts])

@@ -40,7 +40,7 @@ def test_message_passing_gives_the_marginals_of_all_labellings():
     model = TreeModel(draw.normal(size=9), draw.normal(size=(2, 2)))
     states = np.array(list(product([0, 1], repeat=8)))
     edges = (2 * states[:, parents] + states)[:, parents >= 0]
-    scores = states @ model.weights[trees.features].sum(axis=1) + model.edges.flat[edges].sum(axis=1)
+    scores = states @ model.weights[trees.features].sum(1) + model.edges.flat[edges].sum(1)
     chances = np.exp(scores) / np.exp(scores).sum()
 
     content, edge_counts, log_partition = model.marginals(trees)

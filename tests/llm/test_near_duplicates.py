@@ -42,7 +42,8 @@ def test_hashed_sets_overlap_as_the_plain_ones_do(width):
     hashes, offsets = shingles.shingle_sets(pa.array(texts), width)
     hashed = [set(own) for own in np.split(hashes, offsets[1:-1])]
     plain = [plain_set(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_the_trees_reach_their_recall_right_at_the_threshold():

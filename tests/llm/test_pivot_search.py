@@ -10,9 +10,10 @@ from tillworks.operators.frames import small_frame
 
 
 def search(spark, records, k=3):
-    table = with_clashing_columns(small_frame(spark, records, "vec_id long, embedding array<float>"))
-    vectors = pivot_search.quantize(table)
-    return pivot_search.top_k(vectors, vectors.vec_id % 5 == 0, k, query_block=4, candidate_block=16)
+    table = small_frame(spark, records, "vec_id bigint, embedding array<float>")
+    vectors = pivot_search.quantize(with_clashing_columns(table))
+    is_query = vectors.vec_id % 5 == 0
+    return pivot_search.top_k(vectors, is_query, k, query_block=4, candidate_block=16)
 
 
 def brute_force(records, k=3):

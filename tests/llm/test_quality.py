@@ -44,7 +44,8 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     records = [("mixed", *point) for point in np.vstack([regular, against_the_grain]).tolist()]
     records += [("equal", 1.0, 2.0)] * 5 + [("single", 0.0, 0.0)]
     points = small_frame(spark, records, "group string, y double, x double")
-    models = {row.group: row for row in robust_covariance.fit(points, {"y": 0.01, "x": 0.01}).collect()}
+    fitted = robust_covariance.fit(points, {"y": 0.01, "x": 0.01})
+    models = {row.group: row for row in fitted.collect()}
 
     assert models.keys() == {"mixed", "equal"}
     assert models["mixed"].center == pytest.approx([5, -2], abs=0.06)

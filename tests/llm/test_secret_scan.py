@@ -21,7 +21,11 @@ from tillworks.llm import markov, queries, secret_scan
 from tillworks.operators.frames import small_frame
 
 ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
+PLAIN_RULES = [
+    ("assign", ASSIGNMENT, 6),
+    ("access", "(AKIA[A-Z0-9]+)", 20),
+    ("hex", "([0-9a-f]+)", 24),
+]
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 
 

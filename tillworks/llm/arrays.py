@@ -15,7 +15,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def scan(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """The initial state, followed by the state that ``step(state, item)`` leaves after each item."""
+    """The initial state, and then the state that ``step(state, item)`` leaves after each item."""
 
     def extend(states: Column, item: Column) -> Column:
         return F.concat(states, F.array(let(F.element_at(states, -1), lambda now: step(now, item))))

@@ -80,7 +80,7 @@ class Forest:
 
 
 def candidate_groups(sets: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
-    """Rows of ``group``, its ``size`` and a ``doc_id``, for sets of ``doc_id`` and ``signature``."""
+    """Rows of ``group``, its ``size`` and a ``doc_id``, from the sets with a ``signature``."""
     roots = F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(n)) for n in range(forest.n_trees)))
     growing, leaves = sets.withColumn("nodes", roots), []
     for depth, next_depth in pairwise((0, *COUNTED_DEPTHS)):

@@ -134,7 +134,7 @@ def _examine(response: Response) -> tuple[dict, str | None]:
 
 
 def _check(stated: str | None, data: bytes) -> dict:
-    """A stated digest and whether it holds, which is null for an unknown algorithm; else our own."""
+    """The stated digest or a new one, and whether it holds, which is null if that is unknown."""
     algorithm, _, value = (stated or "").lower().replace("-", "").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return {"Value": stated or warc.digest(data), "Verified": None}

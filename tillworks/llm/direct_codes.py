@@ -1,9 +1,9 @@
 """Directly addressable codes (Brisaboa, Ladra and Navarro, 2013) for a sequence of token ids.
 
 Each id is replaced by its rank in frequency, and the rank is split into chunks of bits, lowest
-first. Level 0 holds the first chunk of every value, level 1 the second chunk of those that have one,
-and so on. A bitmap per level says which values go on, and a directory of its running count of ones
-turns a place in one level into the place in the next. Any id thus costs a few small reads.
+first. Level 0 holds the first chunk of every value, level 1 the second chunk of those that have
+one, and so on. A bitmap per level says which values go on, and a directory of its running count of
+ones turns a place in one level into the place in the next. Any id thus costs a few small reads.
 
 Layout, little-endian::
 

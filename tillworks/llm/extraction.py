@@ -35,7 +35,8 @@ def train(labelled: DataFrame, max_pages: int = 1000, max_page_bytes: int = 2**1
             table = np.column_stack([_node_table(nodes), is_content]).astype(np.int32)
             yield [[table.tobytes()]]
 
-    usable = labelled.select("html", "text").dropna().where(F.octet_length("html") <= max_page_bytes)
+    is_small = F.octet_length("html") <= max_page_bytes
+    usable = labelled.select("html", "text").dropna().where(is_small)
     with Scratch(labelled.sparkSession) as scratch:
         sample = spread(training_sample(scratch.keep(usable), max_pages), "html")
         tables = sorted(row.nodes for row in map_batches(sample, label, "nodes binary").collect())

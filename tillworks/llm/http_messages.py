@@ -17,7 +17,11 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _STATUS = re.compile(r"(HTTP/\S+) +(\d{3}) *(.*)")
 _CHUNK = re.compile(rb"\s*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
 
 
 class Response(NamedTuple):
@@ -65,7 +69,8 @@ def _undo(coding: str, body: bytes) -> bytes:
                 return _join_chunks(body)
             case "gzip" | "x-gzip" | "deflate":
                 has_header = body[:1] == b"\x1f" or int.from_bytes(body[:2]) % 31 == 0
-                body = zlib.decompressobj(47 if has_header else -15).decompress(body, MAX_BODY_BYTES)
+                framing = zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS
+                body = zlib.decompressobj(framing).decompress(body, MAX_BODY_BYTES)
             case "zstd":
                 body = ZstdDecompressor().stream_reader(body).read(MAX_BODY_BYTES)
             case _:

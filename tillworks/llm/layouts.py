@@ -18,7 +18,7 @@ from tillworks.llm.tasks import Batches, map_batches, spread
 
 
 def labelled_pages(pages: DataFrame, n_pages: int = 100, layouts_per_page: int = 5) -> DataFrame:
-    """Rows of ``html`` and its main ``text``, from the words of at most ``n_pages`` of the pages."""
+    """Rows of ``html`` and its main ``text``, from the words of at most ``n_pages`` pages."""
 
     def lay_out(batches: Batches) -> Iterator[list]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -52,7 +52,8 @@ class _Layout:
         columns = [column, self.maybe(0.6, self.sidebar()), self.maybe(0.4, self.advert())]
         self.draw.shuffle(columns)
         middle = f"<div>{''.join(columns)}</div>" if self.chance(0.5) else "".join(columns)
-        site = self.element(self.draw.choice(["h1", "div", "p"]), 1, 5) + self.maybe(0.5, self.menu())
+        site = self.element(self.draw.choice(["h1", "div", "p"]), 1, 5)
+        site += self.maybe(0.5, self.menu())
         top = self.maybe(0.7, self.box("header", "header", site)) + self.maybe(0.7, self.menu())
         small_print = self.draw.choice([self.element("p", 3, 25), escape(self.phrase(3, 25))])
         bottom = self.box("footer", "footer", small_print + self.maybe(0.5, self.links()))
@@ -73,19 +74,21 @@ class _Layout:
 
     def section(self) -> str:
         parts = [self.content("p", 1, self.draw.choice([15, 60, 200]))]
-        kinds = {"p": 12, "h2": 2, "div": 1, "ul": 1, "tr": 0.5, "quote": 1, "pre": 0.5, "inset": 1.5}
+        kinds = {"p": 24, "h2": 4, "div": 2, "ul": 2, "tr": 1, "quote": 2, "pre": 1, "inset": 3}
         for kind in self.draw.choices(list(kinds), kinds.values(), k=self.draw.randint(0, 6)):
             if kind == "ul":
                 parts.append(f"<ul>{self.content('li', 1, 20)}{self.content('li', 1, 20)}</ul>")
             elif kind == "tr":
-                parts.append(f"<table><tr>{self.content('th', 1, 4)}{self.content('td', 1, 9)}</table>")
+                cells = self.content("th", 1, 4) + self.content("td", 1, 9)
+                parts.append(f"<table><tr>{cells}</table>")
             elif kind == "quote":
                 parts.append(f"<blockquote>{self.content('p', 5, 40)}</blockquote>")
             elif kind != "inset":
                 longest = 8 if kind == "h2" else self.draw.choice([3, 40, 150])
                 parts.append(self.content(kind, 1, longest))
             elif self.marking != "none":
-                parts.append(self.draw.choice([self.advert, self.related, self.notice, self.form])())
+                inset = self.draw.choice([self.advert, self.related, self.notice, self.form])
+                parts.append(inset())
         return "".join(parts)
 
     def content(self, tag: str, fewest: int, most: int) -> str:

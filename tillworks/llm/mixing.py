@@ -43,7 +43,7 @@ class Mix:
     draws: DataFrame
 
     def report(self) -> DataFrame:
-        """Per input row its size, its source's size and target, the words taken, and their shards."""
+        """Per input row its size, its source's size and target, the words taken and where to."""
         used = self.draws.groupBy(*ROW).agg(
             F.sum("size").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
@@ -89,7 +89,8 @@ def mix(
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint").alias("size")
     measured = docs.select("doc_id", _fingerprint(), "source", size)
     twins = F.explode(F.sequence(F.lit(1), "count")).alias("twin")
-    sizes = scratch.keep(measured.groupBy(measured.columns).count().select(*measured.columns, twins))
+    counted = measured.groupBy(measured.columns).count()
+    sizes = scratch.keep(counted.select(*measured.columns, twins))
 
     targets = _targets(scratch, sizes, weights, budget, max_epochs)
     sources, seen = scratch.keep_measured(
@@ -103,7 +104,8 @@ def mix(
 
     taken = _fill_targets(scratch.keep(_streams(sizes, sources, seed)), seen["n_sources"])
     in_blocks = taken.withColumn("block", F.floor(F.col("start") / block_words))
-    placed = lookup(in_blocks, scratch.keep(_draw_blocks(dealt, sources, seed)), ["source", "block"])
+    shard_of_block = scratch.keep(_draw_blocks(dealt, sources, seed))
+    placed = lookup(in_blocks, shard_of_block, ["source", "block"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "epoch", *ROW))
     position = (F.row_number().over(shuffled) - 1).alias("position")
     return Mix(sizes, sources, placed.select(*ROW, "size", "epoch", "shard", position))
@@ -126,7 +128,7 @@ def _fingerprint() -> Column:
 def _targets(
     scratch: Scratch, sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int
 ) -> DataFrame:
-    """Raise the words per unit of weight until the sources that are not yet spent fill the budget."""
+    """Raise the words per unit of weight until the sources not yet spent fill the budget."""
     totals = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_documents")
     )
@@ -182,4 +184,5 @@ def _draw_blocks(dealt: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     turns = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("turn")
     drawing = lookup(dealt, sources, ["source"]).select("source", "shard", "quota", turns)
     scattered = F.col("turn").cast("decimal(18,0)") * STRIDE + F.xxhash64(F.lit(seed), "source")
-    return drawing.select("source", F.pmod(scattered, "quota").cast("bigint").alias("block"), "shard")
+    block = F.pmod(scattered, "quota").cast("bigint").alias("block")
+    return drawing.select("source", block, "shard")

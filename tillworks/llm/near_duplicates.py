@@ -76,7 +76,8 @@ def _sketch(texts: DataFrame, width: int, seed: int) -> DataFrame:
 
     schema = "doc_id bigint, n_shingles bigint, digest binary, signature binary"
     can_link = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
-    return map_batches(texts, sketch, schema).withColumn("digest", F.when(can_link, F.col("digest")))
+    sketches = map_batches(texts, sketch, schema)
+    return sketches.withColumn("digest", F.when(can_link, F.col("digest")))
 
 
 class _Linker:
@@ -104,9 +105,9 @@ class _Linker:
             offers.agg(F.max("hub")["doc_id"].alias("home")), n_rows=F.count("*")
         )
         needed = broadcast_if_small(homes.select("doc_id"), seen["n_rows"])
-        wanted = texts.join(needed, "doc_id", "left_semi").join(homes.join(sets, "doc_id"), "doc_id")
-        places = F.ceil(F.octet_length("text") / BYTES_PER_PLACE)
-        self.candidates = scratch.keep(wanted.withColumn("places", places))
+        wanted = texts.join(needed, "doc_id", "left_semi")
+        sized = wanted.withColumn("places", F.ceil(F.octet_length("text") / BYTES_PER_PLACE))
+        self.candidates = scratch.keep(sized.join(homes.join(sets, "doc_id"), "doc_id"))
 
     def smallest_ids(self) -> DataFrame:
         """For each candidate ``doc_id``, the ``smallest`` id of its component."""

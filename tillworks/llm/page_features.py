@@ -70,7 +70,8 @@ def _places(nodes: list[Node], in_furniture: list[bool]) -> list[str]:
         if node.tag == TEXT and not in_furniture[at]:
             running[own] += (amount := len(node.text) - node.link_chars)
             running[container[max(nodes[own].parent, 0)]] += 0.6 * amount
-    core = max(range(len(nodes)), key=lambda at: running[at] * (1 + 9 * (nodes[at].tag == "article")))
+    claims = [text * (10 if nodes[at].tag == "article" else 1) for at, text in enumerate(running)]
+    core = claims.index(max(claims))
 
     places, at = {core: "core"}, core
     while at > 0:

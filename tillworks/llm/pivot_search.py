@@ -2,8 +2,8 @@
 
 The table holds every vector's distance to some pivots. By the triangle inequality two vectors are
 at least as far apart as their distances to any pivot differ, and since
-``2 q·x = |q|² + |x|² - |q - x|²`` that bounds their score from above. A query scores candidates from
-the highest bound down, and stops once no bound reaches its k-th score.
+``2 q·x = |q|² + |x|² - |q - x|²`` that bounds their score from above. A query scores candidates
+from the highest bound down, and stops once no bound reaches its k-th score.
 
 Queries and candidates meet in blocks of a fixed size. How much is eliminated depends on the data:
 most candidates if the vectors lie near a few dimensions, and none if they fill many.

@@ -114,7 +114,7 @@ def statistics(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows by their 64-bit hashes, so that equal ones meet, and count what they cover."""
+    """Sort the windows by a 64-bit hash, so that equal ones meet, and count what they cover."""
 
     def covered(windows: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:

@@ -88,7 +88,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, which share 80% of their pairs of adjacent words."""
-    return near_duplicates.find_components(read_table(spark, data_dir, "documents"), shingle_words=2)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.find_components(docs, shingle_words=2)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

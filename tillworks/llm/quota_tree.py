@@ -22,7 +22,7 @@ def deal(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFram
     A source's ranges are disjoint and fill its ``quota``. Shards differ by one block at most.
     ``n_blocks`` is the sum of the quotas. A node is one row with three numbers per source.
     """
-    whole = F.struct("source", F.lit(0).cast("bigint").alias("first"), F.col("quota").alias("count"))
+    whole = F.expr("struct(source, 0L AS first, quota AS count)")
     root = quotas.where(F.col("quota") > 0).agg(F.sort_array(F.collect_list(whole)).alias("shares"))
     nodes = root.selectExpr("0L AS low", f"{n_shards}L AS high", "shares")
 

@@ -59,7 +59,7 @@ def fit(
 
 
 def squared_distance(names: Sequence[str]) -> Column:
-    """The squared Mahalanobis distance of the columns from the row's ``center`` and ``precision``."""
+    """The squared Mahalanobis distance of the columns, by a row's ``center`` and ``precision``."""
     offsets = [f"({name} - center[{at}])" for at, name in enumerate(names)]
     terms = (
         f"{1 + (i != j)} * precision[{i * len(names) + j}] * {offsets[i]} * {offsets[j]}"
@@ -117,7 +117,9 @@ def _shells(points: DataFrame, models: DataFrame, names: Sequence[str]) -> DataF
     return around.agg(F.count("*").alias("n"), *sums)
 
 
-def _refit(shells: DataFrame, weight: Column, share: float, floors: Mapping[str, float]) -> DataFrame:
+def _refit(
+    shells: DataFrame, weight: Column, share: float, floors: Mapping[str, float]
+) -> DataFrame:
     """The models of the weighted shells, widened to make up for keeping only an inner share."""
     size = len(floors)
     widening = share / _chi_square_cdf(chi_square_quantile(share, size), size + 2)

@@ -129,7 +129,8 @@ def redact(text: Column, spans: Column, placeholder: str = "[SECRET]") -> Column
 
 def describe(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    fields = ("kind", "start", "end")
+    each = F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, fields)))
     return F.array_join(each, ",")
 
 

@@ -38,9 +38,9 @@ def count_tokens(
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_bytes`` and ``n_tokens``, as if its whole ``text`` had been encoded.
 
-    ``tokenizer`` is a file of the ``tokenizers`` library. No special token is added. A null or empty
-    text counts 0. Every row gets a result, whatever its id, and other columns are ignored. Copies
-    of one long text are encoded once. A text that is one endless word ends up as one chunk.
+    ``tokenizer`` is a file of the ``tokenizers`` library. No special token is added. A null or
+    empty text counts 0. Every row gets a result, whatever its id, and other columns are ignored.
+    Copies of one long text are encoded once. A text that is one endless word ends up as one chunk.
 
     Args:
         chunk_chars: the distance between seams. A text within it is a single chunk.
@@ -93,10 +93,13 @@ def _chunks(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
     return spread(chunks.distinct(), "digest", "number")
 
 
-def _encode_chunks(chunks: DataFrame, definition: Broadcast, stride: int, overlap: int) -> DataFrame:
+def _encode_chunks(
+    chunks: DataFrame, definition: Broadcast, stride: int, overlap: int
+) -> DataFrame:
     """For both seams of each chunk, the ``places`` to splice at and its tokens ``before`` them."""
 
-    def sides(tokenizer: Tokenizer, digest: bytes, number: int, n_chars: int, text: str) -> Iterator:
+    def sides(digest: bytes, number: int, n_chars: int, text: str) -> Iterator:
+        tokenizer = encoder_for(definition.value).tokenizer
         start = max(number * stride - overlap, 0)
         places, before = _boundaries(tokenizer, text, start, n_chars)
         for seam in (number, number + 1):
@@ -106,8 +109,7 @@ def _encode_chunks(chunks: DataFrame, definition: Broadcast, stride: int, overla
 
     def encode(batches: Batches) -> Iterator[Iterator]:
         for batch in slices(batches, "text"):
-            tokenizer = encoder_for(definition.value).tokenizer
-            rows = [side for chunk in batch.to_pylist() for side in sides(tokenizer, **chunk)]
+            rows = [side for chunk in batch.to_pylist() for side in sides(**chunk)]
             yield map(list, zip(*rows, strict=True))
 
     schema = "digest binary, seam bigint, ends boolean, places array<bigint>, before array<bigint>"
@@ -151,7 +153,8 @@ def _splice(sides: DataFrame) -> DataFrame:
     def tokens_before(name: str) -> Column:
         return F.try_element_at(F.map_from_arrays(f"{name}.places", f"{name}.before"), place)
 
-    seams = sides.groupBy("digest", "seam").agg(side(True).alias("left"), side(False).alias("right"))
+    per_seam = sides.groupBy("digest", "seam")
+    seams = per_seam.agg(side(True).alias("left"), side(False).alias("right"))
     place = F.array_min(F.array_intersect("left.places", "right.places"))
     share = (
         F.when(F.isnull("left"), 0)

@@ -69,7 +69,7 @@ class TreeModel:
         return Marginals(content, edge_counts, log_partition + totals[trees.parents < 0].sum())
 
 
-def fit(trees: Trees, is_content: np.ndarray, penalty: float = 1.0, n_steps: int = 250) -> TreeModel:
+def fit(trees: Trees, is_content: np.ndarray, penalty: float = 1, n_steps: int = 250) -> TreeModel:
     """Maximise the likelihood of the labels, less a penalty on the squared potentials."""
     states, is_child = is_content.astype(int), trees.parents >= 0
 

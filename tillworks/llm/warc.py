@@ -42,7 +42,8 @@ class Record(NamedTuple):
 
 def header(name: str) -> Column:
     """The first value of a header, whatever the case of its name, or null."""
-    return F.get(F.filter("headers", lambda field: F.lower(field["name"]) == name.lower()), 0)["value"]
+    found = F.filter("headers", lambda field: F.lower(field["name"]) == name.lower())
+    return F.get(found, 0)["value"]
 
 
 def by_name(headers: Headers) -> dict[str, str]:
@@ -88,9 +89,10 @@ def write_records(records: DataFrame, folder: str) -> None:
                 file.writelines(record.compressed() for record in chain([first], rows))
             yield [[name]]
 
-    given = F.filter("headers", lambda field: field["name"].isNotNull() & field["value"].isNotNull())
+    given = F.filter("headers", lambda field: F.concat(field["name"], field["value"]).isNotNull())
     filled = records.select(
-        F.coalesce(given, F.array()).alias("headers"), F.coalesce("block", F.lit(b"")).alias("block")
+        F.coalesce(given, F.array()).alias("headers"),
+        F.coalesce("block", F.lit(b"")).alias("block"),
     )
     files.write_manifest(map_batches(filled, write, "file string"), folder)
 
