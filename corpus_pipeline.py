@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before kept, and the folder of input tables.
-All but the last return the columns that they were given. The operators' docstrings say what becomes
-of nulls, empty texts and repeated rows; no documents give no sequences.
+Each stage takes a session, the documents that the stage before kept, and the folder of input
+tables. All but the last return the columns that they were given. The operators' docstrings say what
+becomes of nulls, empty texts and repeated rows; no documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     verdicts = quality.assess(docs)
     rejected = for_lookup(verdicts.where(~F.col("kept")).select("doc_id", "fingerprint"))
     same_id = docs["doc_id"].eqNullSafe(rejected["doc_id"])
-    return docs.join(rejected, same_id & (quality.fingerprint(docs) == rejected["fingerprint"]), "anti")
+    same_content = quality.fingerprint(docs) == rejected["fingerprint"]
+    return docs.join(rejected, same_id & same_content, "anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
