@@ -17,6 +17,10 @@ from tillworks.sources.json_files import read_daily_arrays
 FIRST, SECOND, THIRD = (date(2026, 3, day) for day in (7, 8, 9))
 
 
+def splits_of(size: str) -> dict[str, str]:
+    return {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.maxPartitionNum": "3"}
+
+
 @pytest.fixture
 def schema(spark):
     return StructType.fromDDL("id bigint, name string")
@@ -27,35 +31,58 @@ def schema(spark):
     "breaks", [[], ["a\nb", '"\n\n",\r\n', "x\n" * 300], ["a\rb"]], ids=["flat", "broken", "cr"]
 )
 def test_a_large_csv_file_is_read_exactly(spark, configure, schema, tmp_path, line_end, breaks):
-    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    configure(splits_of("500"))
     names = random.Random(1).choices([" a ", "a,b", 'a"b', "a\\", "#é", None, *breaks], k=60)
     with open(tmp_path / "names.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("id", "name"), *enumerate(names)])
-    assert_rows(read_csv(spark, str(tmp_path), schema, split_from_bytes=0), enumerate(names))
-
-
-@pytest.mark.parametrize("line_ends", [["\r\n"], ["\r\n", "\n"]], ids=["crlf", "mixed"])
-def test_small_csv_files_may_end_their_lines_either_way(spark, schema, tmp_path, line_ends):
-    name = f"a{line_ends[-1]}b"
-    for number, end in enumerate(line_ends):
-        (tmp_path / f"{number}.csv").write_bytes(f'id,name{end}1,"{name}"{end}2,c{end}'.encode())
-    assert_rows(read_csv(spark, str(tmp_path), schema), [(1, name), (2, "c")] * len(line_ends))
+    assert_rows(read_csv(spark, str(tmp_path), schema), enumerate(names))
+
+
+CSV_CASES = {
+    "mixed_ends": (["id,name\r\n1,a\n2,b\n3,c\r\n"], [(1, "a"), (2, "b"), (3, "c")]),
+    "lf_header": (["\ufeff\nid,name\n1,a\r\n\r\n2,\r\n"], [(1, "a"), (2, None)]),
+    "crlf_in_a_cell": (
+        ['id,name\r\n1,"a\r\nb"\r\n', 'id,name\n2,"a\r\nb"\n3,"a\nb"'],
+        [(1, "a\r\nb"), (2, "a\r\nb"), (3, "a\nb")],
+    ),
+    "line_of_spaces": (["id,name\n1,a\n  \n"], [("1", "a"), ("  ", None)]),
+    "header_again": (["id,name\n1,a\nid,name\n", "id,name"], [("1", "a"), ("id", "name")]),
+    "header_in_a_cell": (
+        ['id,name\n1,"\nid,name\n"\nid,name\n'],
+        [("1", "\nid,name\n"), ("id", "name")],
+    ),
+    "irregular_lines": (
+        ['id,name\n1,5" nail\n2,"a\nb"\n3,6"\n4\n5,b,c\n6,"c\nd"\n'],
+        [(1, '5" nail'), (2, "a\nb"), (3, '6"'), (4, None), (5, "b"), (6, "c\nd")],
+    ),
+}
+
+
+@pytest.mark.parametrize("split_bytes", ["12", "128m"])
+@pytest.mark.parametrize(("files", "expected"), CSV_CASES.values(), ids=CSV_CASES)
+def test_csv_rows_do_not_depend_on_how_files_are_split(
+    spark, configure, tmp_path, split_bytes, files, expected
+):
+    configure(splits_of(split_bytes))
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    assert_rows(read_csv(spark, str(tmp_path)), expected)
 
 
 def test_one_large_csv_file_with_line_breaks_is_read_by_many_tasks(
     spark, configure, as_if_large, tmp_path
 ):
-    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    configure(splits_of("500"))
     (tmp_path / "a.csv").write_text("id,name\n" + "".join(f'{n},"a\n\nb"\n\n' for n in range(200)))
-    found = read_csv(spark, str(tmp_path), split_from_bytes=0)
+    found = read_csv(spark, str(tmp_path))
     assert_rows(found, [(n, "a\n\nb") for n in range(200)])
     assert found.select(F.spark_partition_id()).distinct().count() > 1
 
 
-@pytest.mark.parametrize("odd_line", ['2,5" nail', "2", "2,b,c"])
-def test_a_large_csv_file_outside_the_dialect_is_read_like_a_small_one(spark, tmp_path, odd_line):
-    (tmp_path / "a.csv").write_text(f'id,name\n1,"a\nb"\n{odd_line}\n3,c\n{odd_line}\n')
-    assert_rows(read_csv(spark, str(tmp_path), split_from_bytes=0), read_csv(spark, str(tmp_path)))
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,name\n1,"a\n2,b\n')
+    with pytest.raises(Exception, match="never closed"):
+        rows(read_csv(spark, str(tmp_path)))
 
 
 def test_csv_columns_are_bound_by_header(spark, schema, tmp_path):

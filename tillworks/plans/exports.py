@@ -1,13 +1,13 @@
 """Plain Parquet copies of the stored tables, for a warehouse to load."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.entities import ENTITIES, ORDERS, PAYMENTS, PRODUCTS, Entity
 from tillworks.operators.frames import labelled, union_all
-from tillworks.plans.lake import GOLD, SILVER, Lake, control_totals
+from tillworks.plans.lake import GOLD, SILVER, Lake, column_names, control_totals
 from tillworks.retail.gold import GOLD_TABLES, GoldTable
 from tillworks.session import concurrently
 from tillworks.sources.folders import count_files
@@ -18,18 +18,14 @@ SILVER_LAYOUTS = {"prefixed": "silver_", "clean": ""}
 _SILVER_MONEY = {PRODUCTS: "price", ORDERS: "order_amount", PAYMENTS: "amount"}
 
 
-def export_parquet(
-    rows: DataFrame, folder: str, n_files: int | None = None, order: Sequence[Column] = ()
-) -> DataFrame:
-    """Overwrite a folder with the rows, each file sorted by ``order``, and read them back.
+def export_parquet(rows: DataFrame, folder: str, n_files: int | None = None) -> DataFrame:
+    """Overwrite a folder with the rows, in no particular order, and read them back.
 
     One task writes each file, so set ``n_files`` only as low as the loader really needs it. Without
     it the rows are written as they are read, with no shuffle.
     """
     if n_files:
-        rows = rows.coalesce(1) if n_files == 1 else rows.repartition(n_files)
-    if order:
-        rows = rows.sortWithinPartitions(*order)
+        rows = rows.repartition(n_files)
     rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -39,10 +35,10 @@ def export_gold(lake: Lake, target: str, n_files: int | None = None) -> DataFram
 
     def export(table: GoldTable) -> DataFrame:
         stored = lake.read(GOLD, table.name)
-        copy = export_parquet(stored, f"{target}/{table.name}", n_files, table.report_order())
+        copy = export_parquet(stored, f"{target}/{table.name}", n_files)
         n_rows, money = control_totals(table.money)
-        columns = F.lit(",".join(sorted(copy.columns))).alias("column_names")
-        return labelled(copy.agg(_n_files(copy), n_rows, columns, money), folder=table.name)
+        measured = copy.agg(_n_files(copy), n_rows, column_names(copy), money)
+        return labelled(measured, folder=table.name)
 
     return union_all(concurrently(lake.spark, export, GOLD_TABLES).values())
 

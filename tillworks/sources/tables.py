@@ -13,6 +13,7 @@ the rows of that moment; `Table.superseded` lists what a retention job may remov
 
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,17 +35,51 @@ class _Version(NamedTuple):
     batch_id: int | None
 
 
+@dataclass(frozen=True)
+class PlainTable:
+    """An ordinary table right at its path, for lakes that other tools read and write as well.
+
+    Replacing it is atomic only if the format makes it so, which Parquet does not.
+    """
+
+    spark: SparkSession
+    path: str
+    file_format: str = "parquet"
+
+    def exists(self) -> bool:
+        return not folders.is_empty(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(self.path, self.file_format)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace all rows and the schema by rows that do not come from this table."""
+        rows.write.save(self.path, self.file_format, "overwrite", overwriteSchema=True)
+        return self.read()
+
+
 class Table:
     """A table that is replaced as a whole.
 
     Writes take the id of the micro-batch that they belong to, if any. A batch that the table
     already holds is not written again, which makes a stream's replay after a stop harmless.
+    A partitioned table needs a declared ``schema``, because it has no files while it is empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        *,
+        schema: StructType | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self.schema = schema
+        self.partition_by = list(partition_by)
         self._last_written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -59,6 +94,11 @@ class Table:
         """Replace all rows, and the schema with them. Returns the stored rows."""
         return self._write(rows, "full", batch_id)
 
+    def last_batch(self) -> tuple[int | None, DataFrame]:
+        """The batch id of the last finished write, and the rows that it wrote."""
+        latest = self._current()[-1]
+        return latest.batch_id, self._scan(latest.path)
+
     def superseded(self) -> list[str]:
         """Folders from before the last full write, which new readers no longer open."""
         oldest_needed = self._current()[0].number
@@ -73,7 +113,7 @@ class Table:
         batch = "" if batch_id is None else f"-batch{batch_id}"
         path = f"{self.path}/{number:08d}-{kind}{batch}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.format(self.file_format).save(path)
+        writer.save(path, self.file_format, partitionBy=self.partition_by or None)
         self._last_written = {path: rows.schema}
         return self._scan(path)
 
@@ -90,7 +130,8 @@ class Table:
         return latest
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.load(path, self.file_format, self._last_written.get(path))
+        schema = self._last_written.get(path, self.schema)
+        return self.spark.read.load(path, self.file_format, schema)
 
     def _listed(self) -> list[_Version]:
         names = map(_VERSION_NAME.fullmatch, folders.children(self.spark, self.path))
@@ -128,8 +169,10 @@ class KeyedTable(Table):
     ``max_changes`` upserts the table is written out in full, so that reading stays cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16, **layout
+    ):
+        super().__init__(spark, path, **layout)
         self.keys = list(keys)
         self.max_changes = max_changes
 

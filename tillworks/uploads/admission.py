@@ -1,9 +1,12 @@
 """Whether an upload may be loaded: all four files must be there, and fit their bronze tables."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.entities import ENTITIES
+from tillworks.functions import csv_text
 from tillworks.functions.columns import all_of, names_where
 from tillworks.functions.times import seconds
 from tillworks.uploads.parsing import infer_types
@@ -69,9 +72,10 @@ def _schema_of(entity_name: Column) -> Column:
 
 
 def _fits(found: Column, expected: Column) -> Column:
-    """Whether values of one type can be stored as another. Null if none is expected."""
-    widens = found.isin("int", "bigint") & expected.isin("bigint", "double")
-    return (found == expected) | (expected == "string") | widens
+    """`csv_text.fits` for columns of type names. Null if no type is expected."""
+    pairs = product((*csv_text.CELL_TYPES, "string"), repeat=2)
+    fitting = [" ".join(pair) for pair in pairs if csv_text.fits(*pair)]
+    return F.concat(found, F.lit(" "), expected).isin(fitting)
 
 
 def _listed(names: Column) -> Column:
