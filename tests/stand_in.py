@@ -12,8 +12,7 @@ from pathlib import Path
 def opener(log_folder: Path, statuses: Sequence[int | None] = ()):
     """A maker of openers whose requests are logged as files.
 
-    Equal requests get the ``statuses`` in turn, None being a timeout, and then status 200. Each
-    further page starts one status later.
+    Equal requests get the ``statuses`` in turn, None being a timeout, and then status 200.
     """
 
     class Service(urllib.request.HTTPHandler):
@@ -25,11 +24,9 @@ def opener(log_folder: Path, statuses: Sequence[int | None] = ()):
                 "authorization": request.get_header("Authorization"),
                 "timeout": request.timeout,
             }
-            page = f"p{asked['page']}" if "page" in asked else ""
-            name = f"{request.selector[1:]}-{asked.get('start_date')}{page}"
-            n_before = len(list(log_folder.glob(f"{name}-*.log")))
+            name = f"{request.selector[1:]}-{asked.get('start_date')}"
+            turn = len(list(log_folder.glob(f"{name}-*.log")))
             (log_folder / f"{name}-{uuid.uuid4().hex}.log").write_text(json.dumps(entry))
-            turn = n_before + asked.get("page", 1) - 1
             status = statuses[turn] if turn < len(statuses) else 200
             if status is None:
                 raise TimeoutError

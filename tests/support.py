@@ -41,6 +41,8 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def sample_dir(name: str) -> str:
     """A folder of sample input tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

@@ -44,17 +44,6 @@ def test_timeouts_and_server_errors_are_retried_and_reported(spark, tmp_path, ca
     assert "2 of 3 attempts failed (HTTP 503)" in caplog.text
 
 
-def test_a_day_is_whole_even_if_its_pages_need_different_numbers_of_tries(spark, tmp_path):
-    logins = FeedSource(transport(spark, tmp_path, 503, None, pages=3)).read(LOGINS, FIRST, FIRST)
-    expected = [(3, f"loginUsers-{FIRST}p{page}") for page in (1, 2, 3)]
-    assert_rows(logins.select("run_no", "user_id"), expected)
-
-
-def test_one_lost_page_loses_its_day(spark, tmp_path):
-    source = FeedSource(transport(spark, tmp_path, 503, 503, 503, pages=2))
-    assert rows(source.read(LOGINS, FIRST, FIRST, strict=False)) == []
-
-
 def test_a_refusal_is_not_retried_and_fails_the_read(spark, tmp_path):
     with pytest.raises(FeedServiceError, match="HTTP 401"):
         FeedSource(transport(spark, tmp_path, 401)).read(LOGINS, FIRST, FIRST)

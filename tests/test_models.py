@@ -15,10 +15,11 @@ from tillworks.catalog import QUERIES
 from tillworks.definitions import definition, standalone
 from tillworks.feeds import VIEWS
 from tillworks.models import forecast, propensity, queries, recommendations, segments
-from tillworks.models.recommendations import DAMPING, MIN_CONFIDENCE, RULE_WEIGHT
+from tillworks.models.recommendations import DAMPING, RULE_WEIGHT, SIGNIFICANCE
 from tillworks.operators.frames import small_frame
 from tillworks.retail.queries import silver_of
 from tillworks.sources.inputs import Inputs
+from tillworks.sources.scratch import materialize
 
 
 def frame_of(name: str, spark, data_dir: str) -> pd.DataFrame:
@@ -130,6 +131,18 @@ def test_recommendations_beat_the_best_sellers(spark, scale):
     assert len(offered & later) > len(naive & later)
 
 
+def test_selecting_rules_by_their_evidence_loses_no_hits(spark):
+    sales = materialize(silver_of(spark, sample_dir("sf0.1")).sales())
+    pair = ["customer_id", "product_id"]
+    is_later = sales.order_date >= queries.LAST_QUARTER
+
+    def hits(significance: float) -> int:
+        offers = recommendations.recommend(sales.where(~is_later), significance=significance)
+        return offers.join(sales.where(is_later), pair, "left_semi").count()
+
+    assert hits(SIGNIFICANCE) >= hits(float("-inf"))
+
+
 def orders_of(spark, histories: list[list[int]]):
     """The orders of customers 1, 2 and so on, all placed on one day."""
     bought = [
@@ -165,12 +178,14 @@ def test_recommendations_equal_those_of_scoring_the_whole_catalog(spark, as_if_l
     buyers = Counter(product for _, product, _ in bought)
     neighbours = Counter(frozenset(pair) for products in histories for pair in pairwise(products))
 
+    def confidence(own: int, product: int) -> float:
+        evidence = neighbours[frozenset((own, product))] - 1
+        by_chance = 2 * buyers[own] * buyers[product] / len(bought)
+        is_proven = evidence > by_chance + SIGNIFICANCE * by_chance**0.5
+        return is_proven * evidence / (2 * buyers[own] + DAMPING)
+
     def score(owned: list[int], product: int) -> float:
-        confidences = (
-            (neighbours[frozenset((own, product))] - 1) / (2 * buyers[own] + DAMPING)
-            for own in owned
-        )
-        pull = sum(value for value in confidences if value >= MIN_CONFIDENCE)
+        pull = sum(confidence(own, product) for own in owned)
         return buyers[product] / len(bought) + RULE_WEIGHT * pull / (len(owned) + 2)
 
     expected = []

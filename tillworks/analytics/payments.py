@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
@@ -55,34 +55,55 @@ def reconcile(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def double_charges(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders that were paid in full more than once on one day, and the ``excess`` to refund.
 
-    Equal instalments do not count, since each is less than the order's amount.
+    Equal instalments do not count, since each is less than the order's amount. The excess is what
+    was charged too often, but no more than the order is still overpaid after its refunds.
     """
+    status, amount = F.col("payment_status"), F.col("amount")
     repeats = (
         _received(payments)
-        .where(F.isnotnull("payment_date") & (F.col("amount") > 0))
+        .where(F.isnotnull("payment_date") & (amount > 0))
         .groupBy("order_id", "payment_date", "amount")
         .agg(F.count("*").alias("n_charges"), F.min("payment_id").alias("first_payment_id"))
         .where("n_charges > 1")
     )
     billed = orders.select("order_id", "customer_id", F.col("order_amount").alias("amount"))
-    excess = nearest_cent(F.col("amount") * (F.col("n_charges") - 1))
-    return lookup(repeats, billed, ["order_id", "amount"]).withColumn("excess", excess)
+    per_order = lookup(repeats, billed, ["order_id", "amount"]).groupBy(*billed.columns)
+    charged = per_order.agg(
+        F.min("payment_date").alias("payment_date"),
+        F.sum("n_charges").alias("n_charges"),
+        F.min("first_payment_id").alias("first_payment_id"),
+        F.sum(F.col("n_charges") - 1).alias("n_too_many"),
+    )
+    flows = (money_total(F.when(status == way, amount)).alias(way) for way in ("paid", "refunded"))
+    overpaid = F.col("paid") - F.col("refunded") - amount
+    excess = F.greatest(F.least(amount * F.col("n_too_many"), overpaid), F.lit(0.0))
+    return (
+        charged.join(with_folded_labels(payments).groupBy("order_id").agg(*flows), "order_id")
+        .withColumn("excess", nearest_cent(excess))
+        .drop("n_too_many", "paid")
+    )
 
 
 def receivables(orders: DataFrame, payments: DataFrame, day: date) -> DataFrame:
     """What each customer still owed at the start of ``day``, by the `AGE_BANDS` of the orders.
 
-    Undated orders and payments are left out, and a refund does not reopen a debt.
+    An undated payment counts as received, and undated orders have a band of their own. A refund
+    does not reopen a debt.
     """
-    received = _received(payments).where(F.col("payment_date") < day)
+
+    def by_then(name: str) -> Column:
+        return F.isnull(name) | (F.col(name) < day)
+
+    received = _received(payments).where(by_then("payment_date"))
     paid = received.groupBy("order_id").agg(money_sum("amount").alias("paid"))
     owed, age = F.col("owed"), F.datediff(F.lit(day), "order_date")
+    bands = {f"{name}_days": age.between(*days) for name, days in AGE_BANDS.items()}
     by_age = (
-        money_total(F.when(age.between(*days), owed)).alias(f"owed_{name}_days")
-        for name, days in AGE_BANDS.items()
+        money_total(F.when(is_in_band, owed)).alias(f"owed_{name}")
+        for name, is_in_band in (bands | {"undated": age.isNull()}).items()
     )
     return (
-        orders.where(F.col("order_date") < day)
+        orders.where(by_then("order_date"))
         .join(paid, "order_id", "left")
         .withColumn("owed", nearest_cent(F.col("order_amount") - or_zero("paid")))
         .where(owed > 0)

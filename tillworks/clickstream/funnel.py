@@ -95,23 +95,23 @@ def daily_conversion(feeds: FeedTables) -> DataFrame:
     return records.groupBy("ds").agg(*counts).withColumns(rates)
 
 
-def step_delays(feeds: FeedTables, longest: int = 60) -> DataFrame:
+def step_delays(feeds: FeedTables) -> DataFrame:
     """How many whole ``minutes`` each step comes after the user's latest step of the kind before.
 
-    This shows whether `VIEW_DELAY` and `CHECKOUT_DELAY` still fit the data. ``longest`` also stands
-    for all longer delays, and null for events with no such step before them.
+    This shows whether `VIEW_DELAY` and `CHECKOUT_DELAY` still fit the data. Null stands for events
+    with no such step before them.
     """
     logins = feeds.logins.select("user_id", "login_time")
     views = feeds.views.select("user_id", "view_time")
     carts = feeds.views.where("added_to_cart").select("user_id", "view_time")
     checkouts = feeds.checkouts.select("user_id", "checkout_time")
     time, since = F.col("time"), F.col("since")
-    minutes = F.least(F.floor((time - since).cast("bigint") / MINUTE), F.lit(longest)).cast("int")
+    minutes = F.floor((time - since).cast("bigint") / MINUTE)
 
     def delays(step: str, earlier: DataFrame, later: DataFrame) -> DataFrame:
         earlier, later = earlier.toDF("user_id", "since"), later.toDF("user_id", "time").dropna()
         paired = join_nearest(later, earlier, "user_id", (time, since))
-        return labelled(paired, step=step).withColumn("minutes", F.when(since.isNotNull(), minutes))
+        return labelled(paired, step=step).withColumn("minutes", minutes)
 
     steps = [delays("login_to_view", logins, views), delays("cart_to_checkout", carts, checkouts)]
     counts = union_all(steps).groupBy("step", "minutes").agg(F.count("*").alias("n_events"))

@@ -9,7 +9,7 @@ WITH paired AS (
         ON v.user_id = c.user_id AND checkout_time >= view_time
 )
 SELECT step,
-       if(since IS NULL, NULL, least(floor(epoch(happened - since) / 60), 60))::INTEGER AS minutes,
+       floor(epoch(happened - since) / 60)::BIGINT AS minutes,
        count(*) AS n_events, count(*) / sum(count(*)) OVER (PARTITION BY step) AS share
 FROM paired
 WHERE user_id IS NOT NULL AND happened IS NOT NULL

@@ -3,31 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.feeds import LOGINS, FeedTables
+from tillworks.feeds import FeedTables
 from tillworks.functions.times import HOUR, seconds, slot_start
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import explode_range, union_all
 from tillworks.operators.running import BLOCK, with_preceding
 
 
 def hourly_peaks(logins: DataFrame) -> DataFrame:
-    """Per hour with an open session: the logins, the most sessions open at once, and when.
+    """Per hour with a login or an open session: the logins, the most open at once, and when.
 
-    A login's session is open from its whole second for ``session_duration`` seconds. Durations
-    outside the feed's range are recording errors, and their logins are left out. Sessions are not
-    compared with each other: each adds 1 at its start and takes 1 away at its end, and a running
-    total over the seconds counts the open ones.
+    Every timed login counts. With a positive ``session_duration`` it opens a session for that many
+    seconds, from its whole second on. Sessions are not compared with each other: each adds 1 at its
+    start and takes 1 away at its end, and a running total over the seconds counts the open ones.
     """
-    duration = F.col("session_duration")
     start = slot_start(F.col("login_time"), 1)
-    end = start + duration * seconds(1)
-    # The step of 0 takes a reading at the start of an hour into which a session reaches.
-    steps = (
-        F.struct(time.alias("at"), F.lit(step).alias("step"))
-        for time, step in ((start, 1), (end, -1), (slot_start(end, HOUR), 0))
+    end = start + F.greatest("session_duration", F.lit(0)) * seconds(1)
+    sessions = logins.where(start.isNotNull())
+    steps = sessions.select(F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "step"))
+
+    # A step of 0 takes a reading at the start of every further hour into which a session reaches.
+    first_hour = F.col("first_hour")
+    by_hour = sessions.groupBy(slot_start(start, HOUR).alias("first_hour"))
+    reaches = by_hour.agg(F.max(end).alias("end"))
+    n_hours = F.floor((F.col("end") - first_hour).cast("bigint") / HOUR)
+    readings = explode_range(reaches, F.lit(1), n_hours, "hours").select(
+        first_hour + F.col("hours") * seconds(HOUR), F.lit(0)
     )
     changes = (
-        logins.where(start.isNotNull() & duration.between(*LOGINS.ranges["session_duration"]))
-        .select(F.inline(F.array(*steps)))
+        steps.union(readings)
         .groupBy("at")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("n_logins"))
     )
@@ -39,9 +42,9 @@ def hourly_peaks(logins: DataFrame) -> DataFrame:
         .agg(
             F.sum("n_logins").alias("n_logins"),
             F.max(n_open).alias("peak_sessions"),
-            F.min(F.struct(-n_open, "at"))["at"].alias("peak_at"),
+            F.min(F.when(n_open > 0, F.struct(-n_open, "at")))["at"].alias("peak_at"),
         )
-        .where("peak_sessions > 0")
+        .where("n_logins > 0 OR peak_sessions > 0")
     )
 
 

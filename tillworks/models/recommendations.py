@@ -19,14 +19,14 @@ from tillworks.sources.scratch import materialize
 RULE_WEIGHT = 3
 # A rule's confidence is damped as if its product had this many more neighbours.
 DAMPING = 30
-# Weaker rules are noise. Confidences add up to less than 1, so a product has fewer than 100 rules.
-MIN_CONFIDENCE = 0.01
+# A pair must be this many standard deviations more frequent than popularity alone would make it.
+SIGNIFICANCE = 2
 
 # Products first ordered on the same day are lined up in an order that differs by customer.
 _HISTORY_ORDER = ["first_day", "lot", "product_id"]
 
 
-def recommend(orders: DataFrame, k: int = 10) -> DataFrame:
+def recommend(orders: DataFrame, k: int = 10, significance: float = SIGNIFICANCE) -> DataFrame:
     """For each customer, the ``k`` best-scoring products that only others have ordered.
 
     They are the best of the whole catalog, although few products are scored. Without a rule a
@@ -43,7 +43,7 @@ def recommend(orders: DataFrame, k: int = 10) -> DataFrame:
     popular = salted_join(places, products, "place", by="customer_id")
 
     weighed = salted_join(purchases, customers, "customer_id", by="product_id")
-    rules = _rules(purchases, products)
+    rules = _rules(purchases, products, significance)
     # A rule counts by its product's share of the customer's orders, and less in a short history.
     boost = RULE_WEIGHT * F.col("confidence") * F.col("n_orders") / (F.col("all_orders") + 2)
     related = salted_join(weighed, rules, "product_id", by="customer_id", like=purchases).select(
@@ -84,11 +84,12 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     return materialize(ranked.select("product_id", n_buyers, share, "place"))
 
 
-def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
+def _rules(purchases: DataFrame, products: DataFrame, significance: float) -> DataFrame:
     """Rules from a product to a ``next`` one, with their confidence and the next one's share.
 
     Only neighbours in a history are paired, so there are fewer pairs than purchases. A pair seen
-    once proves nothing, and one sighting is taken off every count.
+    once proves nothing, and one sighting is taken off every count. Nor does a pair that is no more
+    frequent than chance: it would only repeat the popularity that is in every score already.
     """
     product = F.col("product_id")
     steps = with_preceding(purchases, ["customer_id"], _HISTORY_ORDER, lasts={"previous": product})
@@ -100,10 +101,10 @@ def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
         .agg((F.count("*") - 1).alias("evidence"))
         .where("evidence > 0")
     )
-    rules = (
-        lookup(pairs, products.select(product, "n_buyers"), ["product_id"])
-        .withColumn("confidence", F.col("evidence") / (2 * F.col("n_buyers") + DAMPING))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-        .select(product, "next", "confidence")
-    )
-    return materialize(lookup(rules, products.select(product.alias("next"), "share"), ["next"]))
+    sized = lookup(pairs, products.select(product, "n_buyers"), ["product_id"])
+    rules = lookup(sized, products.select(product.alias("next"), "share"), ["next"])
+    evidence, n_neighbours = F.col("evidence"), 2 * F.col("n_buyers")
+    by_chance = n_neighbours * F.col("share")
+    proven = rules.where(evidence > by_chance + significance * F.sqrt(by_chance))
+    confidence = (evidence / (n_neighbours + DAMPING)).alias("confidence")
+    return materialize(proven.select(product, "next", confidence, "share"))

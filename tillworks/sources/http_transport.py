@@ -38,8 +38,6 @@ class HttpTransport:
     Attributes:
         timeout: seconds to wait for an answer.
         limit: the most logins to ask for per request, or None for the service's default.
-        pages: the requests that share one feed's day, for a service that can split a large day.
-            If there are several, each names its ``page`` from 1, and they go to different tasks.
         attempts: how often to send a request that times out or meets a server error.
         retry_wait: seconds between those attempts.
         connections: the most requests under way at one time.
@@ -50,7 +48,6 @@ class HttpTransport:
     base_url: str
     timeout: float = 30
     limit: int | None = None
-    pages: int = 1
     attempts: int = 3
     retry_wait: float = 5
     connections: int = 8
@@ -59,22 +56,12 @@ class HttpTransport:
     def responses(
         self, feeds: Sequence[Feed], start: date, end: date, authorization: str | None
     ) -> DataFrame:
-        """Ask for every page of each feed and day.
-
-        Pages are retried one by one, and their final responses make up the day's last attempt.
-        """
+        """Ask for each feed and day in a request of its own."""
         days = days_from(start, end)
         wanted = [(feed.name, feed.endpoint, day) for feed in feeds for day in days]
         requests = small_frame(self.spark, wanted, "feed string, endpoint string, ds date")
-        pages = requests.withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(self.pages))))
-        day, page = F.col("ds"), F.col("page") if self.pages > 1 else None
-        payload = _payload(start_date=day, end_date=day, limit=self.limit, page=page)
-        responses = self._send(pages, payload, authorization)
-        last_runs = responses.groupBy("feed", "ds").agg(F.max("run_no").alias("last_run"))
-        run_no = F.when(F.col("http_status") < 500, F.col("last_run")).otherwise(F.col("run_no"))
-        # There is one row per feed and day to broadcast.
-        with_last_run = responses.join(F.broadcast(last_runs), ["feed", "ds"])
-        return with_last_run.withColumn("run_no", run_no).drop("last_run")
+        payload = _payload(start_date=F.col("ds"), end_date=F.col("ds"), limit=self.limit)
+        return self._send(requests, payload, authorization)
 
     def envelopes(self, requests: DataFrame, authorization: str | None) -> DataFrame:
         """Add to each ``start_date, end_date, row_limit`` the ``body`` with all three feeds."""
