@@ -1,18 +1,21 @@
 """Landing, bundling and snapshots of the feeds. The service's answers are made up for the tests."""
 
 import json
+import re
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows
 from tillworks.clickstream import envelopes, extracts
-from tillworks.feeds import CHECKOUTS, LOGINS
+from tillworks.clickstream.payloads import decode_payloads
+from tillworks.feeds import CHECKOUTS, LOGINS, FeedTables
 from tillworks.operators.frames import small_frame
 from tillworks.plans import snapshots
-from tillworks.plans.bundles import Bundles
-from tillworks.plans.feed_run import ingest_feeds
+from tillworks.plans.bundles import Bundles, bundle
+from tillworks.plans.feed_run import gate_landed, ingest_feeds
 from tillworks.plans.landing import Landing
 from tillworks.sources.feed_service import FeedSource, RecordedTransport
 from tillworks.sources.inputs import Inputs
@@ -50,9 +53,9 @@ def test_only_passing_days_are_bundled_and_all_are_landed(spark, tmp_path, caplo
     assert f"checkouts for {DAYS[2]}: 1 of 1 attempts failed (broken body)" in caplog.text
     assert Landing(spark, str(tmp_path)).read(LOGINS).count() == 3
     (file,) = tmp_path.glob("bundles/*/part-*")
-    bundle = json.loads(file.read_text())
-    assert bundle["login_users"] == [dict.fromkeys(LOGINS.fields)]
-    assert bundle["product_users"] == []
+    stored = json.loads(file.read_text())
+    assert stored["login_users"] == [dict.fromkeys(LOGINS.fields)]
+    assert stored["product_users"] == []
 
 
 def test_an_empty_rerun_clears_its_day_and_a_failed_one_changes_nothing(spark, tmp_path):
@@ -60,7 +63,7 @@ def test_an_empty_rerun_clears_its_day_and_a_failed_one_changes_nothing(spark, t
     ingest_feeds(spark, root, service(spark, dict.fromkeys(DAYS, values(20))), DAYS[0], DAYS[2])
     rerun = service(spark, dict(zip(DAYS, [values(99), "[]", "{}"], strict=True)))
     report = ingest_feeds(spark, root, rerun, DAYS[1], DAYS[2])
-    assert_rows(report.select("status", "n_bundled"), [("alarm", 0), ("failed", 0)])
+    assert_rows(report.select("status", "n_bundled"), [("alarm", 0), ("failed", 2)])
     landed = Landing(spark, root).read(CHECKOUTS).select("ds", "total_value")
     assert_rows(landed, [(DAYS[0], 20.0), (DAYS[2], 20.0)])
     assert_rows(Bundles(spark, root).read().select("ds"), [(DAYS[0],), (DAYS[2],)])
@@ -77,6 +80,53 @@ def test_a_large_day_is_split_into_documents_that_hold_each_record_once(
     assert max(sum(map(len, document[:3])) for document in rows(bundles.read())) <= 7
 
 
+def test_one_record_repeated_is_bundled_in_the_jvm_into_bounded_documents(spark, sample, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
+    logins, views, checkouts = (feed.limit(0) for feed in Inputs(spark, sample).all_feeds())
+    nulls = {name: F.lit(None).cast(kind) for name, kind in logins.dtypes}
+    repeated = spark.range(0, 20_000, 1, 8).withColumns(nulls | {"ds": F.lit(DAYS[0])})
+    documents = bundle(FeedTables(repeated, views, checkouts), size=300)
+    sizes = [len(json.loads(text)["login_users"]) for _, text in documents.collect()]
+    assert (sum(sizes), max(sizes)) == (20_000, 300)
+    plan = documents._jdf.queryExecution().executedPlan().toString()
+    assert "skewed" in plan
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_landed_files_are_gated_and_bundled_without_the_service(spark, tmp_path):
+    def land(feed: str, day: date, content: str) -> None:
+        (tmp_path / feed).mkdir(exist_ok=True)
+        (tmp_path / feed / f"{day}.json").write_text(content)
+
+    land("checkouts", DAYS[0], values(20, None, 20))
+    land("checkouts", DAYS[1], "[]")
+    land("logins", DAYS[0], "[{}, {}]")
+    land("logins", DAYS[2], "[{}]")
+    unbundled = (None, None, None)
+    assert_rows(
+        gate_landed(spark, str(tmp_path), DAYS[0], DAYS[2]),
+        [
+            (DAYS[0], 40.0, "merge", 2, 0, 3),
+            (DAYS[1], 0.0, "alarm", *unbundled),
+            (DAYS[2], None, "failed", *unbundled),
+        ],
+    )
+    land("views", DAYS[1], "[{}")
+    with pytest.raises(Exception, match="Not a JSON array"):
+        gate_landed(spark, str(tmp_path), DAYS[0], DAYS[1])
+    land("checkouts", DAYS[0], values(-1))
+    rerun = gate_landed(spark, str(tmp_path), DAYS[0], DAYS[0])
+    assert_rows(rerun, [(DAYS[0], -1.0, "alarm", *unbundled)])
+
+
+def test_saving_a_run_reads_no_other_snapshot(spark, tmp_path):
+    columns = "run_at timestamp_ntz, body string"
+    for year in (2024, 2025):
+        run = small_frame(spark, [(datetime(year, 1, 1), "{}")], columns)
+        (file,) = snapshots.save_snapshots(run, str(tmp_path)).inputFiles()
+        assert f"snapshot={year}0101_000000" in file
+
+
 def test_saving_a_run_leaves_the_other_snapshots_alone(spark, tmp_path):
     def save(second: int, *bodies: str):
         run_at = datetime(2025, 12, 3, 14, 5, second, 900_000)
@@ -113,3 +163,9 @@ def test_one_extract_has_the_default_limit_unless_another_is_given(spark, sample
     found = {limit: rows(extracts.first_logins(logins, *days, limit)) for limit in (None, 0, -1, 3)}
     assert Counter(map(len, found.values())) == {50: 2, 0: 1, 3: 1}
     assert found[3] == found[None][:3]
+
+
+@pytest.mark.parametrize("body", ['[{}]],"ended":true}', '[1]],"found":[[{}]'])
+def test_a_body_cannot_forge_its_own_soundness(spark, body):
+    decoded = decode_payloads(small_frame(spark, [(body,)], "body string"), LOGINS)
+    assert rows(decoded.select("position", "malformed")) == [(0, True)]

@@ -49,14 +49,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _retail_run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Turn the CSV files in ROOT/raw into bronze, silver and gold tables."""
-    return retail_run.run_daily(
+    """Turn the CSV files in ROOT/raw into bronze, silver and gold, and count each stage's rows."""
+    run = retail_run.run_daily(
         spark,
         options.root,
         infer_types=options.infer_types,
         strict=options.strict,
         retries=options.retries,
     )
+    money = run.tables().withColumnRenamed("layer", "stage").drop("row_count")
+    return run.stages().join(money, ["table_name", "stage"], "left")
+
+
+def _take_over(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild silver and gold as ordinary tables from the ordinary tables in ROOT/bronze."""
+    return retail_run.take_over(spark, options.root, options.format)
+
+
+def _gate_feeds(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Test and bundle the daily JSON files in FOLDER/logins, views and checkouts."""
+    return feed_run.gate_landed(spark, options.folder, options.start, options.end or options.start)
 
 
 def _export_gold(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -73,7 +85,7 @@ def _export_silver(spark: SparkSession, options: argparse.Namespace) -> DataFram
 def _ingest_feeds(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fetch, land, test and bundle the feeds of a range of days, by default of yesterday."""
     start = options.start or datetime.now(UTC).date() - timedelta(days=1)
-    service = HttpTransport(spark, options.url, limit=options.limit, pages=options.pages)
+    service = HttpTransport(spark, options.url, limit=options.limit)
     source = FeedSource(service, os.environ.get(AUTHORIZATION_VARIABLE))
     return feed_run.ingest_feeds(spark, options.root, source, start, options.end or start)
 
@@ -126,6 +138,10 @@ def _parser() -> argparse.ArgumentParser:
     retail.add_argument("--strict", action="store_true", help="fail on an unreadable cell")
     retail.add_argument("--retries", type=int, default=2)
 
+    take_over = command("take-over", _take_over)
+    take_over.add_argument("root")
+    take_over.add_argument("--format", default="parquet", help="any table format that Spark has")
+
     gold, silver = command("export-gold", _export_gold), command("export-silver", _export_silver)
     for export in (gold, silver):
         export.add_argument("root")
@@ -133,15 +149,18 @@ def _parser() -> argparse.ArgumentParser:
         export.add_argument("--files", type=int, help="data files per table (default: as stored)")
     silver.add_argument("--layout", choices=exports.SILVER_LAYOUTS, default="prefixed")
 
-    ingest = command("ingest-feeds", _ingest_feeds)
-    for fetch in (ingest, command("snapshot", _snapshot)):
+    for fetch in (command("ingest-feeds", _ingest_feeds), command("snapshot", _snapshot)):
         fetch.epilog = f"The Authorization header is read from ${AUTHORIZATION_VARIABLE}."
         fetch.add_argument("root")
         fetch.add_argument("--url", required=True, help="base address of the feed service")
         fetch.add_argument("--start", type=date.fromisoformat)
         fetch.add_argument("--end", type=date.fromisoformat)
         fetch.add_argument("--limit", type=int, help="logins to ask for per request")
-    ingest.add_argument("--pages", type=int, default=1, help="requests that share a feed's day")
+
+    gate = command("gate-feeds", _gate_feeds)
+    gate.add_argument("folder")
+    gate.add_argument("--start", type=date.fromisoformat, required=True)
+    gate.add_argument("--end", type=date.fromisoformat)
 
     command("census", _census).add_argument("paths", nargs="+")
 

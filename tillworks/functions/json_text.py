@@ -5,12 +5,16 @@ takes a lone object for an array of one. A cut-off or doubled response must not
 one, so shape checks are separate from decoding and read every token of the text.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SECRET_KEYS = [f"k{secrets.token_hex(8)}" for _ in range(2)]
+
 
 def parse(text: Column, schema: DataType | str) -> Column:
     """Decode standard JSON. A field of the wrong type becomes null and harms no other field."""
@@ -45,12 +49,14 @@ def on_one_line(text: Column) -> Column:
 def _sole_value(text: Column, schema: str) -> Column:
     """The text's value, or null unless it is one value of that shape with nothing after it.
 
-    The text is embedded in a larger document whose end marker is reached only if all is well.
+    The text is embedded in a larger document whose end marker is reached only if all is well. The
+    document's keys are random, so that no text can bring them along.
     """
-    embedded = F.concat(F.lit('{"found":['), text, F.lit('],"ended":true}'))
-    parsed = parse(embedded, f"found array<{schema}>, ended boolean")
+    found, ended = _SECRET_KEYS
+    embedded = F.concat(F.lit(f'{{"{found}":['), text, F.lit(f'],"{ended}":true}}'))
+    parsed = parse(embedded, f"{found} array<{schema}>, {ended} boolean")
     # Going through a lambda parses the text once, and not once for every field that is used.
     return F.transform(
         F.array(parsed),
-        lambda doc: F.when(doc["ended"] & (F.size(doc["found"]) == 1), F.get(doc["found"], 0)),
+        lambda doc: F.when(doc[ended] & (F.size(doc[found]) == 1), F.get(doc[found], 0)),
     )[0]

@@ -2,11 +2,8 @@
 
 from collections.abc import Collection
 from datetime import date
-from itertools import chain, groupby, islice
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -23,32 +20,25 @@ SCHEMA = StructType([StructField(feed.bundle_key, ArrayType(feed.schema)) for fe
 def bundle(feeds: FeedTables, size: int = RECORDS_PER_DOCUMENT) -> DataFrame:
     """Rows of ``ds, json``: each day's records in documents of ``size`` records at most.
 
-    Records are encoded in the JVM and spread over tasks by day, a large day over many. Each task
-    then strings together whichever records it holds. Grouping by a document number instead would
-    need a key that equal records do not have.
+    Rebalancing leaves a small day in one part and cuts a large one into many, even if all its
+    records are equal. Each part's records are then counted off into documents.
     """
-    keys = SCHEMA.names
-
-    def pack(batches):
-        lists = (
-            [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            for batch in batches
-        )
-        rows = chain.from_iterable(zip(*columns, strict=True) for columns in lists)
-        for day, of_day in groupby(rows, itemgetter(0)):
-            while part := list(islice(of_day, size)):
-                arrays = {key: [] for key in keys}
-                for _, key, record in part:
-                    arrays[key].append(record)
-                members = (f'"{key}":[{",".join(records)}]' for key, records in arrays.items())
-                yield pa.record_batch({"ds": [day], "json": ["{" + ",".join(members) + "}"]})
-
     records = union_all(
         rows.select("ds", F.lit(feed.bundle_key).alias("key"), encode_record(feed).alias("record"))
         for feed, rows in feeds.items()
     )
-    by_day = records.hint("rebalance", "ds").sortWithinPartitions("ds")
-    return by_day.mapInArrow(pack, "ds date, json string")
+    # A window by the bare day would share the rebalancing's shuffle, which then could not be cut.
+    part = F.struct("ds", F.spark_partition_id().alias("task"))
+    parts = records.hint("rebalance", "ds").select(part.alias("part"), "key", "record")
+    place = F.row_number().over(Window.partitionBy("part").orderBy("key")) - 1
+
+    def member(key: str) -> Column:
+        own = F.collect_list(F.when(F.col("key") == key, F.col("record")))
+        return F.concat(F.lit(f'"{key}":['), F.array_join(own, ","), F.lit("]"))
+
+    document = F.concat(F.lit("{"), F.concat_ws(",", *map(member, SCHEMA.names)), F.lit("}"))
+    numbered = parts.withColumn("number", F.floor(place / size))
+    return numbered.groupBy("part", "number").agg(document.alias("json")).select("part.ds", "json")
 
 
 class Bundles:
@@ -73,6 +63,13 @@ class Bundles:
         """One row per document: its three typed arrays and ``ds``."""
         return json_files.read_daily_lines(self.spark, self.folder, SCHEMA, days)
 
+    def sizes(self, days: Collection[date]) -> DataFrame:
+        """For those of the days that have a bundle, its ``n_logins``, ``n_views`` and so on."""
+        sizes = (F.sum(F.size(feed.bundle_key)).alias(f"n_{feed.name}") for feed in FEEDS)
+        unread = StructType([StructField(key, ArrayType(StructType())) for key in SCHEMA.names])
+        documents = json_files.read_daily_lines(self.spark, self.folder, unread, days)
+        return documents.groupBy("ds").agg(*sizes)
+
     def inventory(self, days: Collection[date] | None = None) -> DataFrame:
         """Per day and array: its records, its users, and its first and last event time."""
 

@@ -6,15 +6,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.clickstream.gate import ALARM, MERGE, gate_status
+from tillworks.clickstream.gate import ALARM, MERGE, checkout_totals, gate_status
 from tillworks.feeds import CHECKOUTS, FEEDS, Feed, FeedTables
-from tillworks.functions.columns import all_present
+from tillworks.functions.columns import all_present, or_zero
 from tillworks.functions.money import money_total
 from tillworks.operators.frames import labelled, small_frame, union_all
 from tillworks.plans.bundles import Bundles
 from tillworks.plans.landing import Landing
+from tillworks.session import concurrently
+from tillworks.sources import json_files
 from tillworks.sources.feed_service import FeedSource
-from tillworks.sources.json_files import days_from
+from tillworks.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +31,10 @@ def ingest_feeds(
     Every good answer is landed, whatever the total. A day is then bundled (``merge``) unless a feed
     gave no good answer (``failed``) or its checkouts total 0 or less (``alarm``). Neither fails the
     job, so that one bad day does not hold up the others. An alarm withdraws the bundle of an
-    earlier run, while a failed day keeps it. Returns one row per day on what this run stored.
+    earlier run, while a failed day keeps it. Returns one row per day on what this run landed, with
+    the records in the bundle that the day now has.
     """
-    days = days_from(start, end)
+    days = json_files.days_from(start, end)
     attempts = source.fetch(start, end)
     attempts.report()
     landing, bundles = Landing(spark, root), Bundles(spark, root)
@@ -47,12 +50,46 @@ def ingest_feeds(
     passed = [day.ds for day in outcomes if day.status == MERGE]
     bundles.write(landing.read_all(passed))
 
-    n_records = sum(F.size(feed.bundle_key) for feed in FEEDS)
-    bundled = bundles.read(passed).groupBy("ds").agg(F.sum(n_records).alias("n_bundled"))
+    n_records = sum(F.col(f"n_{feed.name}") for feed in FEEDS)
+    bundled = bundles.sizes(days).select("ds", n_records.alias("n_bundled"))
     report = small_frame(spark, outcomes, assessed.schema)
     return report.join(bundled, "ds", "left").fillna(0, ["n_bundled"])
 
 
+def gate_landed(
+    spark: SparkSession, landed: str, start: date, end: date, root: str | None = None
+) -> DataFrame:
+    """Gate and bundle the daily JSON arrays in ``<landed>/<feed>/``, without asking the service.
+
+    A day without a checkout file has ``failed``, while a missing login or view file is an empty
+    feed. A malformed file is an error. The files stay as they are. Bundles go under ``root``, by
+    default beside the feeds, and a day of the range that does not pass is left without one.
+    Returns one row per day, with the records of each feed in its stored bundle.
+    """
+
+    def read(feed: Feed) -> DataFrame:
+        folder = f"{landed}/{feed.name}"
+        return json_files.read_daily_arrays(spark, folder, feed.schema, start, end, strict=False)
+
+    days, bundles = json_files.days_from(start, end), Bundles(spark, root or landed)
+    delivered = set(json_files.daily_paths(spark, f"{landed}/{CHECKOUTS.name}", days).values())
+    arrivals = [(day, day in delivered) for day in days]
+    calendar = small_frame(spark, arrivals, "ds date, came boolean")
+    total = F.when(F.col("came"), or_zero("checkout_total"))
+    status = F.when(F.col("came"), gate_status(total)).otherwise(FAILED).alias("status")
+    with Scratch(spark) as scratch:
+        # Every file is parsed once, and before any bundle is touched.
+        parsed = concurrently(spark, lambda feed: scratch.keep(read(feed)), FEEDS)
+        feeds = FeedTables(*parsed.values())
+        with_totals = calendar.join(checkout_totals(feeds.checkouts), "ds", "left")
+        assessed = with_totals.select("ds", total.alias("checkout_total"), status)
+        outcomes = assessed.collect()
+        passed = {day.ds for day in outcomes if day.status == MERGE}
+        bundles.withdraw(set(days) - passed)
+        bundles.write(FeedTables(*(rows.where(F.col("ds").isin(passed)) for rows in feeds)))
+    return small_frame(spark, outcomes, assessed.schema).join(bundles.sizes(days), "ds", "left")
+
+
 def _assess(calendar: DataFrame, answered: DataFrame, landed: FeedTables) -> DataFrame:
     """Count and total the landed records of each day. A feed that was not answered gets nulls."""
     records = union_all(

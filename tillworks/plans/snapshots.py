@@ -1,5 +1,6 @@
 """A growing history of all-feeds extracts, each kept under the time of its run."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,24 +35,27 @@ def save_snapshots(envelopes: DataFrame, root: str) -> DataFrame:
     json_files.replace_partitions(lines, f"{root}/snapshots", ["snapshot"])
 
     per_feed = [f"n_{feed.name}" for feed in FEEDS]
+    spark, sizes = envelopes.sparkSession, runs.groupBy("snapshot").count().collect()
     saved = (
-        record_counts(read_snapshots(envelopes.sparkSession, root))
+        record_counts(read_snapshots(spark, root, [run.snapshot for run in sizes]))
         .groupBy("snapshot")
         .agg(F.count("*").alias("n_saved"), *(F.sum(name).alias(name) for name in per_feed))
     )
     rejected = (F.col("count") - F.col("n_saved")).alias("n_rejected")
     return (
-        runs.groupBy("snapshot")
-        .count()
+        small_frame(spark, sizes, "snapshot string, count bigint")
         .join(saved, "snapshot", "left")
         .fillna(0)
         .select("snapshot", "n_saved", rejected, *per_feed)
     )
 
 
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The ``body`` and ``snapshot`` label of every stored envelope."""
+def read_snapshots(
+    spark: SparkSession, root: str, labels: Collection[str] | None = None
+) -> DataFrame:
+    """The ``body`` and ``snapshot`` of all stored envelopes, or of the runs with these labels."""
     folder, schema = f"{root}/snapshots", "body string, snapshot string"
-    if folders.is_empty(spark, folder):
+    paths = [folder] if labels is None else [f"{folder}/snapshot={label}" for label in labels]
+    if not (paths := [path for path in paths if not folders.is_empty(spark, path)]):
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).text(folder)
+    return spark.read.schema(schema).option("basePath", folder).text(paths)

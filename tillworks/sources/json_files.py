@@ -61,6 +61,15 @@ def read_documents(spark: SparkSession, paths: Collection[str]) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
+def daily_paths(spark: SparkSession, folder: str | None, days: Collection[date]) -> dict[str, date]:
+    """The files and non-empty folders that are named after one of the days, each with its day."""
+    wanted = {day.isoformat(): day for day in days}
+    names = folders.children(spark, folder) if folder and folder.strip() else []
+    entries = filter(None, (re.fullmatch(_DAY_ENTRY, name) for name in names))
+    paths = {f"{folder}/{entry[0]}": wanted[entry[1]] for entry in entries if entry[1] in wanted}
+    return {path: day for path, day in paths.items() if not folders.is_empty(spark, path)}
+
+
 def read_daily_arrays(
     spark: SparkSession,
     folder: str | None,
@@ -76,14 +85,10 @@ def read_daily_arrays(
     A file is read by one task, so a large day should come as many. A day without a file is an
     error if ``strict`` and gives no rows otherwise. A malformed file is always an error.
     """
-    days = {day.isoformat() for day in days_from(start, end)}
-    names = folders.children(spark, folder) if folder and folder.strip() else []
-    entries = (re.fullmatch(_DAY_ENTRY, name) for name in names)
-    paths = {f"{folder}/{entry[0]}": entry[1] for entry in entries if entry and entry[1] in days}
-    if strict:
-        missing = days - {day for path, day in paths.items() if not folders.is_empty(spark, path)}
-        if missing:
-            raise FileNotFoundError(f"No file in {folder!r} for {', '.join(sorted(missing))}")
+    days = days_from(start, end)
+    paths = daily_paths(spark, folder, days)
+    if strict and (missing := sorted(set(days) - set(paths.values()))):
+        raise FileNotFoundError(f"No file in {folder!r} for {', '.join(map(str, missing))}")
     if not paths:
         return small_frame(spark, [], StructType([*schema, _DS]))
 
