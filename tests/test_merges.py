@@ -1,5 +1,6 @@
 """Merging later deliveries into stored tables: in steps, out of order, again, and after a stop."""
 
+import math
 from datetime import date
 
 import pytest
@@ -40,7 +41,7 @@ def test_a_refresh_stopped_between_its_tables_can_be_repeated(
     book.start(silver.clean(ORDERS))
     first, second, third = deliveries(spark, awkward_inputs, "order_updates")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(book.orders, "commit", lambda changes: failing(changes).count())
+        patch.setattr(book.table, "upsert", lambda days, *_, **__: failing(days).count())
         book.refresh(first)
     for delivery in (first, second.union(third), third):
         book.refresh(delivery)
@@ -56,10 +57,22 @@ def test_a_refresh_writes_only_the_days_that_an_order_leaves_or_joins(spark, sho
     book.refresh(small_frame(spark, [now_dated], SCHEMAS["order_updates"]))
     days = book.read().select("order_day", "total_revenue")
     assert_rows(days, [(date(2024, 1, 1), 30.0), (date(2024, 1, 2), 5.0), (new_day, 3.0)])
-    written = spark.read.parquet(f"{book.table.path}/*-changes").select("order_day")
+    written = spark.read.parquet(f"{book.table.path}/*-changes*").select("order_day")
     assert set(rows(written)) == {(None,), (new_day,)}
 
 
+def test_a_refresh_moves_a_day_without_summing_its_stored_orders(spark, shop, tmp_path):
+    silver, day = silver_of(spark, shop), date(2024, 1, 1)
+    book = DailySalesBook(spark, str(tmp_path), silver.dimensions)
+    book.start(silver.clean(ORDERS))
+    # With the day's other order gone from storage, only its stored total can account for it.
+    book.orders.table.replace(book.orders.table.read().where("order_id = 100"))
+    for delivered, amount, revenue in ((1, "Infinity", math.inf), (2, "11", 31.0)):
+        update = (100, 1, 10, str(day), "2", "0", amount, date(2026, 1, delivered))
+        book.refresh(small_frame(spark, [update], SCHEMAS["order_updates"]))
+        assert (day, 2, 4, revenue, revenue / 2) in rows(book.read())
+
+
 def test_customer_deliveries_may_be_merged_one_by_one_and_resent(spark, awkward_inputs, tmp_path):
     history = CustomerHistory(spark, str(tmp_path))
     history.start(silver_of(spark, awkward_inputs).clean(CUSTOMERS))

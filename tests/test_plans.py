@@ -1,6 +1,7 @@
 """What the physical plans read and shuffle, which decides their cost on large tables."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.catalog import QUERIES
 from tillworks.entities import ORDERS, PAYMENTS
 from tillworks.feeds import VIEWS
+from tillworks.operators import skew
 from tillworks.operators.joins import lookup
 from tillworks.operators.merging import touched_by
 from tillworks.operators.skew import frequent_items
@@ -60,6 +62,13 @@ def test_the_search_for_hot_keys_reads_just_the_key(spark, shop, plan):
     assert scanned_columns(plan(search)) == {"customer_id"}
 
 
+def test_hot_customers_and_products_are_found_in_one_scan(spark, shop, as_if_large, monkeypatch):
+    scans = Mock(wraps=skew._commonest)
+    monkeypatch.setattr(skew, "_commonest", scans)
+    QUERIES["daily_sales"](spark, shop)
+    assert scans.call_count == 1
+
+
 def test_a_range_of_days_reaches_the_scan(spark, shop, plan):
     text = plan(QUERIES["cart_views_in_window"](spark, shop))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(view_time.*LessThan\(view_time", text)

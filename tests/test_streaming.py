@@ -62,7 +62,7 @@ def test_a_stop_between_writing_a_batch_and_saving_the_progress(spark, deliver,
     for third in (0, 1):
         QUERIES[name](spark, deliver(third), root)
     for saved_progress in ("1", ".1.crc"):
-        (tmp_path / "job/progress/commits" / saved_progress).unlink()
+        next(tmp_path.glob(f"job/*/progress/commits/{saved_progress}")).unlink()
     data_dir = deliver(2)
     assert_matches_sql(QUERIES[name](spark, data_dir, root), definition(name), data_dir)
 
@@ -122,3 +122,9 @@ def test_a_running_gate_flips_as_checkouts_arrive(spark, tmp_path):
             assert_rows(job.result().select("status"), [(status,)])
     finally:
         query.stop()
+
+
+def test_streams_may_share_a_root(spark, awkward_inputs, tmp_path):
+    for name in ("stream_bronze_orders", "stream_daily_sales"):
+        result = QUERIES[name](spark, awkward_inputs, str(tmp_path))
+        assert_matches_sql(result, definition(name), awkward_inputs)

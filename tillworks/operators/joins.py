@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import all_of, named
-from tillworks.operators.skew import find_hot_keys
+from tillworks.operators.skew import KeyScan
 from tillworks.session import size_setting
 from tillworks.sources.folders import reads_more_than
 
@@ -23,7 +23,7 @@ def salted_join(
     how: str = "inner",
     *,
     by: Column | str,
-    like: DataFrame | None = None,
+    like: DataFrame | KeyScan | None = None,
 ) -> DataFrame:
     """An equi-join that shares the rows of each hot key among many tasks.
 
@@ -33,13 +33,14 @@ def salted_join(
     Args:
         by: a value that varies among the rows of one key, and so decides their part.
         like: a frame whose keys are distributed like those of ``facts`` but that is cheaper to
-            scan, such as the same table before its deduplication.
+            scan, such as the same table before its deduplication; or a scan that joins share.
     """
     own = facts.columns
     threshold = size_setting(facts.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     hashes_alike = dict(facts.dtypes)[key] == dict(other.dtypes)[key]
     can_gain = hashes_alike and reads_more_than(other, threshold)
-    if can_gain and (hot := find_hot_keys(facts if like is None else like, [key])):
+    scan = like if isinstance(like, KeyScan) else KeyScan(facts if like is None else like, [key])
+    if can_gain and (hot := scan.hot([key])):
         n_parts = hot.n_parts()
         facts = facts.withColumn("_salt", F.pmod(F.hash(by), n_parts))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))

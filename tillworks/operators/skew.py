@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,34 +43,59 @@ class HotKeys:
         return F.when(self.is_hot(), parts[F.xxhash64(*self.keys)]).otherwise(1)
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Scan the key columns once, into a frequent-items sketch of fixed size.
+class KeyScan:
+    """The hot values of several keys of one frame, from one scan that is made on first use.
 
-    The counts are estimates. A wrong one can cost time, but changes no operator's result.
+    The key columns go into frequent-items sketches of fixed size. Their counts are estimates.
+    A wrong one can cost time, but changes no operator's result.
     """
-    n_partitions = max(shuffle_partitions(frame.sparkSession), FEWEST_PARTITIONS)
-    one_in = min(n_partitions, MOST_PARTITIONS)
-    frequent = frequent_items(frame, F.xxhash64(*keys), k=one_in, tracked=10 * one_in)
-    parts = {
-        fingerprint: math.ceil(count / n_rows * n_partitions * PARTS_PER_PARTITION)
-        for fingerprint, count, n_rows in frequent.collect()
-        if count * one_in >= n_rows
-    }
-    return HotKeys(keys, parts)
+
+    def __init__(self, frame: DataFrame, *keys: Sequence[str]):
+        self.frame, self.keys = frame, [list(key) for key in keys]
+
+    def hot(self, key: Sequence[str]) -> HotKeys:
+        return HotKeys(key, self._parts[self.keys.index(list(key))])
+
+    @cached_property
+    def _parts(self) -> list[dict[int, int]]:
+        n_partitions = max(shuffle_partitions(self.frame.sparkSession), FEWEST_PARTITIONS)
+        one_in = min(n_partitions, MOST_PARTITIONS)
+        hashes = [F.xxhash64(*key) for key in self.keys]
+        parts = [{} for _ in self.keys]
+        for *tops, n_rows in _commonest(self.frame, hashes, one_in, 10 * one_in).collect():
+            rows_per_part = n_rows / (n_partitions * PARTS_PER_PARTITION)
+            parts = [
+                {item: math.ceil(n / rows_per_part) for item, n in top if n * one_in >= n_rows}
+                for top in tops
+            ]
+        return parts
+
+
+def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """A `KeyScan` for one key of these columns."""
+    return KeyScan(frame, keys).hot(keys)
 
 
 def frequent_items(frame: DataFrame, item: Column, k: int, tracked: int) -> DataFrame:
     """The ``k`` commonest values: ``item``, its estimated ``count`` and the frame's ``n_rows``.
 
-    A count is off by less than ``4 * n_rows / tracked``. The tasks' sketches are merged in two
-    steps, because a large scan makes more of them than one task should read.
+    A count is off by less than ``4 * n_rows / tracked``.
     """
-    sketch = F.call_function("approx_top_k_accumulate", item, F.lit(tracked))
-    groups = frame.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        sketch.alias("sketch"), F.count("*").alias("n_rows")
-    )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    commonest = F.call_function("approx_top_k_estimate", merged, F.lit(k))
-    # Grouping by a constant gives an empty frame no row, and so no sketch of unknown type.
-    whole = groups.groupBy(F.lit(True)).agg(commonest.alias("top"), F.sum("n_rows").alias("n_rows"))
+    whole = _commonest(frame, [item], k, tracked).toDF("top", "n_rows")
     return whole.select(F.inline("top"), "n_rows")
+
+
+def _commonest(frame: DataFrame, items: Sequence[Column], k: int, tracked: int) -> DataFrame:
+    """One row, or none for an empty frame: an array per item, and then the number of rows.
+
+    The tasks' sketches are merged in two steps, because a large scan makes more of them than one
+    task should read.
+    """
+    size, names = F.lit(tracked), [f"sketch_{at}" for at in range(len(items))]
+    sketches = (F.call_function("approx_top_k_accumulate", item, size) for item in items)
+    groups = frame.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(*sketches, F.count("*"))
+    merged = (F.call_function("approx_top_k_combine", F.col(name), size) for name in names)
+    tops = (F.call_function("approx_top_k_estimate", sketch, F.lit(k)) for sketch in merged)
+    # Grouping by a constant gives an empty frame no row, and so no sketch of unknown type.
+    whole = groups.toDF("group", *names, "n_rows").groupBy(F.lit(True).alias("whole"))
+    return whole.agg(*tops, F.sum("n_rows")).drop("whole")

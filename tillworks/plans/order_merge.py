@@ -1,5 +1,7 @@
 """Deliveries of new, corrected and cancelled orders, merged in without rebuilding any table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from tillworks.functions.columns import names_where, sort_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.merging import REPLACED, superseding
 from tillworks.plans.exports import export_parquet
+from tillworks.retail import ledger
 from tillworks.retail.cleaning import conform
-from tillworks.retail.gold import daily_sales
 from tillworks.retail.silver import Dimensions
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.tables import KeyedTable
@@ -26,10 +28,10 @@ class OrderBook:
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, f"{root}/orders", [ORDERS.key])
 
-    def start(self, clean_orders: DataFrame) -> None:
-        """Replace everything by a full load."""
+    def start(self, clean_orders: DataFrame, flags: Sequence[str] = ()) -> None:
+        """Replace everything by a full load, and keep the columns ``flags`` with each order."""
         undelivered = F.lit(None).cast("date").alias("delivered_on")
-        self.table.replace(clean_orders.select(*ORDERS.columns, undelivered))
+        self.table.replace(clean_orders.select(*ORDERS.columns, undelivered, *flags))
 
     def read(self) -> DataFrame:
         """The orders in force."""
@@ -98,29 +100,37 @@ class DailySalesBook:
 
     def start(self, clean_orders: DataFrame) -> None:
         """Replace both tables by a full load."""
-        self.orders.start(clean_orders)
-        self.table.replace(daily_sales(self.dimensions.valid(self.orders.read())))
+        self.orders.start(ledger.with_flags(clean_orders, self.dimensions), ledger.FLAGS)
+        stored = self.orders.table.read()
+        self.table.replace(ledger.post(ledger.entries(stored), None, ledger.outsized(stored)))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("exact_revenue")
 
     def refresh(self, updates: DataFrame) -> None:
-        """Merge a delivery, and recompute just the days that its orders leave or join.
+        """Merge a delivery, and move just the days that its orders leave or join, by just those.
 
-        The days are stored before the orders. If the job stops in between, the next attempt finds
-        the same changes again. The other way about, it would find none and leave the days stale.
+        The changes are stored under a number, each with the row that it replaces, and the days
+        follow under the same number. If the job stops in between, the next refresh catches up.
         """
-        with Scratch(self.spark) as scratch:
-            changes = scratch.keep(self.orders.changes(updates))
-            old_days = changes.where(F.isnotnull(REPLACED)).select(f"{REPLACED}.order_date")
-            days = changes.select("order_date").union(old_days).distinct()
-
-            stored = self.orders.read()
+        number = self._post_last_changes() + 1
+        changes = ledger.with_flags(self.orders.changes(updates), self.dimensions, like=updates)
+        self.orders.table.upsert(changes, number)
+        self._post_last_changes()
+
+    def _post_last_changes(self) -> int:
+        """Bring the days up to the orders, unless they are. Returns the number that they are at."""
+        (merged, changes), (posted, _) = self.orders.table.last_batch(), self.table.last_batch()
+        if merged is None or merged == posted:
+            return posted or 0
+        entries = ledger.entries(changes)
+        touched = entries.select("order_day").distinct()
+
+        def on_those_days(rows: DataFrame) -> DataFrame:
             # There is at most one row per calendar day to broadcast.
-            on_those_days = lookup(stored, F.broadcast(days), ["order_date"], "left_semi")
-            merged = on_those_days.join(changes, ORDERS.key, "left_anti").unionByName(
-                changes.where(ORDERS.is_valid()).drop(REPLACED)
-            )
-            fresh = daily_sales(self.dimensions.valid(merged, like=stored))
-            self.table.upsert(fresh, clear=days.toDF("order_day"))
-            self.orders.commit(changes)
+            return lookup(rows, F.broadcast(touched), ["order_day"], "left_semi")
+
+        before, outsized = self.table.read(), ledger.outsized(self.orders.table.read())
+        after = ledger.post(entries, on_those_days(before), on_those_days(outsized))
+        self.table.upsert(after, merged, clear=touched)
+        return merged

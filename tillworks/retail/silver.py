@@ -14,6 +14,7 @@ from tillworks.entities import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from tillworks.functions.columns import named
 from tillworks.operators.joins import salted_join
 from tillworks.operators.ranking import dedup_by_key
+from tillworks.operators.skew import KeyScan
 from tillworks.retail.cleaning import clean
 
 PRODUCT_DETAILS = ("product_name", "category")
@@ -68,11 +69,11 @@ class Dimensions:
         customer_columns: Sequence[Column | str],
         product_columns: Sequence[Column | str],
     ) -> DataFrame:
-        like = orders if like is None else like
+        scan = KeyScan(orders if like is None else like, ["customer_id"], ["product_id"])
         customers = self.customers.select("customer_id", *customer_columns)
         products = self.products.select("product_id", *product_columns)
-        orders = salted_join(orders, customers, "customer_id", how, by=ORDERS.key, like=like)
-        return salted_join(orders, products, "product_id", how, by=ORDERS.key, like=like)
+        orders = salted_join(orders, customers, "customer_id", how, by=ORDERS.key, like=scan)
+        return salted_join(orders, products, "product_id", how, by=ORDERS.key, like=scan)
 
 
 def one_payment_per_order(payments: DataFrame) -> DataFrame:

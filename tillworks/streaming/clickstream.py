@@ -25,9 +25,9 @@ from tillworks.streaming.job import StreamJob, cached, with_event_time
 class CheckoutGate(StreamJob):
     """Keeps every day's checkout total and alarm status current. The state is one row per day."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.totals = Table(spark, f"{folder}/checkout_totals")
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.totals = Table(spark, f"{self.folder}/checkout_totals")
 
     def writer(self, checkouts: DataFrame) -> DataStreamWriter:
         totals = gate.checkout_totals(checkouts)
@@ -41,10 +41,10 @@ class CheckoutGate(StreamJob):
 class HourlyLogins(StreamJob):
     """Counts logins per hour and device. A record that is delivered again is counted once."""
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
+        super().__init__(spark, root)
         self.lateness = lateness
-        self.hours = Table(spark, f"{folder}/hourly_logins")
+        self.hours = Table(spark, f"{self.folder}/hourly_logins")
 
     def writer(self, logins: DataFrame) -> DataStreamWriter:
         """Pass on the records that no earlier batch held, which their batch times tell.
@@ -88,11 +88,11 @@ class TrendingProducts(StreamJob):
     batch has just counted. No other product is looked at.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None, k: int = 10):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None, k: int = 10):
+        super().__init__(spark, root)
         self.lateness = lateness
         self.k = k
-        self.leaders = Table(spark, f"{folder}/trending_products")
+        self.leaders = Table(spark, f"{self.folder}/trending_products")
 
     def writer(self, views: DataFrame) -> DataStreamWriter:
         known = views.where(all_present("view_time", "product_id"))
@@ -134,10 +134,10 @@ class CartCheckouts(StreamJob):
         "checkout_time timestamp_ntz, total_value double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
+        super().__init__(spark, root)
         self.lateness = lateness
-        self.path = f"{folder}/carts_and_matches"
+        self.path = f"{self.folder}/carts_and_matches"
 
     def writer(self, views: DataFrame, checkouts: DataFrame) -> DataStreamWriter:
         view_time, checkout_time = F.col("view_time"), F.col("checkout_time")
@@ -173,10 +173,10 @@ class ViewSessions(StreamJob):
     incrementally, and would drop late views.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, root: str, gap: int = SESSION_GAP):
+        super().__init__(spark, root)
         self.gap = gap
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", ["user_id", "session_start"])
+        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", ["user_id", "session_start"])
 
     def writer(self, views: DataFrame) -> DataStreamWriter:
         needed = views.select("user_id", "view_time", "added_to_cart", "time_on_page")

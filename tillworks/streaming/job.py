@@ -21,16 +21,16 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A streaming query that keeps its progress and its tables in one folder.
+    """A streaming query that keeps its progress and its tables in ``<root>/<name of its class>/``.
 
-    A job that is started on the folder of an earlier one goes on where that one stopped. Spark
+    A job that is started on the root of an earlier one goes on where that one stopped. Spark
     then repeats the unfinished batch. Its file sink skips a batch that it already holds, and so
     does a `Table` that is given the batch's id.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = f"{root}/{type(self).__name__}"
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:

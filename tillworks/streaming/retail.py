@@ -1,15 +1,16 @@
 """Streams of uploads, orders and payments."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.entities import INGESTED_AT, ORDERS, PAYMENTS
-from tillworks.functions.columns import or_zero, sort_key
+from tillworks.functions.columns import sort_key
 from tillworks.functions.money import money_total
-from tillworks.operators.merging import REPLACED, superseding
+from tillworks.operators.merging import superseding
+from tillworks.retail import ledger
 from tillworks.retail.cleaning import audit_stamp, conform
-from tillworks.retail.silver import MISSING_PARENT, Dimensions
+from tillworks.retail.silver import Dimensions
 from tillworks.sources.tables import KeyedTable, Table
 from tillworks.streaming.job import StreamJob, cached
 from tillworks.uploads import parsing
@@ -28,9 +29,9 @@ class BronzeOrders(StreamJob):
         f"{INGESTED_AT} timestamp, table string"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.path = f"{folder}/orders"
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.path = f"{self.folder}/orders"
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         malformed = F.col("malformed")
@@ -71,15 +72,11 @@ class DailySales(StreamJob):
     out of its day and the new one is added, so a batch moves the totals only by its own changes.
     """
 
-    # Taking an amount out again must be exact, so amounts below this bound are summed as decimals.
-    # The others, NaN and Infinity among them, are summed afresh from the stored orders.
-    OUTSIZED = 1e15
-
-    def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions):
+        super().__init__(spark, root)
         self.dimensions = dimensions
-        self.orders = KeyedTable(spark, f"{folder}/orders", [ORDERS.key])
-        self.days = Table(spark, f"{folder}/daily_sales")
+        self.orders = KeyedTable(spark, f"{self.folder}/orders", [ORDERS.key])
+        self.days = Table(spark, f"{self.folder}/daily_sales")
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         typed = conform(orders.select(*ORDERS.columns), ORDERS)
@@ -91,7 +88,9 @@ class DailySales(StreamJob):
     def _merge(self, arrivals: DataFrame, batch_id: int) -> None:
         with cached(arrivals):
             changes = self.orders.upsert(self._changes(arrivals), batch_id)
-        self.days.replace(self._days_after(changes), batch_id)
+        before = self.days.read() if self.days.exists() else None
+        after = ledger.post(ledger.entries(changes), before, ledger.outsized(self.orders.read()))
+        self.days.replace(after, batch_id)
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals that become their order's survivor, and whether each ``counts``."""
@@ -100,57 +99,15 @@ class DailySales(StreamJob):
         else:
             stored = arrivals.limit(0).withColumn("counts", F.lit(False))
         winners = superseding(stored, arrivals, ORDERS.key, sort_key(ORDERS.columns[1:]))
-        checked = self.dimensions.check(winners, like=arrivals, product_columns=())
-        flags = {
-            "counts": ORDERS.is_valid() & F.isnull(MISSING_PARENT),
-            "outsized": F.col("order_amount") >= self.OUTSIZED,
-        }
-        return checked.withColumns(flags).drop(MISSING_PARENT)
-
-    def _days_after(self, changes: DataFrame) -> DataFrame:
-        entries = self._entries(changes, 1).unionByName(
-            self._entries(changes.select(f"{REPLACED}.*"), -1)
-        )
-        if self.days.exists():
-            entries = entries.unionByName(self.days.read().select(*entries.columns))
-        outsized = self.orders.read().where("counts AND outsized")
-        n_orders, exact = F.sum("total_orders"), F.sum("exact_revenue")
-        revenue = exact.cast("double") + or_zero(F.sum("order_amount"))
-        return (
-            entries.unionByName(outsized.select(_day(), "order_amount"), allowMissingColumns=True)
-            .groupBy("order_day")
-            .agg(
-                n_orders.alias("total_orders"),
-                F.sum("total_items").alias("total_items"),
-                revenue.alias("total_revenue"),
-                F.try_divide(revenue, n_orders).alias("average_order_value"),
-                exact.alias("exact_revenue"),
-            )
-            .where(F.col("total_orders") > 0)
-        )
-
-    def _entries(self, orders: DataFrame, sign: int) -> DataFrame:
-        """What the orders add to their days, or with a ``sign`` of -1 take from them."""
-        amount = F.col("order_amount")
-        exact = F.when(amount < self.OUTSIZED, sign * amount).otherwise(0).cast("decimal(38, 12)")
-        return orders.where("counts").select(
-            _day(),
-            F.lit(sign).alias("total_orders"),
-            (sign * F.col("quantity")).alias("total_items"),
-            exact.alias("exact_revenue"),
-        )
-
-
-def _day() -> Column:
-    return F.col("order_date").alias("order_day")
+        return ledger.with_flags(winners, self.dimensions, like=arrivals)
 
 
 class PaymentStatus(StreamJob):
     """Upserts each order's current payment: the latest by date, then by id, whenever it arrives."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/current_payments", ["order_id"])
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.table = KeyedTable(spark, f"{self.folder}/current_payments", ["order_id"])
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
         newest_first = {"age": -F.unix_date("payment_date"), "id_age": F.bitwise_not("payment_id")}
