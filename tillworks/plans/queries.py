@@ -3,22 +3,26 @@
 A job writes under ``root``. Without one it is a trial run in a scratch folder.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.entities import CUSTOMERS, ORDERS
-from tillworks.operators.frames import day_range
+from tillworks.entities import CUSTOMERS, ORDERS, PRODUCTS
+from tillworks.operators.frames import day_range, labelled, union_all
 from tillworks.operators.joins import lookup
-from tillworks.plans import exports, feed_run, retail_run, snapshots, upload_run
+from tillworks.plans import erasure, exports, feed_run, retail_run, snapshots, upload_run
 from tillworks.plans.bundles import Bundles
 from tillworks.plans.customer_history import CustomerHistory
-from tillworks.plans.lake import Lake, gold_totals
+from tillworks.plans.event_tables import EventTables
+from tillworks.plans.lake import BRONZE, SILVER, Lake, gold_totals
 from tillworks.plans.landing import Landing
 from tillworks.plans.order_merge import DailySalesBook, OrderBook
+from tillworks.plans.sales_star import SalesStar
 from tillworks.retail.queries import silver_of
 from tillworks.sources.feed_service import FeedSource, RecordedTransport
 from tillworks.sources.inputs import Inputs
-from tillworks.sources.scratch import folder_or_scratch
+from tillworks.sources.scratch import folder_or_scratch, materialize
 
 
 def load_uploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -41,7 +45,7 @@ def build_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 
 def export_gold(
-    spark: SparkSession, data_dir: str, root: str | None = None, n_files: int | None = 1
+    spark: SparkSession, data_dir: str, root: str | None = None, n_files: int | None = None
 ) -> DataFrame:
     """Store silver and gold, and export the gold tables to ``<root>/warehouse``."""
     lake = _lake_with_silver(spark, data_dir, root)
@@ -50,12 +54,39 @@ def export_gold(
 
 
 def export_silver(
-    spark: SparkSession, data_dir: str, root: str | None = None, n_files: int | None = 1
+    spark: SparkSession, data_dir: str, root: str | None = None, n_files: int | None = None
 ) -> DataFrame:
     """Store silver, and export it to ``<root>/warehouse`` and ``<root>/warehouse_clean``."""
     lake = _lake_with_silver(spark, data_dir, root)
-    targets = {"prefixed": f"{lake.root}/warehouse", "clean": f"{lake.root}/warehouse_clean"}
-    return exports.export_silver(lake, targets, n_files)
+    return exports.export_silver(lake, _silver_targets(lake), n_files)
+
+
+def export_gold_as_single_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try `export_gold` for a loader that takes one file per table, which one task writes."""
+    return export_gold(spark, data_dir, n_files=1)
+
+
+def export_silver_as_single_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try `export_silver` for a loader that takes one file per table, which one task writes."""
+    return export_silver(spark, data_dir, n_files=1)
+
+
+def erase_customer_data(
+    spark: SparkSession, data_dir: str, root: str | None = None, since: date = date(2025, 1, 1)
+) -> DataFrame:
+    """Store and export the customers, then erase those who have not ordered since a day."""
+    lake, silver = Lake(spark, folder_or_scratch(spark, root)), silver_of(spark, data_dir)
+    everyone = lake.store(BRONZE, CUSTOMERS.name, silver.raw(CUSTOMERS)).select(CUSTOMERS.key)
+    lake.store(SILVER, CUSTOMERS.name, silver.clean(CUSTOMERS))
+    erasure.export_customers(lake, _silver_targets(lake))
+    active = silver.clean(ORDERS).where(F.col("order_date") >= since).select(CUSTOMERS.key)
+    dormant = materialize(everyone.distinct().join(active.distinct(), CUSTOMERS.key, "left_anti"))
+    places = erasure.erase_customers(lake, _silver_targets(lake), dormant)
+    return union_all(labelled(rows, place=place) for place, rows in places.items())
+
+
+def _silver_targets(lake: Lake) -> dict[str, str]:
+    return {"prefixed": f"{lake.root}/warehouse", "clean": f"{lake.root}/warehouse_clean"}
 
 
 def _lake_with_silver(spark: SparkSession, data_dir: str, root: str | None) -> Lake:
@@ -127,3 +158,23 @@ def customer_history(spark: SparkSession, data_dir: str, root: str | None = None
     history.start(silver_of(spark, data_dir).clean(CUSTOMERS))
     history.merge(Inputs(spark, data_dir).table("customer_updates"))
     return history.read()
+
+
+def build_event_tables(
+    spark: SparkSession, data_dir: str, root: str | None = None, split: date = date(2025, 12, 18)
+) -> DataFrame:
+    """Load the feeds into tables by event day, in one run up to a day and one from it on."""
+    feeds = Inputs(spark, data_dir).all_feeds()
+    first, last = day_range(union_all(records.select("ds") for records in feeds))
+    tables = EventTables(spark, folder_or_scratch(spark, root))
+    tables.load(feeds, first, split - timedelta(days=1))
+    tables.load(feeds, split, last)
+    return tables.inventory()
+
+
+def build_sales_star(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the order facts with their two dimensions, and read each order through its keys."""
+    star = SalesStar(spark, root := folder_or_scratch(spark, root))
+    history, orders = customer_history(spark, data_dir, root), upsert_orders(spark, data_dir, root)
+    star.build(history, silver_of(spark, data_dir).clean(PRODUCTS), orders)
+    return star.read()

@@ -6,36 +6,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.entities import ENTITIES, INGESTED_AT, Entity
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import labelled, union_all
 from tillworks.operators.ranking import dedup_by_key
 from tillworks.plans.lake import BRONZE, Lake
+from tillworks.plans.retail_run import bronze_types, refuse_drift
 from tillworks.retail.cleaning import audit_stamp
 from tillworks.session import concurrently
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import Scratch, materialize
 from tillworks.uploads import admission, parsing
 
+# The layer and name of the table of malformed lines.
+QUARANTINE = ("quarantine", "upload_lines")
+
 
 def load_uploads(lake: Lake, files: DataFrame, run_at: datetime | None = None) -> DataFrame:
-    """Rebuild the four bronze tables from the well-formed lines of all sound uploads.
+    """Rebuild the four bronze tables from all sound uploads, with their cells as they came.
 
     A resent file takes the place of the one before. An upload is ``incomplete`` without a file for
     each entity, ``refused`` if one of them does not fit its table's schema, and else ``loaded``.
-    Returns each upload's ``status`` and the rows that it has in each stored table.
+    Every line of a loaded upload is stored: in bronze or, if it is malformed, in the quarantine.
+    Returns each upload's ``status`` and the rows that it has in each of those five tables.
     """
+    for entity in ENTITIES:
+        raw_types = {field.name: field.dataType.simpleString() for field in entity.raw_schema}
+        refuse_drift(entity, raw_types | {"file_id": "bigint"}, bronze_types(lake, entity))
     verdicts = materialize(_verdicts(files))
     admitted = files.join(verdicts.where(F.col("status") == "loaded"), "file_id", "left_semi")
 
-    def load(entity: Entity) -> DataFrame:
-        lines = parsing.scan(admitted, entity).where("NOT malformed")
-        rows = audit_stamp(lines.select(*entity.columns, "file_id"), INGESTED_AT, run_at)
-        return lake.store(BRONZE, entity.name, rows).select("file_id")
+    with Scratch(lake.spark) as scratch:
 
-    stored = union_all(concurrently(lake.spark, load, ENTITIES).values())
-    n_rows = (
-        F.sum(F.when(F.col("entity") == entity.name, F.col("count"))).alias(f"n_{entity.name}")
-        for entity in ENTITIES
-    )
-    counted = verdicts.join(stored.groupBy("file_id").count(), "file_id", "left")
+        def load(entity: Entity) -> DataFrame:
+            lines = scratch.keep(parsing.raw_rows(admitted, entity))
+            rows = lines.where("NOT malformed").select(*entity.columns, "file_id")
+            lake.store(BRONZE, entity.name, audit_stamp(rows, INGESTED_AT, run_at))
+            return lines.where("malformed").select("file_id", "line_no", "line")
+
+        malformed = union_all(concurrently(lake.spark, load, ENTITIES).values())
+        tables = {entity.name: lake.read(BRONZE, entity.name) for entity in ENTITIES}
+        tables["quarantined"] = lake.store(*QUARANTINE, malformed)
+
+    stored = union_all(labelled(rows.select("file_id"), to=name) for name, rows in tables.items())
+    n_rows = (F.sum(F.when(F.col("to") == to, F.col("count"))).alias(f"n_{to}") for to in tables)
+    counted = verdicts.join(stored.groupBy("file_id", "to").count(), "file_id", "left")
     return counted.groupBy("batch_id", "status").agg(*n_rows).fillna(0)
 
 

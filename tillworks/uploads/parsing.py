@@ -48,8 +48,8 @@ def file_lines(files: DataFrame, piece: int = LINES_PER_PIECE) -> DataFrame:
     )
 
 
-def scan(files: DataFrame, entity: Entity) -> DataFrame:
-    """One typed row per data line of the entity's files. Also works on a stream.
+def raw_rows(files: DataFrame, entity: Entity) -> DataFrame:
+    """One row per data line of the entity's files, with numeric ids and other cells as they came.
 
     Cells are bound by header name, so columns may come in any order. A missing column is null,
     an unknown one is ignored, and a malformed line has nulls throughout. ``line`` is the raw text.
@@ -59,14 +59,15 @@ def scan(files: DataFrame, entity: Entity) -> DataFrame:
         name: F.when(~F.col("malformed"), F.get("cells", F.array_position("header", name) - 1))
         for name in entity.columns
     }
-    return lines.withColumns(cells).select(
-        "file_id",
-        "line_no",
-        *(to_long(F.col(name)).alias(name) for name in entity.ids),
-        *(kind.convert(F.col(name)).alias(name) for name, kind in entity.cells.items()),
-        "malformed",
-        "line",
-    )
+    ids = (to_long(F.col(name)).alias(name) for name in entity.ids)
+    bound = lines.withColumns(cells)
+    return bound.select("file_id", "line_no", *ids, *entity.cells, "malformed", "line")
+
+
+def scan(files: DataFrame, entity: Entity) -> DataFrame:
+    """The `raw_rows` with their cells converted. Also works on a stream."""
+    converted = {name: kind.convert(F.col(name)) for name, kind in entity.cells.items()}
+    return raw_rows(files, entity).withColumns(converted)
 
 
 def infer_types(files: DataFrame) -> DataFrame:
