@@ -1,6 +1,7 @@
 """Running this package's Arrow code inside Spark tasks, on batches of a bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -51,7 +52,7 @@ def ship_package(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    path = f"{Scratch(spark).path}/{package.name}.zip"
+    path = f"{Scratch(spark).path}/{package.name}-{uuid.uuid4().hex}.zip"
     file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location)
     stream.write(archive.getvalue())
