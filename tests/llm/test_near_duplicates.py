@@ -11,6 +11,8 @@ from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_cla
 from tests.support import assert_rows, rows
 from tillworks.llm import near_duplicates, queries, shingles
 from tillworks.llm.chosen_paths import COUNTED_DEPTHS, Forest
+from tillworks.llm.contraction import merge_labels
+from tillworks.sources.scratch import Scratch
 
 
 def plain_set(text, width):
@@ -83,6 +85,14 @@ def test_crowds_beyond_any_leaf_or_block_lose_no_link(spark, as_if_large):
     assert_rows(found, brute_force(records, 5))
 
 
+def test_long_chains_are_merged_although_no_batch_sees_much_of_them(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    nodes = spark.range(300).selectExpr("id", "xxhash64(id) AS label")
+    edges = nodes.where("id % 100 > 0").selectExpr("label AS src", "xxhash64(id - 1) AS dst")
+    merged = rows(merge_labels(nodes, edges.orderBy("src"), Scratch(spark)))
+    assert len({label for _, label in merged}) == len({(n // 100, to) for n, to in merged}) == 3
+
+
 def test_no_documents_have_no_classes(spark):
     assert rows(near_duplicates.find_components(documents(spark, []))) == []
 

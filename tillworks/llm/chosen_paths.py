@@ -26,7 +26,7 @@ from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import Scratch
 
 # The depths at which nodes are counted. In between, a set follows its paths without a shuffle.
-COUNTED_DEPTHS = (4, 6, 8)
+COUNTED_DEPTHS = (4, 8)
 # The chance that signatures hide a pair that is exactly at the threshold.
 SIGNATURE_MISSES = 1e-5
 
@@ -41,7 +41,7 @@ class Forest:
 
     threshold: float = 0.8
     recall: float = 0.998
-    leaf_size: int = 128
+    leaf_size: int = 256
     seed: int = 0
 
     @cached_property
@@ -80,7 +80,10 @@ class Forest:
 
 
 def candidate_groups(sets: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
-    """Rows of ``group``, its ``size`` and a ``doc_id``, from the sets with a ``signature``."""
+    """Rows of ``group``, its ``size`` and a ``doc_id``, from the sets with a ``signature``.
+
+    A group that several trees find may come several times.
+    """
     roots = F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(n)) for n in range(forest.n_trees)))
     growing, leaves = sets.withColumn("nodes", roots), []
     for depth, next_depth in pairwise((0, *COUNTED_DEPTHS)):
@@ -94,9 +97,9 @@ def candidate_groups(sets: DataFrame, forest: Forest, scratch: Scratch) -> DataF
         crowds = members.where(is_large)
         if not seen["n_large"]:
             break
-        growing = sets.join(
-            crowds.groupBy("doc_id").agg(F.collect_list("group").alias("nodes")), "doc_id"
-        )
+        if next_depth < COUNTED_DEPTHS[-1]:
+            reached = crowds.groupBy("doc_id").agg(F.collect_list("group").alias("nodes"))
+            growing = scratch.keep(sets.join(reached, "doc_id"))
     return _compare_leaves(union_all(leaves), sets, forest).unionByName(crowds)
 
 
@@ -158,4 +161,4 @@ def _compare_leaves(leaves: DataFrame, sets: DataFrame, forest: Forest) -> DataF
     signed = distinct.select("group", F.explode("ids").alias("doc_id")).join(sets, "doc_id")
     members = F.collect_list(F.struct("doc_id", "signature")).alias("members")
     nodes = signed.groupBy("group").agg(members)
-    return map_batches(nodes, compare, "group bigint, doc_id bigint, size bigint").distinct()
+    return map_batches(nodes, compare, "group bigint, doc_id bigint, size bigint")

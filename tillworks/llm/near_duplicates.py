@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import shingles
 from tillworks.llm.chosen_paths import Forest, candidate_groups, components
+from tillworks.llm.contraction import merge_labels
 from tillworks.llm.corpus import broadcast_if_small, texts_of
 from tillworks.llm.tasks import Batches, binary_values, map_batches, slices
-from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import Scratch, materialize
 
@@ -96,22 +96,22 @@ class _Linker:
         sets = sets.select("doc_id", "signature")
         # A document is in a few dozen groups at most, however large these are.
         reach = F.sum("size").over(Window.partitionBy("doc_id")).alias("reach")
-        groups = candidate_groups(sets, forest, scratch)
+        groups = candidate_groups(sets, forest, scratch).repartition("doc_id").distinct()
         self.members = scratch.keep(groups.select("group", "doc_id", reach))
 
         hubs = self.members.groupBy("group").agg(F.max(F.struct("reach", "doc_id")).alias("hub"))
         offers = lookup(self.members, hubs, ["group"]).groupBy("doc_id")
-        homes, seen = scratch.keep_measured(
+        self.homes, seen = scratch.keep_measured(
             offers.agg(F.max("hub")["doc_id"].alias("home")), n_rows=F.count("*")
         )
-        needed = broadcast_if_small(homes.select("doc_id"), seen["n_rows"])
+        needed = broadcast_if_small(self.homes.select("doc_id"), seen["n_rows"])
         wanted = texts.join(needed, "doc_id", "left_semi")
         sized = wanted.withColumn("places", F.ceil(F.octet_length("text") / BYTES_PER_PLACE))
-        self.candidates = scratch.keep(sized.join(homes.join(sets, "doc_id"), "doc_id"))
+        self.candidates = scratch.keep(sized.join(self.homes.join(sets, "doc_id"), "doc_id"))
 
     def smallest_ids(self) -> DataFrame:
         """For each candidate ``doc_id``, the ``smallest`` id of its component."""
-        labels = self.candidates.select("doc_id", F.col("doc_id").alias("label"))
+        labels = self.homes.select("doc_id", F.col("doc_id").alias("label"))
         labels = self._merge(labels, self._home_tiles())
         if (tiles := self._stray_tiles(labels)) is not None:
             labels = self._merge(labels, tiles)
@@ -169,10 +169,7 @@ class _Linker:
             .groupBy("tile")
             .applyInArrow(lambda tile: _link_tile(tile, width, forest), "src bigint, dst bigint")
         )
-        merged = connected_components(edges).withColumnRenamed("node", "label")
-        label = F.coalesce("component", "label").alias("label")
-        relabelled = lookup(labels, merged, ["label"], "left").select("doc_id", label)
-        return self.scratch.keep(relabelled.distinct())
+        return self.scratch.keep(merge_labels(labels, edges, self.scratch))
 
 
 def _link_tile(tile: pa.Table, width: int, forest: Forest) -> pa.Table:
