@@ -32,7 +32,7 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]{16,}", group=0, min_length=20),
     Rule("hex", "[0-9a-f]{24,}", group=0, min_length=24),
 )
-# The tokens that the Markov models judge.
+# The tokens that the Markov models score.
 RANDOM = Rule("random", f"{CHARACTER}{{16,}}", group=0, min_length=16)
 
 # Common words of source code and settings, so that identifiers are ordinary in any corpus.
