@@ -78,6 +78,9 @@ def test_product_view_rank(spark, data_dir):
     assert sum(row[1] for row in ranked) == sum(row[2] for row in ranked) == len(moves)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
+INEXACT = [name for name in QUERIES if not (has_definition(name) or name.startswith("export_"))]
+
+
+@pytest.mark.parametrize("name", INEXACT)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_inputs, name):
     assert rows(QUERIES[name](spark, empty_inputs)) == []

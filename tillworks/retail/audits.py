@@ -56,10 +56,12 @@ def _versions(rows: DataFrame, entity: Entity) -> DataFrame:
     """The distinct rows of the keys that repeat, each with its number of copies.
 
     Repeated keys are found from the key column alone, so only their rows are compared in full.
+    Their salt depends on the task that reads them too, which parts even exact copies.
     """
     key = entity.key
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
-    copies = salted_join(rows, repeated, key, "left_semi", by=F.struct(*entity.columns))
+    salt = F.struct(*entity.columns, F.spark_partition_id())
+    copies = salted_join(rows, repeated, key, "left_semi", by=salt)
     return copies.groupBy(*map(named, rows.columns)).agg(F.count("*").alias(_COPIES))
 
 
