@@ -72,13 +72,14 @@ class TreeModel:
 def fit(trees: Trees, is_content: np.ndarray, penalty: float = 1, n_steps: int = 250) -> TreeModel:
     """Maximise the likelihood of the labels, less a penalty on the squared potentials."""
     states, is_child = is_content.astype(int), trees.parents >= 0
+    used = np.unique(trees.features)
 
     def counts(content: np.ndarray, edge_counts: np.ndarray) -> np.ndarray:
         shares = np.repeat(content, trees.features.shape[1])
-        return np.append(np.bincount(trees.features.ravel(), shares, N_FEATURES), edge_counts)
+        return np.append(np.bincount(trees.features.ravel(), shares)[used], edge_counts)
 
     def model(values: np.ndarray) -> TreeModel:
-        return TreeModel(values[:-4], values[-4:].reshape(2, 2))
+        return TreeModel(np.bincount(used, values[:-4], N_FEATURES), values[-4:].reshape(2, 2))
 
     def loss(values: np.ndarray) -> tuple[float, np.ndarray]:
         *expected, log_partition = model(values).marginals(trees)
