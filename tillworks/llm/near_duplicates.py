@@ -1,12 +1,13 @@
 """Classes of near-duplicate documents: the components of "shares most of its word shingles".
 
-Equal sets collapse to one first. `chosen_paths` puts the others in groups that may be similar, and
-links are then confirmed on full sets, in tiles of a bounded size, without listing any pairs:
-
-1. Every document is compared with its *home*, the most central member of its groups, and with a
-   block of others that have the same home. That settles a crowd of copies in linear time.
-2. In groups that are not one component after that, the *strays* are compared with all members,
-   block against block. So no link within a group is lost.
+Equal sets collapse to one first. `chosen_paths` puts the others in groups that may be similar.
+Every tree finds much the same groups, so those with one *hub*, their most central member, are
+united into its circle. Links are then confirmed on full sets, in tiles of a bounded size:
+
+1. Every document is compared with its *home*, the most central of its hubs, and with a block of
+   others that have the same home. That settles a crowd of copies in linear time.
+2. A circle's *strays*, which are not yet in their hub's component, are compared with all its
+   members, block against block. So no link within a group is lost.
 """
 
 from collections.abc import Iterator
@@ -97,13 +98,17 @@ class _Linker:
         # A document is in a few dozen groups at most, however large these are.
         reach = F.sum("size").over(Window.partitionBy("doc_id")).alias("reach")
         groups = candidate_groups(sets, forest, scratch).repartition("doc_id").distinct()
-        self.members = scratch.keep(groups.select("group", "doc_id", reach))
-
-        hubs = self.members.groupBy("group").agg(F.max(F.struct("reach", "doc_id")).alias("hub"))
-        offers = lookup(self.members, hubs, ["group"]).groupBy("doc_id")
-        self.homes, seen = scratch.keep_measured(
-            offers.agg(F.max("hub")["doc_id"].alias("home")), n_rows=F.count("*")
+        grouped = scratch.keep(groups.select("group", "doc_id", reach))
+
+        hubs = grouped.groupBy("group").agg(F.max(F.struct("reach", "doc_id")).alias("hub"))
+        circles = lookup(grouped, hubs, ["group"]).select("hub", "doc_id").repartition("doc_id")
+        hub, home = F.col("hub.doc_id"), F.max("hub").over(Window.partitionBy("doc_id"))["doc_id"]
+        at_home = F.col("hub") == F.col("home")
+        self.members, seen = scratch.keep_measured(
+            circles.distinct().select("doc_id", hub.alias("hub"), home.alias("home")),
+            n_rows=F.count_if(at_home),
         )
+        self.homes = self.members.where(at_home).drop("hub")
         needed = broadcast_if_small(self.homes.select("doc_id"), seen["n_rows"])
         wanted = texts.join(needed, "doc_id", "left_semi")
         sized = wanted.withColumn("places", F.ceil(F.octet_length("text") / BYTES_PER_PLACE))
@@ -125,14 +130,14 @@ class _Linker:
         return blocks.select(F.col("block").alias("tile"), both).distinct()
 
     def _stray_tiles(self, labels: DataFrame) -> DataFrame | None:
-        """Tiles in which each group's strays meet all its members, or none if there is no stray."""
+        """Tiles in which each circle's strays meet all its members, or none without strays."""
         labelled = self.members.join(labels, "doc_id")
-        main = F.max_by("label", F.struct("reach", "doc_id")).alias("main")
+        main = F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("label"))).alias("main")
         is_split = (F.min("label") != F.max("label")).alias("is_split")
-        split = labelled.groupBy("group").agg(main, is_split).where("is_split")
+        split = labelled.groupBy("hub").agg(main, is_split).where("is_split")
         is_stray = (F.col("label") != F.col("main")).alias("is_stray")
         members, seen = self.scratch.keep_measured(
-            lookup(labelled, split, ["group"]).select("group", "doc_id", is_stray),
+            lookup(labelled, split, ["hub"]).select("hub", "doc_id", is_stray),
             n_rows=F.count("*"),
         )
         if not seen["n_rows"]:
@@ -146,9 +151,9 @@ class _Linker:
         strays = placed.where("is_stray")
 
         def visits(guests: DataFrame, hosts: DataFrame) -> DataFrame:
-            theirs = hosts.select("group", F.col("block").alias("other")).distinct()
+            theirs = hosts.select("hub", F.col("block").alias("other")).distinct()
             tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-            return lookup(guests, theirs, ["group"]).select(tile.alias("tile"), "doc_id")
+            return lookup(guests, theirs, ["hub"]).select(tile.alias("tile"), "doc_id")
 
         return visits(placed, strays).union(visits(strays, placed)).distinct()
 
