@@ -89,6 +89,13 @@ def test_only_successful_responses_are_converted():
     assert derivatives.derive(Record([("WARC-Type", "request")], b"GET / HTTP/1.1")) == []
 
 
+@pytest.mark.parametrize("n_lost", [3, 30])
+def test_a_compressed_file_that_is_cut_short_is_an_error(tmp_path, n_lost):
+    (file := tmp_path / "a.warc.gz").write_bytes((response(b"").compressed() * 2)[:-n_lost])
+    with pytest.raises(ValueError, match="damaged"):
+        list(warc.records_in(file.as_uri()))
+
+
 def test_odd_records_survive_the_round_trip_and_are_derived(spark, tmp_path):
     long, tricky = "word " * 2_000_000, "a\r\n\r\nWARC/1.1\r\n"
     texts = ["", long, tricky, tricky]

@@ -4,7 +4,6 @@ Any string is a page. Reading takes linear time and no recursion, however broken
 """
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -22,11 +21,15 @@ CELLS = {"td", "th"}
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELLS, "th": CELLS}
 ENDED_BY["tr"] = {"tr", *CELLS}
 
+_ENDS_TEXT = BLOCKS | BREAKS
+# Some text, and the tag, comment or declaration that ends it.
 _MARKUP = re.compile(
+    r"([^<]*+(?:<(?![a-zA-Z!?/])[^<]*+)*+)"
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.DOTALL,
 )
+_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in UNSHOWN}
 
@@ -56,57 +59,62 @@ class Page:
 
 def attributes(unparsed: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(unparsed)
-    return {name.lower(): _decoded("".join(value)) for name, *value in reversed(found)}
+    return {name.lower(): _decoded(a or b or c) for name, a, b, c in reversed(found)}
 
 
 def parse(html: str) -> Page:
     """Read a page. In its texts, references are decoded and runs of white space are one space."""
-    page, path, n_open = Page(), [0], Counter()
-    nodes, pieces, linked, in_link, at = page.nodes, [], [], False, 0
+    page, path, n_open = Page(), [0], dict.fromkeys(BLOCKS, 0)
+    nodes, pieces, link_chars, in_link, at = page.nodes, [], 0, False, 0
 
     def end_block() -> None:
-        if text := " ".join("".join(pieces).split()):
-            link_chars = len(" ".join("".join(linked).split()))
-            nodes.append(Node(TEXT, path[-1], text=text, link_chars=link_chars))
+        if text := _single_spaced("".join(pieces)):
+            nodes.append(Node(TEXT, path[-1], "", text, min(link_chars, len(text))))
         pieces.clear()
-        linked.clear()
 
     def close() -> str:
         n_open[closed := nodes[path.pop()].tag] -= 1
         return closed
 
-    while match := _MARKUP.search(html, at):
-        if match.start() > at:
-            pieces.append(_decoded(html[at : match.start()]))
-            linked += pieces[-1:] * in_link
-        at, (is_end, tag, unparsed) = match.end(), match.groups("")
+    while match := _MARKUP.match(html, at):
+        at = match.end()
+        text, is_end, tag, unparsed = match.groups("")
+        if text:
+            pieces.append(text := _decoded(text))
+            link_chars += in_link and len(text)
         tag = tag.lower()
-        if pieces and (tag in BLOCKS or tag in BREAKS):
+        if pieces and tag in _ENDS_TEXT:
             end_block()
-        if is_end:
-            in_link = in_link and tag != "a" and not n_open[tag]
+            link_chars = 0
+        if tag not in BLOCKS:
+            if tag == "a":
+                in_link = not is_end and "href" in unparsed.lower()
+            if tag and not is_end:
+                page.other_tags.append((tag, unparsed))
+                if tag in UNSHOWN and not unparsed.endswith("/"):
+                    at = _END_OF[tag].search(html, at).start()
+                    if tag == "title" and page.title is None:
+                        page.title = _single_spaced(_decoded(html[match.end() : at]))
+        elif is_end:
+            in_link = False
             while n_open[tag] and close() != tag:
                 continue
-        elif tag in BLOCKS:
+        else:
             while (inner := nodes[path[-1]].tag) == "p" or inner in ENDED_BY.get(tag, ()):
                 close()
             nodes.append(Node(tag, path[-1], unparsed))
             path.append(len(nodes) - 1)
             n_open[tag] += 1
-        elif tag:
-            page.other_tags.append((tag, unparsed))
-            in_link = "href" in unparsed.lower() if tag == "a" else in_link
-            if tag in UNSHOWN and not unparsed.endswith("/"):
-                at = _END_OF[tag].search(html, at).start()
-                if tag == "title" and page.title is None:
-                    page.title = " ".join(_decoded(html[match.end() : at]).split())
     pieces.append(_decoded(html[at:]))
     end_block()
     return page
 
 
+def _single_spaced(text: str) -> str:
+    """Most text has no white space but single spaces, and need not be split into words."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _decoded(text: str) -> str:
     """The text without references. One with more digits than any character has means U+FFFD."""
-    if "&#" in text:
-        text = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text)
-    return unescape(text)
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

@@ -5,7 +5,6 @@ streamed, so a task holds one batch of records and never a whole file.
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import zlib
@@ -36,14 +35,16 @@ class Record(NamedTuple):
         """The record as a gzip member of its own, with the ``Content-Length`` of its block."""
         fields = [field for field in self.headers if field[0].lower() != "content-length"]
         lines = ["WARC/1.1", *map(": ".join, fields), f"Content-Length: {len(self.block)}", "", ""]
-        head = "\r\n".join(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
+        if not "".join(lines).isprintable():
+            lines = [line.replace("\r", "%0D").replace("\n", "%0A") for line in lines]
+        head = "\r\n".join(lines)
         return zlib.compress(head.encode() + self.block + b"\r\n\r\n", level, wbits=31)
 
 
 def header(name: str) -> Column:
     """The first value of a header, whatever the case of its name, or null."""
-    found = F.filter("headers", lambda field: F.lower(field["name"]) == name.lower())
-    return F.get(found, 0)["value"]
+    names = F.transform("headers.name", lambda each: F.lower(each))
+    return F.get("headers.value", F.array_position(names, name.lower()) - 1)
 
 
 def by_name(headers: Headers) -> dict[str, str]:
@@ -100,12 +101,12 @@ def write_records(records: DataFrame, folder: str) -> None:
 def records_in(path: str) -> Iterator[Record]:
     """Stream one file's records."""
     with files.open_to_read(path) as file:
-        stream = io.BufferedReader(file, 2**20)
-        if stream.peek(2).startswith(GZIP_MAGIC):
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**16)
+        is_packed = file.read_at(2, 0) == GZIP_MAGIC
+        file.seek(0)
+        plain = pa.CompressedInputStream(file, "gzip") if is_packed else file
         try:
-            yield from _parse(stream)
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            yield from _parse(io.BufferedReader(plain, 2**20))
+        except (ValueError, OSError) as error:
             raise ValueError(f"{path} is damaged: {error}") from error
 
 
