@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.corpus import texts_of
 from tillworks.llm.encoding import encoder_for, share_tokenizer
 from tillworks.llm.tasks import Batches, binary_values, flat_bytes, map_batches, slices
+from tillworks.operators.frames import explode_range
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import balanced_blocks, with_preceding
 from tillworks.sources.scratch import materialize
@@ -38,17 +39,15 @@ def pack(
     apart. Other columns are ignored, and no rows give no pieces.
     """
     encoded = materialize(_encode(docs, tokenizer, end_id, seed))
-    identity = ["doc_id", "fingerprint"]
-    counted = encoded.groupBy(*identity, "curve_key", "doc_tokens").count()
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    order = ["copy", "curve_key", *identity]
+    order = ["copy", "curve_key", "doc_id", "fingerprint"]
+    distinct = encoded.groupBy(*order[1:], "doc_tokens").agg(
+        F.min("row").alias("row"), F.count("*").alias("n_copies")
+    )
+    copies = explode_range(distinct, F.lit(0), F.col("n_copies") - 1, "copy")
     sums = {"position": F.col("doc_tokens")}
     placed = with_preceding(balanced_blocks(copies, order), [], order, sums=sums)
-    stream = lookup(
-        placed.select(*identity, "copy", "doc_tokens", "position"),
-        encoded.select(*identity, "ids").dropDuplicates(identity),
-        identity,
-    )
+    # Only short rows have been sorted. The ids move once, to meet their positions.
+    stream = lookup(placed, encoded.select("row", "ids"), ["row"])
     return map_batches(
         stream,
         lambda batches: _cut(batches, sequence_length),
@@ -58,7 +57,7 @@ def pack(
 
 
 def sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
-    """Per ``sequence_id`` its ``ids``, its ``n_tokens`` and its pieces' ``doc_ids`` and ``offsets``.
+    """Per ``sequence_id`` its ``ids``, ``n_tokens`` and its pieces' ``doc_ids`` and ``offsets``.
 
     A short sequence is filled up with ``pad_id``, unless its length is a power of two.
     """
@@ -92,7 +91,8 @@ def project(ids: np.ndarray, offsets: np.ndarray, seed: int) -> np.ndarray:
     vectors = np.floor(16 * np.sqrt(counts))
     scores = vectors @ np.transpose(signs) / np.linalg.norm(vectors, axis=1, keepdims=True)
     # The scores are about standard normal, which this spreads evenly enough over the grid.
-    return ((2**BITS_PER_DIMENSION - 1) * (1 + scores / np.sqrt(1 + scores**2)) / 2).astype(np.int64)
+    shares = (1 + scores / np.sqrt(1 + scores**2)) / 2
+    return (shares * (2**BITS_PER_DIMENSION - 1)).astype(np.int64)
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -124,7 +124,8 @@ def _encode(docs: DataFrame, tokenizer: str, end_id: int, seed: int) -> DataFram
             yield [batch["doc_id"], prints, keys, np.diff(offsets), binary_values(ids, offsets)]
 
     schema = "doc_id bigint, fingerprint bigint, curve_key bigint, doc_tokens bigint, ids binary"
-    return map_batches(texts_of(docs), encode, schema)
+    encoded = map_batches(texts_of(docs), encode, schema)
+    return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
 def _cut(batches: Batches, sequence_length: int) -> Iterator[list]:
