@@ -34,6 +34,30 @@ def test_ties_repeats_and_uneven_vectors_rank_as_by_brute_force(spark):
     assert_rows(search(spark, records), brute_force(usable))
 
 
+def test_distant_clusters_never_meet_and_lose_no_neighbour(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    centres = np.vstack([np.eye(4), -np.eye(4)])
+    points = centres[np.arange(320) % 8] + draw.normal(0, 0.02, (320, 4))
+    records = list(enumerate(points.tolist()))
+    cells_in_reach, counts = pivot_search.cells_in_reach, []
+
+    def counted(*arguments):
+        counts.append((cells := cells_in_reach(*arguments)).count())
+        return cells
+
+    monkeypatch.setattr(pivot_search, "cells_in_reach", counted)
+    assert_rows(search(spark, records), brute_force(records))
+    n_cells = (64 // 4) * (320 // 16)
+    assert counts[0] < n_cells / 2
+
+
+def test_a_crowd_of_copies_ranks_as_by_brute_force(spark):
+    draw = np.random.default_rng(4)
+    records = [(at, draw.uniform(-1, 1, 3).tolist()) for at in range(40, 90)]
+    records += [(at, [1.0, 1.0, 1.0]) for at in [*range(40), 0]]
+    assert_rows(search(spark, records), brute_force(records))
+
+
 def test_few_vectors_give_few_neighbours(spark):
     assert rows(search(spark, [])) == []
     assert rows(search(spark, [(0, [1.0]), (1, [-0.5])])) == [(0, 1, 1, -256 * 128)]

@@ -5,8 +5,11 @@ at least as far apart as their distances to any pivot differ, and since
 ``2 q·x = |q|² + |x|² - |q - x|²`` that bounds their score from above. A query scores candidates
 from the highest bound down, and stops once no bound reaches its k-th score.
 
-Queries and candidates meet in blocks of a fixed size. How much is eliminated depends on the data:
-most candidates if the vectors lie near a few dimensions, and none if they fill many.
+Queries and candidates are sorted by their nearest pivots and cut into blocks of a fixed size. A
+query first searches the block that it lies in, which gives a floor for its k-th score. Two other
+blocks meet only if their ranges of distances leave room for a score that reaches such a floor.
+How much is eliminated depends on the data: most candidates if the vectors lie in clusters or near a
+few dimensions, and none if they fill many evenly.
 """
 
 from collections.abc import Iterator
@@ -17,13 +20,18 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import training_sample
-from tillworks.llm.tasks import Batches, binary_values, flat_bytes, map_batches, spread
+from tillworks.llm.tasks import Batches, map_batches, spread
+from tillworks.operators.running import balanced_blocks, with_preceding
 from tillworks.sources.scratch import Scratch
 
 # The pivots are chosen among this many vectors.
 PIVOT_SAMPLE = 1024
 # Bounds are loosened by this share of the distances involved, far more than rounding can cost.
 SLACK = 1e-6
+# Vectors that agree in this many nearest pivots share a region.
+REGION_PIVOTS = 8
+# The floor of a query that has not yet seen k candidates.
+NO_FLOOR = -(2**63)
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -55,41 +63,64 @@ def top_k(
     """
     rows = vectors.where(F.isnotnull("vec_id")).select("vec_id", "vector", is_query.alias("asks"))
     sample = training_sample(rows, PIVOT_SAMPLE).toArrow()["vector"].combine_chunks()
-    table, seen = Scratch(rows.sparkSession).keep_measured(
-        _pivot_table(rows, choose_pivots(_matrix(sample), n_pivots)),
-        n_rows=F.count("*"),
-        n_queries=F.count_if("asks"),
-    )
-    n_query_blocks = seen["n_queries"] // query_block + 1
-    n_candidate_blocks = seen["n_rows"] // candidate_block + 1
+    scratch, pivots = Scratch(rows.sparkSession), choose_pivots(_matrix(sample), n_pivots)
+    table = scratch.keep(_pivot_table(rows, pivots))
+    placed = scratch.keep(_in_blocks(table, k, query_block, candidate_block))
+    queries, candidates = placed.where("asks"), placed.where("NOT asks").drop("across")
+
+    nearby = scratch.keep(_search(queries.withColumn("floor", F.lit(NO_FLOOR)), candidates, k))
+    floors = nearby.groupBy("row").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    floor = F.coalesce("floor", F.lit(NO_FLOOR))
+    queries = scratch.keep(queries.join(floors, "row", "left").withColumn("floor", floor))
+    cells = scratch.keep(cells_in_reach(queries, candidates, len(pivots)))
+    visitors = queries.withColumnRenamed("down", "home").join(cells, "across").where("down != home")
+
+    found = nearby.union(_search(visitors, candidates, k))
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def own(n_blocks: int) -> Column:
-        return F.pmod(F.hash("row"), F.lit(n_blocks))
 
-    def every(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+def cells_in_reach(queries: DataFrame, candidates: DataFrame, n_pivots: int) -> DataFrame:
+    """The pairs of a query block ``across`` and a candidate block ``down`` that may hold a result.
 
-    def in_cells(side: DataFrame, across: Column, down: Column) -> GroupedData:
-        placed = side.select(across.alias("across"), down.alias("down"), F.struct("*").alias("of"))
-        return spread(placed, "across", "down").groupBy("across", "down")
-
-    queries = in_cells(table.where("asks"), own(n_query_blocks), every(n_candidate_blocks))
-    candidates = in_cells(table, every(n_query_blocks), own(n_candidate_blocks))
-    found = queries.cogroup(candidates).applyInArrow(
-        lambda asking, offered: _search_cell(asking, offered, k),
-        "row bigint, query_id bigint, vec_id bigint, score bigint",
+    Both sides have ``distances`` to the pivots, of which the first is the origin. Queries have a
+    ``floor`` that a score must reach.
+    """
+    each = [F.col("distances")[at].cast("double") for at in range(n_pivots)]
+    ranges = F.array(*(F.struct(F.min(to).alias("low"), F.max(to).alias("high")) for to in each))
+    square = (1 + SLACK) * each[0] ** 2
+    asking = queries.groupBy("across").agg(
+        ranges.alias("ours"), F.max(square - 2.0 * F.col("floor")).alias("room")
+    )
+    offered = candidates.groupBy("down").agg(ranges.alias("theirs"), F.max(square).alias("square"))
+
+    def gap(ours: Column, theirs: Column) -> Column:
+        apart = F.greatest(ours["low"] - theirs["high"], theirs["low"] - ours["high"])
+        return F.greatest(apart - SLACK * (ours["high"] + theirs["high"]), F.lit(0.0))
+
+    last_block = candidates.agg(F.max("down")).first()[0] or 0
+    return (
+        asking.withColumn("down", F.explode(F.sequence(F.lit(0), F.lit(last_block))))
+        .join(offered, "down")
+        .where(F.array_max(F.zip_with("ours", "theirs", gap)) ** 2 <= F.expr("room + square"))
+        .select("across", F.col("down").cast("bigint"))
     )
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """The origin, and then always the vector that is farthest from all pivots so far."""
+    """The origin, and then always the vector that is farthest from all pivots so far.
+
+    They are returned as a tour from the origin to the nearest one left, and so on. A block that
+    spans the regions of two consecutive pivots thus still covers little space.
+    """
     pivots, nearest = [np.zeros(sample.shape[1], np.int64)], np.full(len(sample), np.inf)
     for _ in range(min(n_pivots - 1, len(sample))):
         nearest = np.minimum(nearest, np.linalg.norm(sample - pivots[-1], axis=1))
         pivots.append(sample[nearest.argmax()])
-    return np.array(pivots)
+    tour = [pivots.pop(0)]
+    while pivots:
+        tour.append(pivots.pop(np.linalg.norm(np.array(pivots) - tour[-1], axis=1).argmin()))
+    return np.array(tour)
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -113,9 +144,14 @@ class Candidates:
         self._squares = np.square(vectors, dtype=np.float64).sum(axis=1)
 
     def best(
-        self, query: np.ndarray, distances: np.ndarray, allowed: np.ndarray, k: int
+        self,
+        query: np.ndarray,
+        distances: np.ndarray,
+        allowed: np.ndarray,
+        k: int,
+        floor: int = NO_FLOOR,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best of the allowed candidates."""
+        """The ids and scores of the ``k`` best of the allowed candidates that reach the floor."""
         apart = np.zeros(len(self.ids), np.float32)
         for own, others in zip(distances, self._by_pivot, strict=True):
             np.maximum(apart, np.abs(others - own), out=apart)
@@ -123,34 +159,72 @@ class Candidates:
         squares = self._squares + np.square(query, dtype=np.float64).sum()
         bounds = ((1 + SLACK) * squares - apart**2) / 2
 
-        waiting = np.argsort(-bounds)
-        waiting, ids, scores, step = waiting[allowed[waiting]], self.ids[:0], self.ids[:0], 4 * k
+        waiting = np.flatnonzero(allowed & (bounds >= floor))
+        waiting = waiting[np.argsort(-bounds[waiting])]
+        ids, scores, step = self.ids[:0], self.ids[:0], 4 * k
         while len(waiting):
             scored, waiting = waiting[:step], waiting[step:]
             ids = np.append(ids, self.ids[scored])
             scores = np.append(scores, self.vectors[scored] @ query)
             if len(scores) >= k:
-                threshold = np.partition(scores, -k)[-k]
-                ids, scores = ids[scores >= threshold], scores[scores >= threshold]
-                waiting = waiting[bounds[waiting] >= threshold]
+                floor = max(floor, np.partition(scores, -k)[-k])
+            ids, scores = ids[scores >= floor], scores[scores >= floor]
+            waiting = waiting[bounds[waiting] >= floor]
             self.n_scored, step = self.n_scored + len(scored), 4 * step
         winners = np.lexsort((ids, -scores))[:k]
         return ids[winners], scores[winners]
 
 
 def _pivot_table(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """The rows with their ``distances``, and a ``row`` number that holds once they are stored."""
+    """The rows with ``distances``, ``region`` and a ``row`` number that holds once it is stored."""
 
     def measure(batches: Batches) -> Iterator[list]:
         for batch in batches:
             distances = pivot_distances(_matrix(batch["vector"], pivots.shape[1]), pivots)
-            offsets = np.arange(len(batch) + 1) * len(pivots)
-            yield [*batch.columns, binary_values(distances.ravel(), offsets)]
+            nearest = np.argsort(distances, axis=1, kind="stable")[:, :REGION_PIVOTS]
+            yield [*batch.columns, _lists(distances), _lists(nearest.astype(np.int16))]
 
-    schema = "vec_id bigint, vector array<bigint>, asks boolean, distances binary"
+    schema = (
+        "vec_id bigint, vector array<bigint>, asks boolean, "
+        "distances array<float>, region array<smallint>"
+    )
     return map_batches(rows, measure, schema).withColumn("row", F.monotonically_increasing_id())
 
 
+def _in_blocks(table: DataFrame, k: int, query_block: int, candidate_block: int) -> DataFrame:
+    """A row that ``asks`` per query and one that does not per candidate, with their blocks.
+
+    Of the copies of one vector only the first ``k + 1`` can be anyone's result, since ties go by id
+    and just one of them can be the query itself. Spark applies that limit before the shuffle too.
+    """
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id", "row"))
+    contenders = table.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    both = table.where("asks").union(contenders.withColumn("asks", F.lit(False)))
+    order, asks = ["region", "row", "asks"], F.col("asks").cast("int")
+    sums = {"n_queries": asks, "n_candidates": 1 - asks}
+    return with_preceding(balanced_blocks(both, order), [], order, sums=sums).select(
+        *table.drop("region").columns,
+        F.floor(F.col("n_queries") / query_block).alias("across"),
+        F.floor(F.col("n_candidates") / candidate_block).alias("down"),
+    )
+
+
+def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best within the block ``down``, which is sent once per query block."""
+
+    def in_cells(side: DataFrame) -> GroupedData:
+        # Both sides stem from one table, so Spark needs new columns to tell their keys apart.
+        keys = (F.col(name).alias(name) for name in ("across", "down"))
+        placed = side.select(*keys, F.struct("*").alias("of"))
+        return spread(placed, "across", "down").groupBy("across", "down")
+
+    offered = candidates.join(queries.select("across", "down").distinct(), "down")
+    return in_cells(queries).cogroup(in_cells(offered)).applyInArrow(
+        lambda asking, block: _search_cell(asking, block, k),
+        "row bigint, query_id bigint, vec_id bigint, score bigint",
+    )
+
+
 def _search_cell(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best candidates within one pair of blocks."""
     found = []
@@ -158,16 +232,16 @@ def _search_cell(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
         sides = [side["of"].combine_chunks() for side in (asking, offered)]
         width = max(side.field("vector").value_lengths().to_numpy().max() for side in sides)
         queries, (rows, *block) = (_unpack(side, width) for side in sides)
-        candidates = Candidates(*block)
-        for row, query_id, vector, distances in zip(*queries, strict=True):
-            best = candidates.best(vector, distances, rows != row, k)
+        candidates, floors = Candidates(*block), sides[0].field("floor").to_numpy()
+        for row, query_id, vector, distances, floor in zip(*queries, floors, strict=True):
+            best = candidates.best(vector, distances, rows != row, k, floor)
             found += [(row, query_id, *hit) for hit in zip(*best, strict=True)]
     columns = np.array(found, np.int64).reshape(-1, 4).T
     return pa.table(list(columns), names=["row", "query_id", "vec_id", "score"])
 
 
 def _unpack(side: pa.StructArray, width: int) -> tuple[np.ndarray, ...]:
-    distances = flat_bytes(side.field("distances"))[0].view(np.float32).reshape(len(side), -1)
+    distances = side.field("distances").flatten().to_numpy().reshape(len(side), -1)
     rows, ids = side.field("row").to_numpy(), side.field("vec_id").to_numpy()
     return rows, ids, _matrix(side.field("vector"), width), distances
 
@@ -177,3 +251,8 @@ def _matrix(vectors: pa.ListArray, min_width: int = 0) -> np.ndarray:
     matrix = np.zeros((len(vectors), lengths.max(initial=min_width)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
