@@ -57,6 +57,41 @@ def test_upserts_replace_add_and_clear_keys(spark, pairs, tmp_path, max_changes)
     assert_rows(table.read(), [(1, "c"), (None, "c"), (3, "d"), (4, "d")])
 
 
+def folder_names(table):
+    return sorted(path.name for path in Path(table.path).iterdir())
+
+
+def test_a_writer_drops_its_own_old_versions_and_no_others(spark, pairs, tmp_path):
+    Table(spark, str(tmp_path)).replace(pairs((0, "earlier run")))
+    table = Table(spark, str(tmp_path), history=1)
+    written = [table.replace(pairs((key, "a"))) for key in range(1, 5)]
+    assert folder_names(table) == ["00000001-full", "00000004-full", "00000005-full"]
+    assert_rows(written[-2], [(3, "a")])
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(failing(pairs((5, "a"))))
+    table.drop_superseded()
+    assert [Path(path).name for path in table.superseded()] == ["00000001-full"]
+    assert_rows(table.read(), [(4, "a")])
+
+
+def test_dropping_old_versions_loses_no_upsert(spark, pairs, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["k"]).upsert(pairs((0, "a")), 0)
+    table = KeyedTable(spark, str(tmp_path), ["k"], max_changes=2, history=0)
+    for key in (1, 2, 3, 3, 4, 5):
+        table.upsert(pairs((key, "a")), key)
+        assert_rows(table.read(), [(each, "a") for each in range(key + 1)])
+    kept = ["00000001-full-batch0", "00000007-full", "00000008-changes-batch5"]
+    assert folder_names(table) == kept
+
+
+def test_the_newest_version_is_found_among_many_folders(spark, pairs, tmp_path):
+    for name in [*(f"{number:08d}-full" for number in range(1, 300)), "notes", "_hidden"]:
+        (tmp_path / name).mkdir()
+    Table(spark, str(tmp_path)).replace(pairs((1, "a")))
+    assert (tmp_path / "00000300-full/_SUCCESS").exists()
+    assert_rows(Table(spark, str(tmp_path)).read(), [(1, "a")])
+
+
 def test_scratch_results_live_in_the_shared_folder_until_the_block_ends(spark, pairs):
     with Scratch(spark) as scratch:
         assert_rows(scratch.keep(pairs((1, "a"))), [(1, "a")])

@@ -4,7 +4,7 @@ PySpark has no API for these, so this module asks the session's JVM. Every name
 one call, and a table can have a million files, so listings are walked only as far as needed.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides. A missing folder has none."""
-    return sorted(_visible_names(spark, path))
+    return sorted(_visible_names(_statuses(spark, path)))
+
+
+def children_backwards(spark: SparkSession, path: str) -> Iterator[str]:
+    """The `children` from the last to the first, each fetched only once it is asked for."""
+    statuses = _statuses(spark, path)
+    statuses.sort()
+    return _visible_names(reversed(statuses))
 
 
 def is_empty(spark: SparkSession, path: str) -> bool:
     """Whether a folder has no `children`."""
-    return not any(_visible_names(spark, path))
+    return not any(_visible_names(_statuses(spark, path)))
 
 
 def file_lengths(spark: SparkSession, paths: Collection[str]) -> DataFrame:
@@ -52,9 +59,16 @@ def reads_more_than(frame: DataFrame, limit: int) -> bool:
     return any(total > limit for total in accumulate(sizes, initial=0))
 
 
-def _visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+def _statuses(spark: SparkSession, path: str) -> list:
+    """A folder's entries as a list that stays in the JVM, also while it is sorted."""
     file_system, location = hadoop_path(spark, path)
-    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    if not file_system.exists(location):
+        return []
+    iterators = spark._jvm.org.apache.hadoop.util.functional.RemoteIterators
+    return iterators.toList(file_system.listStatusIterator(location))
+
+
+def _visible_names(statuses: Iterable) -> Iterator[str]:
     names = (status.getPath().getName() for status in statuses)
     return (name for name in names if not name.startswith(("_", ".")))
 

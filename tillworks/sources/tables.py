@@ -7,8 +7,9 @@ folder instead, and counts only once Spark has put its ``_SUCCESS`` marker there
     silver/orders/00000008-changes/         rows added or replaced since
     silver/orders/00000009-changes-batch4/  the same, written by micro-batch 4 of a stream
 
-A table takes one writer at a time. Nothing is deleted, so a frame from `Table.read` keeps showing
-the rows of that moment; `Table.superseded` lists what a retention job may remove.
+A table takes one writer at a time. By default nothing is deleted, so a frame from `Table.read`
+keeps showing the rows of that moment. A writer that runs for long can drop its own old versions.
+It never touches those of other runs, which `Table.superseded` lists for a retention job.
 """
 
 import re
@@ -64,6 +65,7 @@ class Table:
     Writes take the id of the micro-batch that they belong to, if any. A batch that the table
     already holds is not written again, which makes a stream's replay after a stop harmless.
     A partitioned table needs a declared ``schema``, because it has no files while it is empty.
+    With a ``history``, each write ends with `drop_superseded`, keeping that many full versions.
     """
 
     def __init__(
@@ -74,13 +76,16 @@ class Table:
         *,
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
+        history: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.history = history
         self._last_written: dict[str, StructType] = {}
+        self._own: list[_Version] = []
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -102,19 +107,34 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders from before the last full write, which new readers no longer open."""
         oldest_needed = self._current()[0].number
-        return [version.path for version in self._listed() if version.number < oldest_needed]
+        return sorted(version.path for version in self._listed() if version.number < oldest_needed)
+
+    def drop_superseded(self, keep: int = 0) -> None:
+        """Delete those of the `superseded` folders that this very object has written.
+
+        The newest ``keep`` full ones stay with their changes, for readers that are still at work.
+        """
+        if keep < 0:
+            raise ValueError(f"Cannot keep {keep} versions")
+        needed = [version.number for version in self._own if version.is_full][-1 - keep :]
+        while len(needed) > keep and self._own[0].number < needed[0]:
+            file_system, location = folders.hadoop_path(self.spark, self._own.pop(0).path)
+            file_system.delete(location, True)
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> DataFrame:
         if stored := self._written_by(batch_id):
             # A stream saves a batch's state only while the batch's rows are being computed.
             rows.write.format("noop").mode("append").save()
             return self._scan(stored.path)
-        number = max((version.number for version in self._listed()), default=0) + 1
+        number = next((version.number for version in self._listed()), 0) + 1
         batch = "" if batch_id is None else f"-batch{batch_id}"
         path = f"{self.path}/{number:08d}-{kind}{batch}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, self.file_format, partitionBy=self.partition_by or None)
         self._last_written = {path: rows.schema}
+        self._own.append(_Version(path, number, kind == "full", batch_id))
+        if self.history is not None:
+            self.drop_superseded(self.history)
         return self._scan(path)
 
     def _written_by(self, batch_id: int | None) -> _Version | None:
@@ -133,9 +153,10 @@ class Table:
         schema = self._last_written.get(path, self.schema)
         return self.spark.read.load(path, self.file_format, schema)
 
-    def _listed(self) -> list[_Version]:
-        names = map(_VERSION_NAME.fullmatch, folders.children(self.spark, self.path))
-        return [
+    def _listed(self) -> Iterator[_Version]:
+        """All versions, finished or not, newest first."""
+        names = map(_VERSION_NAME.fullmatch, folders.children_backwards(self.spark, self.path))
+        return (
             _Version(
                 path=f"{self.path}/{name[0]}",
                 number=int(name[1]),
@@ -144,11 +165,11 @@ class Table:
             )
             for name in names
             if name
-        ]
+        )
 
     def _committed(self) -> Iterator[_Version]:
         """The finished versions, newest first."""
-        for version in reversed(self._listed()):
+        for version in self._listed():
             if folders.exists(self.spark, f"{version.path}/_SUCCESS"):
                 yield version
 

@@ -18,7 +18,6 @@ from tillworks.operators.frames import every_day
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.timelines import SLOT, bursts, stitch_sessions, within_reach
-from tillworks.sources.tables import KeyedTable, Table
 from tillworks.streaming.job import StreamJob, cached, with_event_time
 
 
@@ -27,7 +26,7 @@ class CheckoutGate(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.totals = Table(spark, f"{self.folder}/checkout_totals")
+        self.totals = self.own_table("checkout_totals")
 
     def writer(self, checkouts: DataFrame) -> DataStreamWriter:
         totals = gate.checkout_totals(checkouts)
@@ -44,7 +43,7 @@ class HourlyLogins(StreamJob):
     def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
         super().__init__(spark, root)
         self.lateness = lateness
-        self.hours = Table(spark, f"{self.folder}/hourly_logins")
+        self.hours = self.own_table("hourly_logins")
 
     def writer(self, logins: DataFrame) -> DataStreamWriter:
         """Pass on the records that no earlier batch held, which their batch times tell.
@@ -92,7 +91,7 @@ class TrendingProducts(StreamJob):
         super().__init__(spark, root)
         self.lateness = lateness
         self.k = k
-        self.leaders = Table(spark, f"{self.folder}/trending_products")
+        self.leaders = self.own_table("trending_products")
 
     def writer(self, views: DataFrame) -> DataStreamWriter:
         known = views.where(all_present("view_time", "product_id"))
@@ -176,7 +175,7 @@ class ViewSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap: int = SESSION_GAP):
         super().__init__(spark, root)
         self.gap = gap
-        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", ["user_id", "session_start"])
+        self.sessions = self.own_keyed_table("sessions", ["user_id", "session_start"])
 
     def writer(self, views: DataFrame) -> DataStreamWriter:
         needed = views.select("user_id", "view_time", "added_to_cart", "time_on_page")

@@ -1,7 +1,7 @@
 """What all streaming jobs share: saved progress, state on disk, and a result read from storage."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.functions.times import to_instant
+from tillworks.sources.tables import KeyedTable, Table
 
 # State can span all history, so it must live on disk, and a batch must save only what it changed.
 STATE_SETTINGS = {
@@ -26,8 +27,13 @@ class StreamJob(ABC):
     A job that is started on the root of an earlier one goes on where that one stopped. Spark
     then repeats the unfinished batch. Its file sink skips a batch that it already holds, and so
     does a `Table` that is given the batch's id.
+
+    Attributes:
+        HISTORY: how many superseded full versions of a table a running job leaves to its readers.
     """
 
+    HISTORY = 10
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = f"{root}/{type(self).__name__}"
@@ -40,6 +46,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has made of its input so far, read from storage."""
 
+    def own_table(self, name: str) -> Table:
+        """A table in the job's folder that every batch replaces."""
+        return Table(self.spark, f"{self.folder}/{name}", history=self.HISTORY)
+
+    def own_keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A table in the job's folder that every batch updates by key."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, history=self.HISTORY)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start a batch at an interval such as ``"1 minute"``, or without one run to the end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -11,7 +11,6 @@ from tillworks.operators.merging import superseding
 from tillworks.retail import ledger
 from tillworks.retail.cleaning import audit_stamp, conform
 from tillworks.retail.silver import Dimensions
-from tillworks.sources.tables import KeyedTable, Table
 from tillworks.streaming.job import StreamJob, cached
 from tillworks.uploads import parsing
 
@@ -75,8 +74,8 @@ class DailySales(StreamJob):
     def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions):
         super().__init__(spark, root)
         self.dimensions = dimensions
-        self.orders = KeyedTable(spark, f"{self.folder}/orders", [ORDERS.key])
-        self.days = Table(spark, f"{self.folder}/daily_sales")
+        self.orders = self.own_keyed_table("orders", [ORDERS.key])
+        self.days = self.own_table("daily_sales")
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         typed = conform(orders.select(*ORDERS.columns), ORDERS)
@@ -107,7 +106,7 @@ class PaymentStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = KeyedTable(spark, f"{self.folder}/current_payments", ["order_id"])
+        self.table = self.own_keyed_table("current_payments", ["order_id"])
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
         newest_first = {"age": -F.unix_date("payment_date"), "id_age": F.bitwise_not("payment_id")}
