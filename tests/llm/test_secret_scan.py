@@ -31,7 +31,7 @@ HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 
 def plain_spans(text):
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, min_length) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= min_length
@@ -59,6 +59,16 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, model):
     assert [base_spans(spans) for _, spans in sorted(rows(found))] == list(map(plain_spans, texts))
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_redacted(spark, model):
+    spans = secret_scan.find_spans("text", model)
+    docs = documents(spark, [(1, f'😀 token = "{HEX}"')])
+    described, clean = docs.select(
+        secret_scan.describe(spans), secret_scan.redact(F.col("text"), spans)
+    ).first()
+    assert base_spans(described) == ["assign:2:43", "hex:11:43"]
+    assert clean == '😀 token = "[SECRET]"'
+
+
 def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
     draw, alphanumeric = random.Random(4), string.ascii_letters + string.digits
     alphabets = [alphanumeric, alphanumeric + "+/", alphanumeric[26:], "0123456789ABCDEF"]

@@ -83,8 +83,9 @@ def labelled_samples(docs: DataFrame, n_documents: int = 400, per_document: int
 
 
 def find_spans(text: Column | str, model: RandomnessModel, min_evidence: float = 10.0) -> Column:
-    """The secrets of a whole text, as an array of ``kind``, ``start`` and ``end``.
+    """The secrets of a whole text, as an array of ``kind``, ``start``, ``end`` and ``secret_at``.
 
+    A span is a whole match, so an assignment starts at its keyword and its value at ``secret_at``.
     Positions count code points from 0, the end excluded. Each kind's matches are leftmost and do
     not overlap, but kinds may overlap each other. Spans come by start, then in the order of the
     rules. A token is of the kind ``random`` if the model has ``min_evidence`` nats for that.
@@ -105,7 +106,7 @@ def find_spans(text: Column | str, model: RandomnessModel, min_evidence: float =
 
 
 def redact(text: Column, spans: Column, placeholder: str = "[SECRET]") -> Column:
-    """The text with each stretch of touching spans replaced. Without spans it stays, even null."""
+    """The text with each stretch of touching secrets replaced. Without any it stays, even null."""
 
     def rebuilt(found: Column, utf32: Column) -> Column:
         def between(end: Column, start: Column) -> Column:
@@ -117,7 +118,7 @@ def redact(text: Column, spans: Column, placeholder: str = "[SECRET]") -> Column
         # With starts and ends each sorted, text is uncovered just where an end precedes the next
         # start. The other pairs give null, which joining skips.
         ends = F.array_prepend(F.sort_array(found["end"]), 0)
-        starts = F.array_append(found["start"], F.length(text))
+        starts = F.array_append(F.sort_array(found["secret_at"]), F.length(text))
         return F.array_join(F.zip_with(ends, starts, between), placeholder)
 
     def if_any(found: Column) -> Column:
@@ -137,19 +138,28 @@ def describe(spans: Column) -> Column:
 def _spans(text: Column, rule: Rule, rank: int, accepts: Callable[[Column], Column]) -> Column:
     """One rule's spans. Their places follow from the lengths of its matches and of the gaps."""
     pattern = F.lit(rule.pattern)
-    steps = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
-    )
 
-    def span(secret: Column, end: Column) -> Column:
-        start, kind = (end - F.length(secret)).alias("start"), F.lit(rule.kind).alias("kind")
-        return F.struct(start, F.lit(rank).alias("rank"), end.alias("end"), kind)
+    def place(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+
+    def places(matches: Column) -> Column:
+        gaps = F.split(text, pattern)
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        ends = F.slice(scan(steps, F.lit(0), lambda at, step: at + step), 2, F.size(matches))
+        return F.zip_with(matches, ends, place)
+
+    def span(secret: Column, match: Column) -> Column:
+        return F.struct(
+            match["start"].alias("start"),
+            F.lit(rank).alias("rank"),
+            match["end"].alias("end"),
+            F.lit(rule.kind).alias("kind"),
+            (match["end"] - F.length(secret)).alias("secret_at"),
+        )
 
     def located(secrets: Column) -> Column:
-        ends = F.slice(scan(steps, F.lit(0), lambda at, step: at + step), 2, F.size(secrets))
-        spans = F.filter(F.zip_with(secrets, ends, span), lambda each: each["start"].isNotNull())
+        matches = let(F.regexp_extract_all(text, pattern, 0), places)
+        spans = F.filter(F.zip_with(secrets, matches, span), lambda at: at["secret_at"].isNotNull())
         return F.when(F.exists(secrets, lambda each: each.isNotNull()), spans).otherwise(F.array())
 
     candidates = F.regexp_extract_all(text, pattern, rule.group)
