@@ -1,5 +1,6 @@
 """A feed service that lives inside ``urllib``, so that the tests need no network."""
 
+import http.client
 import io
 import json
 import urllib.request
@@ -7,6 +8,7 @@ import urllib.response
 import uuid
 from collections.abc import Sequence
 from pathlib import Path
+from types import SimpleNamespace
 
 
 def opener(log_folder: Path, statuses: Sequence[int | None] = ()):
@@ -40,5 +42,22 @@ def opener(log_folder: Path, statuses: Sequence[int | None] = ()):
     return lambda: urllib.request.build_opener(urllib.request.ProxyHandler({}), Service)
 
 
+def answering(body: bytes, n_cut_off: int = 0):
+    """A maker of openers that always answer ``body``, but at first hang up halfway through it."""
+
+    class Service(urllib.request.HTTPHandler):
+        n_answers = 0
+
+        def http_open(self, request):
+            self.n_answers += 1
+            sent = body[: len(body) // 2] if self.n_answers <= n_cut_off else body
+            wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(body) + sent)
+            response = http.client.HTTPResponse(SimpleNamespace(makefile=lambda _: wire))
+            response.begin()
+            return response
+
+    return lambda: urllib.request.build_opener(urllib.request.ProxyHandler({}), Service)
+
+
 def requests_in(log_folder: Path) -> list[dict]:
     return [json.loads(file.read_text()) for file in sorted(log_folder.glob("*.log"))]

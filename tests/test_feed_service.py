@@ -1,5 +1,6 @@
 """The feed source over HTTP."""
 
+import json
 from datetime import date
 
 import pytest
@@ -50,6 +51,37 @@ def test_a_refusal_is_not_retried_and_fails_the_read(spark, tmp_path):
     assert len(stand_in.requests_in(tmp_path)) == 1
 
 
+def source_of(spark, body: str, n_cut_off: int = 0) -> FeedSource:
+    opener = stand_in.answering(body.encode(), n_cut_off)
+    return FeedSource(HttpTransport(spark, "http://feeds.invalid", retry_wait=0, opener=opener))
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_long_answer_is_stored_in_short_pieces_that_hold_each_record_once(spark, indent):
+    # These ids are made up for the test, to look like the ends of records and strings.
+    users = [f"{n}{odd}" for n in range(1500) for odd in ('"},{"', "},{", "\\", "]é😀[")]
+    records = [{"user_id": user, "more": [{}, {"a": [{}, {}]}]} for user in users]
+    source = source_of(spark, json.dumps(records, indent=indent, ensure_ascii=False))
+    bodies = rows(source.fetch(FIRST, FIRST, [LOGINS]).responses.select("body"))
+    assert max(len(body) for (body,) in bodies) < 20_000
+    assert_rows(source.read(LOGINS, FIRST, FIRST).select("user_id"), zip(users))
+
+
+def test_an_answer_that_breaks_off_is_fetched_again_and_none_of_it_counts(spark):
+    users = ["long" * 20_000, *map(str, range(9000))]
+    source = source_of(spark, json.dumps([{"user_id": user} for user in users]), n_cut_off=1)
+    logins = source.read(LOGINS, FIRST, FIRST).select("run_no", "user_id")
+    assert_rows(logins, [(2, user) for user in users])
+
+
+# These bodies are corrupted on purpose for the test.
+@pytest.mark.parametrize("layout", ["[@,]", "[@,,@]", "[@],[@]", "[@,1,@]", "[@"])
+def test_a_flaw_anywhere_in_a_long_answer_fails_it(spark, layout):
+    source = source_of(spark, layout.replace("@", ",".join(["{}"] * 20_000)))
+    with pytest.raises(FeedServiceError, match="broken body"):
+        source.read(LOGINS, FIRST, FIRST)
+
+
 def test_a_request_for_all_feeds_leaves_out_what_is_not_given(spark, tmp_path):
     service, request = transport(spark, tmp_path, 404), request_now(spark, FIRST, None, None)
     with pytest.raises(FeedServiceError):

@@ -5,10 +5,12 @@ import http.client
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,10 @@ from tillworks.sources.scratch import materialize
 
 _RESPONSE = "run_no int, http_status int, body string"
 
+# Spark reads stored rows thousands at a time, so a day's array is kept in pieces of this size.
+PIECE_BYTES = 16 * 1024
+_PIECES_PER_BATCH = 64
+
 
 def basic_authorization(user: str, password: str) -> str:
     """The value of the ``Authorization`` header for HTTP Basic authentication."""
@@ -56,12 +62,16 @@ class HttpTransport:
     def responses(
         self, feeds: Sequence[Feed], start: date, end: date, authorization: str | None
     ) -> DataFrame:
-        """Ask for each feed and day in a request of its own."""
+        """Ask for each feed and day in a request of its own.
+
+        A long array is never held whole. It is cut between records while it arrives, and becomes
+        several responses of one attempt.
+        """
         days = days_from(start, end)
         wanted = [(feed.name, feed.endpoint, day) for feed in feeds for day in days]
         requests = small_frame(self.spark, wanted, "feed string, endpoint string, ds date")
         payload = _payload(start_date=F.col("ds"), end_date=F.col("ds"), limit=self.limit)
-        return self._send(requests, payload, authorization)
+        return self._send(requests, payload, authorization, in_pieces=True)
 
     def envelopes(self, requests: DataFrame, authorization: str | None) -> DataFrame:
         """Add to each ``start_date, end_date, row_limit`` the ``body`` with all three feeds."""
@@ -69,28 +79,37 @@ class HttpTransport:
             start_date=F.col("start_date"), end_date=F.col("end_date"), limit=F.col("row_limit")
         )
         addressed = requests.withColumn("endpoint", F.lit(ALL_FEEDS_ENDPOINT))
-        responses = self._send(addressed, payload, authorization)
+        responses = self._send(addressed, payload, authorization, in_pieces=False)
         answers = responses.where(F.col("http_status") == 200)
         if unanswered := responses.where(F.col("run_no") == 1).count() - answers.count():
             raise FeedServiceError(f"{unanswered} requests for all feeds failed")
         return answers.drop("run_no", "http_status")
 
-    def _send(self, requests: DataFrame, payload: Column, authorization: str | None) -> DataFrame:
-        """One row per attempt: the request's columns, then ``run_no, http_status, body``."""
+    def _send(
+        self, requests: DataFrame, payload: Column, authorization: str | None, *, in_pieces: bool
+    ) -> DataFrame:
+        """Per attempt or piece: the request's columns, then ``run_no, http_status, body``."""
         schema = StructType([*requests.drop("endpoint").schema, *StructType.fromDDL(_RESPONSE)])
         arrow_schema = to_arrow_schema(schema)
-        make_opener, ask = self.opener, self._client(authorization)
+        read = _array_reader(PIECE_BYTES) if in_pieces else lambda response: [response.read()]
+        rows_per_batch = _PIECES_PER_BATCH if in_pieces else 1
+        make_opener, ask = self.opener, self._client(authorization, read)
 
         def send_all(batches):
             opener = make_opener()
-            for request in (row for batch in batches for row in batch.to_pylist()):
-                for response in ask(opener, request["endpoint"], request["payload"]):
-                    yield pa.RecordBatch.from_pylist([request | response], arrow_schema)
+            answered = (
+                request | response
+                for batch in batches
+                for request in batch.to_pylist()
+                for response in ask(opener, request["endpoint"], request["payload"])
+            )
+            for rows in batched(answered, rows_per_batch):
+                yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
         queued = requests.withColumn("payload", payload).repartition(self.connections)
         return materialize(queued.mapInArrow(send_all, schema))
 
-    def _client(self, authorization: str | None):
+    def _client(self, authorization: str | None, read: Callable):
         """A function from an opener, an endpoint and a payload to its responses.
 
         It closes over plain values only, so executors need neither the session nor this package.
@@ -98,31 +117,68 @@ class HttpTransport:
         base_url = self.base_url.rstrip("/")
         timeout, attempts, retry_wait = self.timeout, self.attempts, self.retry_wait
 
-        def post(opener, endpoint: str, payload: str) -> tuple[int | None, str | None]:
+        def post(opener, endpoint: str, payload: str) -> Iterator[tuple[int | None, str | None]]:
             headers = {"Content-Type": "application/json"}
             request = urllib.request.Request(f"{base_url}/{endpoint}", payload.encode(), headers)
             if authorization:
                 request.add_unredirected_header("Authorization", authorization)
             try:
                 with opener.open(request, timeout=timeout) as response:
-                    return response.status, response.read().decode(errors="replace")
+                    for body in read(response):
+                        yield response.status, body.decode(errors="replace")
             except urllib.error.HTTPError as refusal:
-                return refusal.code, None
+                yield refusal.code, None
             except (OSError, http.client.HTTPException):
-                return None, None
+                yield None, None
 
         def ask(opener, endpoint: str, payload: str):
             for run_no in range(1, attempts + 1):
                 if run_no > 1:
                     time.sleep(retry_wait)
-                status, body = post(opener, endpoint, payload)
-                yield {"run_no": run_no, "http_status": status, "body": body}
+                for status, body in post(opener, endpoint, payload):
+                    yield {"run_no": run_no, "http_status": status, "body": body}
                 if status is not None and status < 500:
                     return
 
         return ask
 
 
+def _array_reader(size: int) -> Callable:
+    """A function that reads a response's JSON array as shorter ones, of about ``size`` bytes.
+
+    It cuts only between two objects of the outermost array, and checks nothing: the pieces are all
+    well-formed just if the whole is. Being nested, it reaches executors without this package.
+    """
+    steps = np.zeros(256, np.int8)
+    steps[list(b"[{")], steps[list(b"]}")] = 1, -1
+    is_mark = bytes(code in b'[]{},"' for code in range(256))
+
+    def last_gap(text: bytes) -> int | None:
+        unescaped = text.replace(b"\\\\", b"__").replace(b'\\"', b"__") if b"\\" in text else text
+        places = np.flatnonzero(np.frombuffer(unescaped.translate(is_mark), bool))
+        marks = np.frombuffer(unescaped, np.uint8)[places]
+        unquoted = ~np.logical_xor.accumulate(marks == ord('"'))
+        outermost = unquoted & (np.cumsum(steps[marks] * unquoted) == 1)
+        between = (marks[:-2] == ord("}")) & (marks[1:-1] == ord(",")) & (marks[2:] == ord("{"))
+        gaps = places[1:-1][between & outermost[1:-1]]
+        return gaps[-1] if len(gaps) else None
+
+    def read(response) -> Iterator[bytes]:
+        rest = b""
+        # Reads grow with a record that is longer than a piece, so that it is scanned few times.
+        while more := response.read(max(size, len(rest))):
+            rest += more
+            if len(rest) >= size and (gap := last_gap(rest)):
+                yield rest[:gap] + b"]"
+                rest = b"[" + rest[gap + 1 :]
+        # A read of a given size does not complain if the connection closes early.
+        if missing := getattr(response, "length", None):
+            raise http.client.IncompleteRead(rest, missing)
+        yield rest
+
+    return read
+
+
 def _payload(**fields: Column | int | None) -> Column:
     """The fields as a JSON object. Nulls are left out, so that the service's defaults apply."""
     return F.to_json(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
