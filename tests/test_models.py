@@ -196,6 +196,50 @@ def test_recommendations_equal_those_of_scoring_the_whole_catalog(spark, as_if_l
     assert_rows(recommendations.recommend(orders, k=3).drop("product_id"), expected)
 
 
+def test_a_best_sellers_faint_rules_count_but_are_not_paired_with_all_its_buyers(
+    spark, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(recommendations, "OWNED_PER_HEAT", 2)
+    histories = [[0, niche, niche + 1000] for niche in range(10, 310) for _ in range(4)]
+    histories += [[0, niche] for niche in range(10, 310) for _ in range(niche % 5)]
+    histories += [[0, 1, niche + 1000] for niche in range(10, 310)]
+    histories += [[product] for product in range(320, 370) for _ in range(product)]
+    bought = [
+        (customer, product, date(2025, 1, day))
+        for customer, products in enumerate(histories)
+        for day, product in enumerate(products, 1)
+    ]
+    buyers = Counter(product for _, product, _ in bought)
+    share = np.array([buyers[product] for product in range(1310)]) / len(bought)
+    confidence = np.zeros((len(share), len(share)))
+    steps = Counter(pair for owned in histories for pair in pairwise(owned + owned[-2::-1]))
+    for (own, other), count in steps.items():
+        by_chance = 2 * buyers[own] * share[other]
+        if count - 1 > by_chance + SIGNIFICANCE * by_chance**0.5:
+            confidence[own, other] = (count - 1) / (2 * buyers[own] + DAMPING)
+    expected = []
+    for customer, owned in enumerate(histories):
+        scores = share + RULE_WEIGHT * confidence[owned].sum(axis=0) / (len(owned) + 2)
+        best = np.sort(np.delete(scores, owned))[::-1][:2].tolist()
+        expected += [(customer, position, score) for position, score in enumerate(best, 1)]
+
+    joined = []
+
+    def recording(join):
+        def recorded(*arguments, **options):
+            joined.append(join(*arguments, **options))
+            return joined[-1]
+
+        return recorded
+
+    for name in ("lookup", "salted_join"):
+        monkeypatch.setattr(recommendations, name, recording(getattr(recommendations, name)))
+    orders = small_frame(spark, bought, "customer_id int, product_id int, order_date date")
+    assert_rows(recommendations.recommend(orders, k=2).drop("product_id"), expected)
+    all_pairs = buyers[0] * np.count_nonzero(confidence[0])
+    assert max(frame.count() for frame in joined) < 5 * len(bought) < all_pairs
+
+
 def test_the_forecast_follows_the_week_and_ignores_a_sale_and_undated_orders(spark):
     monday = date(2025, 12, 1)
     days = [monday - timedelta(days=ago) for ago in range(1, 71)]

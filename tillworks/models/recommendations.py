@@ -5,7 +5,7 @@ in each customer's purchase history. A product's score for a customer is its sha
 purchases, plus the confidence of every rule that leads to it from one of the customer's products.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
@@ -13,6 +13,7 @@ from tillworks.operators.frames import explode_range
 from tillworks.operators.joins import lookup, salted_join
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.running import balanced_blocks, with_preceding
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 
 # How much the rules count against popularity.
@@ -21,9 +22,12 @@ RULE_WEIGHT = 3
 DAMPING = 30
 # A pair must be this many standard deviations more frequent than popularity alone would make it.
 SIGNIFICANCE = 2
+# A customer's candidates compete in one heat per this many owned products, each in a single task.
+OWNED_PER_HEAT = 1000
 
 # Products first ordered on the same day are lined up in an order that differs by customer.
 _HISTORY_ORDER = ["first_day", "lot", "product_id"]
+_RULE_KEY = ["product_id", "bar"]
 
 
 def recommend(orders: DataFrame, k: int = 10, significance: float = SIGNIFICANCE) -> DataFrame:
@@ -32,36 +36,95 @@ def recommend(orders: DataFrame, k: int = 10, significance: float = SIGNIFICANCE
     They are the best of the whole catalog, although few products are scored. Without a rule a
     product scores by popularity alone, and for a customer who owns ``n`` products the best ``k``
     by that measure are among the ``n + k`` most popular.
+
+    A best seller has more buyers and more faint rules the larger the shop is, so the two are never
+    paired in full. A rule is faint for a customer if rules like it could not lift its product to
+    the customer's ``bar``, even if they led there from all that the customer owns. The other rules
+    pick the finalists, and the faint ones are looked up for those alone. Every score is exact.
     """
     purchases = _purchases(orders)
     products = _popularity(purchases)
-    customers = purchases.groupBy("customer_id").agg(
-        F.count("*").alias("n_owned"), F.sum("n_orders").alias("all_orders")
-    )
+    customers = _customers(purchases, products, k)
+    owned = purchases.select("customer_id", "product_id", "n_orders")
+    histories = materialize(salted_join(owned, customers, "customer_id", by="product_id"))
+
+    uses = histories.select(*_RULE_KEY).distinct()
+    rules = materialize(lookup(_rules(purchases, products, significance), uses, ["product_id"]))
+    is_faint = F.col("share") + RULE_WEIGHT * F.col("confidence") < F.col("bar")
 
     places = explode_range(customers, F.lit(0), F.col("n_owned") + (k - 1), "place")
     popular = salted_join(places, products, "place", by="customer_id")
+    finalists = _finalists(histories, popular, rules.where(~is_faint), k)
+    scored = (
+        finalists.select("customer_id", "product_id", "score")
+        .unionByName(_faint_boosts(histories, finalists, rules.where(is_faint)))
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("score").alias("score"))
+    )
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], k)
+    return best.select("customer_id", "position", "product_id", "score")
+
+
+def _customers(purchases: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """Each customer's ``n_owned``, ``all_orders``, and a ``bar`` that their best ``k`` all reach.
 
-    weighed = salted_join(purchases, customers, "customer_id", by="product_id")
-    rules = _rules(purchases, products, significance)
-    # A rule counts by its product's share of the customer's orders, and less in a short history.
-    boost = RULE_WEIGHT * F.col("confidence") * F.col("n_orders") / (F.col("all_orders") + 2)
-    related = salted_join(weighed, rules, "product_id", by="customer_id", like=purchases).select(
-        "customer_id", F.col("next").alias("product_id"), "share", boost.alias("boost")
+    Bars are rounded down to powers of two, so that a product's buyers have only a few among them.
+    """
+    customers = purchases.groupBy("customer_id").agg(
+        F.count("*").alias("n_owned"),
+        F.sum("n_orders").alias("all_orders"),
+        (F.count("*") + (k - 1)).alias("place"),
     )
+    bars = products.select("place", F.pow(2.0, F.ceil(F.log2("share") - 1.001)).alias("bar"))
+    return materialize(lookup(customers, bars, ["place"], "left").fillna(0, ["bar"]).drop("place"))
+
 
-    owned = purchases.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
-    score = (F.max("share") + or_zero(F.sum("boost"))).alias("score")
+def _finalists(histories: DataFrame, popular: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """The products that may be among a customer's best, each with its ``score`` by these rules.
+
+    Faint rules add less than the bar, so whatever trails ``k`` others by more than that is out.
+    """
+
+    def offers(rows: DataFrame, product: str, *values: Column | str) -> DataFrame:
+        heat = F.pmod(F.hash(product), F.ceil(F.col("n_owned") / OWNED_PER_HEAT)).alias("heat")
+        return rows.select("customer_id", heat, "bar", F.col(product).alias("product_id"), *values)
+
+    heat, share = ["customer_id", "heat"], F.max("share")
     scored = (
-        popular.select("customer_id", "product_id", "share")
-        .unionByName(related, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(score, F.max("is_owned").alias("is_owned"))
+        offers(lookup(histories, rules, _RULE_KEY), "next", "share", _boost().alias("boost"))
+        .unionByName(offers(popular, "product_id", "share"), allowMissingColumns=True)
+        .unionByName(
+            offers(histories, "product_id", F.lit(True).alias("is_owned")), allowMissingColumns=True
+        )
+        .repartition(shuffle_partitions(histories.sparkSession), *heat)
+        .groupBy(*heat, "bar", "product_id")
+        .agg(
+            share.alias("share"),
+            (share + or_zero(F.sum("boost"))).alias("score"),
+            F.max("is_owned").alias("is_owned"),
+        )
         .where(F.isnull("is_owned"))
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], k)
-    return best.select("customer_id", "position", "product_id", "score")
+    last_place = F.nth_value("score", max(k, 1)).over(
+        Window.partitionBy(*heat).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    close = scored.withColumn("gap", or_zero(last_place - F.col("score"))).where("gap <= bar")
+    return materialize(close.select("customer_id", "product_id", "bar", "share", "score"))
+
+
+def _faint_boosts(histories: DataFrame, finalists: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``score`` that each of these faint rules adds to a finalist."""
+    sources = lookup(histories, rules.select(*_RULE_KEY).distinct(), _RULE_KEY, "left_semi")
+    targets = finalists.where("share < bar").select("customer_id", "product_id")
+    pairs = lookup(sources, targets.withColumnRenamed("product_id", "next"), ["customer_id"])
+    return lookup(pairs, rules, [*_RULE_KEY, "next"]).select(
+        "customer_id", F.col("next").alias("product_id"), _boost().alias("score")
+    )
+
+
+def _boost() -> Column:
+    """A rule counts by its product's part in the customer's orders, and less in a short history."""
+    return RULE_WEIGHT * F.col("confidence") * F.col("n_orders") / (F.col("all_orders") + 2)
 
 
 def _purchases(orders: DataFrame) -> DataFrame:
