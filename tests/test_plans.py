@@ -80,6 +80,13 @@ def test_the_range_of_a_deliverys_keys_reaches_the_scan_of_the_stored_rows(spark
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id", text)
 
 
+def test_the_stored_rows_are_not_sorted_for_a_large_delivery(spark, sample, plan, as_if_large):
+    inputs = Inputs(spark, sample)
+    text = plan(touched_by(inputs.raw(ORDERS), inputs.table("order_updates"), "order_id"))
+    assert "ShuffledHashJoin LeftSemi BuildRight" in text
+    assert "Sort" not in text
+
+
 def test_the_time_of_new_views_reaches_the_scan_of_the_stored_sessions(spark, shop, plan):
     new = bursts(Inputs(spark, shop).feed(VIEWS), "user_id", "view_time", 1800, {})
     text = plan(within_reach(materialize(new), new, "user_id", 1800))

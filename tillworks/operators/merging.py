@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.ranking import dedup_by_key
+from tillworks.session import size_setting
 
 REPLACED = "_replaced"
+# The size of a row that holds one numeric key.
+_KEY_BYTES = 16
 
 
 def superseding(stored: DataFrame, arrivals: DataFrame, key: str, precedence: Column) -> DataFrame:
@@ -29,8 +32,13 @@ def touched_by(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key is among the arrivals.
 
     The range of the arrivals' keys reaches the file scan. Ids rise over time, so a delivery of
-    recent rows leaves the row groups of older ones unread.
+    recent rows leaves the row groups of older ones unread. Keys too many to broadcast are hashed
+    per partition, and the stored rows stream past them: a merge join would sort all of those.
     """
-    lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
+    lowest, highest, n_keys = arrivals.agg(F.min(key), F.max(key), F.count(key)).first()
     in_range = stored.where(F.col(key).between(lowest, highest))
-    return in_range.join(arrivals.select(key).distinct(), key, "left_semi")
+    keys = arrivals.select(key).distinct()
+    threshold = size_setting(stored.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    if n_keys * _KEY_BYTES > threshold:
+        keys = keys.hint("shuffle_hash")
+    return in_range.join(keys, key, "left_semi")

@@ -1,6 +1,7 @@
 """Deliveries of new, corrected and cancelled orders, merged in without rebuilding any table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +101,8 @@ class DailySalesBook:
 
     def start(self, clean_orders: DataFrame) -> None:
         """Replace both tables by a full load."""
-        self.orders.start(ledger.with_flags(clean_orders, self.dimensions), ledger.FLAGS)
+        with self._flagged(clean_orders) as orders:
+            self.orders.start(orders, ledger.FLAGS)
         stored = self.orders.table.read()
         self.table.replace(ledger.post(ledger.entries(stored), None, ledger.outsized(stored)))
 
@@ -114,10 +116,20 @@ class DailySalesBook:
         follow under the same number. If the job stops in between, the next refresh catches up.
         """
         number = self._post_last_changes() + 1
-        changes = ledger.with_flags(self.orders.changes(updates), self.dimensions, like=updates)
-        self.orders.table.upsert(changes, number)
+        with self._flagged(self.orders.changes(updates)) as changes:
+            self.orders.table.upsert(changes, number)
         self._post_last_changes()
 
+    @contextmanager
+    def _flagged(self, orders: DataFrame) -> Iterator[DataFrame]:
+        """The orders with their flags, for as long as the block lasts.
+
+        They are stored first, so the search for hot keys does not compute them a second time, and
+        no task holds their sort together with the customers and products.
+        """
+        with Scratch(self.spark) as scratch:
+            yield ledger.with_flags(scratch.keep(orders), self.dimensions)
+
     def _post_last_changes(self) -> int:
         """Bring the days up to the orders, unless they are. Returns the number that they are at."""
         (merged, changes), (posted, _) = self.orders.table.last_batch(), self.table.last_batch()
