@@ -93,6 +93,19 @@ def test_one_record_repeated_is_bundled_in_the_jvm_into_bounded_documents(spark,
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_a_task_bundles_a_bounded_number_of_a_large_days_records(spark, sample, monkeypatch):
+    monkeypatch.setattr("tillworks.plans.bundles.RECORDS_PER_SLICE", 500)
+    logins, views, checkouts = (feed.limit(0) for feed in Inputs(spark, sample).all_feeds())
+    nulls = {name: F.lit(None).cast(kind) for name, kind in logins.dtypes}
+    known = {"ds": F.lit(DAYS[0]), "user_id": F.col("id").cast("string")}
+    crowd = spark.range(30_000).withColumns(nulls | known)
+    documents, per_task = bundle(FeedTables(crowd, views, checkouts), size=300), Counter()
+    for task, text in rows(documents.select(F.spark_partition_id(), "json")):
+        per_task[task] += len(json.loads(text)["login_users"])
+    assert per_task.total() == 30_000
+    assert max(per_task.values()) < 7_500
+
+
 def test_landed_files_are_gated_and_bundled_without_the_service(spark, tmp_path):
     def land(feed: str, day: date, content: str) -> None:
         (tmp_path / feed).mkdir(exist_ok=True)

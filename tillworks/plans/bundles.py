@@ -10,9 +10,12 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tillworks.clickstream.payloads import encode_record
 from tillworks.feeds import FEEDS, Feed, FeedTables
 from tillworks.operators.frames import small_frame, union_all
+from tillworks.operators.joins import lookup
 from tillworks.sources import json_files
 
 RECORDS_PER_DOCUMENT = 10_000
+# A day is cut into slices of about this many records, and a task takes a few slices.
+RECORDS_PER_SLICE, SLICES_PER_TASK = 50_000, 3
 
 SCHEMA = StructType([StructField(feed.bundle_key, ArrayType(feed.schema)) for feed in FEEDS])
 
@@ -20,16 +23,29 @@ SCHEMA = StructType([StructField(feed.bundle_key, ArrayType(feed.schema)) for fe
 def bundle(feeds: FeedTables, size: int = RECORDS_PER_DOCUMENT) -> DataFrame:
     """Rows of ``ds, json``: each day's records in documents of ``size`` records at most.
 
-    Rebalancing leaves a small day in one part and cuts a large one into many, even if all its
-    records are equal. Each part's records are then counted off into documents.
+    A small day stays in one part. A large one is sliced by a hash of its records, and rebalancing
+    cuts a slice of equal records further. Each part's records are then counted off into documents,
+    by a number of tasks that grows with the records.
     """
     records = union_all(
         rows.select("ds", F.lit(feed.bundle_key).alias("key"), encode_record(feed).alias("record"))
         for feed, rows in feeds.items()
     )
-    # A window by the bare day would share the rebalancing's shuffle, which then could not be cut.
-    part = F.struct("ds", F.spark_partition_id().alias("task"))
-    parts = records.hint("rebalance", "ds").select(part.alias("part"), "key", "record")
+    spark, per_slice = records.sparkSession, max(size, RECORDS_PER_SLICE)
+    # There is one row per calendar day to collect and broadcast.
+    days = records.groupBy("ds").agg(F.ceil(F.count("*") / per_slice).alias("n_slices"))
+    counted = days.collect()
+    n_tasks = sum(day.n_slices for day in counted) // SLICES_PER_TASK
+    sliced = lookup(records, F.broadcast(small_frame(spark, counted, days.schema)), ["ds"]).select(
+        *records.columns, F.pmod(F.xxhash64("record"), "n_slices").alias("slice")
+    )
+    # A window by the bare slice would share the rebalancing's shuffle, which then could not be cut.
+    part = F.struct("ds", "slice", F.spark_partition_id().alias("task"))
+    parts = (
+        sliced.hint("rebalance", "ds", "slice")
+        .select(part.alias("part"), "key", "record")
+        .repartition(max(n_tasks, 1), "part")
+    )
     place = F.row_number().over(Window.partitionBy("part").orderBy("key")) - 1
 
     def member(key: str) -> Column:
