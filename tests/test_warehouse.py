@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, assert_rows, rows
 from tillworks.definitions import definition
 from tillworks.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from tillworks.operators.frames import small_frame, union_all
-from tillworks.plans import erasure, upload_run
+from tillworks.plans import erasure, exports, upload_run
 from tillworks.plans.customer_history import CustomerHistory
 from tillworks.plans.event_tables import EventTables
 from tillworks.plans.lake import BRONZE, SILVER, Lake
@@ -78,3 +78,19 @@ def test_a_stopped_erasure_can_be_repeated_and_leaves_no_file_with_the_data(spar
     assert_rows(places["clean"], clean(places[BRONZE], CUSTOMERS))
     for file in tmp_path.rglob("*.parquet"):
         assert "Pune" not in pq.read_table(file)["city"].to_pylist()
+
+
+def test_a_single_file_is_exported_without_shuffling_the_table(spark, tmp_path):
+    spark.range(0, 100, 1, 4).write.parquet(f"{tmp_path}/stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    context = spark.sparkContext
+    context.setJobGroup("single-file", "")
+    try:
+        copy = exports.export_parquet(stored, f"{tmp_path}/copy", n_files=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(copy, stored)
+    assert len(copy.inputFiles()) == 1
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("single-file")
+    assert len(tracker.getJobInfo(job).stageIds) == 1

@@ -22,10 +22,11 @@ def export_parquet(rows: DataFrame, folder: str, n_files: int | None = None) ->
     """Overwrite a folder with the rows, in no particular order, and read them back.
 
     One task writes each file, so set ``n_files`` only as low as the loader really needs it. Without
-    it the rows are written as they are read, with no shuffle.
+    it the rows are written as they are read, with no shuffle. Nor is there one for a single file,
+    whose task streams the rows from their source, so these should come from a stored table.
     """
     if n_files:
-        rows = rows.repartition(n_files)
+        rows = rows.coalesce(1) if n_files == 1 else rows.repartition(n_files)
     rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
