retail_daily_run: add up categories and KPIs from finer gold tables

Symptom: Building gold read all silver orders five times, once for each table made from them.
Evidence: On 1.7 million orders, category_sales and overall_kpi each read 1.6 million rows for sums that product_performance already holds, and the two distinct counts of overall_kpi expanded every order to three rows.
Fix: Both functions can now take the per-product and per-customer tables, and the run stores those first and passes them in, so silver orders are aggregated three times.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1890 -> 1086 s, shuffle 2.88 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.21 GB, longest task 57 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10996 -> 4754 s, shuffle 21.96 -> 21.52 GB, spill 1.32 -> 1.32 GB, read 39.82 -> 38.37 GB, longest task 99 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1931 -> 1110 s, shuffle 2.86 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.16 GB, longest task 53 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.entities import ORDERS, PAYMENTS, Entity
+from tillworks.functions.columns import or_zero
 from tillworks.functions.money import money_sum, nearest_cent
 from tillworks.operators.ranking import top
 
@@ -36,9 +37,14 @@ def customer_analytics(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(*_measures(money="total_spend"))
 
 
-def category_sales(orders: DataFrame) -> DataFrame:
-    """Orders, quantity, revenue and average order value per category."""
-    return orders.groupBy("category").agg(*_measures(items="total_quantity"))
+def category_sales(orders: DataFrame, per_product: DataFrame | None = None) -> DataFrame:
+    """Orders, quantity, revenue and average order value per category.
+
+    Given the orders' `product_performance`, it adds that up and does not read them again.
+    """
+    rolled_up = per_product is not None
+    rows = per_product if rolled_up else orders
+    return rows.groupBy("category").agg(*_measures(items="total_quantity", rolled_up=rolled_up))
 
 
 def payment_analytics(payments: DataFrame) -> DataFrame:
@@ -49,24 +55,44 @@ def payment_analytics(payments: DataFrame) -> DataFrame:
     )
 
 
-def overall_kpi(orders: DataFrame) -> DataFrame:
-    """The headline figures in one row. Only customers and products with an order count."""
-    n_orders, *sums = _measures(mean="aov")
-    return orders.agg(
+def overall_kpi(
+    orders: DataFrame, per_product: DataFrame | None = None, per_customer: DataFrame | None = None
+) -> DataFrame:
+    """The headline figures in one row. Only customers and products with an order count.
+
+    Given the orders' `product_performance` and `customer_analytics`, it reads just those two.
+    """
+    rolled_up = per_product is not None and per_customer is not None
+    if rolled_up:
+        rows = per_product.unionByName(per_customer.select("customer_id"), allowMissingColumns=True)
+        n_customers = F.count("customer_id")
+    else:
+        rows, n_customers = orders, F.count_distinct("customer_id")
+    n_orders, *sums = _measures(mean="aov", rolled_up=rolled_up)
+    return rows.agg(
         n_orders,
-        F.count_distinct("customer_id").alias("total_customers"),
+        n_customers.alias("total_customers"),
         F.count_distinct("product_id").alias("total_products"),
         *sums,
     )
 
 
 def _measures(
-    items: str = "total_items", money: str = "total_revenue", mean: str = "average_order_value"
+    items: str = "total_items",
+    money: str = "total_revenue",
+    mean: str = "average_order_value",
+    *,
+    rolled_up: bool = False,
 ) -> list[Column]:
-    n_orders, amount = F.count("*"), money_sum("order_amount")
+    """Aggregates over orders or, if ``rolled_up``, over the rows of their `product_performance`."""
+    if rolled_up:
+        n_orders = or_zero(F.sum("total_orders"))
+        n_items, amount = F.sum("total_quantity"), money_sum("total_revenue")
+    else:
+        n_orders, n_items, amount = F.count("*"), F.sum("quantity"), money_sum("order_amount")
     return [
         n_orders.alias("total_orders"),
-        F.sum("quantity").alias(items),
+        n_items.alias(items),
         amount.alias(money),
         F.try_divide(amount, n_orders).alias(mean),
     ]
@@ -74,13 +100,17 @@ def _measures(
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A gold table: what it is built from, its keys, and the column that holds its money."""
+    """A gold table: what it is built from, its keys, and the column that holds its money.
+
+    ``build`` takes the rows of ``source`` and then, if at hand, the tables that it ``rolls_up``.
+    """
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     keys: tuple[str, ...]
     money: str = "total_revenue"
     source: Entity = ORDERS
     ranked_by_money: bool = True
+    rolls_up: tuple["GoldTable", ...] = ()
 
     @property
     def name(self) -> str:
@@ -103,14 +133,14 @@ class GoldTable:
 DAILY_SALES = GoldTable(daily_sales, ("order_day",), ranked_by_money=False)
 PRODUCT_PERFORMANCE = GoldTable(product_performance, ("product_id",))
 CUSTOMER_ANALYTICS = GoldTable(customer_analytics, ("customer_id",), money="total_spend")
-CATEGORY_SALES = GoldTable(category_sales, ("category",))
+CATEGORY_SALES = GoldTable(category_sales, ("category",), rolls_up=(PRODUCT_PERFORMANCE,))
 PAYMENT_ANALYTICS = GoldTable(
     payment_analytics,
     ("payment_method", "payment_status"),
     money="total_payment_amount",
     source=PAYMENTS,
 )
-OVERALL_KPI = GoldTable(overall_kpi, ())
+OVERALL_KPI = GoldTable(overall_kpi, (), rolls_up=(PRODUCT_PERFORMANCE, CUSTOMER_ANALYTICS))
 
 GOLD_TABLES = (
     DAILY_SALES,
