@@ -4,6 +4,7 @@ import csv
 import json
 import random
 from datetime import date, datetime
+from itertools import combinations_with_replacement
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, rows
 from tillworks.feeds import CHECKOUTS
+from tillworks.functions.csv_text import common_types, fitting_types
+from tillworks.operators.frames import small_frame
 from tillworks.sources.csv_files import read_csv
 from tillworks.sources.json_files import read_daily_arrays
 
@@ -111,6 +114,33 @@ def test_one_bad_cell_makes_an_inferred_column_text(spark, tmp_path):
     assert inferred.dtypes == [("id", "int"), ("price", "double"), ("cost", "string")]
 
 
+def test_a_column_has_the_types_that_fit_each_of_its_cells(spark):
+    whole = ["0", "007", "-1", "+1", " 1 ", "1\n", "\t1", "١"]
+    large = map(str, (2**31 - 1, 2**31, -(2**31) - 1, 10**18 - 1, 2**63 - 1, 2**63))
+    numbers = ["1.5", "1e3", "NaN", "Infinity", "-Infinity"]
+    times = ["2024-01-01", "2024-01-01 10:00:00", "2024-13-01"]
+    others = [None, "", " ", "C-1", "e3", "nan", "NaNa", "Inf", "1a"]
+    columns = combinations_with_replacement([*whole, *large, *numbers, *times, *others], 3)
+    cells = [(number, cell) for number, column in enumerate(columns) for cell in column]
+    per_column = small_frame(spark, cells, "column int, cell string").groupBy("column")
+    cell = F.col("cell")
+    assert_rows(per_column.agg(common_types(cell)), per_column.agg(F.bit_and(fitting_types(cell))))
+
+
+def test_inference_holds_each_test_of_a_cell_once(spark, configure, monkeypatch, capsys, tmp_path):
+    def n_pattern_tests(frame) -> int:
+        frame.explain("codegen")
+        return capsys.readouterr().out.count(".matcher(")
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    (tmp_path / "a.csv").write_text("id\n1\n")
+    once = spark.read.text(str(tmp_path)).select(fitting_types(F.col("value")))
+    fetched, first = [], type(once).first
+    monkeypatch.setattr(type(once), "first", lambda frame: fetched.append(frame) or first(frame))
+    assert read_csv(spark, str(tmp_path)).dtypes == [("id", "int")]
+    assert 0 < max(map(n_pattern_tests, fetched)) < 2 * n_pattern_tests(once)
+
+
 def test_daily_arrays_take_their_day_from_the_path(spark, tmp_path):
     record = {"user_id": " u ", "checkout_time": "2026-03-08T02:30:00", "total_value": 20}
     (tmp_path / f"{FIRST}.json").write_text(json.dumps([record, record, {}], indent=2))
