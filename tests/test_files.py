@@ -82,6 +82,17 @@ def test_one_large_csv_file_with_line_breaks_is_read_by_many_tasks(
     assert found.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_records_with_line_breaks_are_not_put_together_again_after_typing(spark, capsys, tmp_path):
+    (tmp_path / "a.csv").write_text('id,a.b c,none\n1,"a\nb,c,d\n",\n1,"a\nb,c,d\n",\n,,\n\n2\n')
+    found = read_csv(spark, str(tmp_path))
+    assert found.dtypes == [("id", "int"), ("a.b c", "string"), ("none", "string")]
+    assert_rows(found, [*[(1, "a\nb,c,d\n", None)] * 2, (None, None, None), (2, None, None)])
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan and "from_csv" not in plan
+
+
 def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,name\n1,"a\n2,b\n')
     with pytest.raises(Exception, match="never closed"):
